@@ -101,7 +101,7 @@ def _newest_of_both(housing_raw: DataFrame, tax_raw: DataFrame) -> DataFrame:
             "period_date AS period",
             *arrival,
             "registry_code AS owner",
-            "beds_total",
+            "greatest(beds_total, 0) AS beds_total",
         ),
         filed.selectExpr("company_id AS subject", "year AS span", "period_quarter AS period", *arrival, "turnover_eur"),
     ]
