@@ -11,8 +11,8 @@ from innledger.functions.numbers import ratio
 from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, sums
 from innledger.operators.joins import skew_join
-from innledger.plans.latest import QUARTER_INPUTS, accommodation_quarters, read_company_quarters
-from innledger.plans.listings import FEATURE_INPUTS, feature_sets, own_features, read_listings
+from innledger.plans.latest import read_company_quarters, read_own_features, read_quarters_and_features
+from innledger.plans.listings import feature_sets
 from innledger.session import materialize
 
 _AMOUNTS = ("allocated_eur", "beds_total", "earning_rows")
@@ -74,18 +74,12 @@ def bundles(baskets: DataFrame, min_count: int = 15, one_in: int = 20) -> DataFr
     )
 
 
-def read_featured_listings(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """Parse bronze once for a job that needs both features and `accommodation_quarters` with `values`."""
-    return materialize(read_listings(spark, data_dir, *QUARTER_INPUTS, *values, *FEATURE_INPUTS))
-
-
 def feature_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much more a bed earned in the last four quarters with each feature than without it."""
-    listed = read_featured_listings(spark, data_dir, "beds_total")
-    companies = read_company_quarters(spark, data_dir, "turnover_eur")
-    return uplift(allocation(accommodation_quarters(listed, "beds_total"), companies), own_features(listed))
+    accommodations, features = read_quarters_and_features(spark, data_dir, "beds_total")
+    return uplift(allocation(accommodations, read_company_quarters(spark, data_dir, "turnover_eur")), features)
 
 
 def feature_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that are often offered together, and how much more often than by chance."""
-    return bundles(feature_sets(read_listings(spark, data_dir, *FEATURE_INPUTS)))
+    return bundles(feature_sets(read_own_features(spark, data_dir)))

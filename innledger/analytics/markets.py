@@ -1,11 +1,13 @@
-"""Supply by place: who holds the beds, and how many remain in the low season."""
+"""Regional markets: who holds the beds, how many remain in the low season, and where they pay."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.analytics.allocation import allocation
 from innledger.functions.numbers import ratio
 from innledger.operators.grouping import aggregate, sums
+from innledger.operators.joins import skew_join
 from innledger.plans.facts import FACT_CAPACITIES
-from innledger.plans.latest import read_accommodation_quarters
+from innledger.plans.latest import read_accommodation_quarters, read_company_quarters
 from innledger.plans.listings import CAPACITIES
 
 _MARKET = ["region", "quarter_sk"]
@@ -59,6 +61,24 @@ def seasonality(accommodations: DataFrame) -> DataFrame:
     )
 
 
+def attractiveness(allocated: DataFrame) -> DataFrame:
+    """Compare what each region's beds earn with what beds of the same types earn everywhere.
+
+    Raw turnover per bed favours regions that happen to have many hotels. `expected_eur` prices a
+    region's beds at each type's overall rate for the quarter, and `location_index` is actual over expected.
+    """
+    cells = aggregate(allocated.where("beds_total > 0"), [*_MARKET, "type"], *sums("beds_total", "allocated_eur"))
+    rates = aggregate(cells, ["type", "quarter_sk"], "sum(allocated_eur) / sum(beds_total) AS type_rate")
+    markets = aggregate(
+        skew_join(cells, rates, ["type", "quarter_sk"], match_nulls=True),
+        _MARKET,
+        "sum(beds_total) AS beds_total",
+        "sum(allocated_eur) AS turnover_eur",
+        "sum(beds_total * type_rate) AS expected_eur",
+    )
+    return markets.selectExpr("*", "if(expected_eur > 0, turnover_eur / expected_eur, NULL) AS location_index")
+
+
 def top_operators_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest operators of each region and quarter, and how concentrated the market is."""
     return top_operators(read_accommodation_quarters(spark, data_dir, "region", "beds_total"))
@@ -67,3 +87,9 @@ def top_operators_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each place's high-season capacity stays open in the low season."""
     return seasonality(read_accommodation_quarters(spark, data_dir, "region", "island", *CAPACITIES))
+
+
+def region_attractiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where a bed earns more than its type would suggest, which is what choosing a location needs."""
+    accommodations = read_accommodation_quarters(spark, data_dir, "type", "region", "beds_total")
+    return attractiveness(allocation(accommodations, read_company_quarters(spark, data_dir, "turnover_eur")))

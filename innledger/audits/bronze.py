@@ -10,12 +10,12 @@ from innledger.functions.payload import content_hash, json_object
 from innledger.functions.periods import is_calendar_year
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, union_all
-from innledger.plans.bronze import across_feeds, read_bronze
+from innledger.plans.bronze import across_feeds, read_payloads
 from innledger.plans.filings import filings
 from innledger.plans.listings import listings
 from innledger.session import materialize
 from innledger.sources.schemas import FEEDS, HOUSING, TAX
-from innledger.sources.warehouse import read_input
+from innledger.sources.warehouse import read_for_parsing, read_input
 
 # Sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -165,23 +165,23 @@ def mirror_differences(tax_raw: DataFrame, mirror: DataFrame) -> DataFrame:
 
 def bronze_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no bronze period was skipped and that none repeats a content hash."""
-    return load_check(read_bronze(spark, data_dir))
+    return load_check(across_feeds(lambda feed: read_input(spark, data_dir, feed.table)))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal new keys, other spellings and changing value types, which silver would silently read as missing."""
-    return schema_drift(read_bronze(spark, data_dir))
+    return schema_drift(read_payloads(spark, data_dir))
 
 
 def bronze_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bronze rows that cannot be tied to a company and quarter, to take up with the publisher."""
-    read = partial(read_input, spark, data_dir)
+    read = partial(read_for_parsing, spark, data_dir)
     return unusable_rows(coded_rows(read("housing_raw"), read("tax_raw")))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in one pass how many companies and payloads each load holds, and how many were seen so far."""
-    read = partial(read_input, spark, data_dir)
+    read = partial(read_for_parsing, spark, data_dir)
     return distinct_profile(coded_rows(read("housing_raw"), read("tax_raw")))
 
 

@@ -3,11 +3,12 @@
 import re
 from collections.abc import Iterable
 
+from innledger.functions.numbers import number
 from innledger.functions.sql import literal
 
 # From the previous match, over plain characters and whole strings, up to the next bare NaN.
 _UP_TO_BARE_NAN = r"""r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'"""
-_SCIENTIFIC = r"r'^-?[0-9]\.[0-9]+E-?[0-9]+\z'"
+_RESPELLED = r"""r'^(?:"NaN"|"-?Infinity"|-?[0-9]\.[0-9]+E-?[0-9]+)\z'"""
 # Room for every decimal place that a double can have.
 _PLAIN_DECIMAL = "concat('0.0', repeat('#', 340))"
 
@@ -33,15 +34,14 @@ def field_text(value: str, payload: str) -> str:
     """Clean a field parsed as STRING: '' and bare NaN become null, numbers become plain decimals.
 
     Spark hands a bare NaN over wrapped in quotes, and large or tiny numbers in scientific notation.
-    Real text of the same look is recognised by standing in the payload as a JSON string.
+    Real text of the same look is recognised by standing in the payload as a JSON string. Most texts
+    begin with a letter and are passed after one comparison.
     """
     is_bare = rf"""NOT contains({payload}, concat('"', replace({value}, '"', r'\"'), '"'))"""
     return f"""CASE
-        WHEN {value} = '' THEN NULL
-        WHEN {value} IN ('"NaN"', '"Infinity"', '"-Infinity"') AND {is_bare} THEN NULL
-        WHEN {value} RLIKE {_SCIENTIFIC} AND {is_bare}
-            THEN format_number(try_cast({value} AS DOUBLE), {_PLAIN_DECIMAL})
-        ELSE {value} END"""
+        WHEN coalesce({value} >= 'A', true) THEN {value}
+        WHEN {value} RLIKE {_RESPELLED} AND {is_bare} THEN format_number({number(value)}, {_PLAIN_DECIMAL})
+        WHEN {value} <> '' THEN {value} END"""
 
 
 def nan_to_null(text: str) -> str:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.neighbours import nearest_sets
-from innledger.plans.listings import FEATURE_INPUTS, feature_sets, read_listings
+from innledger.plans.latest import read_own_features
+from innledger.plans.listings import feature_sets
 from innledger.session import materialize
 
 
@@ -15,4 +16,4 @@ def comparable_accommodations(offers: DataFrame, peers: int = 5) -> DataFrame:
 
 def approx_comparable_accommodations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five competitors with similar features for each accommodation to benchmark itself against."""
-    return comparable_accommodations(feature_sets(read_listings(spark, data_dir, *FEATURE_INPUTS)))
+    return comparable_accommodations(feature_sets(read_own_features(spark, data_dir)))

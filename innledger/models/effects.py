@@ -1,13 +1,13 @@
 """How location, type, size, season and features each relate to turnover per bed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.analytics.allocation import allocation
-from innledger.analytics.features import read_featured_listings
 from innledger.models.ridge import MAX_TERMS, fit_ridge
 from innledger.operators.grouping import aggregate
-from innledger.plans.latest import accommodation_quarters, read_company_quarters
+from innledger.plans.latest import read_company_quarters, read_quarters_and_features
 from innledger.plans.listings import feature_sets
 from innledger.session import materialize
 
@@ -31,14 +31,16 @@ def turnover_effects(allocated: DataFrame, offers: DataFrame, max_terms: int = M
     if ridge is None:
         return examples.selectExpr("'' AS term", "0L AS examples_cnt", "0D AS coefficient")
 
-    fitted = examples.sparkSession.createDataFrame(
-        [("intercept", ridge.intercept), *ridge.coefficients.items()], "term STRING, coefficient DOUBLE"
+    known = {"intercept": ridge.intercept, **ridge.coefficients}
+    fitted = examples.sparkSession.createDataFrame(pa.table({"term": [*known], "coefficient": [*known.values()]}))
+    mentions = (
+        ridge.predict(examples)
+        .selectExpr("target - prediction AS residual", "terms")
+        .selectExpr("residual", "explode(concat(array('intercept', 'ln_beds'), terms)) AS term")
     )
-    mentions = ridge.predict(examples).selectExpr(
-        "target - prediction AS residual", "concat(array('intercept', 'ln_beds'), terms) AS terms"
-    ).selectExpr("residual", "explode(terms) AS term")
     usage = aggregate(mentions, ["term"], "count(*) AS examples_cnt", "sum(residual) AS residual")
-    on_its_own = f"residual / (examples_cnt + {PENALTY * examples.count()}D)"
+    on_its_own = f"residual / (examples_cnt + {PENALTY * ridge.examples_cnt}D)"
+    # `max_terms` bounds what is broadcast.
     return usage.join(F.broadcast(fitted), "term", "left").selectExpr(
         "term", "examples_cnt", f"coalesce(coefficient, {on_its_own}) AS coefficient"
     )
@@ -46,7 +48,6 @@ def turnover_effects(allocated: DataFrame, offers: DataFrame, max_terms: int = M
 
 def turnover_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each trait of an accommodation adds to its turnover per bed, the others being equal."""
-    values = ("type", "region", "beds_total")
-    listed = read_featured_listings(spark, data_dir, *values)
+    accommodations, features = read_quarters_and_features(spark, data_dir, "type", "region", "beds_total")
     companies = read_company_quarters(spark, data_dir, "turnover_eur")
-    return turnover_effects(allocation(accommodation_quarters(listed, *values), companies), feature_sets(listed))
+    return turnover_effects(allocation(accommodations, companies), feature_sets(features))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.analytics.features import read_featured_listings
 from innledger.functions.payload import content_hash
 from innledger.models.ridge import fit_ridge
 from innledger.operators.grouping import newest
-from innledger.plans.latest import accommodation_quarters
+from innledger.plans.latest import read_quarters_and_features
 from innledger.plans.listings import CAPACITIES, feature_sets
 from innledger.session import materialize
 
@@ -44,6 +43,5 @@ def estimated_ratings(accommodations: DataFrame, offers: DataFrame) -> DataFrame
 
 def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate stars for all accommodations, so that the many unrated ones can be compared by class too."""
-    values = ("type", "stars", "region", *CAPACITIES)
-    listed = read_featured_listings(spark, data_dir, *values)
-    return estimated_ratings(accommodation_quarters(listed, *values), feature_sets(listed))
+    accommodations, features = read_quarters_and_features(spark, data_dir, "type", "stars", "region", *CAPACITIES)
+    return estimated_ratings(accommodations, feature_sets(features))

@@ -18,6 +18,7 @@ _WIDEST_EXACT = 1024
 class Ridge:
     """A fitted model. `coefficients` are keyed by numeric column and by term."""
 
+    examples_cnt: int
     intercept: float
     coefficients: dict[str, float]
     model: PipelineModel
@@ -33,8 +34,8 @@ def fit_ridge(examples: DataFrame, numeric: Sequence[str], penalty: float, max_t
     The inputs are the `numeric` columns and an indicator for each value in the array `terms`. Nothing
     is scaled, and the intercept is not penalised. Returns None if there are no examples.
     """
-    spread = examples.selectExpr("stddev_pop(target)").first()[0]
-    if spread is None:
+    examples_cnt, spread = examples.selectExpr("count(*)", "stddev_pop(target)").first()
+    if not examples_cnt:
         return None
     vectorizer = CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=max_terms, binary=True).fit(examples)
     assembler = VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="design")
@@ -50,4 +51,4 @@ def fit_ridge(examples: DataFrame, numeric: Sequence[str], penalty: float, max_t
         tol=1e-10,
     ).fit(assembler.transform(vectorizer.transform(examples)))
     coefficients = dict(zip(inputs, regression.coefficients.toArray().tolist(), strict=True))
-    return Ridge(regression.intercept, coefficients, PipelineModel([vectorizer, assembler, regression]))
+    return Ridge(examples_cnt, regression.intercept, coefficients, PipelineModel([vectorizer, assembler, regression]))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
-from innledger.plans.listings import FEATURE_INPUTS, feature_sets, read_listings
+from innledger.plans.latest import read_own_features
+from innledger.plans.listings import feature_sets
 from innledger.session import materialize
 
 # Centres are copied to every task, so they span only this many features, the most frequent. Rarer
@@ -49,4 +50,4 @@ def with_distances(assigned: DataFrame) -> DataFrame:
 
 def accommodation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort accommodations into eight segments by what they offer, and tell how typical each is of its own."""
-    return market_segments(feature_sets(read_listings(spark, data_dir, *FEATURE_INPUTS)))
+    return market_segments(feature_sets(read_own_features(spark, data_dir)))

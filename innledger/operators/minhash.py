@@ -1,7 +1,8 @@
 """Pairs of similar texts by MinHash and banding, each verified exactly.
 
-After Broder, "On the resemblance and containment of documents" (1997). Similarity is the Jaccard
-index of the sets of three consecutive code points.
+After Broder, "On the resemblance and containment of documents" (1997), with the prefix filter of
+Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning" (2006).
+Similarity is the Jaccard index of the sets of three consecutive code points.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from innledger.operators.grouping import aggregate
+from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.unpacking import ship_with_tasks
 from innledger.session import materialize
@@ -37,19 +38,23 @@ def band_size_for(texts_cnt: int) -> int:
     return max(5, ceil(log(max(texts_cnt, 1), 10)) + 1)
 
 
-def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.01) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.01, crowded_above: int = 64) -> DataFrame:
     """Find, once each, the pairs of `left_text` and `right_text` whose `similarity` reaches `threshold`.
 
     `texts` has a BIGINT `text_id` and a `text`, both unique; it is read several times. No pair is wrong. One
     at the threshold is missed with a chance below `miss_rate`, and more similar ones far more rarely.
-    Buckets are neither capped nor dropped: a crowded one is salted over many tasks.
+    No bucket is capped or dropped.
     """
     band_size = band_size_for(texts.count())
     banding = partial(_band_buckets, bands=bands_needed(threshold, band_size, miss_rate), band_size=band_size)
     entries = materialize(texts.where("length(text) >= 3").mapInArrow(banding, "text_id BIGINT, buckets ARRAY<BIGINT>"))
     entries = entries.selectExpr("text_id", "explode(buckets) AS bucket")
     shared = aggregate(entries, ["bucket"], "count(*) AS members").where("members > 1")
-    collided = materialize(skew_join(entries, shared, ["bucket"], "left_semi"))
+    collided = materialize(skew_join(entries, shared, ["bucket"]))
+    crowded = collided.where(f"members > {crowded_above}")
+    if not crowded.isEmpty():
+        roomy = collided.where(f"members <= {crowded_above}")
+        collided = materialize(union_all([roomy, _split_by_rare_trigrams(crowded, texts, threshold)]))
 
     sides = [collided.selectExpr("bucket", f"text_id AS {side}_id") for side in ("left", "right")]
     pairs = salted_join(*sides, ["bucket"], rows_per_salt=200).where("left_id < right_id").drop("bucket").distinct()
@@ -64,6 +69,24 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.01) -
     )
 
 
+def _split_by_rare_trigrams(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Split buckets that shared boilerplate has crowded, without losing a pair (prefix filtering).
+
+    A text lacks at most a share of 1 - `threshold` of a similar text's trigrams. With trigrams ordered
+    from rare to common, the two therefore meet within that share, plus one, of their first ones.
+    """
+    members = texts.join(crowded.select("text_id"), "text_id", "left_semi")
+    trigrams = materialize(members.selectExpr("text_id", f"explode({_TRIGRAMS.format('text')}) AS trigram"))
+    rarest = skew_join(trigrams, aggregate(trigrams, ["trigram"], "count(*) AS holders"), ["trigram"]).selectExpr(
+        "text_id",
+        "trigram",
+        "row_number() OVER (PARTITION BY text_id ORDER BY holders, trigram) - 1 AS rarer_cnt",
+        "count(*) OVER (PARTITION BY text_id) AS trigrams_cnt",
+    )
+    leading = rarest.where(f"(trigrams_cnt - rarer_cnt) / trigrams_cnt >= {threshold}D")
+    return crowded.join(leading, "text_id").selectExpr("text_id", "xxhash64(bucket, trigram) AS bucket")
+
+
 def _band_buckets(batches: Iterator[pa.RecordBatch], bands: int, band_size: int) -> Iterator[pa.RecordBatch]:
     """Hash every text into one bucket per band; a batch's trigrams are laid end to end in one array."""
     multipliers = _scramble(np.arange(1, bands * band_size + 1, dtype=np.uint64)).reshape(bands, band_size) | 1

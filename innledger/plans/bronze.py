@@ -11,7 +11,7 @@ from innledger.functions.sql import literal
 from innledger.operators.grouping import newest, union_all
 from innledger.session import in_parallel
 from innledger.sources.schemas import FEEDS, Feed
-from innledger.sources.warehouse import Warehouse, read_input
+from innledger.sources.warehouse import Warehouse, read_for_parsing, read_input
 
 
 def across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -22,9 +22,9 @@ def across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     )
 
 
-def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both bronze tables as one, see `across_feeds`."""
-    return across_feeds(lambda feed: read_input(spark, data_dir, feed.table))
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read both bronze tables as one, see `across_feeds`, for a job that works on their payloads."""
+    return across_feeds(lambda feed: read_for_parsing(spark, data_dir, feed.table))
 
 
 def compacted(feed: Feed, bronze: DataFrame) -> DataFrame:
@@ -75,4 +75,4 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_payload_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bronze payload as strict JSON, for tools that reject a bare NaN."""
-    return repaired_payloads(read_bronze(spark, data_dir))
+    return repaired_payloads(read_payloads(spark, data_dir))

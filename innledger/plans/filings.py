@@ -9,7 +9,7 @@ from innledger.functions.sql import projection
 from innledger.functions.text import clean_code, county_of, municipality_of
 from innledger.operators.fields import with_fields
 from innledger.sources.vocabulary import MEASURE_KEYS, MEASURE_TITLES, QUARTER_NUMERALS, TAX_TEXT_KEYS, YEAR_KEY
-from innledger.sources.warehouse import read_input
+from innledger.sources.warehouse import read_for_parsing
 
 MEASURES = tuple(MEASURE_TITLES)
 ATTRIBUTES = ("company_name", "activity", "county", "municipality")
@@ -51,7 +51,7 @@ def filings(tax_raw: DataFrame, *columns: str) -> DataFrame:
 
 def read_filings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Read `filings` from a data folder's bronze."""
-    return filings(read_input(spark, data_dir, "tax_raw"), *columns)
+    return filings(read_for_parsing(spark, data_dir, "tax_raw"), *columns)
 
 
 def company_filings(filed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The gold layer's job: advance both histories, rebuild the star schema from silver, and test it."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -23,7 +23,7 @@ from innledger.plans.silver import build_silver_from
 from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, DEFAULT_RUN_AT, accommodation_source, company_source
 from innledger.plans.star import open_star
 from innledger.session import in_parallel
-from innledger.sources.warehouse import GOLD_SORT_ORDERS, Layer, Release, Warehouse
+from innledger.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class GoldTestError(RuntimeError):
 
 
 def build_gold(
-    warehouse: Warehouse, run_at: datetime, checks: tuple[Check, ...] = GOLD_CHECKS, force: bool = False
+    warehouse: Warehouse, run_at: datetime, checks: Sequence[Check] = GOLD_CHECKS, force: bool = False
 ) -> Release:
     """Build gold from the last silver release, unless that was done for this run time already.
 
@@ -72,16 +72,14 @@ def build_gold(
         lambda: COMPANIES.advance(warehouse, company_source(silver["stg_company_latest"]), run_at),
         lambda: ACCOMMODATIONS.advance(warehouse, accommodation_source(listed), run_at),
     )
-    tables = _store(
-        warehouse.gold,
+    tables = warehouse.gold.store(
         dim_company=partial(company_dimension, companies),
         dim_accommodation=partial(accommodation_dimension, accommodations),
         dim_feature=partial(feature_dimension, features),
         dim_geography=partial(geography_dimension, listed),
         dim_calendar_quarter=partial(calendar_dimension, warehouse.spark),
     )
-    tables |= _store(
-        warehouse.gold,
+    tables |= warehouse.gold.store(
         bridge_accommodation_feature=partial(feature_bridge, tables["dim_accommodation"], features),
         fact_company_quarter=partial(financial_fact, silver["stg_tax_company_quarter"]),
         fact_accommodation_snapshot=partial(capacity_fact, listed, tables["dim_accommodation"], tables["dim_company"]),
@@ -127,21 +125,11 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tests on the star schema and report each one, passing or not."""
-    untested = ("dim_feature", "bridge_accommodation_feature", "fact_company_quarter")
-    star = open_star(spark, data_dir, *(name for name in GOLD_SORT_ORDERS if name not in untested), reread=True)
-    return run_checks(GOLD_CHECKS, star)
+    tested = dict.fromkeys(check.table for check in GOLD_CHECKS)
+    return run_checks(GOLD_CHECKS, open_star(spark, data_dir, *tested, reread=True))
 
 
-def _store(gold: Layer, **models: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Replace tables that do not depend on one another, side by side, and read them back."""
-
-    def rebuild(name: str) -> DataFrame:
-        return gold.table(name).rebuilt(models[name]())
-
-    return dict(zip(models, in_parallel(gold.spark, *(partial(rebuild, name) for name in models)), strict=True))
-
-
-def _enforce(checks: tuple[Check, ...], tables: Mapping[str, DataFrame]) -> None:
+def _enforce(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> None:
     errors = []
     for test in run_checks(checks, tables).collect() if checks else ():
         message = f"{test.check_name} on {test.table_name}.{test.column_name}: {test.failures} failures"

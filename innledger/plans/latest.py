@@ -1,4 +1,10 @@
-"""Quarterly figures from the newest load only, so that restated quarters and months are not added up."""
+"""Quarterly figures from the newest load only, so that restated quarters and months are not added up.
+
+Most reports start from the three tables defined here. `build_latest` stores them in a warehouse; the
+`read_` functions use the stored ones while they match bronze, and otherwise parse bronze themselves.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +13,18 @@ from innledger.functions.periods import quarter_key
 from innledger.functions.sql import projection
 from innledger.functions.text import label, place
 from innledger.operators.grouping import newest
-from innledger.plans.filings import FILING_ORDER, IDENTITY_INPUTS, MEASURES, by_quarter, company_filings, read_filings
-from innledger.plans.listings import CAPACITIES, read_listings
+from innledger.plans.filings import (
+    FILING_ORDER,
+    IDENTITY_INPUTS,
+    MEASURES,
+    by_quarter,
+    company_filings,
+    filings,
+    read_filings,
+)
+from innledger.plans.listings import CAPACITIES, FEATURE_INPUTS, listings, own_features, read_listings
+from innledger.session import materialize
+from innledger.sources.warehouse import Release, Warehouse
 
 COMPANY_QUARTER_VALUES = (*MEASURES, "activity", "county", "period_quarter")
 ACCOMMODATION_QUARTER_VALUES = ("type", "stars", "region", "island", *CAPACITIES, "period_date")
@@ -34,9 +50,8 @@ def newest_filings(filed: DataFrame, *values: str) -> DataFrame:
 
 def filing_quarters(newest_filed: DataFrame, *values: str) -> DataFrame:
     """Turn `newest_filings` into four rows each; `reported` tells whether one has any of the measures."""
-    reported = " OR ".join(f"{value} IS NOT NULL" for value in values if value in MEASURES)
     return by_quarter(newest_filed).selectExpr(
-        "company_id", f"{quarter_key('year', 'quarter')} AS quarter_sk", *values, f"{reported} AS reported"
+        "company_id", f"{quarter_key('year', 'quarter')} AS quarter_sk", *values, f"{_any_measure(values)} AS reported"
     )
 
 
@@ -65,16 +80,51 @@ def accommodation_quarters(listed: DataFrame, *values: str) -> DataFrame:
     )
 
 
+def build_latest(warehouse: Warehouse) -> Release:
+    """Store the newest quarterly figures and own features, unless they match bronze already."""
+    versions = warehouse.bronze_versions()
+    if warehouse.latest.is_built_from(versions):
+        return warehouse.latest.ready()
+    housing_raw, tax_raw = warehouse.read_bronze(versions)
+    listed = materialize(listings(housing_raw, *QUARTER_INPUTS, *ACCOMMODATION_QUARTER_VALUES, *FEATURE_INPUTS))
+    filed = filings(tax_raw, *IDENTITY_INPUTS, *COMPANY_QUARTER_VALUES)
+    stored = warehouse.latest.store(
+        company_quarters=lambda: company_quarters(filed, *COMPANY_QUARTER_VALUES),
+        accommodation_quarters=lambda: accommodation_quarters(listed, *ACCOMMODATION_QUARTER_VALUES),
+        own_features=lambda: own_features(listed),
+    )
+    return warehouse.latest.release(list(stored), versions)
+
+
 def read_company_quarters(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """Compute `company_quarters` from a data folder's bronze."""
+    """Return `company_quarters` for a data folder or warehouse."""
+    if stored := _stored(spark, data_dir):
+        return stored["company_quarters"].select("company_id", "quarter_sk", *values).where(_any_measure(values))
     return company_quarters(read_filings(spark, data_dir, *IDENTITY_INPUTS, *values), *values)
 
 
 def read_accommodation_quarters(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """Compute `accommodation_quarters` from a data folder's bronze."""
+    """Return `accommodation_quarters` for a data folder or warehouse."""
+    if stored := _stored(spark, data_dir):
+        return stored["accommodation_quarters"].select("accommodation_bk", "quarter_sk", "company_id", *values)
     return accommodation_quarters(read_listings(spark, data_dir, *QUARTER_INPUTS, *values), *values)
 
 
+def read_own_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return `own_features` for a data folder or warehouse."""
+    if stored := _stored(spark, data_dir):
+        return stored["own_features"]
+    return own_features(read_listings(spark, data_dir, *FEATURE_INPUTS))
+
+
+def read_quarters_and_features(spark: SparkSession, data_dir: str, *values: str) -> tuple[DataFrame, DataFrame]:
+    """Return both `accommodation_quarters` and `own_features`, parsing bronze at most once."""
+    if _stored(spark, data_dir):
+        return read_accommodation_quarters(spark, data_dir, *values), read_own_features(spark, data_dir)
+    listed = materialize(read_listings(spark, data_dir, *QUARTER_INPUTS, *values, *FEATURE_INPUTS))
+    return accommodation_quarters(listed, *values), own_features(listed)
+
+
 def company_quarter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company's quarterly figures as last published."""
     return read_company_quarters(spark, data_dir, *COMPANY_QUARTER_VALUES)
@@ -83,3 +133,18 @@ def company_quarter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def accommodation_quarter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each accommodation's capacity per reporting quarter as last listed."""
     return read_accommodation_quarters(spark, data_dir, *ACCOMMODATION_QUARTER_VALUES)
+
+
+def accommodation_own_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link accommodations to their own features only, where the star's bridge lends them their company's."""
+    return read_own_features(spark, data_dir)
+
+
+def _any_measure(values: Sequence[str]) -> str:
+    return " OR ".join(f"{value} IS NOT NULL" for value in values if value in MEASURES)
+
+
+def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    warehouse = Warehouse(spark, data_dir)
+    release = warehouse.latest.last_release()
+    return warehouse.latest.read(release) if release and release.inputs == warehouse.bronze_versions() else {}

@@ -10,7 +10,7 @@ from innledger.functions.text import clean_code, list_items
 from innledger.operators.fields import with_fields
 from innledger.operators.grouping import aggregate
 from innledger.sources.vocabulary import CAPACITY_KEYS, CODE_KEYS, HOUSING_NUMBER_KEYS, HOUSING_TEXT_KEYS
-from innledger.sources.warehouse import read_input
+from innledger.sources.warehouse import read_for_parsing
 
 CAPACITIES = tuple(CAPACITY_KEYS)
 
@@ -61,7 +61,7 @@ def listings(housing_raw: DataFrame, *columns: str, keep_anonymous: bool = False
 
 def read_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Read `listings` from a data folder's bronze."""
-    return listings(read_input(spark, data_dir, "housing_raw"), *columns)
+    return listings(read_for_parsing(spark, data_dir, "housing_raw"), *columns)
 
 
 def staged_features(listed: DataFrame) -> DataFrame:
@@ -79,15 +79,9 @@ def own_features(listed: DataFrame) -> DataFrame:
     )
 
 
-def feature_sets(listed: DataFrame) -> DataFrame:
-    """Give each accommodation that lists any features the sorted array of them, as `features`."""
-    pairs = own_features(listed)
-    return aggregate(pairs, ["accommodation_bk"], "sort_array(collect_list(feature)) AS features")
-
-
-def accommodation_own_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link accommodations to their own features only, where the star's bridge lends them their company's."""
-    return own_features(read_listings(spark, data_dir, *FEATURE_INPUTS))
+def feature_sets(features: DataFrame) -> DataFrame:
+    """Gather `own_features` into one sorted array per accommodation, which its own lists bound."""
+    return aggregate(features, ["accommodation_bk"], "sort_array(collect_list(feature)) AS features")
 
 
 def _feature_mentions(listed: DataFrame) -> DataFrame:

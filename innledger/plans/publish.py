@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.masking import CONTACT_MASKS
 from innledger.functions.sql import literal, projection
-from innledger.operators.grouping import union_all
+from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.plans.gold import build_scratch_warehouse
 from innledger.plans.star import open_star
 from innledger.sources.warehouse import GOLD_SORT_ORDERS, Warehouse
@@ -84,6 +84,24 @@ def contact_preview(dim_company: DataFrame, rows: int = 5) -> DataFrame:
     return reachable.selectExpr(*shown).orderBy(*shown).limit(rows).selectExpr("*", *masks)
 
 
+def mask_exposure(dim_company: DataFrame) -> DataFrame:
+    """Count per contact column the distinct values, those that masking leaves readable, and those it singles out.
+
+    A value is singled out if no other has the same masked form, so that a reader who knows a list of
+    candidates can tell which it is.
+    """
+    columns = ", ".join(f"{literal(column)}, {column}, {mask}" for column, mask in CONTACT_MASKS.items())
+    values = dim_company.selectExpr(f"stack({len(CONTACT_MASKS)}, {columns}) AS (column_name, value, masked)")
+    forms = aggregate(
+        values.where("value <> ''").distinct(),
+        ["column_name", "masked"],
+        "count(*) AS values_cnt",
+        "count_if(value = masked) AS unmasked_cnt",
+    )
+    singled_out = "count_if(values_cnt = 1) AS singled_out_cnt"
+    return aggregate(forms, ["column_name"], *sums("values_cnt", "unmasked_cnt"), singled_out)
+
+
 def company_limited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the company dimension with masked contact details and return it through its view."""
     return publish_limited(Warehouse.scratch(spark), open_star(spark, data_dir, "dim_company")["dim_company"])
@@ -94,6 +112,11 @@ def company_contact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_preview(open_star(spark, data_dir, "dim_company")["dim_company"])
 
 
+def contact_mask_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the masked contact details still give away to limited analysts."""
+    return mask_exposure(open_star(spark, data_dir, "dim_company")["dim_company"])
+
+
 def role_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish gold, then list what each role can read, how many rows, and whether contacts show."""
     listings = []

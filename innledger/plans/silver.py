@@ -8,8 +8,7 @@ from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, last_known, union_all
 from innledger.plans.filings import ATTRIBUTES, STAGED_INPUTS, filings, read_filings, staged_quarters
 from innledger.plans.listings import FEATURE_INPUTS, listings, read_listings, staged_features
-from innledger.session import in_parallel
-from innledger.sources.warehouse import Layer, Release, Warehouse, read_input
+from innledger.sources.warehouse import Layer, Release, Warehouse, read_for_parsing
 
 CONTACTS = ("website", "email", "phone", "address")
 
@@ -59,29 +58,28 @@ def read_latest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(silver: Layer, housing_raw: DataFrame, tax_raw: DataFrame, inputs: dict) -> Release:
     """Replace the four tables in dependency order, and release them only once all are written."""
-    quarters, listed, _ = in_parallel(
-        silver.spark,
-        partial(_store_quarters, silver, tax_raw),
-        partial(_store_listings, silver, housing_raw),
-        partial(_store_features, silver, housing_raw),
+    staged = silver.store(
+        stg_tax_company_quarter=lambda: staged_quarters(filings(tax_raw, *STAGED_INPUTS)),
+        stg_housing_accommodation=lambda: listings(housing_raw),
+        stg_housing_features=lambda: staged_features(listings(housing_raw, *FEATURE_INPUTS)),
     )
     # A filing's four quarters share its attributes, so one of them stands for all.
-    silver.table("stg_company_latest").replace(latest_companies(quarters.where("quarter = 1"), listed))
-    return silver.release(list(_SUMMARIES), inputs)
+    filed = staged["stg_tax_company_quarter"].where("quarter = 1")
+    silver.table("stg_company_latest").replace(latest_companies(filed, staged["stg_housing_accommodation"]))
+    return silver.release([*staged, "stg_company_latest"], inputs)
 
 
 def build_silver(warehouse: Warehouse, force: bool = False) -> Release:
     """Rebuild silver from the warehouse's bronze, unless it was built from the same bronze already."""
-    housing, tax = warehouse.housing_raw.version(), warehouse.tax_raw.version()
-    inputs = {"housing_raw": housing.number, "tax_raw": tax.number}
-    if warehouse.silver.is_built_from(inputs) and not force:
+    versions = warehouse.bronze_versions()
+    if warehouse.silver.is_built_from(versions) and not force:
         return warehouse.silver.ready()
-    return write_silver(warehouse.silver, warehouse.housing_raw.read(housing), warehouse.tax_raw.read(tax), inputs)
+    return write_silver(warehouse.silver, *warehouse.read_bronze(versions), versions)
 
 
 def build_silver_from(warehouse: Warehouse, data_dir: str) -> Release:
     """Rebuild silver from the bronze tables of a data folder."""
-    read = partial(read_input, warehouse.spark, data_dir)
+    read = partial(read_for_parsing, warehouse.spark, data_dir)
     return write_silver(warehouse.silver, read("housing_raw"), read("tax_raw"), {"data_dir": str(data_dir)})
 
 
@@ -111,31 +109,23 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_tax_company_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the tax figures as typed rows, four quarters for each yearly payload."""
-    return _store_quarters(Warehouse.scratch(spark).silver, read_input(spark, data_dir, "tax_raw"))
+    return _stored("stg_tax_company_quarter", staged_quarters(read_filings(spark, data_dir, *STAGED_INPUTS)))
 
 
 def stg_housing_accommodation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the register as typed rows, each aligned to the tax quarter it is set against."""
-    return _store_listings(Warehouse.scratch(spark).silver, read_input(spark, data_dir, "housing_raw"))
+    return _stored("stg_housing_accommodation", read_listings(spark, data_dir))
 
 
 def stg_housing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the amenities and tags of each accommodation, one per row."""
-    return _store_features(Warehouse.scratch(spark).silver, read_input(spark, data_dir, "housing_raw"))
+    return _stored("stg_housing_features", staged_features(read_listings(spark, data_dir, *FEATURE_INPUTS)))
 
 
 def stg_company_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return what is last known of each company, the source of the company history."""
-    return Warehouse.scratch(spark).silver.table("stg_company_latest").rebuilt(read_latest_companies(spark, data_dir))
+    return _stored("stg_company_latest", read_latest_companies(spark, data_dir))
 
 
-def _store_quarters(silver: Layer, tax_raw: DataFrame) -> DataFrame:
-    return silver.table("stg_tax_company_quarter").rebuilt(staged_quarters(filings(tax_raw, *STAGED_INPUTS)))
-
-
-def _store_listings(silver: Layer, housing_raw: DataFrame) -> DataFrame:
-    return silver.table("stg_housing_accommodation").rebuilt(listings(housing_raw))
-
-
-def _store_features(silver: Layer, housing_raw: DataFrame) -> DataFrame:
-    return silver.table("stg_housing_features").rebuilt(staged_features(listings(housing_raw, *FEATURE_INPUTS)))
+def _stored(name: str, rows: DataFrame) -> DataFrame:
+    return Warehouse.scratch(rows.sparkSession).silver.table(name).rebuilt(rows)

@@ -109,6 +109,21 @@ def change_log(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     )
 
 
+def repaired_history(snapshot: Snapshot, history: DataFrame) -> DataFrame:
+    """Make a history unambiguous: at any instant a key has at most one version.
+
+    Rows without a key or without duration go. Of versions that begin together the one that lasts
+    longest stays, and a version ends at the latest where the next begins. Gaps are left as they are.
+    """
+    key = snapshot.key
+    lasting = history.where(f"{key} IS NOT NULL AND (valid_to <= valid_from) IS NOT TRUE")
+    ranked = lasting.selectExpr("*", "valid_to IS NULL AS is_open")
+    versions = newest(ranked, [key, "valid_from"], ["is_open", "valid_to", *snapshot.tracked])
+    next_start = Running("min", "valid_from", "after")
+    bounded = with_running(versions, [key], "valid_from", MINUTE_OF_START, next_start=next_start)
+    return bounded.selectExpr(*projection(history.columns, {"valid_to": "least(valid_to, next_start)"}))
+
+
 def company_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance a copy of the company history to what bronze now says, and return all its versions."""
     return _advance_copy(spark, data_dir, COMPANIES, lambda: company_source(read_latest_companies(spark, data_dir)))
@@ -126,6 +141,11 @@ def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log(COMPANIES, read_input(spark, data_dir, COMPANIES.table))
 
 
+def company_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored company history without the repeats and overlaps that make joins count twice."""
+    return repaired_history(COMPANIES, read_input(spark, data_dir, COMPANIES.table))
+
+
 def _advance_copy(spark: SparkSession, data_dir: str, snapshot: Snapshot, plan_source: Callable) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     source, _ = in_parallel(spark, plan_source, lambda: warehouse.adopt(data_dir, snapshot.table))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORTH_A_SHUFFLE = 2**20
+_ENOUGH_PER_CORE = 2 * 2**20
+
 # No result depends on these settings; jobs also run in a session that was made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,6 +56,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small table's rows to all cores ahead of costly work on each; leave a large table alone.
+
+    Spark splits a scan by its compressed size, so a few megabytes of payloads go to a single task.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores) if _WORTH_A_SHUFFLE <= size < cores * _ENOUGH_PER_CORE else scan
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -120,25 +120,28 @@ class Table:
         current, known = self.version(), set(earlier.folders)
         return self._scan(current.schema, [folder for folder in current.folders if folder not in known])
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """List the data folders that the last versions do not use, for a retention job to remove."""
-        last = self._journal.last_number()
-        kept = [self.version(number) for number in range(max(last - keep_versions, 0) + 1, last + 1)]
+    def unused_folders(self, keep_from: int) -> list[str]:
+        """List the data folders that no version from number `keep_from` on uses.
+
+        They are left from older versions and stopped jobs, or belong to a write now in progress.
+        """
+        kept = [self.version(number) for number in range(max(keep_from, 1), self._journal.last_number() + 1)]
         used = {folder.split("/")[0] for version in kept for folder in version.folders}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        # Telling the optimizer that there are no rows lets it drop the joins and unions they would feed.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops the joins they would feed.
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write rows to a new folder that no version lists yet; return their schema and folders."""
         if self.schema:
-            declared = self._scan(self.schema, []).dtypes
-            rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
-        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+            declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
+            rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+        schema = self.schema or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         if self.sort_by:
             rows = rows.orderBy(*self.sort_by)
         name = uuid.uuid4().hex

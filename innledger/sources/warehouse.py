@@ -6,9 +6,9 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.session import in_parallel
+from innledger.session import in_parallel, spread
 from innledger.sources.folders import Folder, Journal
-from innledger.sources.schemas import SCHEMAS, Feed
+from innledger.sources.schemas import FEEDS, SCHEMAS, Feed
 from innledger.sources.tables import NotReadyError, Table
 
 # Facts are sorted by quarter first. The keys after it keep a large quarter from landing in one file.
@@ -49,6 +49,14 @@ class Layer:
         """Return one of the layer's tables."""
         return Table(self.spark, f"{self.path}/{name}", sort_by=self.sort_orders.get(name, ()))
 
+    def store(self, **models: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Replace tables that do not depend on one another, side by side, and read them back."""
+
+        def rebuild(name: str) -> DataFrame:
+            return self.table(name).rebuilt(models[name]())
+
+        return dict(zip(models, in_parallel(self.spark, *(partial(rebuild, name) for name in models)), strict=True))
+
     def last_release(self) -> Release | None:
         """Return the newest release, or None while the layer has never been built in full."""
         number = self._releases.last_number()
@@ -95,6 +103,7 @@ class Warehouse:
         self.accommodation_snapshot = self.table("history/accommodation_snapshot", SCHEMAS["accommodation_snapshot"])
         self.silver = Layer(spark, f"{self.root}/silver")
         self.gold = Layer(spark, f"{self.root}/gold", GOLD_SORT_ORDERS)
+        self.latest = Layer(spark, f"{self.root}/latest")
         # Kept apart from gold, so that storage permissions can open it to readers who may not see gold.
         self.dim_company_limited = self.table("published/dim_company_limited")
         # The tables that cannot be rebuilt from others.
@@ -119,6 +128,14 @@ class Warehouse:
         """Return the bronze table that a feed fills."""
         return self.base_tables[feed.table]
 
+    def bronze_versions(self) -> dict[str, int]:
+        """Return the current version number of each bronze table."""
+        return {feed.table: self.bronze(feed).version().number for feed in FEEDS}
+
+    def read_bronze(self, versions: Mapping[str, int]) -> list[DataFrame]:
+        """Read the register's and the tax table as they were at these versions."""
+        return [self.bronze(feed).read(self.bronze(feed).version(versions[feed.table])) for feed in FEEDS]
+
     def adopt(self, data_dir: str, *names: str) -> None:
         """Copy base tables in from a data folder, once: a table that already exists is left alone."""
 
@@ -128,6 +145,21 @@ class Warehouse:
 
         in_parallel(self.spark, *(partial(copy, name) for name in names))
 
+    def unused_folders(self) -> list[str]:
+        """List the data folders that a retention job may remove while no job is writing.
+
+        Each table keeps its last two versions, and the one that its layer's last release names.
+        """
+        unused = []
+        for area in Folder(self.spark, self.root).names("*"):
+            layer = Layer(self.spark, f"{self.root}/{area}")
+            release = layer.last_release()
+            for name in Folder(self.spark, layer.path).names("*"):
+                previous = layer.table(name).version().number - 1
+                released = release.versions.get(name, previous) if release else previous
+                unused += layer.table(name).unused_folders(keep_from=min(previous, released))
+        return unused
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
@@ -140,3 +172,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if name in stored:
             return stored[name].read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose every row is about to be parsed, so that all cores take part."""
+    return spread(read_input(spark, data_dir, name))

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from innledger.operators.grouping import aggregate, sums
 from innledger.plans.bronze import across_feeds
 from innledger.sources.keyed import KeyedTable
+from innledger.sources.schemas import HOUSING, TAX
 from innledger.sources.warehouse import Warehouse
-from innledger.streaming.runner import start_stream, stream_input
+from innledger.streaming.runner import read_stream, start_stream
 
 # A longer silence than this ends a session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -22,14 +23,16 @@ def arrival_slots(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "streams/arrival_slots", schema, ["source", "period", "slot_no"])
 
 
-def follow_arrivals(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_arrivals(
+    warehouse: Warehouse, housing_raw: DataFrame, tax_raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Tally the rows of both feeds in slots as long as the session gap.
 
     A session window would sort all rows of a period in one task. No gap can fall inside a slot, so
     slots lose nothing, and they are added up before the shuffle.
     """
     slots = aggregate(
-        bronze,
+        across_feeds({HOUSING: housing_raw, TAX: tax_raw}.get),
         ["source", "period", f"floor(unix_seconds(ingested_at) / {SESSION_GAP_SECONDS}) AS slot_no"],
         "min(ingested_at) AS first_at",
         "max(ingested_at) AS last_at",
@@ -57,6 +60,6 @@ def load_sessions(slots: DataFrame) -> DataFrame:
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables and return each period's bursts of arrivals."""
     warehouse = Warehouse.scratch(spark)
-    bronze = across_feeds(lambda feed: stream_input(spark, data_dir, feed.table))
-    follow_arrivals(warehouse, bronze).awaitTermination()
+    housing_raw, tax_raw = (read_stream(spark, data_dir, feed.table) for feed in (HOUSING, TAX))
+    follow_arrivals(warehouse, housing_raw, tax_raw).awaitTermination()
     return load_sessions(arrival_slots(warehouse).read())

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.operators.grouping import newest
 from innledger.sources.warehouse import Warehouse
-from innledger.streaming.runner import start_stream, stream_input
+from innledger.streaming.runner import read_stream, start_stream
 
 
 def follow_tax_mirror(warehouse: Warehouse, tax_raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -29,5 +29,5 @@ def stream_tax_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt(data_dir, "tax_mirror")
     before = warehouse.tax_mirror.version()
-    follow_tax_mirror(warehouse, stream_input(spark, data_dir, "tax_raw")).awaitTermination()
+    follow_tax_mirror(warehouse, read_stream(spark, data_dir, "tax_raw")).awaitTermination()
     return warehouse.tax_mirror.added_since(before).selectExpr("record_hash", "* EXCEPT (record_hash)")

@@ -12,7 +12,7 @@ from innledger.plans.latest import LISTING_ORDER
 from innledger.plans.listings import listings
 from innledger.sources.keyed import KeyedTable
 from innledger.sources.warehouse import Warehouse
-from innledger.streaming.runner import start_stream, stream_input
+from innledger.streaming.runner import read_stream, start_stream
 
 _STATE = ("type", "stars", "beds_total")
 _STATE_TYPES = "type STRING, stars INT, beds_total INT"
@@ -83,12 +83,12 @@ def follow_accommodation_states(warehouse: Warehouse, housing_raw: DataFrame, ev
 def stream_housing_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the register and return the capacity of each region in each monthly load."""
     warehouse = Warehouse.scratch(spark)
-    follow_regional_capacity(warehouse, stream_input(spark, data_dir, "housing_raw")).awaitTermination()
+    follow_regional_capacity(warehouse, read_stream(spark, data_dir, "housing_raw")).awaitTermination()
     return regional_capacity(warehouse).read()
 
 
 def stream_accommodation_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the register and return each accommodation's current type and stars, and how often they changed."""
     warehouse = Warehouse.scratch(spark)
-    follow_accommodation_states(warehouse, stream_input(spark, data_dir, "housing_raw")).awaitTermination()
+    follow_accommodation_states(warehouse, read_stream(spark, data_dir, "housing_raw")).awaitTermination()
     return accommodation_states(warehouse).read()

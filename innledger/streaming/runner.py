@@ -9,7 +9,7 @@ from innledger.sources.schemas import SCHEMAS
 from innledger.sources.warehouse import Warehouse
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10000) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10000) -> DataFrame:
     """Stream `<name>.parquet`, a file or a folder into which files land, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream can only watch a folder or a pattern, and a pattern may match a single file.

@@ -13,7 +13,7 @@ from innledger.plans.latest import COMPANY_QUARTER_VALUES, QUARTER_INPUTS, filin
 from innledger.plans.listings import listings
 from innledger.sources.keyed import KeyedTable
 from innledger.sources.warehouse import Warehouse
-from innledger.streaming.runner import start_stream, stream_input
+from innledger.streaming.runner import read_stream, start_stream
 
 _KEYS = ["company_id", "quarter_sk"]
 _KEY_TYPES = "company_id STRING, quarter_sk INT"
@@ -77,14 +77,14 @@ def follow_turnover_per_bed(
 def stream_company_quarter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tax publications and return each company's quarterly figures as last published."""
     warehouse = Warehouse.scratch(spark)
-    follow_company_figures(warehouse, stream_input(spark, data_dir, "tax_raw")).awaitTermination()
+    follow_company_figures(warehouse, read_stream(spark, data_dir, "tax_raw")).awaitTermination()
     return company_figures(warehouse).read()
 
 
 def stream_turnover_per_bed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds and return turnover per bed for every company and quarter that has both."""
     warehouse = Warehouse.scratch(spark)
-    housing_raw, tax_raw = (stream_input(spark, data_dir, name) for name in ("housing_raw", "tax_raw"))
+    housing_raw, tax_raw = (read_stream(spark, data_dir, name) for name in ("housing_raw", "tax_raw"))
     follow_turnover_per_bed(warehouse, housing_raw, tax_raw).awaitTermination()
     return turnover_per_bed(warehouse).read()
 
