@@ -13,12 +13,20 @@ _PACKAGES = ("sources", "plans", "analytics", "audits", "matching", "models", "s
 
 
 def all_queries() -> dict[str, Query]:
-    """Find the queries: every public function of `(spark, data_dir)` that is not a `read_` helper."""
+    """Find the queries: the public functions from `(spark, data_dir)` to a DataFrame, `read_` helpers aside."""
     found = {}
     for package in (import_module(f"innledger.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and function.__module__ == module.name and not name.startswith(("_", "read_")):
-                    found[name] = function
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            found |= {name: function for name, function in functions if _is_query(function, module.name)}
     return found
+
+
+def _is_query(function: Callable, module_name: str) -> bool:
+    signature = inspect.signature(function)
+    return (
+        function.__module__ == module_name
+        and not function.__name__.startswith(("_", "read_"))
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )

@@ -30,14 +30,16 @@ def json_object(text: str, fields_type: str, allow_nan: bool = True) -> str:
         envelope -> if(envelope.closed AND envelope.damage IS NULL, envelope.fields, NULL))[0]"""
 
 
-def field_text(value: str, payload: str) -> str:
-    """Clean a field parsed as STRING: '' and bare NaN become null, numbers become plain decimals.
+def field_text(value: str, key: str, payload: str) -> str:
+    """Clean the field `key`, parsed as STRING: '' and bare NaN become null, numbers plain decimals.
 
     Spark hands a bare NaN over wrapped in quotes, and large or tiny numbers in scientific notation.
-    Real text of the same look is recognised by standing in the payload as a JSON string. Most texts
-    begin with a letter and are passed after one comparison.
+    Only if the payload also holds real text of that look is it parsed again for the field's type.
+    Most texts begin with a letter and are passed after one comparison.
     """
-    is_bare = rf"""NOT contains({payload}, concat('"', replace({value}, '"', r'\"'), '"'))"""
+    has_lookalike = rf"""contains({payload}, concat('"', replace({value}, '"', r'\"'), '"'))"""
+    is_string = f"schema_of_variant(from_json({payload}, 'MAP<STRING, VARIANT>')[{key}]) = 'STRING'"
+    is_bare = f"NOT ({has_lookalike} AND {is_string})"
     return f"""CASE
         WHEN coalesce({value} >= 'A', true) THEN {value}
         WHEN {value} RLIKE {_RESPELLED} AND {is_bare} THEN format_number({number(value)}, {_PLAIN_DECIMAL})

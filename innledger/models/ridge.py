@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 # MLlib copies a model's terms to every task, so only this many, the most frequent, get a column.
 MAX_TERMS = 2**18
 # Up to this width the normal equations are solved after one pass; beyond it L-BFGS iterates.
-_WIDEST_EXACT = 1024
+_WIDEST_EXACT = 4096
 
 
 @dataclass(frozen=True)
