@@ -2,7 +2,6 @@
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from innledger.analytics.allocation import allocation
 from innledger.functions.numbers import ratio
 from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, sums
+from innledger.operators.itemsets import frequent_itemsets
 from innledger.operators.joins import skew_join
 from innledger.plans.latest import read_company_quarters, read_own_features, read_quarters_and_features
 from innledger.plans.listings import feature_sets
@@ -42,20 +42,10 @@ def uplift(allocated: DataFrame, features: DataFrame, quarters: int = 4) -> Data
 
 
 def bundles(baskets: DataFrame, min_count: int = 15, one_in: int = 20) -> DataFrame:
-    """Find all sets of two or more `features` in at least `min_count` baskets and one in `one_in`.
-
-    Parallel FP-growth compresses baskets into prefix trees before its shuffle, and its counts are exact.
-    """
-    baskets = materialize(baskets.select("features"))
+    """Find all sets of two or more `features` in at least `min_count` baskets and one in `one_in`."""
+    baskets = materialize(baskets.selectExpr("features AS items"))
     total = baskets.count()
-    needed = max(min_count, ceil(total / one_in))
-    if total >= needed:
-        # Half a basket less keeps floating point from raising the count that MLlib derives.
-        miner = FPGrowth(itemsCol="features", minSupport=(needed - 0.5) / total)
-        itemsets = materialize(miner.fit(baskets).freqItemsets)
-    else:
-        itemsets = baskets.selectExpr("features AS items", "0L AS freq").limit(0)
-
+    itemsets = frequent_itemsets(baskets, max(min_count, ceil(total / one_in)))
     singles = itemsets.where("size(items) = 1").selectExpr("items[0] AS feature", f"freq / {total} AS single_support")
     members = itemsets.where("size(items) > 1").selectExpr(
         "array_join(sort_array(items), ',') AS bundle", "freq AS accommodations_cnt", "explode(items) AS feature"

@@ -1,8 +1,5 @@
 """Reading and writing the flat JSON objects that bronze rows carry."""
 
-import re
-from collections.abc import Iterable
-
 from innledger.functions.numbers import number
 from innledger.functions.sql import literal
 
@@ -51,16 +48,15 @@ def nan_to_null(text: str) -> str:
     return f"if(contains({text}, 'NaN'), regexp_replace({text}, {_UP_TO_BARE_NAN}, '$1null'), {text})"
 
 
-def record_json(fields: str, numeric_keys: Iterable[str]) -> str:
-    """Write a map of text cells as a JSON object, in the map's order and with nulls kept.
+def json_string(text: str) -> str:
+    """Write a text as a JSON string with non-ASCII characters unescaped, or as JSON's null."""
+    return f"btrim(to_json(array({text})), '[]')"
 
-    Under `numeric_keys`, cells that spell a double are written as JSON numbers. A map holds values
-    of one type, so they are written as strings and then unquoted. The pattern cannot match within
-    a string, where every quote is escaped.
-    """
-    names = "|".join(map(re.escape, numeric_keys))
-    quoted_number = literal(rf'([{{,]"(?:{names})":)"(-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?)"')
-    return f"regexp_replace(to_json({fields}), {quoted_number}, '$1$2')"
+
+def json_number(value: str) -> str:
+    """Write a double as a JSON number, equal numbers alike; null if it is null or infinite."""
+    # Adding 0 turns -0.0 into 0.0.
+    return f"transform(array({value} + 0D), amount -> if(abs(amount) < double('inf'), string(amount), NULL))[0]"
 
 
 def content_hash(text: str) -> str:

@@ -34,6 +34,11 @@ def is_in(value: str, choices: Iterable) -> str:
     return f"({value} IN ({spelled}))" if spelled else "false"
 
 
+def string_array(texts: Iterable[str]) -> str:
+    """Spell Python strings, possibly none, as an array."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
 def projection(columns: Iterable[str], rules: Mapping[str, str]) -> list[str]:
     """Select `columns`, computing those that have a rule and copying the others."""
     return [f"{rules[column]} AS {column}" if column in rules else column for column in columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from innledger.functions.numbers import number
 from innledger.functions.payload import field_text, json_object
-from innledger.functions.sql import identifier, literal
+from innledger.functions.sql import identifier, string_array
 
 
 def with_fields(
@@ -27,7 +27,7 @@ def with_fields(
     def values(keys: Iterable[str]) -> str:
         return f"CAST(array({', '.join(f'document.{slots[key]}' for key in keys)}) AS ARRAY<STRING>)"
 
-    text_key = f"CAST(array({', '.join(map(literal, texts.values()))}) AS ARRAY<STRING>)[place]"
+    text_key = f"{string_array(texts.values())}[place]"
     generator = f"""inline(transform(array({parsed}), document -> named_struct(
         'parsable', document IS NOT NULL,
         'texts', transform({values(texts.values())}, (cell, place) -> {field_text("cell", text_key, payload)}),

@@ -71,5 +71,7 @@ def feature_bridge(dim_accommodation: DataFrame, features: DataFrame) -> DataFra
         .distinct()
         .selectExpr("*", f"{surrogate_key('feature')} AS feature_sk")
     )
-    links = salted_join(accommodations, offered, ["property_bk_norm"])
+    # Links repeat only for a key that two codes can spell. Removing those by accommodation leaves the
+    # bridge partitioned the way that questions join it.
+    links = salted_join(accommodations, offered, ["property_bk_norm"]).repartition("accommodation_sk")
     return links.selectExpr("accommodation_sk", "feature_sk", "accommodation_bk", "feature").distinct()

@@ -1,47 +1,58 @@
-"""From chunks of decoded cells to records keyed by header, whatever the order of a file's columns."""
+"""From chunks of decoded cells to JSON records that do not depend on the order of a file's columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from innledger.functions.sql import literal
+from innledger.functions.payload import json_number, json_string
+from innledger.functions.sql import is_in, literal, string_array
 
 CHUNK_FIELDS = "header ARRAY<STRING>, first_record INT, records ARRAY<ARRAY<STRING>>"
 
 
-def cell_text(cell: str) -> str:
-    """Keep a cell's text unchanged, unless it is empty or the NaN that exporters write for nothing."""
-    return f"if({cell} IN ('', 'NaN'), NULL, {cell})"
-
-
-def spell_number(value: str) -> str:
-    """Spell a double in the one way that makes equal numbers equal text; adding 0 turns -0.0 into 0.0."""
-    return f"string({value} + 0D)"
-
-
-def keyed_records(
-    chunks: DataFrame, context: Sequence[str], clean: Callable[[str, str], str], required_keys: Sequence[str] = ()
+def json_records(
+    chunks: DataFrame,
+    context: Sequence[str],
+    numeric_keys: Iterable[str],
+    number_of: Callable[[str], str],
+    required_keys: Iterable[str] = (),
 ) -> DataFrame:
-    """Return one row per record: `context`, `record_no`, sorted `keys`, their `cells` and the map `fields`.
+    """Return one row per record with `context`, `record_no` and `raw_json`; `cell` reads its single cells.
 
-    `fields` holds the cells after `clean(key, cell)`. Of equal headers the last wins, and a key that
-    a record has no cell for is null. A chunk without records gives one row whose `fields` are null.
+    The JSON has the header and `required_keys` as its keys, sorted; of equal headers the last wins.
+    Under `numeric_keys` it holds `number_of(cell)` unless that is null. All else is unchanged text, or
+    null for an empty or lacking cell. A chunk without records gives one row without `raw_json`.
 
     A file has to be decoded by one task. Its chunks are shuffled before the work per record begins,
     so a very large file does not also have to be cleaned and hashed by one task.
     """
-    required = f"CAST(array({', '.join(map(literal, required_keys))}) AS ARRAY<STRING>)"
-    last_position = "int(size(header) - array_position(reverse(header), key))"
+    last_place = "if(array_contains(header, key), int(size(header) - array_position(reverse(header), key)), NULL)"
+    layout = f"""transform(keys, key -> struct(
+        concat({json_string("key")}, ':') AS label, places[key] AS place, {is_in("key", numeric_keys)} AS is_numeric))"""
+    text = "get(record, slot.place)"
+    value = f"coalesce(if(slot.is_numeric, {json_number(number_of(text))}, NULL), {json_string(_unless_empty(text))})"
+    members = f"array_join(transform(layout, slot -> concat(slot.label, {value})), ',')"
     return (
         chunks.repartition(*context, "first_record")
-        .selectExpr("*", f"sort_array(array_union(header, {required})) AS keys")
-        .selectExpr("*", f"transform(keys, key -> if(array_contains(header, key), {last_position}, NULL)) AS places")
-        .selectExpr(*context, "first_record", "keys", "places", "posexplode_outer(records) AS (offset_no, record)")
+        .selectExpr("*", f"sort_array(array_union(header, {string_array(required_keys)})) AS keys")
+        .selectExpr("*", f"map_from_arrays(keys, transform(keys, key -> {last_place})) AS places")
+        .selectExpr(*context, "first_record", "records", "places", f"{layout} AS layout")
+        .selectExpr("*", "posexplode_outer(records) AS (offset_no, record)")
         .selectExpr(
             *context,
             "first_record + offset_no AS record_no",
-            "keys",
-            "if(record IS NULL, NULL, transform(places, place -> get(record, place))) AS cells",
+            f"if(record IS NULL, NULL, concat('{{', {members}, '}}')) AS raw_json",
+            "record",
+            "places",
         )
-        .selectExpr("*", f"map_from_arrays(keys, zip_with(keys, cells, (key, cell) -> {clean('key', 'cell')})) AS fields")
     )
+
+
+def cell(key: str) -> str:
+    """Spell the text that a row of `json_records` has under a header."""
+    return _unless_empty(f"get(record, places[{literal(key)}])")
+
+
+def _unless_empty(text: str) -> str:
+    """Exporters write nothing either as an empty cell or as NaN."""
+    return f"if({text} = '' OR {text} = 'NaN', NULL, {text})"

@@ -1,21 +1,22 @@
 """Downloaded files of the accommodation register: workbooks, or CSV in UTF-8 or Latin-1."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.numbers import number
-from innledger.functions.payload import content_hash, record_json
-from innledger.functions.sql import is_in, literal
+from innledger.functions.payload import content_hash
+from innledger.functions.sql import is_in, literal, string_array
 from innledger.operators.unpacking import unpack
 from innledger.sources.decoders import register_file_chunks, register_file_layout
-from innledger.sources.records import CHUNK_FIELDS, cell_text, keyed_records, spell_number
+from innledger.sources.records import CHUNK_FIELDS, cell, json_records
 from innledger.sources.vocabulary import CAPACITY_KEYS, CODE_HEADERS, CODE_KEY, HOUSING_TEXT_KEYS
 from innledger.sources.warehouse import read_input
 
 _FILE_FIELDS = f"file_format STRING, encoding STRING, raw_header ARRAY<STRING>, records_cnt BIGINT, {CHUNK_FIELDS}"
-_RAW_JSON = record_json("fields", CAPACITY_KEYS.values())
+_BEDS_KEY = CAPACITY_KEYS["beds_total"]
 
 
 def read_download_folder(spark: SparkSession, path: str, run_at: datetime) -> DataFrame:
@@ -50,32 +51,30 @@ def header_mapping(files: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """Decode the readable files into cleaned records; `clamped_cnt` counts the capacities set to 0."""
-    clamped = f"{_is_capacity('keys[place]')} AND NOT coalesce({number('cell')} >= 0, false)"
+    capacities = ", ".join(map(cell, CAPACITY_KEYS.values()))
+    present_cnt = f"size(array_intersect(map_keys(places), {string_array(CAPACITY_KEYS.values())}))"
+    sound_cnt = f"size(filter(array({capacities}), text -> {number('text')} >= 0))"
     chunks = _decoded(files.select("file_id", "content"), register_file_chunks).where("records IS NOT NULL")
-    return (
-        keyed_records(chunks, ["file_id"], _clean)
-        .selectExpr("*", f"{_RAW_JSON} AS raw_json")
-        .selectExpr(
-            "file_id",
-            "record_no",
-            "raw_json",
-            f"{content_hash('raw_json')} AS record_hash",
-            f"fields[{literal(CODE_KEY)}] AS registry_code",
-            f"fields[{literal(HOUSING_TEXT_KEYS['name'])}] AS name",
-            f"fields[{literal(HOUSING_TEXT_KEYS['amenities'])}] AS features",
-            f"double(fields[{literal(CAPACITY_KEYS['beds_total'])}]) AS beds",
-            f"size(filter(cells, (cell, place) -> {clamped})) AS clamped_cnt",
-        )
+    return _records(chunks, ["file_id"]).selectExpr(
+        "file_id",
+        "record_no",
+        "raw_json",
+        f"{content_hash('raw_json')} AS record_hash",
+        f"{cell(CODE_KEY)} AS registry_code",
+        f"{cell(HOUSING_TEXT_KEYS['name'])} AS name",
+        f"{cell(HOUSING_TEXT_KEYS['amenities'])} AS features",
+        f"if(map_contains_key(places, {literal(_BEDS_KEY)}), {_capacity(cell(_BEDS_KEY))}, NULL) AS beds",
+        f"{present_cnt} - {sound_cnt} AS clamped_cnt",
     )
 
 
 def register_deliveries(files: DataFrame) -> DataFrame:
     """Decode files, once, into the delivery rows that a load takes: one per file and one per record."""
     chunks = _decoded(files, register_file_chunks).selectExpr("*", "header IS NULL AS unreadable")
-    return keyed_records(chunks, ["file_id", "run_at", "source_url", "unreadable"], _clean).selectExpr(
+    return _records(chunks, ["file_id", "run_at", "source_url", "unreadable"]).selectExpr(
         "run_at",
         "source_url",
-        f"{_RAW_JSON} AS raw_json",
+        "raw_json",
         "bigint(record_no IS NOT NULL) AS rows_read",
         "bigint(record_no IS NULL) AS inputs_cnt",
         "bigint(unreadable) AS bad_inputs_cnt",
@@ -97,16 +96,16 @@ def housing_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_records(read_input(spark, data_dir, "housing_files"))
 
 
-def _decoded(files: DataFrame, decoder) -> DataFrame:
+def _decoded(files: DataFrame, decoder: Callable) -> DataFrame:
     """Decode files and give the registry code's header its one spelling."""
-    stable = f"transform(header, cell -> if({is_in('lower(cell)', CODE_HEADERS)}, {literal(CODE_KEY)}, cell))"
+    stable = f"transform(header, name -> if({is_in('lower(name)', CODE_HEADERS)}, {literal(CODE_KEY)}, name))"
     return unpack(files, "content", decoder, _FILE_FIELDS).withColumn("header", F.expr(stable))
 
 
-def _is_capacity(key: str) -> str:
-    return is_in(key, CAPACITY_KEYS.values())
+def _records(chunks: DataFrame, context: Sequence[str]) -> DataFrame:
+    return json_records(chunks, context, CAPACITY_KEYS.values(), _capacity)
 
 
-def _clean(key: str, cell: str) -> str:
-    capacity = spell_number(f"greatest({number(cell)}, 0D)")
-    return f"if({_is_capacity(key)}, {capacity}, {cell_text(cell)})"
+def _capacity(text: str) -> str:
+    """Read a capacity, clamping what is missing, negative or no number to 0."""
+    return f"greatest(0D, {number(text)})"

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.numbers import number, whole
-from innledger.functions.payload import record_json
 from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.unpacking import unpack
-from innledger.session import materialize
 from innledger.sources.decoders import extract_chunks, page_links
-from innledger.sources.records import CHUNK_FIELDS, cell_text, keyed_records, spell_number
+from innledger.sources.records import CHUNK_FIELDS, cell, json_records
+from innledger.sources.tables import scratch_table
 from innledger.sources.vocabulary import (
     COMPANY_TYPE_KEY,
     DATA_DATE_KEY,
@@ -28,7 +27,6 @@ LOAD_MODES = (*EXTRACT_TITLES, "both")
 
 _NUMERIC_KEYS = (YEAR_KEY, *MEASURE_KEYS.values())
 _ALL_KEYS = (DATA_DATE_KEY, COMPANY_TYPE_KEY, *TAX_TEXT_KEYS.values(), *_NUMERIC_KEYS)
-_RAW_JSON = record_json("fields", _NUMERIC_KEYS)
 
 
 def extract_links(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -55,21 +53,18 @@ def extract_links(pages: DataFrame, files: DataFrame) -> DataFrame:
 def extract_records(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Read every extract that a page needs, matching cells to keys by header; repeats are kept."""
     links = extract_links(pages.select("page_id", "which", "html"), files)
-    wanted = materialize(links.where("needed AND file_found").select("page_id", "extract_name", "href"))
-    turnovers = ", ".join(f"fields[{literal(MEASURE_KEYS['turnover_eur', quarter])}]" for quarter in QUARTER_NUMERALS)
-    return (
-        _records(wanted, files, ["page_id", "extract_name"])
-        .selectExpr("*", f"{number(f'fields[{literal(YEAR_KEY)}]')} AS year_number")
-        .selectExpr(
-            "page_id",
-            "extract_name",
-            f"{_RAW_JSON} AS raw_json",
-            f"fields[{literal(TAX_TEXT_KEYS['registry_code'])}] AS registry_code",
-            f"fields[{literal(TAX_TEXT_KEYS['company_name'])}] AS name",
-            f"fields[{literal(COMPANY_TYPE_KEY)}] AS company_type",
-            f"{whole('year_number')} AS year",
-            f"aggregate(array({turnovers}), 0D, (total, cell) -> total + coalesce({number('cell')}, 0)) AS turnover_eur",
-        )
+    wanted = scratch_table(links.where("needed AND file_found").select("page_id", "extract_name", "href"))
+    records = _records(salted_join(wanted, _chunks_behind(wanted, files), ["href"]), ["page_id", "extract_name"])
+    turnovers = ", ".join(cell(MEASURE_KEYS["turnover_eur", quarter]) for quarter in QUARTER_NUMERALS)
+    return records.selectExpr("*", f"{number(cell(YEAR_KEY))} AS year_number").selectExpr(
+        "page_id",
+        "extract_name",
+        "raw_json",
+        f"{cell(TAX_TEXT_KEYS['registry_code'])} AS registry_code",
+        f"{cell(TAX_TEXT_KEYS['company_name'])} AS name",
+        f"{cell(COMPANY_TYPE_KEY)} AS company_type",
+        f"{whole('year_number')} AS year",
+        f"aggregate(array({turnovers}), 0D, (total, text) -> total + coalesce({number('text')}, 0)) AS turnover_eur",
     )
 
 
@@ -78,15 +73,13 @@ def tax_deliveries(pages: DataFrame, files: DataFrame) -> DataFrame:
 
     An extract that many pages of a run link to is read once and counted once for each of them.
     """
-    links = materialize(extract_links(pages, files).where("needed"))
-    inputs = aggregate(links, ["run_at", "page_id"], "1L AS inputs_cnt", "bigint(any(NOT file_found)) AS bad_inputs_cnt")
-    wanted = aggregate(
-        links.where("file_found"), ["run_at", "href"], "min(struct(page_url, which)) AS origin", "count(*) AS rows_read"
-    ).selectExpr("run_at", "href", "origin.page_url AS source_url", "origin.which", "rows_read")
-    records = _records(wanted, files, wanted.columns, skew_join).selectExpr(
-        "run_at", "source_url", "which", f"{_RAW_JSON} AS raw_json", "rows_read"
-    )
-    return union_all([records, inputs.drop("page_id")])
+    links = scratch_table(extract_links(pages, files).where("needed"))
+    lacks_file = "bigint(any(NOT file_found))"
+    inputs = aggregate(links, ["run_at", "page_id"], "1L AS inputs_cnt", f"{lacks_file} AS bad_inputs_cnt")
+    origin = "min(struct(page_url AS source_url, which))"
+    wanted = aggregate(links, ["run_at", "href"], f"{origin} AS origin", "count(*) AS rows_read")
+    records = _records(skew_join(_chunks_behind(links, files), wanted, ["href"]), wanted.columns)
+    return union_all([records.selectExpr("run_at", "origin.*", "raw_json", "rows_read"), inputs.drop("page_id")])
 
 
 def tax_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +94,11 @@ def tax_extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_records(read_input(spark, data_dir, "tax_pages"), read_input(spark, data_dir, "tax_files"))
 
 
-def _records(wanted: DataFrame, files: DataFrame, context: Sequence[str], join=salted_join) -> DataFrame:
-    texts = join(wanted, files.selectExpr("file_url AS href", "csv_text"), ["href"])
-    return keyed_records(unpack(texts, "csv_text", extract_chunks, CHUNK_FIELDS), context, _clean, _ALL_KEYS)
+def _chunks_behind(links: DataFrame, files: DataFrame) -> DataFrame:
+    """Decode each extract that a link points to, once."""
+    texts = files.selectExpr("file_url AS href", "csv_text").join(links.select("href").distinct(), "href", "left_semi")
+    return unpack(texts, "csv_text", extract_chunks, CHUNK_FIELDS)
 
 
-def _clean(key: str, cell: str) -> str:
-    return f"coalesce(if({is_in(key, _NUMERIC_KEYS)}, {spell_number(number(cell))}, NULL), {cell_text(cell)})"
+def _records(chunks: DataFrame, context: Sequence[str]) -> DataFrame:
+    return json_records(chunks, context, _NUMERIC_KEYS, number, required_keys=_ALL_KEYS)

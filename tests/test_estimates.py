@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -12,6 +12,7 @@ from innledger.analytics.features import bundles, feature_bundles
 from innledger.audits.bronze import approx_distinct_profile
 from innledger.matching.duplicates import approx_duplicate_listings
 from innledger.matching.peers import approx_comparable_accommodations
+from innledger.operators.itemsets import frequent_itemsets
 from innledger.operators.minhash import similar_texts
 from innledger.operators.neighbours import nearest_sets
 from tests.support.builders import listing
@@ -88,6 +89,16 @@ def test_a_bundle_exactly_at_the_threshold_counts(spark, others, expected):
     assert sorted(row.bundle for row in bundles(spark.createDataFrame(baskets, "features ARRAY<STRING>")).collect()) == expected
 
 
+@pytest.mark.parametrize("max_candidates", [3, 40, 130, 100_000], ids=["no items", "no triples", "by size", "at once"])
+def test_itemsets_are_exact_however_few_candidates_fit(spark, max_candidates):
+    chance = random.Random(6)
+    baskets = [sorted(chance.sample("abcdefghi", chance.randrange(9))) for _ in range(150)] + [["rare"]]
+    counts = Counter(held for basket in baskets for size in range(1, 9) for held in combinations(basket, size))
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "items ARRAY<STRING>")
+    found = sorted((tuple(sorted(items)), freq) for items, freq in frequent_itemsets(rows, 12, max_candidates).collect())
+    assert found == sorted((held, count) for held, count in counts.items() if count >= 12)
+
+
 def test_duplicate_listings_are_right_and_nearly_complete(spark, sample_dir, tmp_path):
     extra = [
         *(listing(code, "Copy", address="1 Same Street") for code in range(12)),

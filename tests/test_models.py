@@ -6,11 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from innledger.analytics.allocation import allocation
 from innledger.catalog import all_queries
 from innledger.models.effects import turnover_driver_model, turnover_effects
 from innledger.models.forecast import forecasts, turnover_forecast
 from innledger.models.ratings import star_rating_model
 from innledger.models.segments import accommodation_segments
+from innledger.plans.latest import read_company_quarters, read_quarters_and_features
+from innledger.plans.listings import feature_sets
 from tests.support.builders import listing, sha256
 from tests.support.tables import by_definition, dicts, feature_sets_of, write_tables
 
@@ -48,10 +51,9 @@ def test_the_iterative_solver_stays_close_to_the_exact_solution(spark, tiny_dir,
 
 
 def test_rare_terms_fitted_on_their_own_stay_close_to_the_exact_solution(spark, large_dir):
-    allocated = spark.createDataFrame(by_definition("turnover_allocation", large_dir))
-    offers = [(key, sorted(features)) for key, features in feature_sets_of(large_dir).items()]
-    offers = spark.createDataFrame(offers, "accommodation_bk STRING, features ARRAY<STRING>")
-    assert_effects(turnover_effects(allocated, offers, max_terms=200), large_dir, 0.01)
+    accommodations, features = read_quarters_and_features(spark, large_dir, "type", "region", "beds_total")
+    allocated = allocation(accommodations, read_company_quarters(spark, large_dir, "turnover_eur"))
+    assert_effects(turnover_effects(allocated, feature_sets(features), max_terms=200), large_dir, 0.01)
 
 
 def test_star_estimates_beat_the_mean_on_held_out_ratings(spark, large_dir):
