@@ -23,12 +23,14 @@ def growth(companies: DataFrame) -> DataFrame:
     """
 
     def back(first: int, last: int) -> str:
-        return f"OVER (PARTITION BY company_id ORDER BY quarter_no RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"
+        frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
+        return f"OVER (PARTITION BY company_id ORDER BY quarter_no {frame})"
 
     def ratio_to(quarters: int) -> str:
         return f"turnover_eur / max(if(turnover_eur > 0, turnover_eur, NULL)) {back(quarters, quarters)}"
 
-    numbered = companies.where("turnover_eur IS NOT NULL").selectExpr("*", f"{quarter_index('quarter_sk')} AS quarter_no")
+    reported = companies.where("turnover_eur IS NOT NULL")
+    numbered = reported.selectExpr("*", f"{quarter_index('quarter_sk')} AS quarter_no")
     return numbered.selectExpr(
         "company_id",
         "quarter_sk",
@@ -66,11 +68,12 @@ def capacity_correlation(accommodations: DataFrame, companies: DataFrame) -> Dat
     amounts = sizes.unpivot("quarter_sk", ["beds", "turnover"], "axis", "amount")
     ranks = materialize(mean_ranks(amounts, ["quarter_sk", "axis"], "amount", f"floor(ln(amount) * {_RANK_RANGES})"))
     for axis in ("beds", "turnover"):
-        ranked = ranks.where(f"axis = '{axis}'").selectExpr("quarter_sk", f"amount AS {axis}", f"amount_rank AS {axis}_rank")
+        ranked = ranks.where(f"axis = '{axis}'").drop("axis").toDF("quarter_sk", axis, f"{axis}_rank")
         sizes = skew_join(sizes, ranked, ["quarter_sk", axis])
 
     def if_varied(x: str, y: str, spread: str) -> str:
-        return f"if(min(beds) < max(beds) AND min(turnover) < max(turnover), {ratio(f'covar_pop({x}, {y})', spread)}, NULL)"
+        varied = "min(beds) < max(beds) AND min(turnover) < max(turnover)"
+        return f"if({varied}, {ratio(f'covar_pop({x}, {y})', spread)}, NULL)"
 
     def correlation(x: str, y: str) -> str:
         return if_varied(x, y, f"stddev_pop({x}) * stddev_pop({y})")

@@ -4,8 +4,10 @@ WITH ranked AS (
         quarter_sk,
         ln(beds_total) AS x,
         ln(turnover_eur) AS y,
-        rank() OVER (PARTITION BY quarter_sk ORDER BY x) + (count(*) OVER (PARTITION BY quarter_sk, x) - 1) / 2 AS x_rank,
-        rank() OVER (PARTITION BY quarter_sk ORDER BY y) + (count(*) OVER (PARTITION BY quarter_sk, y) - 1) / 2 AS y_rank,
+        rank() OVER (PARTITION BY quarter_sk ORDER BY x)
+            + (count(*) OVER (PARTITION BY quarter_sk, x) - 1) / 2 AS x_rank,
+        rank() OVER (PARTITION BY quarter_sk ORDER BY y)
+            + (count(*) OVER (PARTITION BY quarter_sk, y) - 1) / 2 AS y_rank,
         count(DISTINCT x) OVER (PARTITION BY quarter_sk) > 1 AND count(DISTINCT y) OVER (PARTITION BY quarter_sk) > 1
             AS varied
     FROM company_capacity

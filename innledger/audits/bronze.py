@@ -15,7 +15,7 @@ from innledger.plans.filings import filings
 from innledger.plans.listings import listings
 from innledger.session import materialize
 from innledger.sources.schemas import FEEDS, HOUSING, TAX
-from innledger.sources.warehouse import read_for_parsing, read_input
+from innledger.sources.warehouse import read_input
 
 # Sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -56,7 +56,7 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
         WHEN type = 'BIGINT' OR startswith(type, 'DECIMAL') THEN 'number'
         WHEN type = 'VOID' OR type IS NULL THEN 'missing' END"""
     values = (
-        bronze.selectExpr("source", "period", f"explode(array({json_object('raw_json', 'MAP<STRING, VARIANT>')})) AS fields")
+        bronze.selectExpr("*", f"explode(array({json_object('raw_json', 'MAP<STRING, VARIANT>')})) AS fields")
         .where("fields IS NOT NULL")
         .selectExpr("source", "period", f"posexplode_outer({entries}) AS (place, entry)")
         .selectExpr("source", "period", "place", "entry.*", "schema_of_variant(entry.value) AS type")
@@ -94,7 +94,10 @@ def coded_rows(housing_raw: DataFrame, tax_raw: DataFrame) -> DataFrame:
     kept = ("record_hash", "raw_json", "ingested_at", "parsable")
     housing = listings(housing_raw, HOUSING.period, *kept, "property_bk", keep_anonymous=True)
     tax = filings(tax_raw, TAX.period, *kept, "registry_code", "year")
-    rows = {HOUSING: housing.withColumnRenamed("property_bk", "code"), TAX: tax.withColumnRenamed("registry_code", "code")}
+    rows = {
+        HOUSING: housing.withColumnRenamed("property_bk", "code"),
+        TAX: tax.withColumnRenamed("registry_code", "code"),
+    }
     return across_feeds(rows.get)
 
 
@@ -111,6 +114,7 @@ def unusable_rows(coded: DataFrame) -> DataFrame:
 
 def distinct_profile(coded: DataFrame) -> DataFrame:
     """Estimate distinct companies and payloads per load, and so far, by merging HyperLogLog sketches."""
+    # A sketch ignores the empty text, which the prefix turns into a value like any other.
     counted = {"companies": company_key("code"), "payloads": "concat('#', record_hash)"}
     loads = aggregate(
         coded,
@@ -132,11 +136,11 @@ def mirror_differences(tax_raw: DataFrame, mirror: DataFrame) -> DataFrame:
 
     Both tables are reduced to one row per hash and quarter, so the window over a hash stays small.
     """
-    is_intact = f"record_hash = {content_hash('raw_json')}"
+    is_damaged = f"(record_hash = {content_hash('raw_json')}) IS NOT TRUE"
     sightings = union_all(
         [
             tax_raw.selectExpr("record_hash", "period_quarter", "true AS in_bronze"),
-            mirror.selectExpr("record_hash", "period_quarter", "false AS in_bronze", f"({is_intact}) IS NOT TRUE AS damaged"),
+            mirror.selectExpr("record_hash", "period_quarter", "false AS in_bronze", f"{is_damaged} AS damaged"),
         ]
     )
     hashes = aggregate(
@@ -175,13 +179,13 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bronze rows that cannot be tied to a company and quarter, to take up with the publisher."""
-    read = partial(read_for_parsing, spark, data_dir)
+    read = partial(read_input, spark, data_dir)
     return unusable_rows(coded_rows(read("housing_raw"), read("tax_raw")))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in one pass how many companies and payloads each load holds, and how many were seen so far."""
-    read = partial(read_for_parsing, spark, data_dir)
+    read = partial(read_input, spark, data_dir)
     return distinct_profile(coded_rows(read("housing_raw"), read("tax_raw")))
 
 

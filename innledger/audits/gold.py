@@ -37,7 +37,8 @@ def integrity_offences(star: Mapping[str, DataFrame]) -> DataFrame:
     companies = star["dim_company"].select("company_sk").distinct()
     for fact in (_FINANCIAL_FACT, _CAPACITY_FACT):
         offences.append(tally("no_company", fact, skew_join(star[fact], companies, ["company_sk"], "left_anti")))
-        offences.append(tally("no_quarter", fact, star[fact]).join(star["dim_calendar_quarter"], "quarter_sk", "left_anti"))
+        quarters = tally("no_quarter", fact, star[fact])
+        offences.append(quarters.join(star["dim_calendar_quarter"], "quarter_sk", "left_anti"))
     return union_all(offences)
 
 
@@ -46,14 +47,17 @@ def reconcile(measure: str, column: str, silver: DataFrame, fact: DataFrame, lat
     amounts = union_all(
         [
             silver.selectExpr(
-                "quarter_sk", f"coalesce({column}, 0) AS silver_total", f"if(code IS NULL, {column}, 0) AS dropped_total"
+                "quarter_sk", f"{column} AS silver_total", f"if(code IS NULL, {column}, 0) AS dropped_total"
+            ),
+            fact.selectExpr(
+                "quarter_sk", f"{column} AS fact_total", f"if(company_sk IS NULL, {column}, 0) AS unlinked_total"
             ),
-            fact.selectExpr("quarter_sk", f"{column} AS fact_total", f"if(company_sk IS NULL, {column}, 0) AS unlinked_total"),
             latest.selectExpr("quarter_sk", f"{column} AS latest_total"),
         ]
     )
     totals = aggregate(amounts, ["quarter_sk"], *(f"double(coalesce(sum({name}), 0)) AS {name}" for name in _TOTALS))
-    return totals.selectExpr(f"{literal(measure)} AS measure", "*", f"{ratio('fact_total', 'latest_total')} AS inflation")
+    inflation = ratio("fact_total", "latest_total")
+    return totals.selectExpr(f"{literal(measure)} AS measure", "*", f"{inflation} AS inflation")
 
 
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:

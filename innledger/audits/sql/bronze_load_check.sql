@@ -1,6 +1,6 @@
 -- Rows and distinct hashes of every period that is present or was skipped.
 WITH spans AS (
-    SELECT source, CASE source WHEN 'housing' THEN 'month' ELSE 'quarter' END AS unit, min(period) AS low, max(period) AS high
+    SELECT source, if(source = 'housing', 'month', 'quarter') AS unit, min(period) AS low, max(period) AS high
     FROM bronze_rows
     GROUP BY source
 ),

@@ -11,7 +11,9 @@ FROM (
         parsable, property_bk AS code, true AS has_year
     FROM housing_rows
     UNION ALL
-    SELECT 'tax', period_quarter, record_hash, raw_json, ingested_at, parsable, registry_code, year BETWEEN 2000 AND 2035
+    SELECT
+        'tax', period_quarter, record_hash, raw_json, ingested_at,
+        parsable, registry_code, year BETWEEN 2000 AND 2035
     FROM tax_rows
     WHERE quarter = 1
 )

@@ -1,6 +1,6 @@
 -- Beds and turnover per quarter in silver, in the facts, and from the newest loads only.
 WITH amounts (measure, layer, quarter_sk, amount, lacks_key) AS (
-    SELECT 'beds', 'silver', reporting_quarter_sk, beds_total::DOUBLE, property_bk IS NULL FROM stg_housing_accommodation
+    SELECT 'beds', 'silver', reporting_quarter_sk, beds_total, property_bk IS NULL FROM stg_housing_accommodation
     UNION ALL SELECT 'beds', 'fact', quarter_sk, beds_total, company_sk IS NULL FROM fact_accommodation_snapshot
     UNION ALL SELECT 'beds', 'latest', quarter_sk, beds_total, false FROM accommodation_quarter_latest
     UNION ALL SELECT 'turnover', 'silver', quarter_sk, turnover_eur, registry_code IS NULL FROM tax_rows

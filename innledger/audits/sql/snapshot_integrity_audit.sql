@@ -2,7 +2,8 @@
 WITH versions AS MATERIALIZED (
     SELECT *, coalesce(valid_to, 'infinity') AS ends, row_number() OVER () AS version_id
     FROM (
-        SELECT 'company_snapshot' AS table_name, registry_code AS business_key, valid_from, valid_to FROM company_snapshot
+        SELECT 'company_snapshot' AS table_name, registry_code AS business_key, valid_from, valid_to
+        FROM company_snapshot
         UNION ALL
         SELECT 'accommodation_snapshot', accommodation_bk, valid_from, valid_to FROM accommodation_snapshot
     )

@@ -37,8 +37,10 @@ def coverage_gaps(accommodations: DataFrame, companies: DataFrame) -> DataFrame:
 
 def restatements(filed: DataFrame) -> DataFrame:
     """Compare each publication of a company's year with the one before, for quarters closed by then."""
-    publications = newest(company_filings(filed), ["company_id", "year", "period_quarter"], ["ingested_at", "record_hash"])
-    earlier = f"lag(struct(period_quarter, {', '.join(MEASURES)})) OVER (PARTITION BY company_id, year ORDER BY period_quarter)"
+    keys = ["company_id", "year", "period_quarter"]
+    publications = newest(company_filings(filed), keys, ["ingested_at", "record_hash"])
+    in_time = "OVER (PARTITION BY company_id, year ORDER BY period_quarter)"
+    earlier = f"lag(struct(period_quarter, {', '.join(MEASURES)})) {in_time}"
     differing = publications.selectExpr("*", f"{earlier} AS earlier").where(
         " OR ".join(f"earlier.{measure} <> {measure}" for measure in MEASURES)
     )
@@ -53,7 +55,8 @@ def restatements(filed: DataFrame) -> DataFrame:
         "earlier.period_quarter AS previous_period",
         f"stack({len(MEASURES)}, {figures}) AS (measure, old_value, new_value)",
     )
-    changed = compared.where(f"old_value IS DISTINCT FROM new_value AND {quarter_last_day('quarter_sk')} < previous_period")
+    was_closed = f"{quarter_last_day('quarter_sk')} < previous_period"
+    changed = compared.where(f"old_value IS DISTINCT FROM new_value AND {was_closed}")
     return changed.selectExpr(
         *("company_id", "quarter_sk", "period_quarter", "measure", "previous_period", "old_value", "new_value"),
         "CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'withdrawn' ELSE 'revised' END AS kind",

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.operators.neighbours import nearest_sets
 from innledger.plans.latest import read_own_features
 from innledger.plans.listings import feature_sets
-from innledger.session import materialize
 
 
 def comparable_accommodations(offers: DataFrame, peers: int = 5) -> DataFrame:
     """Rank, for each row of `feature_sets`, the accommodations of other owners that offer much the same."""
-    sets = offers.selectExpr("accommodation_bk AS id", "substring_index(accommodation_bk, '|', 1) AS owner", "features AS items")
-    return nearest_sets(materialize(sets), peers).toDF("accommodation_bk", "rank_no", "peer_bk", "similarity")
+    owner = "substring_index(accommodation_bk, '|', 1)"
+    sets = offers.selectExpr("accommodation_bk AS id", f"{owner} AS owner", "features AS items")
+    return nearest_sets(sets, peers).toDF("accommodation_bk", "rank_no", "peer_bk", "similarity")
 
 
 def approx_comparable_accommodations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def fit_ridge(examples: DataFrame, numeric: Sequence[str], penalty: float, max_t
     examples_cnt, spread = examples.selectExpr("count(*)", "stddev_pop(target)").first()
     if not examples_cnt:
         return None
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=max_terms, binary=True).fit(examples)
+    term_counter = CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=max_terms, binary=True)
+    vectorizer = term_counter.fit(examples)
     assembler = VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="design")
     inputs = [*numeric, *vectorizer.vocabulary]
     regression = LinearRegression(

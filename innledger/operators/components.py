@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # The last merges are the smallest, so composing backwards joins each large one only once.
     for merge in reversed(merges):
         later = labels.selectExpr("node AS target", "component")
-        labels = skew_join(merge, later, ["target"], "left").selectExpr("node", "coalesce(component, target) AS component")
+        followed = skew_join(merge, later, ["target"], "left")
+        labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
 

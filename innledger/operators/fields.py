@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from innledger.functions.numbers import number
 from innledger.functions.payload import field_text, json_object
 from innledger.functions.sql import identifier, string_array
+from innledger.session import spread
 
 
 def with_fields(
@@ -32,7 +33,7 @@ def with_fields(
         'parsable', document IS NOT NULL,
         'texts', transform({values(texts.values())}, (cell, place) -> {field_text("cell", text_key, payload)}),
         'numbers', transform({values(numbers.values())}, cell -> {number("cell")}))))"""
-    return rows.selectExpr("*", generator).selectExpr(
+    return spread(rows).selectExpr("*", generator).selectExpr(
         *rows.columns,
         "parsable",
         *(f"texts[{at}] AS {column}" for at, column in enumerate(texts)),

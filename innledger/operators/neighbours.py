@@ -20,42 +20,50 @@ from innledger.session import materialize
 
 ship_with_tasks(__name__)
 
-_MATCHES = "id STRING, peer STRING, similarity DOUBLE"
+_MATCHES = "profile BINARY, peer STRING, similarity DOUBLE"
 
 
-def nearest_sets(sets: DataFrame, peers: int, orders: int = 12, block_size: int = 512) -> DataFrame:
-    """Rank up to `peers` similar sets of other owners for each row of `id`, `owner` and distinct `items`.
+def nearest_sets(sets: DataFrame, peers: int, orders: int = 6, block_size: int = 512) -> DataFrame:
+    """Rank up to `peers` similar sets of other owners for each row of `id`, `owner` and sorted, distinct `items`.
 
     Returns `id`, `rank_no`, `peer` and their exact Jaccard `similarity`, which is above 0. A peer may
-    be less similar than the true one of its rank, but a row gets fewer than `peers` only if no more
-    exist. `sets` is read several times.
+    be less similar than the true one of its rank, but a row gets fewer than `peers` only if no more exist.
+
+    An owner's equal sets form a profile. They have the same peers, and nobody needs more than `peers`
+    of them, so only that many take part in the search and cannot crowd out the other owners.
     """
+    profiled = materialize(sets.selectExpr("*", "unhex(md5(to_json(struct(owner, items)))) AS profile"))
+    searched = _first(profiled, "profile", "id", peers)
     search = partial(_best_in_blocks, peers=peers, block_size=block_size)
-    found = materialize(_best(_in_random_orders(sets, orders).mapInArrow(search, _MATCHES), peers))
-    short = materialize(sets.join(found.where(f"rank_no = {peers}"), "id", "left_anti"))
-    if short.isEmpty():
-        return found
-    return _best(union_all([found.drop("rank_no"), _through_shared_items(short, sets, peers)]), peers)
+    found = materialize(_best(_in_random_orders(searched, orders).mapInArrow(search, _MATCHES), peers))
+    short = materialize(searched.join(found.where(f"rank_no = {peers}"), "profile", "left_anti"))
+    if not short.isEmpty():
+        found = _best(union_all([found.drop("rank_no"), _through_shared_items(short, searched, peers)]), peers)
+    return skew_join(profiled.select("id", "profile"), found, ["profile"]).drop("profile")
+
+
+def _first(rows: DataFrame, per: str, order: str, count: int) -> DataFrame:
+    """Keep each group's first rows; Spark drops the others before the shuffle."""
+    place = f"row_number() OVER (PARTITION BY {per} ORDER BY {order})"
+    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}").drop("place")
 
 
 def _in_random_orders(sets: DataFrame, orders: int) -> DataFrame:
     """Sort copies of the sets by their hashed items; equal sets are shuffled so that owners mix."""
     signed = sets.selectExpr("*", f"explode(sequence(1, {orders})) AS order_no").selectExpr(
-        "id",
-        "owner",
-        "order_no",
+        "* EXCEPT (items)",
         "sort_array(transform(items, item -> xxhash64(order_no, item))) AS signature",
         "xxhash64(order_no, id) AS lot",
     )
     position = ["order_no", "signature", "lot"]
-    return signed.repartitionByRange(*position).sortWithinPartitions(*position).select("id", "owner", "signature")
+    return signed.repartitionByRange(*position).sortWithinPartitions(*position).drop("order_no", "lot")
 
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
-    """Keep each row's best distinct peers. A row has a bounded number of matches, so no task is hot."""
-    distinct = aggregate(matches.repartition("id"), ["id", "peer"], "max(similarity) AS similarity")
-    rank_no = "row_number() OVER (PARTITION BY id ORDER BY similarity DESC, peer)"
-    return distinct.selectExpr("id", f"{rank_no} AS rank_no", "peer", "similarity").where(f"rank_no <= {peers}")
+    """Rank each profile's best distinct peers. A profile has a bounded number of matches, so no task is hot."""
+    distinct = aggregate(matches.repartition("profile"), ["profile", "peer"], "max(similarity) AS similarity")
+    rank_no = "row_number() OVER (PARTITION BY profile ORDER BY similarity DESC, peer)"
+    return distinct.selectExpr("profile", f"{rank_no} AS rank_no", "peer", "similarity").where(f"rank_no <= {peers}")
 
 
 def _through_shared_items(short: DataFrame, sets: DataFrame, peers: int) -> DataFrame:
@@ -64,17 +72,13 @@ def _through_shared_items(short: DataFrame, sets: DataFrame, peers: int) -> Data
     An item keeps twice `peers` holders, at most `peers` of one owner. Whatever the asking row's owner,
     that leaves it `peers` holders of other owners, or all there are.
     """
-
-    def smallest(rows: DataFrame, per: str, count: int) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {per} ORDER BY size(peer_items), peer)"
-        return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}").drop("place")
-
     asking = short.selectExpr("*", "explode(items) AS item")
     holders = sets.selectExpr("id AS peer", "owner AS peer_owner", "items AS peer_items", "explode(items) AS item")
-    kept = smallest(smallest(holders, "item, peer_owner", peers), "item", 2 * peers)
+    smallest = "size(peer_items), peer"
+    kept = _first(_first(holders, "item, peer_owner", smallest, peers), "item", smallest, 2 * peers)
     jaccard = "size(array_intersect(items, peer_items)) / size(array_union(items, peer_items))"
     pairs = skew_join(asking, kept, ["item"]).where("owner <> peer_owner")
-    return pairs.selectExpr("id", "peer", f"{jaccard} AS similarity")
+    return pairs.selectExpr("profile", "peer", f"{jaccard} AS similarity")
 
 
 def _best_in_blocks(batches: Iterator[pa.RecordBatch], peers: int, block_size: int) -> Iterator[pa.RecordBatch]:
@@ -86,13 +90,14 @@ def _best_in_blocks(batches: Iterator[pa.RecordBatch], peers: int, block_size: i
             owners = block["owner"].dictionary_encode().indices.to_numpy()
             common[owners[:, None] == owners] = 0
             similarity = common / np.maximum(sizes[:, None] + sizes - common, 1)
-            rows = np.arange(len(block))
-            matches = []
+            rows, matches = np.arange(len(block)), []
             for _ in range(peers):
                 best = similarity.argmax(axis=1)
-                matches.append(pa.table({"id": block["id"], "peer": block["id"].take(best), "similarity": similarity[rows, best]}))
+                peer, score = block["id"].take(best), similarity[rows, best]
+                matches.append(pa.record_batch({"profile": block["profile"], "peer": peer, "similarity": score}))
                 similarity[rows, best] = 0
-            yield from pa.concat_tables(matches).filter(pc.field("similarity") > 0).combine_chunks().to_batches()
+            offered = pa.concat_batches(matches)
+            yield offered.filter(pc.greater(offered["similarity"], 0))
 
 
 def _common_items(signatures: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from innledger.session import spread
+
 _ROWS_PER_BATCH = 128
 
 
@@ -39,4 +41,4 @@ def unpack(rows: DataFrame, column: str, decode: Callable[[Any], Iterable[dict]]
                 added = pa.RecordBatch.from_pylist([result for _, result in taken], decoded_schema)
                 yield pa.RecordBatch.from_arrays([*repeated.columns, *added.columns], names)
 
-    return rows.mapInArrow(decode_batches, StructType([*context, *decoded]))
+    return spread(rows).mapInArrow(decode_batches, StructType([*context, *decoded]))

@@ -9,9 +9,9 @@ from innledger.functions.payload import content_hash, json_object, nan_to_null
 from innledger.functions.periods import month_start
 from innledger.functions.sql import literal
 from innledger.operators.grouping import newest, union_all
-from innledger.session import in_parallel
+from innledger.session import in_parallel, spread
 from innledger.sources.schemas import FEEDS, Feed
-from innledger.sources.warehouse import Warehouse, read_for_parsing, read_input
+from innledger.sources.warehouse import Warehouse, read_input
 
 
 def across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -24,7 +24,7 @@ def across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read both bronze tables as one, see `across_feeds`, for a job that works on their payloads."""
-    return across_feeds(lambda feed: read_for_parsing(spark, data_dir, feed.table))
+    return across_feeds(lambda feed: spread(read_input(spark, data_dir, feed.table)))
 
 
 def compacted(feed: Feed, bronze: DataFrame) -> DataFrame:

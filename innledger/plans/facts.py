@@ -34,7 +34,8 @@ def keyed_quarters(quarters: DataFrame) -> DataFrame:
 
 def financial_totals(keyed: DataFrame) -> DataFrame:
     """Add up `keyed_quarters`, or subtotals of them, into rows of `fact_company_quarter`."""
-    totals = aggregate(keyed, ["company_id", "quarter_sk"], *(f"coalesce(sum({name}), 0) AS {name}" for name in MEASURES))
+    measures = (f"coalesce(sum({name}), 0) AS {name}" for name in MEASURES)
+    totals = aggregate(keyed, ["company_id", "quarter_sk"], *measures)
     return totals.selectExpr(f"{surrogate_key('company_id')} AS company_sk", "*")
 
 

@@ -48,8 +48,8 @@ def update_financial_fact(warehouse: Warehouse) -> DataFrame:
     applied = subtotals.version(fact.log.version().notes.get("subtotals", 0))
     months = current.months_changed_since(applied)
     if not applied.number:
-        stored = fact.upsert(financial_totals(subtotals.read(current)), subtotals=current.number)
-        return stored.selectExpr(*_KEYS, "'insert' AS action", *MEASURES, "double(NULL) AS old_turnover_eur")
+        fact.upsert(financial_totals(subtotals.read(current)), subtotals=current.number)
+        return fact.read().selectExpr(*_KEYS, "'insert' AS action", *MEASURES, "double(NULL) AS old_turnover_eur")
 
     touched = union_all(subtotals.read(version, months).select(*_KEYS) for version in (applied, current))
     parts = skew_join(subtotals.read(current), touched.distinct(), _KEYS, "left_semi", match_nulls=True)

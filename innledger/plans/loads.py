@@ -123,7 +123,8 @@ def load_runs(warehouse: Warehouse, feed: Feed, records: DataFrame) -> list[Run]
     runs = [_against_stored(run, receipts) for run in _collect_runs(run_report(feed, records))]
     due = [run for run in runs if run.status == "loaded" and receipts.get(str(run.period)) != run.receipt()]
     if due:
-        loaded = records.where(f"record_hash IS NOT NULL AND {is_in('run_at', (run.run_at for run in due))}").selectExpr(
+        is_due = is_in("run_at", (run.run_at for run in due))
+        loaded = records.where(f"record_hash IS NOT NULL AND {is_due}").selectExpr(
             f"{_period(feed)} AS {feed.period}",
             "record.*",
             f"{literal(feed.source_file)} AS source_file",
@@ -159,6 +160,11 @@ def checked_periods(table: Table) -> list[date]:
     return sorted(map(date.fromisoformat, table.version().notes.get("loads", {})))
 
 
+def has_checked_load(table: Table) -> bool:
+    """Tell whether a bronze table holds a load that was checked here, or where it was adopted from."""
+    return not table.version().notes.keys().isdisjoint({"loads", "adopted_from"})
+
+
 def load_housing_run(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> int:
     """Load the register files of one run into its month and return the number of rows."""
     records = prepare_housing(files.where(f"run_at = {literal(run_at)}"))

@@ -46,7 +46,8 @@ def masked_companies(dim_company: DataFrame) -> DataFrame:
 
 def publish_limited(warehouse: Warehouse, dim_company: DataFrame) -> DataFrame:
     """Replace the masked table, point the limited view at it, and return the view."""
-    warehouse.dim_company_limited.rebuilt(masked_companies(dim_company)).createOrReplaceTempView("v_dim_company_limited")
+    stored = warehouse.dim_company_limited.rebuilt(masked_companies(dim_company))
+    stored.createOrReplaceTempView("v_dim_company_limited")
     return warehouse.spark.table("v_dim_company_limited")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.analytics.questions import turnover_per_bed_by_type
 from innledger.plans.gold import build_gold
-from innledger.plans.loads import Run, checked_periods, load_waiting
+from innledger.plans.loads import Run, has_checked_load, load_waiting
 from innledger.plans.mirror import mirror_all_quarters
 from innledger.plans.publish import publish
 from innledger.plans.silver import build_silver
@@ -25,7 +25,8 @@ def refresh(warehouse: Warehouse, downloads_dir: str, run_at: datetime) -> list[
     stage commits in one step and recognises work that is already done.
     """
     spark = warehouse.spark
-    housing_runs, tax_runs = in_parallel(spark, *(partial(load_waiting, warehouse, downloads_dir, feed) for feed in FEEDS))
+    loads = (partial(load_waiting, warehouse, downloads_dir, feed) for feed in FEEDS)
+    housing_runs, tax_runs = in_parallel(spark, *loads)
     in_parallel(spark, partial(mirror_all_quarters, warehouse), partial(_build_silver_if_loaded, warehouse))
     build_gold(warehouse, run_at)
     publish(warehouse)
@@ -41,7 +42,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_silver_if_loaded(warehouse: Warehouse) -> None:
-    unloaded = [feed.name for feed in FEEDS if not checked_periods(warehouse.bronze(feed))]
+    unloaded = [feed.name for feed in FEEDS if not has_checked_load(warehouse.bronze(feed))]
     if unloaded:
         raise NotReadyError(f"silver waits for a checked load of: {', '.join(unloaded)}")
     build_silver(warehouse)

@@ -11,6 +11,8 @@ WITH versions AS (
 )
 SELECT registry_code, valid_from AS changed_at, attribute, lag(new_value) OVER in_time AS old_value, new_value
 FROM versions
-UNPIVOT INCLUDE NULLS (new_value FOR attribute IN (name, activity, website, email, phone, address, municipality, county))
+UNPIVOT INCLUDE NULLS (
+    new_value FOR attribute IN (name, activity, website, email, phone, address, municipality, county)
+)
 WINDOW in_time AS (PARTITION BY registry_code, attribute ORDER BY valid_from)
 QUALIFY row_number() OVER in_time > 1 AND old_value IS DISTINCT FROM new_value

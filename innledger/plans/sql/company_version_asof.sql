@@ -3,7 +3,7 @@ SELECT
     company_id,
     quarter_sk,
     quarter_end,
-    CASE WHEN effective_from <= quarter_end AND quarter_end < effective_to THEN 'valid' ELSE 'earliest' END AS match_kind,
+    if(effective_from <= quarter_end AND quarter_end < effective_to, 'valid', 'earliest') AS match_kind,
     effective_from,
     name,
     activity,

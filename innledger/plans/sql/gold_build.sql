@@ -9,4 +9,5 @@ UNION ALL SELECT 'dim_geography', count(*), NULL, NULL FROM dim_geography
 UNION ALL SELECT 'dim_calendar_quarter', count(*), NULL, NULL FROM calendar_quarters
 UNION ALL SELECT 'bridge_accommodation_feature', count(*), NULL, NULL FROM bridge_accommodation_feature
 UNION ALL SELECT 'fact_company_quarter', count(*), NULL, coalesce(sum(turnover_eur), 0) FROM fact_company_quarter
-UNION ALL SELECT 'fact_accommodation_snapshot', count(*), NULL, coalesce(sum(beds_total), 0) FROM fact_accommodation_snapshot
+UNION ALL SELECT 'fact_accommodation_snapshot', count(*), NULL, coalesce(sum(beds_total), 0)
+FROM fact_accommodation_snapshot

@@ -2,7 +2,8 @@
 WITH tests (check_name, table_name, column_name, failures) AS (
     SELECT 'not_null', 'dim_company', 'company_sk', count(*) - count(company_sk) FROM dim_company
     UNION ALL
-    SELECT 'not_null', 'dim_accommodation', 'accommodation_sk', count(*) - count(accommodation_sk) FROM dim_accommodation
+    SELECT 'not_null', 'dim_accommodation', 'accommodation_sk', count(*) - count(accommodation_sk)
+    FROM dim_accommodation
     UNION ALL
     SELECT 'not_null', 'dim_geography', 'geo_sk', count(*) - count(geo_sk) FROM dim_geography
     UNION ALL

@@ -1,7 +1,8 @@
 -- Every register row, typed, before any filter.
 WITH typed AS (
     SELECT *, map_from_entries([
-        (entry.key, try_cast(entry.value AS INTEGER)) FOR entry IN map_entries(numbers) IF entry.value = floor(entry.value)
+        (entry.key, try_cast(entry.value AS INTEGER))
+        FOR entry IN map_entries(numbers) IF entry.value = floor(entry.value)
     ]) AS wholes
     FROM bronze_fields
     WHERE source = 'housing'

@@ -6,7 +6,9 @@ WITH objects (object_name, row_cnt) AS (
     FROM gold_build
     WHERE table_name IN ('dim_company', 'dim_accommodation', 'fact_company_quarter', 'fact_accommodation_snapshot')
     UNION ALL
-    SELECT unnest(['dim_company_limited', 'v_dim_company_limited']), row_cnt FROM gold_build WHERE table_name = 'dim_company'
+    SELECT unnest(['dim_company_limited', 'v_dim_company_limited']), row_cnt
+    FROM gold_build
+    WHERE table_name = 'dim_company'
 ),
 grants AS (
     SELECT 'analyst_full' AS role_name, * FROM objects

@@ -56,14 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table's rows to all cores ahead of costly work on each; leave a large table alone.
 
-    Spark splits a scan by its compressed size, so a few megabytes of payloads go to a single task.
+    Spark splits a scan by its compressed size, so a file of a few megabytes goes to a single task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return scan.repartition(cores) if _WORTH_A_SHUFFLE <= size < cores * _ENOUGH_PER_CORE else scan
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    leaves_cores_idle = _WORTH_A_SHUFFLE <= size < cores * _ENOUGH_PER_CORE and len(rows.inputFiles()) < cores / 2
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from innledger.operators.grouping import newest
 from innledger.operators.joins import skew_join
+from innledger.sources.tables import Version
 from innledger.sources.warehouse import Warehouse
 
 
@@ -21,29 +22,26 @@ class KeyedTable:
         self.keys = keys
         self.max_changes = max_changes
 
-    def upsert(self, rows: DataFrame, delete_if: str = "false", **notes) -> DataFrame:
-        """Insert or replace `rows`, one per key, or delete a row's key where `delete_if` holds.
-
-        Returns the change as stored, so that callers can use it again without computing it again.
-        """
-        before = self.log.version()
-        if len(before.folders) >= self.max_changes:
-            before = self.log.replace(self.last_changes().where("NOT is_deleted"))
-        stamped = rows.selectExpr("*", f"{delete_if} AS is_deleted", f"{before.number + 1} AS change_no")
+    def upsert(self, rows: DataFrame, delete_if: str = "false", **notes) -> None:
+        """Insert or replace `rows`, one per key, or delete a row's key where `delete_if` holds."""
+        current = self.log.version()
+        if len(current.folders) >= self.max_changes:
+            current = self.log.replace(self._last_changes(current).where("NOT is_deleted"))
+        stamped = rows.selectExpr("*", f"{delete_if} AS is_deleted", f"{current.number + 1} AS change_no")
         self.log.append(stamped, **notes)
-        return self.log.added_since(before)
 
-    def last_changes(self, among: DataFrame | None = None) -> DataFrame:
-        """Return each key's last change, deletes included, optionally only for the keys in `among`.
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, optionally only those that match `among` in its key columns."""
+        return self._last_changes(self.log.version(), among).where("NOT is_deleted").drop("is_deleted", "change_no")
+
+    def touched_groups(self, *group: str) -> DataFrame:
+        """Return the groups of keys that the last upsert touched, whole and with their deletes (`is_deleted`)."""
+        current = self.log.version()
+        touched = self.log.read(current).where(f"change_no = {current.number}").select(*group)
+        return self._last_changes(current, touched if len(current.folders) > 1 else None)
 
-        `among` may hold just some of the key columns.
-        """
-        version = self.log.version()
+    def _last_changes(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         changes = self.log.read(version)
         if among is not None:
             changes = skew_join(changes, among.distinct(), among.columns, "left_semi", match_nulls=True)
         return newest(changes, self.keys, ["change_no"]) if len(version.folders) > 1 else changes
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, optionally only for the keys in `among`."""
-        return self.last_changes(among).where("NOT is_deleted").drop("is_deleted", "change_no")

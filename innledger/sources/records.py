@@ -28,7 +28,9 @@ def json_records(
     """
     last_place = "if(array_contains(header, key), int(size(header) - array_position(reverse(header), key)), NULL)"
     layout = f"""transform(keys, key -> struct(
-        concat({json_string("key")}, ':') AS label, places[key] AS place, {is_in("key", numeric_keys)} AS is_numeric))"""
+        concat({json_string("key")}, ':') AS label,
+        places[key] AS place,
+        {is_in("key", numeric_keys)} AS is_numeric))"""
     text = "get(record, slot.place)"
     value = f"coalesce(if(slot.is_numeric, {json_number(number_of(text))}, NULL), {json_string(_unless_empty(text))})"
     members = f"array_join(transform(layout, slot -> concat(slot.label, {value})), ',')"

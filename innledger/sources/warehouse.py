@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.session import in_parallel, spread
+from innledger.session import in_parallel
 from innledger.sources.folders import Folder, Journal
 from innledger.sources.schemas import FEEDS, SCHEMAS, Feed
 from innledger.sources.tables import NotReadyError, Table
@@ -141,7 +141,7 @@ class Warehouse:
 
         def copy(name: str) -> None:
             if not self.base_tables[name].version().number:
-                self.base_tables[name].replace(read_input(self.spark, data_dir, name))
+                self.base_tables[name].replace(read_input(self.spark, data_dir, name), adopted_from=str(data_dir))
 
         in_parallel(self.spark, *(partial(copy, name) for name in names))
 
@@ -172,8 +172,3 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if name in stored:
             return stored[name].read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table whose every row is about to be parsed, so that all cores take part."""
-    return spread(read_input(spark, data_dir, name))

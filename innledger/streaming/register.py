@@ -43,13 +43,17 @@ def follow_regional_capacity(warehouse: Warehouse, housing_raw: DataFrame, every
 
 def accommodation_states(warehouse: Warehouse) -> KeyedTable:
     """Return the stored current state of each accommodation."""
-    schema = f"accommodation_bk STRING, first_period DATE, last_period DATE, periods_cnt INT, {_STATE_TYPES}, changes_cnt INT"
+    schema = (
+        "accommodation_bk STRING, first_period DATE, last_period DATE, periods_cnt INT, "
+        f"{_STATE_TYPES}, changes_cnt INT"
+    )
     return KeyedTable(warehouse, "streams/accommodation_states", schema, ["accommodation_bk"])
 
 
 def summarise_months(months: DataFrame) -> DataFrame:
     """Reduce one row per accommodation and load to its last state and its changes of type or stars."""
-    changed = "struct(type, stars) <> lag(struct(type, stars)) OVER (PARTITION BY accommodation_bk ORDER BY period_date)"
+    in_time = "OVER (PARTITION BY accommodation_bk ORDER BY period_date)"
+    changed = f"struct(type, stars) <> lag(struct(type, stars)) {in_time}"
     return aggregate(
         months.selectExpr("*", f"{changed} AS changed"),
         ["accommodation_bk"],
@@ -61,7 +65,9 @@ def summarise_months(months: DataFrame) -> DataFrame:
     )
 
 
-def follow_accommodation_states(warehouse: Warehouse, housing_raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_accommodation_states(
+    warehouse: Warehouse, housing_raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `accommodation_states` current, whatever the order in which the loads arrive.
 
     A late month can fall between two known ones and add or remove changes. Every month's state is
@@ -72,12 +78,13 @@ def follow_accommodation_states(warehouse: Warehouse, housing_raw: DataFrame, ev
     months = KeyedTable(warehouse, "streams/accommodation_months", schema, keys)
 
     def apply(batch: DataFrame) -> None:
-        touched = months.upsert(batch).select("accommodation_bk")
-        accommodation_states(warehouse).upsert(summarise_months(months.read(among=touched)))
+        months.upsert(batch)
+        accommodation_states(warehouse).upsert(summarise_months(months.touched_groups("accommodation_bk")))
 
     listed = listings(housing_raw, "property_bk", "name", *LISTING_ORDER, *_STATE).where("property_bk IS NOT NULL")
     keyed = listed.selectExpr(f"{accommodation_key()} AS accommodation_bk", *LISTING_ORDER, *_STATE)
-    return start_stream(warehouse, "accommodation_states", newest(keyed, keys, ["ingested_at", "record_hash"]), apply, every)
+    winners = newest(keyed, keys, ["ingested_at", "record_hash"])
+    return start_stream(warehouse, "accommodation_states", winners, apply, every)
 
 
 def stream_housing_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

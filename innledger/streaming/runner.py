@@ -17,7 +17,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, updates: DataFrame, apply: Callable[[DataFrame], object], every: str | None
+    warehouse: Warehouse, name: str, updates: DataFrame, apply: Callable[[DataFrame], None], every: str | None
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to `apply`, resuming from the stream's last checkpoint.
 

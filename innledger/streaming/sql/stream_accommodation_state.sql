@@ -2,7 +2,9 @@
 WITH months AS (
     SELECT *
     FROM keyed_listings
-    QUALIFY 1 = row_number() OVER (PARTITION BY accommodation_bk, period_date ORDER BY ingested_at DESC, record_hash DESC)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY accommodation_bk, period_date ORDER BY ingested_at DESC, record_hash DESC
+    )
 ),
 compared AS (
     SELECT *, row_number() OVER in_time > 1

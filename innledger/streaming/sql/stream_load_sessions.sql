@@ -4,7 +4,13 @@ WITH marked AS (
     FROM bronze_rows
     WINDOW in_time AS (PARTITION BY source, period ORDER BY ingested_at)
 )
-SELECT source, period, first_at, max(ingested_at) AS last_at, count(*) AS row_cnt, sum(strlen(raw_json))::BIGINT AS payload_bytes
+SELECT
+    source,
+    period,
+    first_at,
+    max(ingested_at) AS last_at,
+    count(*) AS row_cnt,
+    sum(strlen(raw_json))::BIGINT AS payload_bytes
 FROM (
     SELECT *, max(ingested_at) FILTER (begins) OVER (PARTITION BY source, period ORDER BY ingested_at) AS first_at
     FROM marked

@@ -61,9 +61,9 @@ def follow_turnover_per_bed(
     parts = KeyedTable(warehouse, "streams/turnover_parts", schema, [*_KEYS, "part"])
 
     def apply(batch: DataFrame) -> None:
-        touched = parts.upsert(_parts_of(batch), delete_if="beds_total IS NULL AND turnover_eur IS NULL")
+        parts.upsert(_parts_of(batch), delete_if="beds_total IS NULL AND turnover_eur IS NULL")
         totals = aggregate(
-            parts.last_changes(among=touched.select(*_KEYS)),
+            parts.touched_groups(*_KEYS),
             _KEYS,
             "count(beds_total) AS accommodations_cnt",
             *sums("beds_total", "turnover_eur"),

@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             # Many small plans run once each, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )

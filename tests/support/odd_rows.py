@@ -50,7 +50,7 @@ def _housing_raw() -> list[dict]:
         # One key that two owners can spell.
         listing("200|7", "Hut", "2025-08-01", beds_total=5, amenities="stove"),
         listing("200", "7|Hut", "2025-09-01", beds_total=6, amenities="well", booking_link="https://b.example"),
-        listing(200, "NaN", beds_total=NAN, category=NAN, type='"NaN"', region="x: NaN, y", company_phone=15550100100.0),
+        listing(200, "NaN", beds_total=NAN, category=NAN, type='"NaN"', region="x: NaN, y", company_phone=155501001.0),
         listing(" 300", "1.5E10", beds_total="10-12", rooms_cnt=2.5, tent_spots=3e10, stars="4*", address=" 1 QUAY "),
         listing("RK-300", "Дом 😀", beds_total=True, rooms_cnt="2F", company_email="desk@inn.example", island="A|B"),
         listing(300, "Zero", beds_total=0, company_email="@x", company_phone="1555", company_address="ab", region="A|"),

@@ -74,7 +74,8 @@ def split_file(content: bytes) -> tuple[str, str | None, list[list[str]] | None]
     is_workbook = content[:4] == b"PK\x03\x04"
     is_utf8 = content.decode(errors="ignore").encode() == content
     try:
-        rows = split_workbook(content) if is_workbook else split_csv(content.decode("utf-8-sig" if is_utf8 else "latin-1"))
+        text = content.decode("utf-8-sig" if is_utf8 else "latin-1")
+        rows = split_workbook(content) if is_workbook else split_csv(text)
     except (ValueError, zipfile.BadZipFile):
         rows = []
     readable = rows and all(len(row) <= len(rows[0]) for row in rows)
@@ -166,7 +167,8 @@ def tax_runs(folder: str) -> dict:
 
 def bronze_after(folder: str, source: str) -> list[dict]:
     """Apply a source's runs to its bronze table one after another."""
-    runs, period = (housing_runs(folder), "period_date") if source == "housing" else (tax_runs(folder), "period_quarter")
+    runs = housing_runs(folder) if source == "housing" else tax_runs(folder)
+    period = "period_date" if source == "housing" else "period_quarter"
     stored = read_rows(folder, f"{source}_raw")
     for run_at, run in runs.items():
         if not run.failed:

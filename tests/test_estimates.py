@@ -72,7 +72,9 @@ def test_bundles_equal_a_level_by_level_search(spark, sample_dir):
             holders[feature].add(key)
     expected, level = [], {(feature,): keys for feature, keys in holders.items()}
     while level:
-        grown = {(*held, more): keys & holders[more] for held, keys in level.items() for more in holders if more > held[-1]}
+        grown = {
+            (*held, more): keys & holders[more] for held, keys in level.items() for more in holders if more > held[-1]
+        }
         level = {held: keys for held, keys in grown.items() if len(keys) >= max(15, len(baskets) / 20)}
         for held, keys in level.items():
             support = len(keys) / len(baskets)
@@ -86,7 +88,8 @@ def test_bundles_equal_a_level_by_level_search(spark, sample_dir):
 @pytest.mark.parametrize(("others", "expected"), [(267, ["a,b", "c,d"]), (288, ["a,b"]), (307, ["a,b"]), (308, [])])
 def test_a_bundle_exactly_at_the_threshold_counts(spark, others, expected):
     baskets = [(["a", "b"],)] * 17 + [(["c", "d"],)] * 16 + [(["e"],)] * others
-    assert sorted(row.bundle for row in bundles(spark.createDataFrame(baskets, "features ARRAY<STRING>")).collect()) == expected
+    found = bundles(spark.createDataFrame(baskets, "features ARRAY<STRING>"))
+    assert sorted(row.bundle for row in found.collect()) == expected
 
 
 @pytest.mark.parametrize("max_candidates", [3, 40, 130, 100_000], ids=["no items", "no triples", "by size", "at once"])
@@ -95,7 +98,8 @@ def test_itemsets_are_exact_however_few_candidates_fit(spark, max_candidates):
     baskets = [sorted(chance.sample("abcdefghi", chance.randrange(9))) for _ in range(150)] + [["rare"]]
     counts = Counter(held for basket in baskets for size in range(1, 9) for held in combinations(basket, size))
     rows = spark.createDataFrame([(basket,) for basket in baskets], "items ARRAY<STRING>")
-    found = sorted((tuple(sorted(items)), freq) for items, freq in frequent_itemsets(rows, 12, max_candidates).collect())
+    itemsets = frequent_itemsets(rows, 12, max_candidates).collect()
+    found = sorted((tuple(sorted(items)), freq) for items, freq in itemsets)
     assert found == sorted((held, count) for held, count in counts.items() if count >= 12)
 
 

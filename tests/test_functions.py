@@ -22,7 +22,7 @@ CASES = {
     text.municipality_of: {"Tartu ( Elva vald )": "Elva vald", "A (B) (C)": "C", "Tartu": "Tartu", "A ( )": None},
     text.list_items: {"wifi; hot  tub ,\r\n spa,,": ["wifi", "hot  tub", "spa"], " ; ": [], "\ta": ["\ta"]},
     keys.company_key: {"RK-0012 ": "0012", "unknown": None},
-    numbers.number: {"12": 12.0, "-1.5e1": -15.0, " 7 ": 7.0, "NaN": None, "inf": None, "2F": None, "1-2": None, "": None},
+    numbers.number: {"12": 12.0, "-1.5e1": -15.0, " 7 ": 7.0, **dict.fromkeys(["NaN", "inf", "2F", "1-2", ""])},
     periods.reporting_quarter_start: {
         date(2025, 10, 1): date(2025, 4, 1),
         date(2025, 11, 30): date(2025, 7, 1),
@@ -64,7 +64,8 @@ def test_fields_tell_numbers_and_nan_from_text_that_looks_like_them(spark):
         '""': None,
         '" "': " ",
     }
-    rows = spark.createDataFrame([(token, f'{{"k": {token}, "K": 1}}') for token in values], "token STRING, raw_json STRING")
+    payloads = [(token, f'{{"k": {token}, "K": 1}}') for token in values]
+    rows = spark.createDataFrame(payloads, "token STRING, raw_json STRING")
     parsed = dicts(with_fields(rows, {"lower_key": "k", "upper_key": "K"}, {}))
     assert {row["token"]: row["lower_key"] for row in parsed} == values
     assert {row["upper_key"] for row in parsed} == {"1"}
@@ -84,7 +85,8 @@ def test_payloads_are_parsable_exactly_when_python_finds_them_so(spark):
         except ValueError:
             return False
 
-    rows = with_fields(spark.createDataFrame([(candidate,) for candidate in texts], "raw_json STRING"), {"a": "a"}, {"e": "e"})
+    candidates = spark.createDataFrame([(candidate,) for candidate in texts], "raw_json STRING")
+    rows = with_fields(candidates, {"a": "a"}, {"e": "e"})
     assert [row["raw_json"] for row in dicts(rows) if row["parsable"] != is_object(row["raw_json"])] == []
 
 

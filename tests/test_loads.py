@@ -98,14 +98,16 @@ def test_single_register_runs(spark, warehouse, odd_dir, caplog):
     assert [folder.split("/")[1] for folder in loaded.folders] == ["month=2026-03-01"]
 
     load_housing_run(warehouse, files, utc("2026-03-05"))
-    for run_at, reason in {"2026-03-31 23:45": "5 of 6 inputs", "2026-04-15": "no records", "2030-01-01": "no run"}.items():
+    failures = {"2026-03-31 23:45": "5 of 6 inputs", "2026-04-15": "no records", "2030-01-01": "no run"}
+    for run_at, reason in failures.items():
         with pytest.raises(LoadError, match=reason):
             load_housing_run(warehouse, files, utc(run_at))
     assert warehouse.housing_raw.version() == loaded
 
 
 def test_a_tax_run_in_another_mode_replaces_its_quarter(spark, warehouse, odd_dir):
-    pages, files = read_input(spark, odd_dir, "tax_pages").where("page_id = 100"), read_input(spark, odd_dir, "tax_files")
+    pages = read_input(spark, odd_dir, "tax_pages").where("page_id = 100")
+    files = read_input(spark, odd_dir, "tax_files")
     for which, rows in {"both": 4, "latest": 3, "historical": 1}.items():
         assert load_tax_run(warehouse, pages, files, utc("2026-06-30 23:30"), which) == rows
         assert [row.which for row in warehouse.tax_raw.read().collect()] == [which] * rows

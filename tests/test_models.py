@@ -22,7 +22,8 @@ def exact_effects(folder: str) -> dict[str, tuple[int, float]]:
     features, examples, targets = feature_sets_of(folder), [], []
     for row in dicts(by_definition("turnover_allocation", folder)):
         if row["allocated_eur"] > 0:
-            terms = ["intercept", f"type={row['type'] or ''}", f"region={row['region']}", f"season={row['quarter_sk'] % 10}"]
+            traits = {"type": row["type"] or "", "region": row["region"], "season": row["quarter_sk"] % 10}
+            terms = ["intercept", *(f"{name}={value}" for name, value in traits.items())]
             terms += [f"feature={feature}" for feature in features.get(row["accommodation_bk"], ())]
             examples.append(dict.fromkeys(terms, 1.0) | {"ln_beds": math.log(row["beds_total"])})
             targets.append(math.log(row["allocated_eur"] / row["beds_total"]))

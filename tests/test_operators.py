@@ -48,7 +48,8 @@ def test_a_hot_key_is_split_although_aggregates_surround_the_join(cluster, capsy
 @pytest.mark.parametrize(("match_nulls", "expected"), [(False, [1]), (True, [None, 1])])
 def test_null_keys_match_only_on_request(spark, match_nulls, expected):
     rows = spark.sql("SELECT explode(array(NULL, 1)) AS key")
-    assert [row.key for row in skew_join(rows, rows, ["key"], match_nulls=match_nulls).orderBy("key").collect()] == expected
+    joined = skew_join(rows, rows, ["key"], match_nulls=match_nulls)
+    assert [row.key for row in joined.orderBy("key").collect()] == expected
 
 
 def test_salting_spreads_the_output_of_a_hot_key(cluster):
@@ -63,7 +64,8 @@ def test_salting_spreads_the_output_of_a_hot_key(cluster):
 
 def test_running_aggregates_cross_their_blocks(cluster):
     chance = random.Random(2)
-    rows = [(key, at, chance.choice([None, *range(50)])) for key in (None, "a") for at in chance.sample(range(500), 120)]
+    amounts = [None, *range(50)]
+    rows = [(key, at, chance.choice(amounts)) for key in (None, "a") for at in chance.sample(range(500), 120)]
     actual = with_running(
         cluster.createDataFrame(rows, "key STRING, at INT, value INT"),
         ["key"],
@@ -133,14 +135,17 @@ def test_versions_in_force_and_the_fallback(spark):
         ("k", 35): (True, "b"),
         ("unknown", 10): (False, None),
     }
-    probes = spark.createDataFrame(list(expected), "key STRING, second INT").selectExpr("*", "timestamp_seconds(second) AS at")
+    moments = spark.createDataFrame(list(expected), "key STRING, second INT")
+    probes = moments.selectExpr("*", "timestamp_seconds(second) AS at")
     found = version_as_of(probes, versions, "key", "at", ["name"]).collect()
-    assert len(found) == len(expected) and {(row.key, row.second): (row.in_force, row.name) for row in found} == expected
+    assert sorted(((row.key, row.second), (row.in_force, row.name)) for row in found) == list(expected.items())
 
 
 def test_checks_count_their_failures(spark):
     tables = {
-        "child": spark.sql("SELECT * FROM VALUES (1, -1, -1), (2, 0, NULL), (2, 1, -1), (NULL, 1, 1), (NULL, 1, 1) AS t(key, a, b)"),
+        "child": spark.createDataFrame(
+            [(1, -1, -1), (2, 0, None), (2, 1, -1), (None, 1, 1), (None, 1, 1)], "key INT, a INT, b INT"
+        ),
         "parent": spark.sql("SELECT explode(array(1, 1, NULL)) AS key"),
     }
     checks = [
@@ -150,7 +155,8 @@ def test_checks_count_their_failures(spark):
         unique("child", "key"),
         relationships("child", "key", "parent"),
     ]
-    assert {(row.check_name, row.column_name): (row.failures, row.status) for row in run_checks(checks, tables).collect()} == {
+    report = run_checks(checks, tables).collect()
+    assert {(row.check_name, row.column_name): (row.failures, row.status) for row in report} == {
         ("not_null", "key"): (2, "warn"),
         ("not_null", "a"): (0, "pass"),
         ("no_negatives", "*"): (2, "error"),

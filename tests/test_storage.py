@@ -23,7 +23,8 @@ def values(rows) -> list[tuple]:
 @pytest.fixture
 def monthly(spark, warehouse):
     table = warehouse.table("area/monthly", "day DATE, amount BIGINT", month_of="day")
-    table.replace(spark.sql("SELECT * FROM VALUES (1, '2025-01-01', 'dropped'), (2, '2025-02-01', '') AS t(amount, day, x)"))
+    rows = [(1, "2025-01-01", "dropped"), (2, "2025-02-01", "dropped")]
+    table.replace(spark.createDataFrame(rows, "amount INT, day STRING, surplus STRING"))
     return table
 
 

@@ -18,7 +18,11 @@ BOTH = ["housing_raw", "tax_raw"]
 # Definition -> the function that starts the stream, the tables it follows, and the table it keeps.
 STREAMS = {
     "stream_housing_capacity": (register.follow_regional_capacity, ["housing_raw"], register.regional_capacity),
-    "stream_accommodation_state": (register.follow_accommodation_states, ["housing_raw"], register.accommodation_states),
+    "stream_accommodation_state": (
+        register.follow_accommodation_states,
+        ["housing_raw"],
+        register.accommodation_states,
+    ),
     "stream_company_quarter_upsert": (turnover.follow_company_figures, ["tax_raw"], turnover.company_figures),
     "stream_turnover_per_bed": (turnover.follow_turnover_per_bed, BOTH, turnover.turnover_per_bed),
     "stream_load_sessions": (arrivals.follow_arrivals, BOTH, arrivals.arrival_slots),
@@ -39,7 +43,8 @@ class Landing:
         write_rows(target / f"part-{len(list(target.iterdir()))}.parquet", table, rows)
 
     def catch_up(self) -> None:
-        streams = [read_stream(self.warehouse.spark, str(self.folder), table, files_per_batch=1) for table in self.tables]
+        spark = self.warehouse.spark
+        streams = [read_stream(spark, str(self.folder), table, files_per_batch=1) for table in self.tables]
         self.follow(self.warehouse, *streams).awaitTermination()
 
     def deliver_unevenly(self, data_dir: str) -> None:
@@ -71,7 +76,8 @@ def test_stream_equals_its_definition_after_uneven_delivery(spark, odd_dir, tmp_
 
 def assert_each_new_hash_once(appended, data_dir: str) -> None:
     bronze, appended = read_rows(data_dir, "tax_raw"), dicts(appended)
-    new_hashes = {row["record_hash"] for row in bronze} - {row["record_hash"] for row in read_rows(data_dir, "tax_mirror")}
+    held = {row["record_hash"] for row in read_rows(data_dir, "tax_mirror")}
+    new_hashes = {row["record_hash"] for row in bronze} - held
     assert sorted(row["record_hash"] for row in appended) == sorted(new_hashes)
     assert all(row in bronze for row in appended)
 

@@ -37,7 +37,8 @@ def refreshed(spark, odd_dir, tmp_path_factory):
     """A warehouse whose refresh was stopped once in every stage before it ran through."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
     warehouse.adopt(odd_dir, *warehouse.base_tables)
-    for table in ("housing_raw", "stg_company_latest", "company_snapshot", "fact_company_quarter", "dim_company_limited"):
+    stops = ("housing_raw", "stg_company_latest", "company_snapshot", "fact_company_quarter", "dim_company_limited")
+    for table in stops:
         with stopped_at(table):
             refresh(warehouse, odd_dir, DEFAULT_RUN_AT)
         assert (warehouse.silver.last_release() is None) == (table in ("housing_raw", "stg_company_latest"))
@@ -50,7 +51,7 @@ def test_turnover_per_bed_of_a_star_worked_out_by_hand(spark, tmp_path):
     places = [(1, "A", "hotel", 10), (2, "B", "hotel", 5), (2, "C", "hostel", 5)]
     folder = write_tables(
         tmp_path,
-        housing_raw=[listing(code, name, "2025-11-01", type=kind, beds_total=beds) for code, name, kind, beds in places],
+        housing_raw=[listing(code, name, "2025-11-01", type=kind, beds_total=n) for code, name, kind, n in places],
         tax_raw=[filing(1, 2025, turnover_eur=[0, 0, 1000]), filing(2, 2025, turnover_eur=[0, 0, 300])],
     )
     found = [tuple(row) for row in turnover_per_bed_by_type(spark, folder).collect()]
@@ -76,7 +77,8 @@ def test_stops_leave_no_trace_in_the_stored_tables(refreshed, loaded_dir):
 
 def test_a_second_refresh_reports_failed_runs_and_rebuilds_nothing(refreshed, odd_dir, caplog):
     def state():
-        return [table.version() for table in refreshed.base_tables.values()], refreshed.silver.ready(), refreshed.gold.ready()
+        versions = [table.version() for table in refreshed.base_tables.values()]
+        return versions, refreshed.silver.ready(), refreshed.gold.ready()
 
     before = state()
     failed = [run for run in refresh(refreshed, odd_dir, DEFAULT_RUN_AT) if run.status == "failed"]
@@ -93,9 +95,9 @@ def test_layers_wait_for_the_ones_before_them(warehouse, tiny_dir, tmp_path):
 
 
 def test_a_failed_error_test_holds_the_release_back(refreshed):
-    released = refreshed.gold.ready()
+    released, strict = refreshed.gold.ready(), no_negatives("fact_company_quarter", ["turnover_eur"], "error")
     with pytest.raises(GoldTestError, match="no_negatives on fact_company_quarter"):
-        build_gold(refreshed, DEFAULT_RUN_AT, [no_negatives("fact_company_quarter", ["turnover_eur"], "error")], force=True)
+        build_gold(refreshed, DEFAULT_RUN_AT, [strict], force=True)
     assert refreshed.gold.ready() == released
 
 
@@ -110,7 +112,8 @@ def test_the_limited_role_never_reads_the_files_of_the_company_dimension(refresh
 
 def test_questions_read_released_gold_and_push_the_company_filter_down(spark, refreshed, loaded_dir, capsys):
     chosen = company_performance(spark, refreshed.root, ["100", "200"])
-    expected = [row for row in dicts(by_definition("company_performance", loaded_dir)) if row["company_id"] in ("100", "200")]
+    everyone = dicts(by_definition("company_performance", loaded_dir))
+    expected = [row for row in everyone if row["company_id"] in ("100", "200")]
     assert expected and all("/gold/" in file for file in chosen.inputFiles())
     assert_same_rows(chosen, expected)
     chosen.explain("formatted")
