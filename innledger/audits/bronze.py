@@ -9,7 +9,7 @@ from innledger.functions.keys import company_key
 from innledger.functions.payload import content_hash, json_object
 from innledger.functions.periods import is_calendar_year
 from innledger.functions.sql import literal
-from innledger.operators.grouping import aggregate, union_all
+from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.plans.bronze import across_feeds, read_payloads
 from innledger.plans.filings import filings
 from innledger.plans.listings import listings
@@ -43,42 +43,43 @@ def load_check(bronze: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(bronze: DataFrame) -> DataFrame:
-    """Count, per period and top-level key, the payloads that have the key and the kinds of its values."""
-    # A parsed map keeps repeated keys. As in the staging tables, the last of them counts.
-    entries = """if(
-        size(array_distinct(map_keys(fields))) = size(fields), map_entries(fields),
-        filter(map_entries(fields), (entry, place) ->
-            NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), entry.key)))"""
-    kind = """CASE
+def payload_shapes(bronze: DataFrame) -> DataFrame:
+    """Count each period's parsable payloads by shape: their top-level `keys` and the `kinds` of the values."""
+    # The lambda over a single element names the value's type, so that it is looked up only once.
+    kind = """transform(array(schema_of_variant(value)), type -> CASE
         WHEN type = 'STRING' THEN if(string(value) = '', 'missing', 'text')
         WHEN type = 'DOUBLE' THEN if(isnan(double(value)), 'missing', 'number')
         WHEN type = 'BIGINT' OR startswith(type, 'DECIMAL') THEN 'number'
-        WHEN type = 'VOID' OR type IS NULL THEN 'missing' END"""
-    values = (
-        bronze.selectExpr("*", f"explode(array({json_object('raw_json', 'MAP<STRING, VARIANT>')})) AS fields")
-        .where("fields IS NOT NULL")
-        .selectExpr("source", "period", f"posexplode_outer({entries}) AS (place, entry)")
-        .selectExpr("source", "period", "place", "entry.*", "schema_of_variant(entry.value) AS type")
-        .selectExpr("source", "period", "place", "key AS json_key", f"{kind} AS kind")
-    )
-    kinds = ("missing", "text", "number")
-    profile = materialize(
-        aggregate(
-            values,
-            ["source", "period", "json_key"],
-            "count(*) AS rows_cnt",
-            "count_if(coalesce(place, 0) = 0) AS payloads_begun",
-            *(f"count_if(kind = '{name}') AS {name}_cnt" for name in kinds),
-        )
+        WHEN type = 'VOID' THEN 'missing' END)[0]"""
+    shape = f"""inline(transform(array({json_object("raw_json", "MAP<STRING, VARIANT>")}), fields -> struct(
+        map_keys(fields) AS keys, transform(map_values(fields), value -> {kind}) AS kinds)))"""
+    shaped = bronze.selectExpr("source", "period", shape).where("keys IS NOT NULL")
+    return aggregate(shaped, shaped.columns, "count(*) AS payloads_cnt")
+
+
+def schema_drift(bronze: DataFrame) -> DataFrame:
+    """Count, per period and top-level key, the payloads that have the key and the kinds of its values.
+
+    Payloads have few shapes, so only the shapes are taken apart into keys.
+    """
+    shapes, kinds = materialize(payload_shapes(bronze)), ("missing", "text", "number")
+    # A parsed map keeps repeated keys. As in the staging tables, the last of them counts.
+    entries = (
+        shapes.selectExpr("*", "size(array_distinct(keys)) < size(keys) AS repeats_keys")
+        .selectExpr("*", "posexplode(keys) AS (place, json_key)")
+        .where("NOT (repeats_keys AND array_contains(slice(keys, place + 2, size(keys)), json_key))")
     )
-    loads = aggregate(profile, ["source", "period"], "sum(payloads_begun) AS payloads_cnt").selectExpr(
-        "*", f"lag(period) {_BY_PERIOD} AS previous_period"
+    profile = aggregate(
+        entries,
+        ["source", "period", "json_key"],
+        "sum(payloads_cnt) AS rows_cnt",
+        *(f"sum(if(kinds[place] = '{name}', payloads_cnt, 0)) AS {name}_cnt" for name in kinds),
     )
+    loads = aggregate(shapes, ["source", "period"], *sums("payloads_cnt"))
+    loads = loads.selectExpr("*", f"lag(period) {_BY_PERIOD} AS previous_period")
     last_seen = "lag(period) OVER (PARTITION BY source, json_key ORDER BY period)"
     # One row per load is broadcast, which the days of the calendar bound.
-    keys = profile.where("json_key IS NOT NULL").join(F.broadcast(loads), ["source", "period"])
-    return keys.selectExpr(
+    return profile.join(F.broadcast(loads), ["source", "period"]).selectExpr(
         "source",
         "period",
         "json_key",

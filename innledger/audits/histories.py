@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.operators.running import Running, with_running
-from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, MINUTE_OF_START
+from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, HOUR_OF_START
 from innledger.session import materialize
 from innledger.sources.warehouse import read_input
 
@@ -32,7 +32,7 @@ def broken_keys(versions: DataFrame) -> DataFrame:
         materialize(starts),
         _KEYS,
         "valid_from",
-        MINUTE_OF_START,
+        HOUR_OF_START,
         earlier_reach=Running("max", "reach"),
         next_start=Running("min", "if(lasting_cnt > 0, unix_micros(valid_from), NULL)", "after"),
     )

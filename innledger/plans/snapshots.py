@@ -19,8 +19,8 @@ from innledger.sources.warehouse import Warehouse, read_input
 # The run time of queries that start from a data folder. It is fixed so that their results repeat.
 DEFAULT_RUN_AT = datetime(2026, 3, 1, tzinfo=UTC)
 
-# Cuts a key's versions into ranges of one minute, for running aggregates over a long history.
-MINUTE_OF_START = "floor(unix_seconds(valid_from) / 60)"
+# Cuts a key's versions into ranges of one hour, for running aggregates over a long history.
+HOUR_OF_START = "floor(unix_seconds(valid_from) / 3600)"
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def change_log(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     previous = Running("max", f"struct(valid_from, {', '.join(tracked)})")
     pairs = ", ".join(f"{literal(column)}, string(previous.{column}), string({column})" for column in tracked)
     return (
-        with_running(versions, [key], "valid_from", MINUTE_OF_START, previous=previous)
+        with_running(versions, [key], "valid_from", HOUR_OF_START, previous=previous)
         .where("previous IS NOT NULL")
         .selectExpr(
             key, "valid_from AS changed_at", f"stack({len(tracked)}, {pairs}) AS (attribute, old_value, new_value)"
@@ -120,7 +120,7 @@ def repaired_history(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     ranked = lasting.selectExpr("*", "valid_to IS NULL AS is_open")
     versions = newest(ranked, [key, "valid_from"], ["is_open", "valid_to", *snapshot.tracked])
     next_start = Running("min", "valid_from", "after")
-    bounded = with_running(versions, [key], "valid_from", MINUTE_OF_START, next_start=next_start)
+    bounded = with_running(versions, [key], "valid_from", HOUR_OF_START, next_start=next_start)
     return bounded.selectExpr(*projection(history.columns, {"valid_to": "least(valid_to, next_start)"}))
 
 

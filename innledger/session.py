@@ -56,6 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return the partitions for a shuffle ahead of costly work, which Spark should not merge by size."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table's rows to all cores ahead of costly work on each; leave a large table alone.
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from innledger.functions.payload import json_number, json_string
 from innledger.functions.sql import is_in, literal, string_array
+from innledger.session import task_count
 
 CHUNK_FIELDS = "header ARRAY<STRING>, first_record INT, records ARRAY<ARRAY<STRING>>"
 
+_LAST_PLACE = "int(size(header) - nullif(array_position(reverse(header), key), 0))"
+
 
 def json_records(
     chunks: DataFrame,
@@ -26,19 +29,18 @@ def json_records(
     A file has to be decoded by one task. Its chunks are shuffled before the work per record begins,
     so a very large file does not also have to be cleaned and hashed by one task.
     """
-    last_place = "if(array_contains(header, key), int(size(header) - array_position(reverse(header), key)), NULL)"
-    layout = f"""transform(keys, key -> struct(
+    keys = f"sort_array(array_union(header, {string_array(required_keys)}))"
+    layout = f"""transform({keys}, key -> struct(
         concat({json_string("key")}, ':') AS label,
-        places[key] AS place,
+        {_LAST_PLACE} AS place,
         {is_in("key", numeric_keys)} AS is_numeric))"""
+    places = f"map_from_entries(transform(array_distinct(header), key -> struct(key, {_LAST_PLACE})))"
     text = "get(record, slot.place)"
     value = f"coalesce(if(slot.is_numeric, {json_number(number_of(text))}, NULL), {json_string(_unless_empty(text))})"
     members = f"array_join(transform(layout, slot -> concat(slot.label, {value})), ',')"
     return (
-        chunks.repartition(*context, "first_record")
-        .selectExpr("*", f"sort_array(array_union(header, {string_array(required_keys)})) AS keys")
-        .selectExpr("*", f"map_from_arrays(keys, transform(keys, key -> {last_place})) AS places")
-        .selectExpr(*context, "first_record", "records", "places", f"{layout} AS layout")
+        chunks.repartition(task_count(chunks.sparkSession), *context, "first_record")
+        .selectExpr(*context, "first_record", "records", f"{layout} AS layout", f"{places} AS places")
         .selectExpr("*", "posexplode_outer(records) AS (offset_no, record)")
         .selectExpr(
             *context,

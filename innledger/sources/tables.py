@@ -144,7 +144,9 @@ class Table:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
         schema = self.schema or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         if self.sort_by:
-            rows = rows.orderBy(*self.sort_by)
+            # Rows with equal keys would all go to one task; the task that they come from tells them apart.
+            rows = rows.selectExpr("*", "spark_partition_id() AS task_no").orderBy(*self.sort_by, "task_no")
+            rows = rows.drop("task_no")
         name = uuid.uuid4().hex
         target = f"{self.path}/data/{name}"
         if not self.month_of:
