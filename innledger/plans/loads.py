@@ -166,7 +166,10 @@ def has_checked_load(table: Table) -> bool:
 
 
 def load_housing_run(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> int:
-    """Load the register files of one run into its month and return the number of rows."""
+    """Load the register files of one run into its month and return the number of rows.
+
+    Raises `LoadError` if the run fails, and returns 0 if the month already holds a later run.
+    """
     records = prepare_housing(files.where(f"run_at = {literal(run_at)}"))
     return _rows_loaded(load_runs(warehouse, HOUSING, records), run_at)
 
@@ -174,7 +177,7 @@ def load_housing_run(warehouse: Warehouse, files: DataFrame, run_at: datetime) -
 def load_tax_run(
     warehouse: Warehouse, pages: DataFrame, files: DataFrame, run_at: datetime, which: str | None = None
 ) -> int:
-    """Load the tax pages of one run into its quarter and return the number of rows.
+    """Load the tax pages of one run into its quarter, with the outcomes of `load_housing_run`.
 
     `which` is 'latest', 'historical' or 'both'; by default each page's own mode applies.
     """
@@ -274,4 +277,4 @@ def _rows_loaded(runs: Sequence[Run], run_at: datetime) -> int:
         raise LoadError(f"there is no run at {run_at}")
     if runs[0].status == "failed":
         raise LoadError(_failure(runs[0]))
-    return runs[0].rows_inserted
+    return runs[0].rows_inserted if runs[0].status == "loaded" else 0

@@ -1,4 +1,4 @@
-"""Upserts and deletes on a stored table, at a cost that follows the change and not the table."""
+"""Upserts and deletes on a stored table, without rewriting it for every change."""
 
 from collections.abc import Sequence
 

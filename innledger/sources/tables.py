@@ -6,6 +6,8 @@ record under `versions/` then lists the folders that make up the table. Files ar
 deleted: a stopped job leaves the previous version intact, and readers keep the version they opened.
 """
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 from innledger.functions.periods import month_start
 from innledger.sources.folders import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 _MONTH_COLUMN = "month"
 
 
@@ -147,14 +151,17 @@ class Table:
             # Rows with equal keys would all go to one task; the task that they come from tells them apart.
             rows = rows.selectExpr("*", "spark_partition_id() AS task_no").orderBy(*self.sort_by, "task_no")
             rows = rows.drop("task_no")
-        name = uuid.uuid4().hex
+        name, began = uuid.uuid4().hex, time.perf_counter()
         target = f"{self.path}/data/{name}"
-        if not self.month_of:
+        if self.month_of:
+            monthly = rows.selectExpr("*", f"{month_start(self.month_of)} AS {_MONTH_COLUMN}")
+            monthly.write.partitionBy(_MONTH_COLUMN).parquet(target)
+            folders = [f"{name}/{month}" for month in Folder(self.spark, target).names(f"{_MONTH_COLUMN}=*")]
+        else:
             rows.write.parquet(target)
-            return schema, [name]
-        monthly = rows.selectExpr("*", f"{month_start(self.month_of)} AS {_MONTH_COLUMN}")
-        monthly.write.partitionBy(_MONTH_COLUMN).parquet(target)
-        return schema, [f"{name}/{month}" for month in Folder(self.spark, target).names(f"{_MONTH_COLUMN}=*")]
+            folders = [name]
+        log.info("wrote %s in %.2f s", self.path, time.perf_counter() - began)
+        return schema, folders
 
     def _commit(self, current: Version, schema: str, folders: list[str], notes: dict) -> Version:
         version = Version(current.number + 1, schema, folders, {**current.notes, **notes})

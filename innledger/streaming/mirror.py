@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from innledger.operators.grouping import newest
+from innledger.operators.joins import skew_join
 from innledger.sources.warehouse import Warehouse
 from innledger.streaming.runner import read_stream, start_stream
 
@@ -17,7 +18,9 @@ def follow_tax_mirror(warehouse: Warehouse, tax_raw: DataFrame, every: str | Non
     mirror = warehouse.tax_mirror
 
     def append_new(batch: DataFrame) -> None:
-        held = mirror.read().select("record_hash").distinct()
+        # Narrowing the mirror to the batch's hashes first means that a small batch never shuffles it.
+        wanted = batch.select("record_hash").distinct()
+        held = skew_join(mirror.read().select("record_hash"), wanted, ["record_hash"], "left_semi").distinct()
         arrived = newest(batch, ["record_hash"], ["ingested_at", "period_quarter"])
         mirror.append(arrived.join(held, "record_hash", "left_anti"))
 

@@ -97,7 +97,7 @@ def test_single_register_runs(spark, warehouse, odd_dir, caplog):
     loaded = warehouse.housing_raw.version()
     assert [folder.split("/")[1] for folder in loaded.folders] == ["month=2026-03-01"]
 
-    load_housing_run(warehouse, files, utc("2026-03-05"))
+    assert load_housing_run(warehouse, files, utc("2026-03-05")) == 0
     failures = {"2026-03-31 23:45": "5 of 6 inputs", "2026-04-15": "no records", "2030-01-01": "no run"}
     for run_at, reason in failures.items():
         with pytest.raises(LoadError, match=reason):
