@@ -101,7 +101,7 @@ def employees_per_100_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_bed(rows: DataFrame, groups: Sequence[str], measure: str, name: str, weight: str = "1") -> DataFrame:
     beds = f"sum(beds_total * {weight})"
-    per_bed = ratio(f"sum({measure} * {weight})", beds)
+    per_bed = ratio(f"sum(({measure}) * {weight})", beds)
     return aggregate(rows, [*groups, "quarter_sk"], f"{per_bed} AS {name}", f"{beds} AS beds_total")
 
 

@@ -33,7 +33,7 @@ def reporting_quarter_start(load_day: str, lag_months: int = DESCRIBED_LAG_MONTH
 
 def quarter_key(year: str, quarter: str) -> str:
     """Return year * 10 + quarter. A missing year counts as 0, and one too large for a key gives null."""
-    return f"try_cast(bigint(coalesce({year}, 0)) * 10 + {quarter} AS INT)"
+    return f"try_cast(bigint(coalesce({year}, 0)) * 10 + ({quarter}) AS INT)"
 
 
 def quarter_key_of(day: str) -> str:
@@ -43,22 +43,22 @@ def quarter_key_of(day: str) -> str:
 
 def quarter_start(year: str, quarter: str) -> str:
     """Return a quarter's first day; null unless the year is 1 to 9999."""
-    return f"make_date(if({year} BETWEEN 1 AND 9999, {year}, NULL), {quarter} * 3 - 2, 1)"
+    return f"make_date(if({year} BETWEEN 1 AND 9999, {year}, NULL), ({quarter}) * 3 - 2, 1)"
 
 
 def quarter_last_day(key: str) -> str:
     """Return the last day of the quarter with this key."""
-    return f"last_day(make_date(int({key} DIV 10), {key} % 10 * 3, 1))"
+    return f"last_day(make_date(int(({key}) DIV 10), ({key}) % 10 * 3, 1))"
 
 
 def quarter_index(key: str) -> str:
     """Number quarters consecutively, so that adjacent ones differ by 1 across the turn of a year."""
-    return f"int({key} DIV 10 * 4 + {key} % 10 - 1)"
+    return f"int(({key}) DIV 10 * 4 + ({key}) % 10 - 1)"
 
 
 def quarter_key_at(index: str) -> str:
     """Undo `quarter_index`."""
-    return f"int({index} DIV 4 * 10 + {index} % 4 + 1)"
+    return f"int(({index}) DIV 4 * 10 + ({index}) % 4 + 1)"
 
 
 def is_calendar_year(year: str) -> str:
@@ -68,4 +68,4 @@ def is_calendar_year(year: str) -> str:
 
 def is_calendar_quarter(key: str) -> str:
     """Test whether the calendar holds the quarter with this key."""
-    return is_calendar_year(f"{key} DIV 10")
+    return is_calendar_year(f"({key}) DIV 10")

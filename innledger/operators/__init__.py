@@ -1 +1,4 @@
-"""General DataFrame operators that know nothing of accommodations or taxes and tolerate hot keys."""
+"""General DataFrame operators that know nothing of accommodations or taxes and tolerate hot keys.
+
+They expect column names that are plain SQL identifiers.
+"""

@@ -7,8 +7,9 @@ import unicodedata
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from html.parser import HTMLParser
-from itertools import chain, islice, pairwise
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 from innledger.operators.unpacking import ship_with_tasks
@@ -33,12 +34,12 @@ def register_file_layout(content: bytes) -> Iterator[dict]:
 def register_file_chunks(content: bytes) -> Iterator[dict]:
     """Yield a register file's description and then, if it is readable to its end, its records."""
     if content.startswith(_WORKBOOK_SIGNATURE):
-        layout, source, read_rows = {"file_format": "workbook"}, content, _workbook_rows
+        layout, read_rows = {"file_format": "workbook"}, partial(_workbook_rows, content)
     else:
-        encoding, source = _decode_text(content)
-        layout, read_rows = {"file_format": "csv", "encoding": encoding}, _closed_csv_rows
+        encoding, codec = ("utf-8", "utf-8-sig") if _is_utf8(content) else ("latin-1", "latin-1")
+        layout, read_rows = {"file_format": "csv", "encoding": encoding}, partial(_closed_csv_rows, content, codec)
     try:
-        rows = read_rows(source)
+        rows = read_rows()
         raw_header = next(rows, [])
         head = list(islice(rows, CHUNK_RECORDS))
         records_cnt = _count_fitting(chain(head, rows), len(raw_header))
@@ -48,12 +49,12 @@ def register_file_chunks(content: bytes) -> Iterator[dict]:
     header = [unicodedata.normalize("NFKC", cell).strip() for cell in raw_header]
     yield {**layout, "raw_header": raw_header, "header": header, "records_cnt": records_cnt}
     # A long file is read a second time rather than kept in memory.
-    yield from _chunks(header, iter(head) if records_cnt == len(head) else islice(read_rows(source), 1, None))
+    yield from _chunks(header, iter(head) if records_cnt == len(head) else islice(read_rows(), 1, None))
 
 
-def extract_chunks(text: str) -> Iterator[dict]:
-    """Yield the records of a tax extract."""
-    rows = _csv_rows(io.StringIO(text, newline=""))
+def extract_chunks(content: bytes) -> Iterator[dict]:
+    """Yield the records of a tax extract in UTF-8."""
+    rows = _csv_rows(content, "utf-8")
     return _chunks(next(rows, []), rows)
 
 
@@ -93,25 +94,29 @@ def _count_fitting(records: Iterable[list[str]], width: int) -> int:
     return count
 
 
-def _decode_text(content: bytes) -> tuple[str, str]:
+def _is_utf8(content: bytes) -> bool:
     try:
-        return "utf-8", content.decode("utf-8-sig")
+        content.decode()
     except UnicodeDecodeError:
-        return "latin-1", content.decode("latin-1")
+        return False
+    return True
 
 
-def _csv_rows(lines: Iterable[str]) -> Iterator[list[str]]:
+def _csv_rows(content: bytes, codec: str, more_lines: Iterable[str] = ()) -> Iterator[list[str]]:
+    """Read CSV line by line, skipping blank lines."""
     csv.field_size_limit(_LONGEST_CELL)
-    return filter(None, csv.reader(lines))
+    lines = io.TextIOWrapper(io.BytesIO(content), codec, errors="replace", newline="")
+    return filter(None, csv.reader(chain(lines, more_lines)))
 
 
-def _closed_csv_rows(text: str) -> Iterator[list[str]]:
+def _closed_csv_rows(content: bytes, codec: str) -> Iterator[list[str]]:
     """Read CSV and fail if a quote stays open, which shows by swallowing a line added at the end."""
-    last = ["end"]
-    for cells, last in pairwise(chain([None], _csv_rows(chain(io.StringIO(text, newline=""), ["\n", "end"])))):
-        if cells is not None:
-            yield cells
-    if last != ["end"]:
+    rows = _csv_rows(content, codec, more_lines=["\n", "end"])
+    held = next(rows)
+    for following in rows:
+        yield held
+        held = following
+    if held != ["end"]:
         raise ValueError("a quote stays open")
 
 

@@ -96,8 +96,9 @@ def tax_extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chunks_behind(links: DataFrame, files: DataFrame) -> DataFrame:
     """Decode each extract that a link points to, once."""
-    texts = files.selectExpr("file_url AS href", "csv_text").join(links.select("href").distinct(), "href", "left_semi")
-    return unpack(texts, "csv_text", extract_chunks, CHUNK_FIELDS)
+    extracts = files.selectExpr("file_url AS href", "binary(csv_text) AS content")
+    linked = extracts.join(links.select("href").distinct(), "href", "left_semi")
+    return unpack(linked, "content", extract_chunks, CHUNK_FIELDS)
 
 
 def _records(chunks: DataFrame, context: Sequence[str]) -> DataFrame:
