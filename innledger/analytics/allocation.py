@@ -14,7 +14,7 @@ from innledger.plans.latest import (
     read_accommodation_quarters,
     read_company_quarters,
 )
-from innledger.plans.star import DerivedStar
+from innledger.plans.star import DerivedStar, released_tables
 from innledger.session import materialize
 
 # Rank errors stay below 1 / QUANTILE_ACCURACY.
@@ -119,10 +119,13 @@ def turnover_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_per_bed_by_type_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show turnover per bed by the type each accommodation had at the time, counting every euro once."""
-    star = DerivedStar(spark, data_dir, ["dim_accommodation"], more_listed=[(*QUARTER_INPUTS, "beds_total")])
-    accommodations = accommodation_quarters(star.listed, "beds_total")
+    if star := released_tables(spark, data_dir):
+        accommodations = read_accommodation_quarters(spark, data_dir, "beds_total")
+    else:
+        star = DerivedStar(spark, data_dir, ["dim_accommodation"], more_listed=[(*QUARTER_INPUTS, "beds_total")])
+        accommodations = accommodation_quarters(star.listed, "beds_total")
     allocated = allocation(accommodations, read_company_quarters(spark, data_dir, "turnover_eur"))
-    return by_type_as_of(allocated, star.dim_accommodation)
+    return by_type_as_of(allocated, star["dim_accommodation"])
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,14 @@ from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import skew_join
 from innledger.plans.filings import IDENTITY_INPUTS, by_quarter
-from innledger.plans.latest import QUARTER_INPUTS, accommodation_quarters, company_quarters
-from innledger.plans.star import DerivedStar, open_star
+from innledger.plans.latest import (
+    QUARTER_INPUTS,
+    accommodation_quarters,
+    company_quarters,
+    read_accommodation_quarters,
+    read_company_quarters,
+)
+from innledger.plans.star import DerivedStar, open_star, released_tables
 
 _CAPACITY_FACT = "fact_accommodation_snapshot"
 _FINANCIAL_FACT = "fact_company_quarter"
@@ -68,18 +74,22 @@ def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that gold loses no beds or turnover, and show how far adding up all loads inflates them."""
-    star = DerivedStar(
-        spark, data_dir, [_CAPACITY_FACT, _FINANCIAL_FACT], more_listed=[QUARTER_INPUTS], more_filed=[IDENTITY_INPUTS]
-    )
-    listed = star.listed.selectExpr("reporting_quarter_sk AS quarter_sk", "property_bk AS code", "beds_total")
-    filed = by_quarter(star.filed).selectExpr(
-        f"{quarter_key('year', 'quarter')} AS quarter_sk", "registry_code AS code", "turnover_eur"
-    )
-    latest_beds = accommodation_quarters(star.listed, "beds_total")
-    latest_turnover = company_quarters(star.filed, "turnover_eur")
+    if star := released_tables(spark, data_dir):
+        listed, quarters = star["stg_housing_accommodation"], star["stg_tax_company_quarter"]
+        latest_beds = read_accommodation_quarters(spark, data_dir, "beds_total")
+        latest_turnover = read_company_quarters(spark, data_dir, "turnover_eur")
+    else:
+        facts = [_CAPACITY_FACT, _FINANCIAL_FACT]
+        star = DerivedStar(spark, data_dir, facts, more_listed=[QUARTER_INPUTS], more_filed=[IDENTITY_INPUTS])
+        listed, quarters = star.listed, by_quarter(star.filed)
+        latest_beds = accommodation_quarters(star.listed, "beds_total")
+        latest_turnover = company_quarters(star.filed, "turnover_eur")
+
+    beds = listed.selectExpr("*", "reporting_quarter_sk AS quarter_sk", "property_bk AS code")
+    turnover = quarters.selectExpr("*", f"{quarter_key('year', 'quarter')} AS quarter_sk", "registry_code AS code")
     return union_all(
         [
-            reconcile("beds", "beds_total", listed, star[_CAPACITY_FACT], latest_beds),
-            reconcile("turnover", "turnover_eur", filed, star[_FINANCIAL_FACT], latest_turnover),
+            reconcile("beds", "beds_total", beds, star[_CAPACITY_FACT], latest_beds),
+            reconcile("turnover", "turnover_eur", turnover, star[_FINANCIAL_FACT], latest_turnover),
         ]
     )

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.catalog import all_queries
+from innledger.errors import JobError
 from innledger.plans.bronze import compact_bronze
-from innledger.plans.gold import GoldTestError, build_gold
+from innledger.plans.gold import build_gold
 from innledger.plans.incremental import update_financial_fact
 from innledger.plans.latest import build_latest
 from innledger.plans.listings import listings
-from innledger.plans.loads import LoadError, load_housing_run, load_tax_run
+from innledger.plans.loads import load_housing_run, load_tax_run
 from innledger.plans.mirror import mirror_all_quarters, mirror_quarter
 from innledger.plans.monthly import backfill_history
 from innledger.plans.publish import ROLES, publish, session_for
@@ -23,9 +24,8 @@ from innledger.plans.refresh import refresh
 from innledger.plans.silver import build_silver
 from innledger.plans.snapshots import TRACKED_INPUTS
 from innledger.session import get_session
-from innledger.sources.folders import ConcurrentWriteError, Folder
+from innledger.sources.folders import Folder
 from innledger.sources.register_files import read_download_folder
-from innledger.sources.tables import NotReadyError
 from innledger.sources.tax_extracts import LOAD_MODES
 from innledger.sources.warehouse import Warehouse, read_input
 from innledger.streaming.arrivals import follow_arrivals
@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except (LoadError, NotReadyError, GoldTestError, ConcurrentWriteError) as error:
+    except JobError as error:
         log.error(error)
         return 1
     return 0

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.errors import GoldTestError
 from innledger.functions.sql import as_utc, literal
 from innledger.operators.checks import Check, no_negatives, not_null, relationships, run_checks, unique
 from innledger.operators.grouping import union_all
@@ -48,10 +49,6 @@ _CURRENT = {
 _TOTALS = {"fact_company_quarter": "turnover_eur", "fact_accommodation_snapshot": "beds_total"}
 
 
-class GoldTestError(RuntimeError):
-    """A test of severity 'error' failed, so the build was not released."""
-
-
 def build_gold(
     warehouse: Warehouse, run_at: datetime, checks: Sequence[Check] = GOLD_CHECKS, force: bool = False
 ) -> Release:

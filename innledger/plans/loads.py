@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.errors import LoadError
 from innledger.functions.numbers import whole
 from innledger.functions.payload import content_hash
 from innledger.functions.periods import utc_date
@@ -41,10 +42,6 @@ _TALLIES = ("rows_read", "inputs_cnt", "bad_inputs_cnt")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-class LoadError(RuntimeError):
-    """A run could not be loaded, or its written rows failed their check. Bronze is unchanged."""
-
-
 @dataclass(frozen=True)
 class Run:
     """The outcome of one run: 'loaded', 'superseded' by a later run of its period, or 'failed'."""

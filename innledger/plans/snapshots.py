@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.errors import OutOfOrderError
 from innledger.functions.keys import listing_key
 from innledger.functions.sql import as_utc, literal, projection
 from innledger.operators.grouping import newest
@@ -39,13 +40,13 @@ class Snapshot:
         """Merge `source` into the stored history, creating it on a first run, and read it back.
 
         The merged history replaces the old one in one step, and merging is idempotent, so a restart
-        neither loses nor doubles versions. Going back in time would end versions before they begin.
+        neither loses nor doubles versions.
         """
         table, run_at = warehouse.base_tables[self.table], as_utc(run_at)
         current = table.version()
         last_run = current.notes.get("run_at")
         if last_run and run_at < datetime.fromisoformat(last_run):
-            raise ValueError(f"{self.table} was already merged at {last_run}, which is after {run_at}")
+            raise OutOfOrderError(f"{self.table} was already merged at {last_run}, which is after {run_at}")
         return table.read(table.replace(self.merged(table.read(current), source, run_at), run_at=run_at.isoformat()))
 
 

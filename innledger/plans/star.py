@@ -101,14 +101,22 @@ class DerivedStar:
         return capacity_fact(self.listed, self.dim_accommodation, company_ids)
 
 
+def released_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Return a warehouse's released gold and the silver it was built from; nothing for any other folder."""
+    warehouse = Warehouse(spark, data_dir)
+    release = warehouse.gold.last_release()
+    if release is None:
+        return {}
+    return warehouse.silver.read(warehouse.silver.release_no(release.inputs["silver"])) | warehouse.gold.read(release)
+
+
 def open_star(spark: SparkSession, data_dir: str, *names: str, reread: bool = False) -> dict[str, DataFrame]:
     """Return the named gold tables: the released ones if `data_dir` is a built warehouse, else derived.
 
     Set `reread` if the tables will be read more than once; derived ones are then materialized.
     """
-    gold = Warehouse(spark, data_dir).gold
-    if release := gold.last_release():
-        return {name: rows for name, rows in gold.read(release).items() if name in names}
+    if released := released_tables(spark, data_dir):
+        return {name: released[name] for name in names}
     star = DerivedStar(spark, data_dir, names)
     tables = [star[name] for name in names]
     if reread:
@@ -153,6 +161,8 @@ def fact_accommodation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 def company_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show under which name, activity and county a company stood at the end of each quarter it reported."""
+    if released := released_tables(spark, data_dir):
+        return company_versions(released["fact_company_quarter"], released["dim_company"])
     star = DerivedStar(spark, data_dir, ["dim_company"], more_filed=[("registry_code", "year")])
     reported = keyed_quarters(by_quarter(star.filed)).select("company_id", "quarter_sk").distinct()
     return company_versions(reported, star.dim_company)
@@ -166,4 +176,4 @@ def _parse_once(read: Callable[..., DataFrame], reads: Reads) -> DataFrame | Non
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Warehouse.scratch(spark).gold.table(name).rebuilt(DerivedStar(spark, data_dir, [name])[name])
+    return Warehouse.scratch(spark).gold.table(name).rebuilt(open_star(spark, data_dir, name)[name])

@@ -5,13 +5,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from innledger.errors import ConcurrentWriteError
 from innledger.session import shared_folder
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to the same table or layer first; nothing of this write is visible."""
-
-
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from innledger.errors import NotReadyError
 from innledger.functions.periods import month_start
 from innledger.sources.folders import Folder, Journal
 
@@ -25,10 +26,6 @@ log = logging.getLogger(__name__)
 _MONTH_COLUMN = "month"
 
 
-class NotReadyError(RuntimeError):
-    """A job needs something that the jobs before it have not stored yet."""
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is a table that does not exist yet.

@@ -6,10 +6,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.errors import NotReadyError
 from innledger.session import in_parallel
 from innledger.sources.folders import Folder, Journal
 from innledger.sources.schemas import FEEDS, SCHEMAS, Feed
-from innledger.sources.tables import NotReadyError, Table
+from innledger.sources.tables import Table
 
 # Facts are sorted by quarter first. The keys after it keep a large quarter from landing in one file.
 GOLD_SORT_ORDERS = {
@@ -60,7 +61,11 @@ class Layer:
     def last_release(self) -> Release | None:
         """Return the newest release, or None while the layer has never been built in full."""
         number = self._releases.last_number()
-        return Release(**self._releases.read(number)) if number else None
+        return self.release_no(number) if number else None
+
+    def release_no(self, number: int) -> Release:
+        """Return the release with this number."""
+        return Release(**self._releases.read(number))
 
     def is_built_from(self, inputs: dict) -> bool:
         """Tell whether the newest release was built from exactly these inputs."""

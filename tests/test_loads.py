@@ -6,9 +6,9 @@ from datetime import date
 
 import pytest
 
+from innledger.errors import LoadError
 from innledger.plans.bronze import compact_bronze
 from innledger.plans.loads import (
-    LoadError,
     check_written,
     housing_monthly_load,
     load_housing_run,

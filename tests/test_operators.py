@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from innledger.errors import OutOfOrderError
 from innledger.operators.checks import no_negatives, not_null, relationships, run_checks, unique
 from innledger.operators.components import connected_components
 from innledger.operators.grouping import aggregate
@@ -118,7 +119,7 @@ def test_history_through_a_first_run_changes_a_gap_and_a_return(spark, warehouse
             ]
         ],
     )
-    with pytest.raises(ValueError, match="already merged"):
+    with pytest.raises(OutOfOrderError, match="already merged"):
         merge("2025-03-15", same=None)
 
 

@@ -7,10 +7,9 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from innledger.errors import ConcurrentWriteError, NotReadyError
 from innledger.session import in_parallel, shared_folder
-from innledger.sources.folders import ConcurrentWriteError
 from innledger.sources.keyed import KeyedTable
-from innledger.sources.tables import NotReadyError
 from innledger.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))

@@ -7,8 +7,10 @@ import pytest
 from innledger.analytics.companies import company_growth
 from innledger.analytics.questions import company_performance, turnover_per_bed_by_type
 from innledger.audits.taxes import tax_coverage_gaps
+from innledger.catalog import all_queries
+from innledger.errors import GoldTestError, NotReadyError
 from innledger.operators.checks import no_negatives
-from innledger.plans.gold import GoldTestError, build_gold
+from innledger.plans.gold import build_gold
 from innledger.plans.incremental import fact_company_quarter_incremental, live_financial_fact, update_financial_fact
 from innledger.plans.latest import accommodation_own_features, build_latest
 from innledger.plans.loads import load_waiting
@@ -16,7 +18,6 @@ from innledger.plans.publish import ROLES, objects_for, session_for
 from innledger.plans.refresh import refresh, warehouse_refresh
 from innledger.plans.snapshots import DEFAULT_RUN_AT
 from innledger.sources.schemas import TAX
-from innledger.sources.tables import NotReadyError
 from innledger.sources.warehouse import Warehouse
 from tests.support import plain_loads as plain
 from tests.support.builders import filing, listing
@@ -120,6 +121,15 @@ def test_questions_read_released_gold_and_push_the_company_filter_down(spark, re
     assert "In(company_id, [100,200])" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["layer_reconciliation", "star_integrity_checks", "company_version_asof", "turnover_per_bed_by_type_asof"],
+)
+def test_reports_on_a_built_warehouse_read_its_gold(spark, refreshed, loaded_dir, side_by_side, name):
+    found = side_by_side(lambda query: dicts(all_queries()[query](spark, refreshed.root)))
+    assert_same_rows(found, by_definition(name, loaded_dir))
+
+
 def test_reports_read_the_stored_latest_tables_while_they_match_bronze(spark, warehouse, odd_dir):
     reports = (tax_coverage_gaps, company_growth, accommodation_own_features)
     warehouse.adopt(odd_dir, "housing_raw", "tax_raw")
