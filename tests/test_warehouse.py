@@ -125,9 +125,12 @@ def test_questions_read_released_gold_and_push_the_company_filter_down(spark, re
     "name",
     ["layer_reconciliation", "star_integrity_checks", "company_version_asof", "turnover_per_bed_by_type_asof"],
 )
-def test_reports_on_a_built_warehouse_read_its_gold(spark, refreshed, loaded_dir, side_by_side, name):
+def test_reports_on_a_built_warehouse_read_its_gold(spark, refreshed, odd_dir, tmp_path, side_by_side, name):
+    # Hashes break ties between loaded rows and depend on the JSON's spacing, so take bronze as stored.
+    bronze = {table: dicts(refreshed.base_tables[table].read()) for table in ("housing_raw", "tax_raw")}
+    folder = write_tables(tmp_path, **{table: read_rows(odd_dir, table) for table in ARROW_SCHEMAS} | bronze)
     found = side_by_side(lambda query: dicts(all_queries()[query](spark, refreshed.root)))
-    assert_same_rows(found, by_definition(name, loaded_dir))
+    assert_same_rows(found, by_definition(name, folder))
 
 
 def test_reports_read_the_stored_latest_tables_while_they_match_bronze(spark, warehouse, odd_dir):
