@@ -119,7 +119,7 @@ def turnover_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_per_bed_by_type_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show turnover per bed by the type each accommodation had at the time, counting every euro once."""
-    if star := released_tables(spark, data_dir):
+    if star := released_tables(spark, data_dir, "dim_accommodation"):
         accommodations = read_accommodation_quarters(spark, data_dir, "beds_total")
     else:
         star = DerivedStar(spark, data_dir, ["dim_accommodation"], more_listed=[(*QUARTER_INPUTS, "beds_total")])

@@ -74,12 +74,12 @@ def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that gold loses no beds or turnover, and show how far adding up all loads inflates them."""
-    if star := released_tables(spark, data_dir):
+    facts = [_CAPACITY_FACT, _FINANCIAL_FACT]
+    if star := released_tables(spark, data_dir, *facts, "stg_housing_accommodation", "stg_tax_company_quarter"):
         listed, quarters = star["stg_housing_accommodation"], star["stg_tax_company_quarter"]
         latest_beds = read_accommodation_quarters(spark, data_dir, "beds_total")
         latest_turnover = read_company_quarters(spark, data_dir, "turnover_eur")
     else:
-        facts = [_CAPACITY_FACT, _FINANCIAL_FACT]
         star = DerivedStar(spark, data_dir, facts, more_listed=[QUARTER_INPUTS], more_filed=[IDENTITY_INPUTS])
         listed, quarters = star.listed, by_quarter(star.filed)
         latest_beds = accommodation_quarters(star.listed, "beds_total")

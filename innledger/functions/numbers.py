@@ -1,5 +1,7 @@
 """Lenient reading of numbers: whatever is not a number becomes null and never an error."""
 
+_ENDINGS = ", ".join(str(ord(character)) for character in "0123456789.")
+
 
 def number(text: str) -> str:
     """Read decimal text as a double.
@@ -7,7 +9,7 @@ def number(text: str) -> str:
     A bare cast would also take 'NaN', 'inf' and '2F', and is slow to reject a word. Asking for a
     final digit or point rules those out at a fraction of the cost of a pattern.
     """
-    return f"if(contains('0123456789.', substr(rtrim({text}), -1)), try_cast({text} AS DOUBLE), NULL)"
+    return f"if(ascii(substr(rtrim({text}), -1)) IN ({_ENDINGS}), try_cast({text} AS DOUBLE), NULL)"
 
 
 def whole(value: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.operators.unpacking import ship_with_tasks
-from innledger.session import materialize
+from innledger.session import materialize, scratch_table
 
 ship_with_tasks(__name__)
 
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in "ab":
             edges = skew_join(edges, merge.selectExpr(f"node AS {end}", f"target AS new_{end}"), [end])
         crossing = edges.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(crossing.distinct())
+        # A checkpoint would cube its estimated size with every pass, until planning stalls on the number.
+        edges = scratch_table(crossing.distinct())
     # The last merges are the smallest, so composing backwards joins each large one only once.
     for merge in reversed(merges):
         later = labels.selectExpr("node AS target", "component")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.grouping import aggregate
+from innledger.session import task_count
 
 # At most this many keys are salted, which bounds what is broadcast. Any other key is joined
 # unsalted and, being less frequent than all of these, holds under 1/4096 of the rows.
@@ -48,4 +49,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     copied = right.join(frequent, list(keys), "left").selectExpr(
         *right.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
+    # A stated number of partitions keeps Spark from merging the small groups again.
+    dealt = dealt.repartition(task_count(left.sparkSession), *keys, "salt")
     return dealt.join(copied, [*keys, "salt"]).drop("salt")

@@ -101,13 +101,17 @@ class DerivedStar:
         return capacity_fact(self.listed, self.dim_accommodation, company_ids)
 
 
-def released_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Return a warehouse's released gold and the silver it was built from; nothing for any other folder."""
+def released_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Read named tables of a warehouse's released gold, or of the silver that it was built from.
+
+    Returns nothing for a folder that is no built warehouse.
+    """
     warehouse = Warehouse(spark, data_dir)
-    release = warehouse.gold.last_release()
-    if release is None:
+    gold = warehouse.gold.last_release()
+    if gold is None:
         return {}
-    return warehouse.silver.read(warehouse.silver.release_no(release.inputs["silver"])) | warehouse.gold.read(release)
+    silver = warehouse.silver.release_no(gold.inputs["silver"])
+    return warehouse.silver.read(silver, names) | warehouse.gold.read(gold, names)
 
 
 def open_star(spark: SparkSession, data_dir: str, *names: str, reread: bool = False) -> dict[str, DataFrame]:
@@ -115,8 +119,8 @@ def open_star(spark: SparkSession, data_dir: str, *names: str, reread: bool = Fa
 
     Set `reread` if the tables will be read more than once; derived ones are then materialized.
     """
-    if released := released_tables(spark, data_dir):
-        return {name: released[name] for name in names}
+    if released := released_tables(spark, data_dir, *names):
+        return released
     star = DerivedStar(spark, data_dir, names)
     tables = [star[name] for name in names]
     if reread:
@@ -161,7 +165,7 @@ def fact_accommodation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 def company_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show under which name, activity and county a company stood at the end of each quarter it reported."""
-    if released := released_tables(spark, data_dir):
+    if released := released_tables(spark, data_dir, "fact_company_quarter", "dim_company"):
         return company_versions(released["fact_company_quarter"], released["dim_company"])
     star = DerivedStar(spark, data_dir, ["dim_company"], more_filed=[("registry_code", "year")])
     reported = keyed_quarters(by_quarter(star.filed)).select("company_id", "quarter_sk").distinct()

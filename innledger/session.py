@@ -1,6 +1,7 @@
 """Session settings, the cluster's shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -50,12 +51,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared folder, which goes away when the application ends."""
+    path = f"{shared_folder(spark)}/innledger-{uuid.uuid4().hex}"
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    files.deleteOnExit(made)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later reads survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
+
+    A checkpoint keeps the size that was estimated for it, which every join before it has multiplied.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the partitions for a shuffle ahead of costly work, which Spark should not merge by size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -53,9 +53,10 @@ def register_file_chunks(content: bytes) -> Iterator[dict]:
 
 
 def extract_chunks(content: bytes) -> Iterator[dict]:
-    """Yield the records of a tax extract in UTF-8."""
+    """Yield the records of a tax extract in UTF-8, without the cells that have no header."""
     rows = _csv_rows(content, "utf-8")
-    return _chunks(next(rows, []), rows)
+    header = next(rows, [])
+    return _chunks(header, (cells[: len(header)] for cells in rows))
 
 
 def page_links(html: str) -> Iterator[dict]:

@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 from innledger.errors import ConcurrentWriteError
-from innledger.session import shared_folder
 
 
 class Folder:
@@ -17,15 +16,6 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Folder":
-        """Make a new folder inside the shared folder, which goes away when the application ends."""
-        folder = cls(spark, f"{shared_folder(spark)}/innledger-{uuid.uuid4().hex}")
-        made = folder._to_path(folder.path)
-        folder._files.mkdirs(made)
-        folder._files.deleteOnExit(made)
-        return folder
-
     def holds(self, name: str) -> bool:
         """Tell whether the folder has a file or folder of this name."""
         return self._files.exists(self._child(name))

@@ -10,7 +10,8 @@ from innledger.session import task_count
 
 CHUNK_FIELDS = "header ARRAY<STRING>, first_record INT, records ARRAY<ARRAY<STRING>>"
 
-_LAST_PLACE = "int(size(header) - nullif(array_position(reverse(header), key), 0))"
+# For a key that the header lacks this is the place after its end, where no record has a cell.
+_LAST_PLACE = "int(size(header) - array_position(reverse(header), key))"
 
 
 def json_records(

@@ -166,15 +166,5 @@ class Table:
         return version
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
-
-    Unlike a checkpoint, this tells the optimizer their true size, by which it decides on a broadcast.
-    """
-    path = f"{Folder.scratch(rows.sparkSession).path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

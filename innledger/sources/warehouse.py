@@ -7,7 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.errors import NotReadyError
-from innledger.session import in_parallel
+from innledger.session import in_parallel, scratch_folder
 from innledger.sources.folders import Folder, Journal
 from innledger.sources.schemas import FEEDS, SCHEMAS, Feed
 from innledger.sources.tables import Table
@@ -86,12 +86,13 @@ class Layer:
             raise NotReadyError(f"{self.path} has not been built in full yet")
         return release
 
-    def read(self, release: Release | None = None) -> dict[str, DataFrame]:
-        """Read the tables of a release, by default the newest."""
+    def read(self, release: Release | None = None, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """Read the tables of a release, by default the newest; given `names`, only those among them."""
         frames = {}
         for name, number in (release or self.ready()).versions.items():
-            table = self.table(name)
-            frames[name] = table.read(table.version(number))
+            if names is None or name in names:
+                table = self.table(name)
+                frames[name] = table.read(table.version(number))
         return frames
 
 
@@ -123,7 +124,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """Make an empty warehouse in the shared folder that lasts as long as the application."""
-        return cls(spark, Folder.scratch(spark).path)
+        return cls(spark, scratch_folder(spark))
 
     def table(self, path: str, schema: str | None = None, **layout) -> Table:
         """Return the table at a path below the root."""

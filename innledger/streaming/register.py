@@ -14,6 +14,7 @@ from innledger.sources.keyed import KeyedTable
 from innledger.sources.warehouse import Warehouse
 from innledger.streaming.runner import read_stream, start_stream
 
+_LANES = 1024
 _STATE = ("type", "stars", "beds_total")
 _STATE_TYPES = "type STRING, stars INT, beds_total INT"
 
@@ -36,7 +37,9 @@ def follow_regional_capacity(warehouse: Warehouse, housing_raw: DataFrame, every
         f"{place('region')} AS region",
         *(f"greatest({name}, 0) AS {name}" for name in FACT_CAPACITIES),
     )
-    distinct = listed.dropDuplicates(["period_date", "digest"])
+    # Dropping duplicates combines nothing before its shuffle, so a flood of copies is first thinned out in lanes.
+    lanes = listed.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
+    distinct = lanes.dropDuplicates(["period_date", "digest", "lane"]).dropDuplicates(["period_date", "digest"])
     totals = aggregate(distinct, ["period_date", "region"], "count(*) AS listings_cnt", *sums(*FACT_CAPACITIES))
     return start_stream(warehouse, "regional_capacity", totals, regional_capacity(warehouse).upsert, every)
 

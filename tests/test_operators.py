@@ -1,6 +1,7 @@
 """The general operators, against brute force and with hot keys."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -53,9 +54,11 @@ def test_null_keys_match_only_on_request(spark, match_nulls, expected):
     assert [row.key for row in joined.orderBy("key").collect()] == expected
 
 
-def test_salting_spreads_the_output_of_a_hot_key(cluster):
-    right = cluster.range(40).selectExpr("if(id < 30, 0, id) AS key", "id AS other")
-    left = with_hot_key(cluster, 6000)
+@pytest.mark.parametrize("session_name", ["cluster", "spark"])
+def test_salting_spreads_the_output_of_a_hot_key(request, session_name):
+    session = request.getfixturevalue(session_name)
+    right = session.range(40).selectExpr("if(id < 30, 0, id) AS key", "id AS other")
+    left = with_hot_key(session, 6000)
     joined = dicts(salted_join(left, right, ["key"], rows_per_salt=20).selectExpr("*", "spark_partition_id() AS task"))
 
     per_task = Counter(row.pop("task") for row in joined)
@@ -85,17 +88,21 @@ def test_running_aggregates_cross_their_blocks(cluster):
     assert_same_rows(actual, expected)
 
 
-def test_components_of_a_long_chain_a_large_star_and_small_pieces(cluster):
+def test_components_of_a_long_chain_a_large_star_and_small_pieces(cluster, capsys):
     nodes = [f"n{number}" for number in range(3000)]
     random.Random(3).shuffle(nodes)
     chain, star, couples = nodes[:1500], nodes[1500:2900], list(zip(nodes[2900::2], nodes[2901::2], strict=True))
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *couples, *couples, ("alone", "alone")]
 
-    groups = {}
-    for row in connected_components(cluster.createDataFrame(edges, "a STRING, b STRING")).collect():
+    labels, groups = connected_components(cluster.createDataFrame(edges, "a STRING, b STRING")), {}
+    for row in labels.collect():
         groups.setdefault(row.component, []).append(row.node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, star, *couples]))
 
+    # Size estimates that grow from pass to pass would stall the planning of a larger graph.
+    labels.explain("cost")
+    assert not re.search(r"sizeInBytes=[0-9.]+E\+[0-9]{3}", capsys.readouterr().out)
+
 
 def test_history_through_a_first_run_changes_a_gap_and_a_return(spark, warehouse):
     def merge(day: str, **names):
