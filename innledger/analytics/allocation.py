@@ -15,7 +15,7 @@ from innledger.plans.latest import (
     read_company_quarters,
 )
 from innledger.plans.star import DerivedStar, released_tables
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # Rank errors stay below 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000

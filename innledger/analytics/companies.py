@@ -9,7 +9,7 @@ from innledger.operators.joins import skew_join
 from innledger.operators.running import mean_ranks
 from innledger.plans.filings import MEASURES
 from innledger.plans.latest import read_accommodation_quarters, read_company_quarters
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # Values are ranked in ranges of this many to each unit of their logarithm.
 _RANK_RANGES = 1024

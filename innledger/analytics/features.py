@@ -13,7 +13,7 @@ from innledger.operators.itemsets import frequent_itemsets
 from innledger.operators.joins import skew_join
 from innledger.plans.latest import read_company_quarters, read_own_features, read_quarters_and_features
 from innledger.plans.listings import feature_sets
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 _AMOUNTS = ("allocated_eur", "beds_total", "earning_rows")
 

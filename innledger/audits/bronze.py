@@ -13,7 +13,7 @@ from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.plans.bronze import across_feeds, read_payloads
 from innledger.plans.filings import filings
 from innledger.plans.listings import listings
-from innledger.session import materialize
+from innledger.scratch import materialize
 from innledger.sources.schemas import FEEDS, HOUSING, TAX
 from innledger.sources.warehouse import read_input
 

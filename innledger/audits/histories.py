@@ -6,7 +6,7 @@ from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.operators.running import Running, with_running
 from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, HOUR_OF_START
-from innledger.session import materialize
+from innledger.scratch import materialize
 from innledger.sources.warehouse import read_input
 
 _KEYS = ("table_name", "business_key")

@@ -7,7 +7,7 @@ from innledger.operators.grouping import aggregate, newest, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.minhash import similar_texts
 from innledger.plans.listings import read_listings
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 
 def duplicate_listings(listed: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -10,7 +10,7 @@ from innledger.operators.components import linked_groups
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.plans.listings import read_listings
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # Shorter numbers are placeholders or extensions, which unrelated companies share.
 MIN_PHONE_DIGITS = 7

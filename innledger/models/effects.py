@@ -9,7 +9,7 @@ from innledger.models.ridge import MAX_TERMS, fit_ridge
 from innledger.operators.grouping import aggregate
 from innledger.plans.latest import read_company_quarters, read_quarters_and_features
 from innledger.plans.listings import feature_sets
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 PENALTY = 0.01
 

@@ -7,7 +7,7 @@ from innledger.functions.periods import quarter_index, quarter_key_at
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate
 from innledger.plans.latest import read_company_quarters
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # Log ratios are cut off here, about fourfold, so that a figure keyed in a hundred times too large
 # neither bends the model nor throws a forecast.

@@ -7,7 +7,7 @@ from innledger.models.ridge import fit_ridge
 from innledger.operators.grouping import newest
 from innledger.plans.latest import read_quarters_and_features
 from innledger.plans.listings import CAPACITIES, feature_sets
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # The penalty weighs as much as this many examples, so it fades as ratings become plentiful.
 PRIOR_EXAMPLES = 10.0

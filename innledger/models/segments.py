@@ -8,7 +8,7 @@ from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.plans.latest import read_own_features
 from innledger.plans.listings import feature_sets
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 # Centres are copied to every task, so they span only this many features, the most frequent. Rarer
 # ones are too rare to move a centre; they still count in the distances that are reported.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.operators.unpacking import ship_with_tasks
-from innledger.session import materialize, scratch_table
+from innledger.scratch import materialize, scratch_table
 
 ship_with_tasks(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from innledger.functions.numbers import number
 from innledger.functions.payload import field_text, json_object
 from innledger.functions.sql import identifier, string_array
-from innledger.session import spread
+from innledger.parallelism import spread
 
 
 def with_fields(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.unpacking import ship_with_tasks
-from innledger.session import materialize
+from innledger.scratch import materialize
 
 ship_with_tasks(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.grouping import aggregate
-from innledger.session import task_count
+from innledger.parallelism import task_count
 
 # At most this many keys are salted, which bounds what is broadcast. Any other key is joined
 # unsalted and, being less frequent than all of these, holds under 1/4096 of the rows.

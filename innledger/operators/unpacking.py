@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from innledger.session import spread
+from innledger.parallelism import spread
 
 _ROWS_PER_BATCH = 128
 

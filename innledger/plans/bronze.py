@@ -9,7 +9,7 @@ from innledger.functions.payload import content_hash, json_object, nan_to_null
 from innledger.functions.periods import month_start
 from innledger.functions.sql import literal
 from innledger.operators.grouping import newest, union_all
-from innledger.session import in_parallel, spread
+from innledger.parallelism import in_parallel, spread
 from innledger.sources.schemas import FEEDS, Feed
 from innledger.sources.warehouse import Warehouse, read_input
 

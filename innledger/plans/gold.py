@@ -11,6 +11,7 @@ from innledger.errors import GoldTestError
 from innledger.functions.sql import as_utc, literal
 from innledger.operators.checks import Check, no_negatives, not_null, relationships, run_checks, unique
 from innledger.operators.grouping import union_all
+from innledger.parallelism import in_parallel
 from innledger.plans.dimensions import (
     accommodation_dimension,
     calendar_dimension,
@@ -23,7 +24,6 @@ from innledger.plans.facts import FACT_CAPACITIES, capacity_fact, financial_fact
 from innledger.plans.silver import build_silver_from
 from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, DEFAULT_RUN_AT, accommodation_source, company_source
 from innledger.plans.star import open_star
-from innledger.session import in_parallel
 from innledger.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.functions.keys import surrogate_key
 from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.operators.joins import skew_join
+from innledger.parallelism import in_parallel
 from innledger.plans.facts import financial_totals, keyed_quarters
 from innledger.plans.filings import MEASURES, by_quarter, filings
 from innledger.plans.loads import load_runs, prepare_tax
-from innledger.session import in_parallel, materialize
+from innledger.scratch import materialize
 from innledger.sources.keyed import KeyedTable
 from innledger.sources.schemas import TAX
 from innledger.sources.tables import Table, Version

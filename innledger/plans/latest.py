@@ -23,7 +23,7 @@ from innledger.plans.filings import (
     read_filings,
 )
 from innledger.plans.listings import CAPACITIES, FEATURE_INPUTS, listings, own_features, read_listings
-from innledger.session import materialize
+from innledger.scratch import materialize
 from innledger.sources.warehouse import Release, Warehouse
 
 COMPANY_QUARTER_VALUES = (*MEASURES, "activity", "county", "period_quarter")

@@ -20,7 +20,8 @@ from innledger.functions.periods import utc_date
 from innledger.functions.sql import is_in, literal
 from innledger.operators.fields import with_fields
 from innledger.operators.grouping import aggregate, sums, union_all
-from innledger.session import in_parallel, materialize
+from innledger.parallelism import in_parallel
+from innledger.scratch import materialize
 from innledger.sources.register_files import register_deliveries
 from innledger.sources.schemas import HOUSING, TAX, Feed
 from innledger.sources.tables import Table

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.functions.sql import literal
+from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import skew_join
-from innledger.session import materialize
+from innledger.scratch import scratch_table
 from innledger.sources.tables import Table
 from innledger.sources.warehouse import Warehouse, read_input
 
@@ -28,10 +28,13 @@ def append_unseen(mirror: Table, tax_raw: DataFrame) -> int:
     quarter only, in all its repeats there. The append is one commit, and a second run finds nothing.
     """
     before = mirror.create()
-    unseen = materialize(unseen_hashes(tax_raw, mirror.read(before)))
-    if unseen.isEmpty():
+    unseen = scratch_table(unseen_hashes(tax_raw, mirror.read(before)))
+    quarters = [row.period_quarter for row in unseen.select("period_quarter").distinct().collect()]
+    if not quarters:
         return 0
-    mirror.append(skew_join(tax_raw, unseen, ["record_hash", "period_quarter"], "left_semi"))
+    # Usually one quarter is new, and the payloads of all others need not be read.
+    due = tax_raw.where(is_in("period_quarter", quarters))
+    mirror.append(skew_join(due, unseen, ["record_hash", "period_quarter"], "left_semi"))
     return mirror.added_since(before).count()
 
 

@@ -12,7 +12,7 @@ from innledger.functions.keys import accommodation_key
 from innledger.operators.grouping import newest
 from innledger.plans.listings import read_listings
 from innledger.plans.snapshots import ACCOMMODATIONS, TRACKED_INPUTS, tracked_listings
-from innledger.session import materialize
+from innledger.scratch import materialize
 from innledger.sources.warehouse import Warehouse
 
 _BY_LOAD = "OVER (PARTITION BY accommodation_bk ORDER BY period_date)"

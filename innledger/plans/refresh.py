@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.analytics.questions import turnover_per_bed_by_type
 from innledger.errors import NotReadyError
+from innledger.parallelism import in_parallel
 from innledger.plans.gold import build_gold
 from innledger.plans.loads import Run, has_checked_load, load_waiting
 from innledger.plans.mirror import mirror_all_quarters
 from innledger.plans.publish import publish
 from innledger.plans.silver import build_silver
 from innledger.plans.snapshots import DEFAULT_RUN_AT
-from innledger.session import in_parallel
 from innledger.sources.schemas import FEEDS
 from innledger.sources.warehouse import Warehouse
 

@@ -12,9 +12,9 @@ from innledger.functions.sql import as_utc, literal, projection
 from innledger.operators.grouping import newest
 from innledger.operators.history import merge_history
 from innledger.operators.running import Running, with_running
+from innledger.parallelism import in_parallel
 from innledger.plans.listings import read_listings
 from innledger.plans.silver import read_latest_companies
-from innledger.session import in_parallel
 from innledger.sources.warehouse import Warehouse, read_input
 
 # The run time of queries that start from a data folder. It is fixed so that their results repeat.

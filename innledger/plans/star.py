@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.text import digits
 from innledger.operators.grouping import union_all
+from innledger.parallelism import in_parallel
 from innledger.plans.dimensions import (
     accommodation_dimension,
     calendar_dimension,
@@ -21,7 +22,7 @@ from innledger.plans.filings import MEASURES, by_quarter, read_filings
 from innledger.plans.listings import FEATURE_INPUTS, read_listings, staged_features
 from innledger.plans.silver import ATTRIBUTE_INPUTS, CONTACT_INPUTS, latest_companies
 from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, TRACKED_INPUTS, accommodation_source, company_source
-from innledger.session import in_parallel, materialize
+from innledger.scratch import materialize
 from innledger.sources.warehouse import Warehouse, read_input
 
 Reads = Sequence[tuple[str, ...]]

@@ -1,18 +1,8 @@
-"""Session settings, the cluster's shared folder, and running independent Spark jobs side by side."""
+"""A Spark session with the recommended settings."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-_WORTH_A_SHUFFLE = 2**20
-_ENOUGH_PER_CORE = 2 * 2**20
+from pyspark.sql import SparkSession
 
 # No result depends on these settings; jobs also run in a session that was made elsewhere.
 SETTINGS = {
@@ -35,71 +25,3 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Return a session with the recommended settings; `settings` add to or override them."""
     builder = SparkSession.builder.appName("innledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder, reachable from every executor, that holds checkpoints and scratch tables.
-
-    A cluster has to name it in `spark.checkpoint.dir`. Only a local session gets a temporary one.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="innledger-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared folder, which goes away when the application ends."""
-    path = f"{shared_folder(spark)}/innledger-{uuid.uuid4().hex}"
-    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(made)
-    files.deleteOnExit(made)
-    return path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that later reads survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
-
-    A checkpoint keeps the size that was estimated for it, which every join before it has multiplied.
-    """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def task_count(spark: SparkSession) -> int:
-    """Return the partitions for a shuffle ahead of costly work, which Spark should not merge by size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table's rows to all cores ahead of costly work on each; leave a large table alone.
-
-    Spark splits a scan by its compressed size, so a file of a few megabytes goes to a single task.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    leaves_cores_idle = _WORTH_A_SHUFFLE <= size < cores * _ENOUGH_PER_CORE and len(rows.inputFiles()) < cores / 2
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
-
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps as concurrent Spark jobs and return their results in order.
-
-    All steps have ended by the time the first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]

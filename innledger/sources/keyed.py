@@ -37,7 +37,7 @@ class KeyedTable:
     def touched_groups(self, *group: str) -> DataFrame:
         """Return the groups of keys that the last upsert touched, whole and with their deletes (`is_deleted`)."""
         current = self.log.version()
-        touched = self.log.read(current).where(f"change_no = {current.number}").select(*group)
+        touched = self.log.added_since(self.log.version(current.number - 1)).select(*group)
         return self._last_changes(current, touched if len(current.folders) > 1 else None)
 
     def _last_changes(self, version: Version, among: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from innledger.functions.payload import json_number, json_string
 from innledger.functions.sql import is_in, literal, string_array
-from innledger.session import task_count
+from innledger.parallelism import task_count
 
 CHUNK_FIELDS = "header ARRAY<STRING>, first_record INT, records ARRAY<ARRAY<STRING>>"
 

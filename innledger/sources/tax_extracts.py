@@ -9,7 +9,7 @@ from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.unpacking import unpack
-from innledger.session import scratch_table
+from innledger.scratch import scratch_table
 from innledger.sources.decoders import extract_chunks, page_links
 from innledger.sources.records import CHUNK_FIELDS, cell, json_records
 from innledger.sources.vocabulary import (

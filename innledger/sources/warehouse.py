@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.errors import NotReadyError
-from innledger.session import in_parallel, scratch_folder
+from innledger.parallelism import in_parallel
+from innledger.scratch import scratch_folder
 from innledger.sources.folders import Folder, Journal
 from innledger.sources.schemas import FEEDS, SCHEMAS, Feed
 from innledger.sources.tables import Table

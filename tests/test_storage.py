@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger.errors import ConcurrentWriteError, NotReadyError
-from innledger.session import in_parallel, shared_folder
+from innledger.parallelism import in_parallel
+from innledger.scratch import shared_folder
 from innledger.sources.keyed import KeyedTable
 from innledger.sources.warehouse import Warehouse
 

@@ -40,7 +40,9 @@ class Landing:
 
     def land(self, table: str, rows: list[dict]) -> None:
         target = self.folder / f"{table}.parquet"
-        write_rows(target / f"part-{len(list(target.iterdir()))}.parquet", table, rows)
+        # A running stream must never see a file that is half written.
+        write_rows(self.folder / "draft", table, rows)
+        (self.folder / "draft").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
     def catch_up(self) -> None:
         spark = self.warehouse.spark
@@ -108,3 +110,20 @@ def test_rows_come_and_go_as_either_side_changes(warehouse):
     assert after("housing_raw", listing("1", "2|Hut", "2025-09-01", beds_total=8)) == {"1": 10}
     assert after("tax_raw", filing(1, 2025, "2025-10-01", turnover_eur=[0, NAN])) == {}
     assert after("tax_raw", filing(1, 2025, "2025-07-01", "2026-01-01", turnover_eur=[0, 99])) == {}
+
+
+def test_a_running_stream_merges_two_sessions_when_a_late_row_bridges_them(spark, warehouse):
+    landing = Landing(warehouse, arrivals.follow_arrivals, BOTH)
+    streams = [read_stream(spark, str(landing.folder), table) for table in BOTH]
+    running = arrivals.follow_arrivals(warehouse, *streams, every="100 milliseconds")
+
+    def sessions_after(*times: str) -> list[int]:
+        landing.land("housing_raw", [listing(1, "Inn", at=f"2025-08-15 {time}") for time in times])
+        running.processAllAvailable()
+        return [row.row_cnt for row in arrivals.load_sessions(arrivals.arrival_slots(warehouse).read()).collect()]
+
+    try:
+        assert sessions_after("10:00", "11:00") == [1, 1]
+        assert sessions_after("10:30") == [3]
+    finally:
+        running.stop()
