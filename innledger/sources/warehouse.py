@@ -155,12 +155,14 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """List the data folders that a retention job may remove while no job is writing.
 
-        Each table keeps its last two versions, and the one that its layer's last release names.
+        Each table keeps its last two versions, and all from the one that is released. For silver
+        that is the release which gold was built from, since audits read the two together.
         """
-        unused = []
+        gold, unused = self.gold.last_release(), []
         for area in Folder(self.spark, self.root).names("*"):
             layer = Layer(self.spark, f"{self.root}/{area}")
-            release = layer.last_release()
+            feeds_gold = gold is not None and layer.path == self.silver.path
+            release = layer.release_no(gold.inputs["silver"]) if feeds_gold else layer.last_release()
             for name in Folder(self.spark, layer.path).names("*"):
                 previous = layer.table(name).version().number - 1
                 released = release.versions.get(name, previous) if release else previous

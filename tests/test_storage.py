@@ -85,6 +85,15 @@ def test_unused_folders_spare_recent_and_released_versions(spark, warehouse):
     assert warehouse.unused_folders() == [f"{plain.path}/data/{plain.version(1).folders[0]}"]
 
 
+def test_unused_folders_spare_the_silver_that_gold_was_built_from(spark, warehouse):
+    staged = warehouse.silver.table("staged")
+    for _ in range(4):
+        staged.replace(spark.range(1))
+        warehouse.silver.release(["staged"], {})
+    warehouse.gold.release([], {"silver": 2})
+    assert warehouse.unused_folders() == [f"{staged.path}/data/{staged.version(1).folders[0]}"]
+
+
 def test_a_sorted_table_is_in_order_across_its_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
