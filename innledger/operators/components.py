@@ -7,7 +7,8 @@ so even long chains take a logarithmic number of passes. No task ever needs a wh
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.operators.unpacking import ship_with_tasks
-from innledger.scratch import materialize, scratch_table
+from innledger.scratch import scratch_table
 
 ship_with_tasks(__name__)
 
-# Arrow batches that a task contracts at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# Edges that a task contracts at a time, which bounds its memory.
+EDGES_PER_TASK = 1_000_000
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -34,19 +35,21 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return connected_components(skew_join(links, hubs, ["link"]).selectExpr("node AS a", "hub AS b"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the ends of the edges (`a`, `b`), loops aside: `component` is one node of the `node`'s component."""
-    edges = materialize(edges.where("a <> b").distinct())
-    labels = edges.selectExpr("a AS node", "a AS component").limit(0)
+    # Tables, not checkpoints, whose estimated size would be cubed with every pass until planning stalls on it.
+    edges = scratch_table(edges.where("a <> b").distinct())
     merges = []
-    while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
-        merges.append(merge)
+    while remaining := edges.count():
+        tasks = ceil(remaining / edges_per_task)
+        merges.append(scratch_table(_merge_targets(edges.coalesce(tasks), len(merges), edges_per_task)))
+        if tasks == 1:
+            break
         for end in "ab":
-            edges = skew_join(edges, merge.selectExpr(f"node AS {end}", f"target AS new_{end}"), [end])
+            edges = skew_join(edges, merges[-1].selectExpr(f"node AS {end}", f"target AS new_{end}"), [end])
         crossing = edges.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        # A checkpoint would cube its estimated size with every pass, until planning stalls on the number.
         edges = scratch_table(crossing.distinct())
+    labels = (merges.pop() if merges else edges.select("a", "b")).toDF("node", "component")
     # The last merges are the smallest, so composing backwards joins each large one only once.
     for merge in reversed(merges):
         later = labels.selectExpr("node AS target", "component")
@@ -55,27 +58,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     node_type = dict(edges.dtypes)["a"]
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS priority_a", f"xxhash64(b, {seed}) AS priority_b")
-    offers = ranked.mapInArrow(_contract_locally, f"node {node_type}, priority BIGINT, target {node_type}")
+    contract = partial(_contract_locally, edges_at_once=edges_at_once)
+    offers = ranked.mapInArrow(contract, f"node {node_type}, priority BIGINT, target {node_type}")
     return aggregate(offers, ["node"], "min(struct(priority, target)).target AS target")
 
 
-def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_locally(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    taken, size = [], 0
+    for batch in batches:
+        taken.append(batch)
+        size += len(batch)
+        if size >= edges_at_once:
+            yield _offers(taken)
+            taken, size = [], 0
+    if size:
+        yield _offers(taken)
+
+
+def _offers(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Offer each node the node of least priority that these edges connect it to."""
-    while taken := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in taken]).dictionary_encode()
-        nodes, codes = ends.dictionary, ends.indices.to_numpy()
-        priority = np.empty(len(nodes), np.int64)
-        priority[codes] = np.concatenate([batch[f"priority_{end}"] for end in "ab" for batch in taken])
-        by_priority = np.argsort(priority)
-        rank = np.argsort(by_priority)
-        targets = by_priority[_least_reachable(len(nodes), *np.split(rank[codes], 2))[rank]]
-        yield pa.record_batch({"node": nodes, "priority": priority[targets], "target": nodes.take(targets)})
-
-
-def _least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
+    nodes, codes = ends.dictionary, ends.indices.to_numpy()
+    priority = np.empty(len(nodes), np.int64)
+    priority[codes] = np.concatenate([batch[f"priority_{end}"] for end in "ab" for batch in edges])
+    by_priority = np.argsort(priority)
+    rank = np.argsort(by_priority)
+    targets = by_priority[least_reachable(len(nodes), *np.split(rank[codes], 2))[rank]]
+    return pa.record_batch({"node": nodes, "priority": priority[targets], "target": nodes.take(targets)})
+
+
+def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hook the greater root of each edge under the lesser and flatten the trees, until all edges agree."""
     root = np.arange(size)
     while not np.array_equal(root[a], root[b]):

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +47,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settled_table(rows: DataFrame) -> DataFrame:
+    """Like `scratch_table`, and have Spark free the shuffle files behind it as soon as it is written.
+
+    Left alone they stay until a garbage collection, so a job's large shuffles would add up on disk.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return scratch_table(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
