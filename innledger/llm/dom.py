@@ -24,7 +24,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """An element, or with the tag `TEXT` a block of text. `names` are its class, id and role."""
+    """An element, or with the tag `TEXT` a block that stands beside others. `names` are its class, id and role."""
 
     tag: str
     parent: int
@@ -43,6 +43,9 @@ def parse(html: str) -> list[Node]:
     for number in range(len(nodes) - 1, 0, -1):
         node = nodes[number]
         node.children.reverse()
+        if len(node.children) == 1 and (only := nodes[node.children[0]]).tag == TEXT:
+            node.text, node.linked_chars, node.children = only.text, only.linked_chars, []
+            only.text, only.linked_chars = "", 0
         if node.text or node.children:
             nodes[node.parent].children.append(number)
     nodes[0].children.reverse()

@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from innledger.llm.dom import HEADINGS, TEXT, Node
+from innledger.llm.dom import HEADINGS, Node
 
 # Words that sites put in class, id and role, by what they usually name.
 ATTRIBUTE_TOKENS = {
@@ -56,7 +56,7 @@ class _Page:
         self.chars = [len(node.text) for node in nodes]
         self.chars_before = [0, *accumulate(self.chars)]
         self.linked = [node.linked_chars for node in nodes]
-        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.blocks = [int(bool(node.text)) for node in nodes]
         self.elements, self.cues = [1] * len(nodes), [0] * len(nodes)
         for number in reversed(self.filled):
             parent = nodes[number].parent
@@ -83,16 +83,21 @@ class _Page:
 
         return min((n for n in self.filled if self.nodes[n].tag in HEADINGS), key=doubt, default=0)
 
+    def lead(self, headline: int) -> int:
+        """Return the first block after the headline that is neither a link nor in furniture of its own."""
+        blocks = (n for n in self.filled if n > headline and 2 * self.linked[n] < len(self.nodes[n].text))
+        return next((n for n in blocks if self.furniture[n] <= headline), 0)
+
     def densest(self) -> int:
         """Return the element whose own paragraphs have the most unlinked text, with furniture counting for little."""
         prose = Counter({0: 0})
         for number in self.filled:
             node = self.nodes[number]
             if node.text:
-                holder = self.nodes[node.parent]
+                parent = self.nodes[node.parent]
                 weight = 0.02 if self.inherited[number] & (_FURNITURE | _HEADER) else 1
                 amount = weight * (len(node.text) - node.linked_chars)
-                prose[holder.parent if holder.tag in _ROLES else node.parent] += amount
+                prose[parent.parent if parent.tag == "p" else node.parent] += amount
         return prose.most_common(1)[0][0]
 
     def meeting_depths(self, landmark: int) -> list[int]:
@@ -111,6 +116,8 @@ def describe(nodes: list[Node]) -> tuple[list[int], np.ndarray]:
     chars, linked, blocks, depth, total = page.chars, page.linked, page.blocks, page.depth, page.chars[0]
     headline, densest = page.headline(), page.densest()
     to_headline, to_densest = page.meeting_depths(headline), page.meeting_depths(densest)
+    lead = page.lead(headline)
+    to_lead = page.meeting_depths(lead)
     has_article = any(node.tag == "article" for node in nodes)
     numbers, rows = [], []
     for parent in (0, *page.filled):
@@ -121,7 +128,7 @@ def describe(nodes: list[Node]) -> tuple[list[int], np.ndarray]:
             before, after = siblings[place - 1], siblings[(place + 1) % len(siblings)]
             numbers.append(n)
             tags = (
-                node.tag == TEXT,
+                bool(node.text),
                 _ROLES.get(node.tag, 0),
                 _ROLES.get(nodes[parent].tag, 0),
                 bool(node.names),
@@ -156,6 +163,8 @@ def describe(nodes: list[Node]) -> tuple[list[int], np.ndarray]:
                 depth[n] - to_densest[n],
                 depth[densest] - to_densest[n],
                 to_densest[n] - to_densest[headline] if headline else 0,
+                depth[lead] - to_lead[n],
+                to_lead[n] - to_lead[headline],
             )
             enclosure = (
                 depth[n] - depth[furniture] if furniture else -1,

@@ -16,7 +16,7 @@ from innledger.llm.parcels import Batches
 _TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 
 
-def practice_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
     """Return `count` rows of `html` and its main `text`, the same on every call."""
 
     def compose(batches: Batches) -> Batches:
@@ -156,7 +156,7 @@ class _Composer:
             self.pick(self.related, self.form),
         )()
 
-    def article(self) -> str:
+    def article(self, boxed: bool = True) -> str:
         headline = self.main_block(self.pick("h1", "h1", "h1", "h1", "h2"), 12) if self.chance(0.9) else ""
         tag = self.pick("p", "p", "p", "p", "p", f'p class="{self.words(1)}"', "div", "br")
 
@@ -165,6 +165,8 @@ class _Composer:
             return first + self.several(lambda: self.passage(tag), self.pick(0, 2, 6, 14), 0)
 
         body = self.several(lambda: f"<section>{passages()}</section>", 3, 2) if self.chance(0.15) else passages()
+        if not boxed:
+            return headline + body
         if self.chance(0.12):
             second = self.some(0.5, lambda: self.advert(marked=True) + self.box("content", passages(), marked=True))
             return f"<div>{headline}{self.box('content', body, marked=bool(second))}{second}</div>"
@@ -179,7 +181,9 @@ class _Composer:
         return self.box("content", self.some(0.08, self.menu) + headline + body + closing, marked=in_header)
 
     def page(self) -> str:
-        column = self.some(0.15, self.menu, self.advert) + self.wrapped(self.article())
+        # An article without a box of its own can be told only from parts that are marked.
+        boxed = self.named < 1 or self.chance(0.75)
+        column = self.some(0.15, self.menu, self.advert) + self.wrapped(self.article(boxed))
         column += self.some(0.3, self.comments, self.related, self.advert, self.form)
         column = self.pick(column, column, f"<div>{column}</div>", f"<main>{column}</main>" if self.tagged else column)
         columns = [self.some(0.25, self.sidebar), column, self.some(0.4, self.sidebar)]

@@ -56,8 +56,9 @@ def test_blocks_are_decoded_and_markup_is_dropped():
 
 def test_decoding_never_keeps_a_node_without_its_ancestors():
     nodes = parse("<aside><p>likely alone</p></aside><div><p>doubtful</p><p>sure</p></div>")
-    odds = dict(enumerate([-9, 2, 2, -1, -1, 3, 4, 4], start=1))
-    assert choose_nodes(nodes, odds) == [4, 5, 6, 7, 8]
+    odds = {"aside": -9, "likely alone": 4, "div": -1, "doubtful": -1, "sure": 4}
+    by_number = {at: odds[node.text or node.tag] for at, node in enumerate(nodes) if (node.text or node.tag) in odds}
+    assert [nodes[at].text or nodes[at].tag for at in choose_nodes(nodes, by_number)] == ["div", "sure"]
 
 
 def test_odd_pages(spark, model):
