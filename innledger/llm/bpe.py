@@ -1,11 +1,10 @@
 """Encoding and decoding columns of text with a BPE vocabulary, with no shuffle.
 
-Texts are cut into segments where no word or normalisation can reach across. A task runs each distinct
-segment through the streaming transducer and remembers a bounded number of results.
+Texts are cut into segments where no word or normalisation can reach across. A task takes a chunk
+of them at a time, and runs each of its distinct words through the streaming transducer once.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,8 +19,6 @@ from innledger.llm import arrays
 from innledger.llm.transducer import TextDecoder
 from innledger.llm.vocabulary import Vocabulary
 
-_REMEMBERED_SEGMENTS = 2**18
-_REMEMBERED_LENGTH = 64
 _IDS_AT_ONCE = 2**19
 
 
@@ -36,18 +33,11 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(source.value)
-
-        def packed(segment: str) -> bytes:
-            return np.array(vocabulary.encode(segment), np.int32).tobytes()
-
-        remembered = lru_cache(_REMEMBERED_SEGMENTS)(packed)
         for texts in arrays.text_slices(columns):
             segments, firsts = _segments(texts)
             coded = segments.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            results = [(remembered if len(one) <= _REMEMBERED_LENGTH else packed)(one) for one in distinct]
-            data, offsets = arrays.flat_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
-            yield pa.ListArray.from_arrays((offsets[firsts] // 4).astype(np.int32), data.view(np.int32))
+            ids = vocabulary.encode(coded.dictionary).take(coded.indices)
+            yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
     text = F.expr("make_valid_utf8(coalesce(CAST(text AS STRING), ''))")
     return docs.withColumn("ids", F.arrow_udf(encode_texts, "ARRAY<INT>")(text))

@@ -7,11 +7,18 @@ lookahead that is needed (Berglund and van der Merwe, "Formalizing BPE tokenizat
 
 import codecs
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise, repeat
 
+import numpy as np
+import pandas as pd
+
+from innledger.llm.arrays import offsets_of
+
 Merge = tuple[int, int, int]
 
+_NO_TOKEN = -1
+
 
 def sufficient_lookahead(merges: Sequence[Merge], widths: dict[int, int]) -> int:
     """Return how many symbols must follow a token for it to be final, given (left, right, merged) in rank order.
@@ -31,6 +38,7 @@ class MergeTransducer:
 
     def __init__(self, merges: Sequence[Merge]):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._pairs = pd.Index([left << 32 | right for left, right, _ in merges])
         self._merged = [merged for _, _, merged in merges]
         self._widths, unmade = {}, set(self._merged)
         for left, right, merged in merges:
@@ -56,6 +64,58 @@ class MergeTransducer:
             self.held = []
         return tokens
 
+    def encode_words(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Feed words that lie end to end, and return their tokens likewise, with the offsets of each word's.
+
+        A word gives up tokens on the way only if it exceeds the capacity. What each word holds at its
+        end is merged for all of them together, which is far cheaper than one by one.
+        """
+        tokens, begins, ends = np.full(len(symbols), _NO_TOKEN, np.int32), offsets[:-1].copy(), offsets[1:]
+        for word in np.flatnonzero(ends - begins > self.capacity):
+            for at in range(begins[word], ends[word], self.capacity):
+                upto = min(at + self.capacity, ends[word])
+                stable = self.feed(symbols[at:upto].tolist(), ends_word=False)
+                tokens[begins[word] : begins[word] + len(stable)] = stable
+                begins[word] = upto - len(self.held)
+            self.held = []
+        for places, merged in self._merge_together(symbols, begins, ends - begins):
+            tokens[places[:, None] + np.arange(merged.shape[1])] = merged
+        return tokens[tokens != _NO_TOKEN], offsets_of(tokens != _NO_TOKEN)[offsets]
+
+    def _merge_together(
+        self, symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Do `_merge` for many stretches, and yield the finished ones of each length with their beginnings.
+
+        Stretches of one length are the rows of a matrix, between two columns that merge with nothing.
+        A merge shortens every unfinished row by one, so they then join those of the next length.
+        """
+        longest, results = sizes.max(initial=0), np.array(self._merged, np.int32)
+        places, tokens, ranks = begins[:0], np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.uint32)
+        for length in range(longest, 0, -1):
+            if len(joining := begins[sizes == length]):
+                fresh = np.full((len(joining), length + 2), _NO_TOKEN, np.int32)
+                fresh[:, 1:-1] = symbols[joining[:, None] + np.arange(length)]
+                places, tokens = np.concatenate([places, joining]), np.vstack([tokens, fresh])
+                ranks = np.vstack([ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])])
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            going = best < len(results)
+            yield places[~going], tokens[~going, 1:-1]
+
+            places, tokens, ranks, at, best = (column[going] for column in (places, tokens, ranks, at, best))
+            rows, merged, is_before = np.arange(len(at)), results[best], np.arange(length + 1) < at[:, None]
+            tokens = np.where(is_before, tokens[:, :-1], tokens[:, 1:])
+            ranks = np.where(is_before[:, :-1], ranks[:, :-1], ranks[:, 1:])
+            tokens[rows, at] = merged
+            ranks[rows, at - 1] = self._ranks_of(tokens[rows, at - 1], merged)
+            ranks[rows, at] = self._ranks_of(merged, tokens[rows, at + 1])
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Look pairs up; the -1 of one that never merges becomes the greatest unsigned rank."""
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
     def _release(self) -> list[int]:
         """Give up the tokens that end a lookahead before the held symbols do."""
         stable, used = [], 0

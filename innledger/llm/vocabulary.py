@@ -2,11 +2,14 @@
 
 import json
 import re
-from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 
+from innledger.llm.arrays import flat_bytes
 from innledger.llm.transducer import MergeTransducer
 
 # The word patterns of byte-level vocabularies: one drops white space, the other leads words with it.
@@ -18,8 +21,9 @@ _LOWER_CASE = [
     {"type": "Lowercase"},
 ]
 # Latin letters, signs and ASCII white space, on which all versions of Unicode and all regex engines agree.
-_SETTLED = re.compile(r"[\t-\r -~\u00a1-\u024f]*")
-_BYTES_AT_ONCE = 4096
+_SETTLED = frozenset(map(chr, (*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1, 0x250))))
+# Stands before a special token among the words. No word has a space after a letter.
+_SPECIAL_MARK = "special "
 
 
 def byte_alphabet() -> str:
@@ -41,38 +45,45 @@ class Vocabulary:
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        plain = _SETTLED - {content[0] for content in self._specials}
+        self._is_plain = re.compile(f"[{re.escape(''.join(sorted(plain)))}]*").fullmatch
 
         alphabet = byte_alphabet()
         self._unspell = {ord(char): byte for byte, char in enumerate(alphabet)}
-        self._symbols = [self._ids[char] for char in alphabet]
-        self._last_symbols = [self._ids[char + self._suffix] for char in alphabet]
+        self._symbols = np.array([self._ids[char] for char in alphabet], np.int32)
+        self._last_symbols = np.array([self._ids[char + self._suffix] for char in alphabet], np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.transducer = MergeTransducer([(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs])
         no_model = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._unicode_rules = tokenizers.Tokenizer.from_str(json.dumps(no_model))
 
-    def encode(self, text: str) -> list[int]:
-        """Return the ids of a text. Special tokens are recognised in it, but none is added."""
-        ids, feed, symbol_of = [], self.transducer.feed, self._symbols.__getitem__
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Return the ids of each text. Special tokens are recognised in it, but none is added."""
+        words = pa.array(map(self._split, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        data, offsets = flat_bytes(coded.dictionary)
+        symbols = self._symbols[data]
+        symbols[offsets[1:] - 1] = self._last_symbols[data[offsets[1:] - 1]]
+        tokens, bounds = self.transducer.encode_words(symbols, offsets)
+
+        specials = pa.array([[token] for token in self._specials.values()], pa.list_(pa.int32()))
+        marked = pa.array([_SPECIAL_MARK + content for content in self._specials], pa.string())
+        merged = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)
+        ids = pc.coalesce(specials.take(pc.index_in(coded.dictionary, marked)), merged).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _split(self, text: str) -> tuple[str, ...]:
+        """Normalise and cut into words. Beyond Latin, the format's own Unicode tables have to decide."""
+        if self._is_plain(text):
+            return tuple(self._words(text.lower() if self._lower_case else text))
+        words, rules = [], self._unicode_rules
         for part in self._around_specials(text):
             if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for word in self._split(part):
-                at = 0
-                while len(word) - at > _BYTES_AT_ONCE:
-                    ids += feed(list(map(symbol_of, word[at : at + _BYTES_AT_ONCE])), False)
-                    at += _BYTES_AT_ONCE
-                ids += feed([*map(symbol_of, word[at:-1]), self._last_symbols[word[-1]]], True)
-        return ids
-
-    def _split(self, text: str) -> Iterable[bytes]:
-        """Normalise and cut into words. Beyond Latin, the format's own Unicode tables have to decide."""
-        if _SETTLED.fullmatch(text):
-            return map(str.encode, self._words(text.lower() if self._lower_case else text))
-        rules = self._unicode_rules
-        normalised = rules.normalizer.normalize_str(text) if self._lower_case else text
-        return (self._bytes_of(word) for word, _ in rules.pre_tokenizer.pre_tokenize_str(normalised))
+                words.append(_SPECIAL_MARK + part)
+            else:
+                normalised = rules.normalizer.normalize_str(part) if self._lower_case else part
+                words += (self._bytes_of(word).decode() for word, _ in rules.pre_tokenizer.pre_tokenize_str(normalised))
+        return tuple(words)
 
     def _bytes_of(self, spelling: str) -> bytes:
         return spelling.translate(self._unspell).encode("latin-1")

@@ -1,8 +1,10 @@
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,9 +20,9 @@ def path_of(name):
 
 def awkward_texts():
     random = Random(0)
-    pieces = [*"aAzİßΣς'’.,1²½中😀 \n\t\r\x0b\x1c\x85\xa0 　᠎́\0", "  ", "'S", "'ll", "<|endoftext|>"]
+    pieces = [*"aAzİßΣς'’.,1²½中😀 \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e\u0301\0", "  ", "'S", "'ll", "<|endoftext|>"]
     texts = ["".join(random.choices(pieces, k=12)) for _ in range(1500)]
-    texts += [" ".join(f"a{chr(code)}B {chr(code)}" for code in range(start, start + 64)) for start in range(0, 2048, 64)]
+    texts += [" ".join(f"a{chr(code)}B {chr(code)}" for code in range(at, at + 64)) for at in range(0, 2048, 64)]
     texts += ["".join(chr(random.randrange(0xE000, 0x1FFFF)) for _ in range(20)) for _ in range(200)]
     long_words = ["a" * 9001, "".join(random.choices("etaoin", k=9000)), "!?" * 3000, "😀" * 1500]
     return [*texts, *long_words, None, "", " ", "<|ENDOFTEXT|>", "twice", "twice", prose(1, 60_000)]
@@ -60,6 +62,11 @@ def test_streaming_equals_merging_the_whole_word_in_bounded_memory(seed):
         whole = whole.replace(bytes(pair), bytes([merged]))
     assert streamed and streamed + transducer.feed([], ends_word=True) == list(whole)
 
+    offsets = np.array([0, 1, 3, 10, 40, 3000])
+    tokens, bounds = transducer.encode_words(np.array(symbols), offsets)
+    one_by_one = [transducer.feed(symbols[begin:end], ends_word=True) for begin, end in pairwise(offsets)]
+    assert [tokens[begin:end].tolist() for begin, end in pairwise(bounds)] == one_by_one
+
 
 def test_lookahead_is_the_length_of_a_chain_of_rising_ranks():
     chain = [(symbol, symbol + 1, 100 + symbol) for symbol in range(9)]
