@@ -4,7 +4,7 @@ Texts are cut into segments where no word or normalisation can reach across. A t
 of them at a time, and runs each of its distinct words through the streaming transducer once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm import arrays
+from innledger.llm.documents import fields
 from innledger.llm.transducer import TextDecoder
 from innledger.llm.vocabulary import Vocabulary
 
+_TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 _IDS_AT_ONCE = 2**19
 
 
@@ -33,14 +35,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(source.value)
-        for texts in arrays.text_slices(columns):
-            segments, firsts = _segments(texts)
-            coded = segments.dictionary_encode()
-            ids = vocabulary.encode(coded.dictionary).take(coded.indices)
-            yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        return (_encoded(texts, vocabulary) for texts in arrays.text_slices(columns))
 
-    text = F.expr("make_valid_utf8(coalesce(CAST(text AS STRING), ''))")
-    return docs.withColumn("ids", F.arrow_udf(encode_texts, "ARRAY<INT>")(text))
+    return docs.withColumn("ids", F.arrow_udf(encode_texts, "ARRAY<INT>")(F.expr(_TEXT)))
 
 
 def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -53,25 +50,54 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
     source = _shared_source(rows, tokenizer_path)
 
     def decode_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, between = Vocabulary(source.value).decoding(readable)
-        table, decoder = pa.array([between + piece for piece in pieces], pa.large_binary()), TextDecoder()
-
-        def text_of(ids: np.ndarray) -> str:
-            ids = ids[(ids >= 0) & (ids < len(table))]
-            lots = (ids[at : at + _IDS_AT_ONCE] for at in range(0, len(ids), _IDS_AT_ONCE))
-            parts = [decoder.feed(arrays.flat_bytes(table.take(lot))[0].tobytes()) for lot in lots]
-            return "".join([*parts, decoder.feed(b"", ends_text=True)])[len(between) :]
-
+        decoded = _decoder(Vocabulary(source.value), readable)
         for lists in columns:
             sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for cut in arrays.cuts(sizes + 1, _IDS_AT_ONCE):
-                ids = lists[cut].flatten().fill_null(-1).to_numpy()
-                bounds = pairwise(arrays.offsets_of(sizes[cut]))
-                yield pa.array([text_of(ids[begin:end]) for begin, end in bounds], pa.string())
+            yield from (decoded(lists[cut]) for cut in arrays.cuts(sizes + 1, _IDS_AT_ONCE))
 
     return rows.withColumn("decoded", F.arrow_udf(decode_ids, "STRING")("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
+    """Do `encode` and then `decode` in one Python worker, where chaining them would take two for each task."""
+    source = _shared_source(docs, tokenizer_path)
+
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(source.value)
+        decoded = _decoder(vocabulary, readable)
+        for texts in arrays.text_slices(columns):
+            ids = _encoded(texts, vocabulary)
+            yield pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"])
+
+    result = F.arrow_udf(both, "ids ARRAY<INT>, decoded STRING")(F.expr(_TEXT))
+    return docs.withColumns(fields(result, "ids", "decoded"))
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    segments, firsts = _segments(texts)
+    coded = segments.dictionary_encode()
+    ids = vocabulary.encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+
+def _decoder(vocabulary: Vocabulary, readable: bool) -> Callable[[pa.Array], pa.Array]:
+    pieces, between = vocabulary.decoding(readable)
+    table, machine = pa.array([between + piece for piece in pieces], pa.large_binary()), TextDecoder()
+
+    def text_of(ids: np.ndarray) -> str:
+        ids = ids[(ids >= 0) & (ids < len(table))]
+        lots = (ids[at : at + _IDS_AT_ONCE] for at in range(0, len(ids), _IDS_AT_ONCE))
+        parts = [machine.feed(arrays.flat_bytes(table.take(lot))[0].tobytes()) for lot in lots]
+        return "".join([*parts, machine.feed(b"", ends_text=True)])[len(between) :]
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = pairwise(arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))
+        return pa.array([text_of(ids[begin:end]) for begin, end in bounds], pa.string())
+
+    return decoded
+
+
 def _shared_source(rows: DataFrame, tokenizer_path: str) -> Broadcast:
     """Broadcast the file, having made sure here that tasks will be able to use it."""
     source = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -45,6 +45,8 @@ def test_readable_decoding_odd_ids_and_an_empty_table(spark):
     rows = spark.createDataFrame([(ids,), (None,), ([None, -1, 10**6],)], "ids ARRAY<INT>")
     assert [row.decoded for row in bpe.decode(rows, path, readable=True).collect()] == ["grüße 😀 ", "", ""]
     assert bpe.encode(table(spark, []), path).collect() == []
+    both = bpe.round_trip(table(spark, [(1, "Grüße  😀")]), path, readable=True).first()
+    assert (both.ids, both.decoded) == (ids, "grüße 😀 ")
 
 
 @pytest.mark.parametrize("seed", range(30))
