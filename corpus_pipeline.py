@@ -47,8 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's doc_id, token ids, their number, and a digest of what they decode to. Null text has none."""
-    path = word_tokenizer_path()
-    return bpe.decode(bpe.encode(docs, path).select("doc_id", "ids"), path).selectExpr(
+    return bpe.round_trip(docs, word_tokenizer_path()).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
