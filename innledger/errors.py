@@ -21,5 +21,12 @@ class GoldTestError(JobError):
     """A test of severity 'error' failed, so the build was not released."""
 
 
+class NotConvergedError(JobError):
+    """A model did not reach its promised accuracy within the allowed number of steps."""
+
+
 class ConcurrentWriteError(JobError):
-    """Another job wrote to the same table or layer first; nothing of this write is visible."""
+    """Another job was seen to have written to the same table or layer first; nothing of this write is visible.
+
+    This is a safety net, not a lock: see `Folder.create_text` for where two writers can both succeed.
+    """

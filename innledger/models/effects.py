@@ -1,49 +1,25 @@
 """How location, type, size, season and features each relate to turnover per bed."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innledger.analytics.allocation import allocation
-from innledger.models.ridge import MAX_TERMS, fit_ridge
-from innledger.operators.grouping import aggregate
+from innledger.models.ridge import fit_ridge
 from innledger.plans.latest import read_company_quarters, read_quarters_and_features
 from innledger.plans.listings import feature_sets
-from innledger.scratch import materialize
 
 PENALTY = 0.01
 
 
-def turnover_effects(allocated: DataFrame, offers: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Regress the log of allocated turnover per bed on all terms at once, and list their coefficients.
-
-    No term is dropped. Those beyond the `max_terms` most frequent are so rare that the penalty all
-    but silences them and they hardly interact, so each is fitted on its own to the model's residuals.
-    """
+def turnover_effects(allocated: DataFrame, offers: DataFrame) -> DataFrame:
+    """Regress the log of allocated turnover per bed on all terms at once, and list their coefficients."""
     terms = """concat(
         array(concat('type=', coalesce(type, '')), concat('region=', region), concat('season=', quarter_sk % 10)),
         transform(coalesce(features, array()), feature -> concat('feature=', feature)))"""
     earning = allocated.where("allocated_eur > 0").join(offers, "accommodation_bk", "left")
-    examples = materialize(
-        earning.selectExpr("ln(allocated_eur / beds_total) AS target", "ln(beds_total) AS ln_beds", f"{terms} AS terms")
-    )
-    ridge = fit_ridge(examples, ["ln_beds"], PENALTY, max_terms)
-    if ridge is None:
-        return examples.selectExpr("'' AS term", "0L AS examples_cnt", "0D AS coefficient")
-
-    known = {"intercept": ridge.intercept, **ridge.coefficients}
-    fitted = examples.sparkSession.createDataFrame(pa.table({"term": [*known], "coefficient": [*known.values()]}))
-    mentions = (
-        ridge.predict(examples)
-        .selectExpr("target - prediction AS residual", "terms")
-        .selectExpr("residual", "explode(concat(array('intercept', 'ln_beds'), terms)) AS term")
-    )
-    usage = aggregate(mentions, ["term"], "count(*) AS examples_cnt", "sum(residual) AS residual")
-    on_its_own = f"residual / (examples_cnt + {PENALTY * ridge.examples_cnt}D)"
-    # `max_terms` bounds what is broadcast.
-    return usage.join(F.broadcast(fitted), "term", "left").selectExpr(
-        "term", "examples_cnt", f"coalesce(coefficient, {on_its_own}) AS coefficient"
+    examples = earning.selectExpr(
+        "ln(allocated_eur / beds_total) AS target", "ln(beds_total) AS ln_beds", f"{terms} AS terms"
     )
+    return fit_ridge(examples, ["ln_beds"], PENALTY)
 
 
 def turnover_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.payload import content_hash
-from innledger.models.ridge import fit_ridge
+from innledger.models.ridge import fit_ridge, predictions
 from innledger.operators.grouping import newest
 from innledger.plans.latest import read_quarters_and_features
 from innledger.plans.listings import CAPACITIES, feature_sets
 from innledger.scratch import materialize
 
-# The penalty weighs as much as this many examples, so it fades as ratings become plentiful.
+# The penalty weighs as much as this many examples, so it fades to its floor as ratings become plentiful.
 PRIOR_EXAMPLES = 10.0
+LEAST_PENALTY = 1e-4
 
 
 def estimated_ratings(accommodations: DataFrame, offers: DataFrame) -> DataFrame:
@@ -34,11 +35,11 @@ def estimated_ratings(accommodations: DataFrame, offers: DataFrame) -> DataFrame
         )
     )
     train = rows.where("split_name = 'train'").selectExpr("*", "double(stars) AS target")
-    ridge = fit_ridge(train, CAPACITIES, PRIOR_EXAMPLES / max(train.count(), 1))
+    coefficients = fit_ridge(train, CAPACITIES, max(PRIOR_EXAMPLES / max(train.count(), 1), LEAST_PENALTY))
+    shown = ["accommodation_bk", "stars", "split_name"]
     # Six decimals hide the noise that the order of floating-point sums leaves in the coefficients.
-    estimate = "bround(least(greatest(prediction, 1), 5), 6)" if ridge else "double(NULL)"
-    scored = ridge.predict(rows) if ridge else rows
-    return scored.selectExpr("accommodation_bk", "stars", "split_name", f"{estimate} AS predicted_stars")
+    estimate = "if(prediction IS NULL, NULL, bround(least(greatest(prediction, 1), 5), 6))"
+    return predictions(rows, shown, CAPACITIES, coefficients).selectExpr(*shown, f"{estimate} AS predicted_stars")
 
 
 def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,137 @@
-"""Ridge regression on numeric columns and 0/1 terms, fitted with MLlib."""
+"""Ridge regression on numeric columns and any number of 0/1 terms, by preconditioned conjugate gradients.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Coefficients, residuals and search directions are columns of a table with a row per term, and a step
+is two joins with the examples. The preconditioner solves the most frequent terms' equations exactly
+and scales the others by their own weight. It decides only how many steps are taken, not where they end.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
-
-# MLlib copies a model's terms to every task, so only this many, the most frequent, get a column.
-MAX_TERMS = 2**18
-# Up to this width the normal equations are solved after one pass; beyond it L-BFGS iterates.
-_WIDEST_EXACT = 4096
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-@dataclass(frozen=True)
-class Ridge:
-    """A fitted model. `coefficients` are keyed by numeric column and by term."""
+from innledger.errors import NotConvergedError
+from innledger.functions.sql import literal
+from innledger.operators.grouping import aggregate
+from innledger.operators.joins import skew_join
+from innledger.operators.unpacking import ship_with_tasks
+from innledger.scratch import scratch_table
 
-    examples_cnt: int
-    intercept: float
-    coefficients: dict[str, float]
-    model: PipelineModel
+ship_with_tasks(__name__)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the column `prediction`; terms without a coefficient count for nothing."""
-        return self.model.transform(rows).drop("indicators", "design")
+INTERCEPT = "intercept"
+_ROWS_AT_ONCE = 2048
 
 
-def fit_ridge(examples: DataFrame, numeric: Sequence[str], penalty: float, max_terms: int = MAX_TERMS) -> Ridge | None:
+def fit_ridge(
+    examples: DataFrame,
+    numeric: Sequence[str],
+    penalty: float,
+    tolerance: float = 1e-3,
+    max_steps: int = 200,
+    preconditioned_terms: int = 512,
+) -> DataFrame:
     """Minimise the mean squared error of `target` plus `penalty` times the squared coefficients.
 
-    The inputs are the `numeric` columns and an indicator for each value in the array `terms`. Nothing
-    is scaled, and the intercept is not penalised. Returns None if there are no examples.
+    The inputs are the `numeric` columns and an indicator for each of the distinct values in the array
+    `terms`. Nothing is scaled, and the intercept is not penalised. Returns `term`, `examples_cnt` and
+    a `coefficient` that is provably within `tolerance` of the exact one; no rows without examples.
     """
-    examples_cnt, spread = examples.selectExpr("count(*)", "stddev_pop(target)").first()
-    if not examples_cnt:
-        return None
-    term_counter = CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=max_terms, binary=True)
-    vectorizer = term_counter.fit(examples)
-    assembler = VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="design")
-    inputs = [*numeric, *vectorizer.vocabulary]
-    regression = LinearRegression(
-        featuresCol="design",
-        labelCol="target",
-        standardization=False,
-        # MLlib divides its penalty by the target's standard deviation.
-        regParam=penalty * spread,
-        solver="normal" if len(inputs) <= _WIDEST_EXACT else "l-bfgs",
-        maxIter=1000,
-        tol=1e-10,
-    ).fit(assembler.transform(vectorizer.transform(examples)))
-    coefficients = dict(zip(inputs, regression.coefficients.toArray().tolist(), strict=True))
-    return Ridge(examples_cnt, regression.intercept, coefficients, PipelineModel([vectorizer, assembler, regression]))
+    inputs = ("target", "terms", *numeric)
+    numbered = scratch_table(examples.selectExpr("monotonically_increasing_id() AS example", *inputs))
+    count, cells = numbered.count(), _cells(numbered, numeric, "example", "target")
+    if not count:
+        return cells.selectExpr("term", "0L AS examples_cnt", "0D AS coefficient")
+    state = _initial_state(cells, count, penalty, preconditioned_terms)
+    block, mean_norm = _leading_block(cells, state, count), state.selectExpr("sqrt(sum(mean * mean))").first()[0]
+    # With the intercept eliminated no eigenvalue lies below the penalty, which bounds the error by the residual.
+    error_per_residual = 1 + (1 + mean_norm) ** 2 / penalty
+
+    previous_size = np.inf
+    for _ in range(max_steps):
+        sums = ("sum(residual) AS own", "sum(residual * residual / weight) AS scaled", "sum(residual * residual)")
+        parts = {slot: values for slot, *values in aggregate(state, ["slot"], *sums).collect()}
+        if error_per_residual * sum(squares for _, _, squares in parts.values()) ** 0.5 <= tolerance:
+            return state.select("term", "examples_cnt", "coefficient")
+        leading = np.array([parts[slot][0] for slot in range(len(block))])
+        solved = np.linalg.solve(block, leading)
+        size = float(leading @ solved) + parts.get(None, (0, 0))[1]
+        preconditioned = f"coalesce(array({', '.join(map(literal, solved.tolist()))})[slot], residual / weight)"
+        direction = f"{preconditioned} + {literal(size / previous_size)} * direction"
+        state = scratch_table(_with_product(state.withColumn("direction", F.expr(direction)), cells, count))
+        step = size / state.selectExpr("sum(direction * product)").first()[0]
+        moved = {
+            "coefficient": F.col("coefficient") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("product"),
+        }
+        state, previous_size = state.withColumns(moved).drop("product"), size
+    raise NotConvergedError(f"the regression is not within {tolerance} of its minimum after {max_steps} steps")
+
+
+def predictions(rows: DataFrame, keys: Sequence[str], numeric: Sequence[str], coefficients: DataFrame) -> DataFrame:
+    """Return the unique `keys` of each row and its `prediction`, which is null if there are no coefficients."""
+    weighted = skew_join(_cells(rows, numeric, *keys), coefficients, ["term"], "left")
+    return aggregate(weighted, keys, "sum(value * coefficient) AS prediction")
+
+
+def _cells(rows: DataFrame, numeric: Sequence[str], *kept: str) -> DataFrame:
+    """Give the design matrix as rows of `term` and `value`."""
+    values = {INTERCEPT: "1D", **{name: f"double({name})" for name in numeric}}
+    dense = ", ".join(f"struct({literal(name)} AS term, {value} AS value)" for name, value in values.items())
+    indicators = "transform(terms, one -> struct(one AS term, 1D AS value))"
+    return rows.selectExpr(*kept, f"inline(array({dense}) || {indicators})")
+
+
+def _initial_state(cells: DataFrame, count: int, penalty: float, leading_terms: int) -> DataFrame:
+    """Start all coefficients at 0, and number the most frequent terms in the column `slot`."""
+    terms = aggregate(
+        cells,
+        ["term"],
+        "count(*) AS examples_cnt",
+        f"sum(value) / {count} AS mean",
+        f"sum(value * value) / {count} + {literal(penalty)} AS weight",
+        f"sum(value * target) / {count} AS residual",
+    )
+    order = f"term <> {literal(INTERCEPT)}, -examples_cnt, term"
+    leading = terms.orderBy(*map(F.expr, order.split(", "))).limit(leading_terms)
+    slots = leading.selectExpr("term", f"row_number() OVER (ORDER BY {order}) - 1 AS slot")
+    own_penalty = f"if(term = {literal(INTERCEPT)}, 0, {literal(penalty)}) AS penalty"
+    started = terms.join(F.broadcast(slots), "term", "left")
+    return scratch_table(started.selectExpr("*", own_penalty, "0D AS coefficient", "0D AS direction"))
+
+
+def _leading_block(cells: DataFrame, state: DataFrame, count: int) -> np.ndarray:
+    """Return the normal equations' matrix for the terms that have a slot. The intercept's slot is 0."""
+    slots = state.where("slot IS NOT NULL")
+    width, penalty = slots.selectExpr("count(*)", "max(penalty)").first()
+    held = cells.join(F.broadcast(slots.select("term", "slot")), "term")
+    rows = aggregate(held, ["example"], "collect_list(struct(slot, value)) AS cells")
+    products = rows.mapInArrow(partial(_cross_products, width=width), "cell BIGINT, total DOUBLE")
+    totals = aggregate(products, ["cell"], "sum(total) AS total").toArrow()
+    gram = np.bincount(totals["cell"].to_numpy(), totals["total"].to_numpy(), width**2).reshape(width, width)
+    return gram / count + penalty * np.diag(np.arange(width) > 0)
+
+
+def _cross_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    gram = np.zeros((width, width))
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch["cells"].slice(start, _ROWS_AT_ONCE)
+            cells, design = rows.flatten(), np.zeros((len(rows), width))
+            owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy())
+            design[owners, cells.field("slot").to_numpy()] = cells.field("value").to_numpy()
+            gram += design.T @ design
+    filled = np.flatnonzero(gram)
+    yield pa.record_batch({"cell": filled, "total": gram.ravel()[filled]})
+
+
+def _with_product(state: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """Add `product`, the normal equations' matrix times `direction`."""
+    weighted = skew_join(cells, state.select("term", "direction"), ["term"])
+    along = weighted.selectExpr("term", "value * sum(value * direction) OVER (PARTITION BY example) AS share")
+    summed = state.join(aggregate(along, ["term"], f"sum(share) / {count} AS product"), "term")
+    return summed.withColumn("product", F.expr("product + penalty * direction"))

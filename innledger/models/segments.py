@@ -1,51 +1,114 @@
 """Market segments by the features on offer."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innledger.operators.grouping import aggregate
+from innledger.errors import NotConvergedError
+from innledger.functions.sql import literal
+from innledger.operators.grouping import aggregate, sums
 from innledger.operators.joins import skew_join
 from innledger.plans.latest import read_own_features
 from innledger.plans.listings import feature_sets
-from innledger.scratch import materialize
+from innledger.scratch import materialize, scratch_table
+
+log = logging.getLogger(__name__)
+
+# Segments are settled once this share of the rows lies nearest to its own segment's mean.
+SETTLED_SHARE = 0.95
+# They are worth having if they leave at most this share of the squared distances to the overall mean.
+WANTED_SPREAD = 0.9
+_SEEDS = (20, 21, 22, 23)
+_SKETCH_WIDTH = 2**14
+_MAX_PASSES = 100
 
-# Centres are copied to every task, so they span only this many features, the most frequent. Rarer
-# ones are too rare to move a centre; they still count in the distances that are reported.
-MAX_CENTRE_FEATURES = 2**16
-_SEED = 20
+
+@dataclass(frozen=True)
+class _Split:
+    """Rows with `segment_no`, `squared_distance`, and the `nearest` segment; and their totals."""
+
+    rows: DataFrame
+    spread: float
+    settled_share: float
+    unused: list[int]
 
 
 def market_segments(offers: DataFrame, segments: int = 8) -> DataFrame:
-    """Cluster the rows of `feature_sets`, as 0/1 vectors, with k-means; see `with_distances`."""
-    offers = materialize(offers)
+    """Cluster the rows of `feature_sets`, as 0/1 vectors over all features, with k-means.
+
+    A first split comes from hashed vectors. Passes over the true vectors, whose means stay in a
+    table, then move rows until the segments are settled. A loose split is tried again from other
+    starts, and the tightest is returned with each row's exact squared distance to its segment's mean.
+    """
+    offers = materialize(offers.selectExpr("accommodation_bk", "features", "xxhash64(features) AS offer"))
+    columns = ("accommodation_bk", "features_cnt", "segment_no", "squared_distance")
     if offers.isEmpty():
-        return with_distances(offers.selectExpr("*", "0 AS segment_no"))
-    vectorizer = CountVectorizer(inputCol="features", outputCol="vector", vocabSize=MAX_CENTRE_FEATURES, binary=True)
-    vectors = vectorizer.fit(offers).transform(offers)
-    means = KMeans(featuresCol="vector", predictionCol="segment_no", k=segments, seed=_SEED, maxIter=100, tol=0.02)
-    return with_distances(materialize(means.fit(vectors).transform(vectors).drop("vector")))
+        return offers.selectExpr("accommodation_bk", "0", "1", "0D").toDF(*columns)
+    hashed = HashingTF(inputCol="features", outputCol="sketch", numFeatures=_SKETCH_WIDTH).transform(offers)
+    splits = []
+    for seed in _SEEDS:
+        means = KMeans(featuresCol="sketch", predictionCol="segment_no", k=segments, seed=seed, maxIter=100, tol=0.02)
+        splits.append(_settle(materialize(means.fit(hashed).transform(hashed).drop("sketch")), segments))
+        if splits[-1].spread <= WANTED_SPREAD:
+            break
+    best = min(splits, key=lambda split: split.spread)
+    if best.spread > WANTED_SPREAD:
+        log.warning("the best segments found leave %.0f%% of the spread", 100 * best.spread)
+    return best.rows.select(*columns)
 
 
-def with_distances(assigned: DataFrame) -> DataFrame:
-    """Give each row its exact squared distance to the mean of its segment, over all features.
+def _settle(assigned: DataFrame, segments: int) -> _Split:
+    for _ in range(_MAX_PASSES):
+        split = _measure(assigned, segments)
+        # An unused segment takes over the offer that its own segment fits worst.
+        misfits = split.rows.where("squared_distance > 1e-9").orderBy(F.desc("squared_distance"), "offer")
+        worst = misfits.first() if split.unused else None
+        if split.settled_share >= SETTLED_SHARE and worst is None:
+            return split
+        target = "nearest" if worst is None else f"if(offer = {worst.offer}L, {split.unused[0]}, nearest)"
+        moves = split.rows.selectExpr("accommodation_bk", f"{target} AS segment_no")
+        assigned = scratch_table(assigned.drop("segment_no").join(moves, "accommodation_bk"))
+    raise NotConvergedError(f"the segments have not settled after {_MAX_PASSES} passes")
 
-    For a 0/1 vector x and a mean m this is |x| - 2 x.m + m.m, which needs only the features x has.
-    """
-    held = assigned.selectExpr("accommodation_bk", "segment_no", "explode(features) AS feature")
-    sizes = aggregate(assigned, ["segment_no"], "count(*) AS members")
-    holders = aggregate(held, ["segment_no", "feature"], "count(*) AS holders")
-    segments = aggregate(holders, ["segment_no"], "sum(pow(holders, 2)) AS squares").join(sizes, "segment_no")
-    rows = aggregate(
-        skew_join(held, holders, ["segment_no", "feature"], "left"),
-        ["accommodation_bk", "segment_no"],
+
+def _measure(assigned: DataFrame, segments: int) -> _Split:
+    """For a 0/1 vector x and a mean m the squared distance is |x| - 2 x.m + m.m, which needs only x's features."""
+    counts = [f"holders_{segment}" for segment in range(segments)]
+    held = assigned.selectExpr("accommodation_bk", "offer", "segment_no", "explode(features) AS feature")
+    per_segment = (f"count_if(segment_no = {segment}) AS {name}" for segment, name in enumerate(counts))
+    holders = scratch_table(aggregate(held, ["feature"], *per_segment, "count(*) AS holders"))
+    totals = holders.selectExpr(*(f"sum(pow({name}, 2))" for name in (*counts, "holders")), "sum(holders)")
+    *squares, overall_squares, mentions = totals.first()
+    sizes = dict(aggregate(assigned, ["segment_no"], "count(*)").collect())
+
+    def distance(segment: int) -> str:
+        if segment not in sizes:
+            return "double('inf')"
+        size = sizes[segment]
+        return f"greatest(features_cnt - 2 * {counts[segment]} / {size} + {literal(squares[segment] / size**2)}, 0)"
+
+    overlaps = aggregate(
+        skew_join(held, holders, ["feature"]),
+        ["accommodation_bk", "offer", "segment_no"],
         "int(count(*)) AS features_cnt",
-        "sum(holders) AS overlap",
+        *sums(*counts),
     )
-    distance = "features_cnt - 2 * overlap / members + squares / pow(members, 2)"
-    return skew_join(rows, segments, ["segment_no"], "left").selectExpr(
-        "accommodation_bk", "features_cnt", "segment_no", f"greatest({distance}, 0) AS squared_distance"
+    measured = overlaps.selectExpr(
+        f"* EXCEPT ({', '.join(counts)})",
+        f"array({', '.join(map(distance, range(segments)))}) AS distances",
+        "distances[segment_no] AS squared_distance",
+        "int(array_position(distances, array_min(distances))) - 1 AS nearest",
+        "squared_distance = array_min(distances) AS is_settled",
     )
+    rows = scratch_table(measured.drop("distances"))
+    within, settled_share = rows.selectExpr("sum(squared_distance)", "avg(int(is_settled))").first()
+    overall = mentions - overall_squares / sum(sizes.values())
+    unused = [segment for segment in range(segments) if segment not in sizes]
+    return _Split(rows, within / overall if overall > 0 else 0, settled_share, unused)
 
 
 def accommodation_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """The statistical models, against exact solutions and on held-out rows."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from innledger.analytics.allocation import allocation
 from innledger.catalog import all_queries
-from innledger.models.effects import turnover_driver_model, turnover_effects
+from innledger.errors import NotConvergedError
+from innledger.models.effects import turnover_driver_model
 from innledger.models.forecast import forecasts, turnover_forecast
 from innledger.models.ratings import star_rating_model
-from innledger.models.segments import accommodation_segments
-from innledger.plans.latest import read_company_quarters, read_quarters_and_features
-from innledger.plans.listings import feature_sets
+from innledger.models.ridge import fit_ridge
+from innledger.models.segments import accommodation_segments, market_segments
 from tests.support.builders import listing, sha256
 from tests.support.tables import by_definition, dicts, feature_sets_of, write_tables
 
@@ -46,15 +45,39 @@ def test_effects_equal_the_exact_ridge_solution(spark, request, tables):
     assert_effects(turnover_driver_model(spark, folder), folder, 1e-6)
 
 
-def test_the_iterative_solver_stays_close_to_the_exact_solution(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr("innledger.models.ridge._WIDEST_EXACT", 0)
-    assert_effects(turnover_driver_model(spark, tiny_dir), tiny_dir, 0.001)
-
-
-def test_rare_terms_fitted_on_their_own_stay_close_to_the_exact_solution(spark, large_dir):
-    accommodations, features = read_quarters_and_features(spark, large_dir, "type", "region", "beds_total")
-    allocated = allocation(accommodations, read_company_quarters(spark, large_dir, "turnover_eur"))
-    assert_effects(turnover_effects(allocated, feature_sets(features), max_terms=200), large_dir, 0.01)
+def test_rare_terms_that_occur_together_get_their_exact_coefficients(spark):
+    random = np.random.default_rng(0)
+    design = np.hstack([random.random((500, 10)) < 0.3, np.repeat(np.arange(500)[:, None] < 4, 40, axis=1)])
+    size = random.random(500) * 4
+    targets = design @ random.normal(0.1, 0.3, 50) + size + random.normal(size=500) + 5
+    terms = [[f"term {at:02}" for at in np.flatnonzero(row)] for row in design]
+    rows = list(zip(targets.tolist(), size.tolist(), terms, strict=True))
+    examples = spark.createDataFrame(rows, "target DOUBLE, size DOUBLE, terms ARRAY<STRING>").coalesce(2)
+    full = np.column_stack([np.ones(500), size, design])
+    exact = np.linalg.solve(full.T @ full + 5 * np.diag(np.arange(52) > 0), full.T @ targets)
+
+    fitted = fit_ridge(examples, ["size"], 0.01, tolerance=0.01, preconditioned_terms=8).orderBy("term").collect()
+    assert np.abs([row.coefficient for row in fitted] - exact).max() < 0.001
+    with pytest.raises(NotConvergedError):
+        fit_ridge(examples, ["size"], 0.01, max_steps=1, preconditioned_terms=8)
+
+
+def test_segments_settle_over_seventy_thousand_features(spark):
+    sets = [{f"kind {n % 8} {at}" for at in range(90)} | {f"own {n} {at}" for at in range(350)} for n in range(200)]
+    schema = "accommodation_bk INT, features ARRAY<STRING>"
+    rows = market_segments(spark.createDataFrame(list(enumerate(map(sorted, sets))), schema)).collect()
+    members = [[sets[row.accommodation_bk] for row in rows if row.segment_no == number] for number in range(8)]
+
+    def distances(group: list[set]) -> np.ndarray:
+        holders = Counter(feature for own in group for feature in own)
+        squares = sum(count**2 for count in holders.values()) / len(group) ** 2
+        return np.array([len(own) - 2 * sum(map(holders.__getitem__, own)) / len(group) + squares for own in sets])
+
+    assert all(members)
+    to_means = np.column_stack([distances(group) for group in members])
+    assert all(row.squared_distance == pytest.approx(to_means[row.accommodation_bk, row.segment_no]) for row in rows)
+    assert np.mean([row.squared_distance <= to_means[row.accommodation_bk].min() + 1e-9 for row in rows]) >= 0.95
+    assert sum(row.squared_distance for row in rows) <= 0.9 * distances(sets).sum()
 
 
 def test_star_estimates_beat_the_mean_on_held_out_ratings(spark, large_dir):
