@@ -1,86 +1,56 @@
-"""Frequent itemsets by count distribution.
+"""Frequent itemsets, level by level, on bitmaps of blocks of baskets.
 
-After Agrawal and Shafer, "Parallel mining of association rules" (1996): every task counts all candidate
-sets in its own baskets, and only the counts are shuffled. FP-growth would instead gather the baskets
-of a popular item in one task, so it is kept for the case that the candidates are too many to send out.
+After Zaki, "Scalable algorithms for association mining" (2000): two frequent sets that differ in their
+last item make a candidate, whose baskets are those that both have. Here every block of baskets has
+bitmaps of its own, so an item that all baskets hold is spread over all blocks. Candidates are counted
+where they arise, and only their counts are shuffled. No set ever leaves the cluster.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from innledger.operators.grouping import aggregate, union_all
-from innledger.operators.unpacking import ship_with_tasks
-from innledger.scratch import materialize
-
-ship_with_tasks(__name__)
-
-Itemset = tuple[str, ...]
+from innledger.operators.joins import skew_join
+from innledger.scratch import scratch_table
 
-# A pass counts several sizes at once while its candidates stay this few.
-_CANDIDATES_PER_PASS = 20_000
-_CANDIDATES_PER_STEP = 4096
+# A block has this many words of 64 baskets.
+_BLOCK_WORDS = 32
 
 
-def frequent_itemsets(baskets: DataFrame, min_count: int, max_candidates: int = 500_000) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_count: int, block_words: int = _BLOCK_WORDS) -> DataFrame:
     """Find every set of `items` that at least `min_count` baskets contain, with that number as `freq`.
 
-    A basket's items are distinct. `baskets` is read once per pass, so materialize it.
+    A basket's items are distinct. A set is returned in ascending order.
     """
-    singles = baskets.selectExpr("explode(items) AS item").selectExpr("array(item) AS items", "1L AS freq")
-    counts, size, found = singles, 1, []
+    numbered = scratch_table(baskets.selectExpr("monotonically_increasing_id() AS basket", "items"))
+    held = numbered.selectExpr("basket", "explode(items) AS item")
+    singles = aggregate(held, ["item"], "count(*) AS freq").selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "*")
+    levels = [scratch_table(singles.where(f"freq >= {min_count}"))]
+    item_bitmaps = scratch_table(_bitmaps(skew_join(held, levels[0], ["item"], "left_semi"), block_words))
+    bitmaps = item_bitmaps.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "*")
     while True:
-        found.append(materialize(aggregate(counts, ["items"], "sum(freq) AS freq").where(f"freq >= {min_count}")))
-        largest = found[-1].where(f"size(items) = {size}").take(max_candidates + 1)
-        levels = [list(islice(_extensions([tuple(row["items"]) for row in largest]), max_candidates + 1))]
-        if max(len(largest), len(levels[0])) > max_candidates:
-            return _by_pattern_growth(baskets, min_count)
-        if not levels[0]:
-            return union_all(found)
-        room = min(_CANDIDATES_PER_PASS, max_candidates) - len(levels[0])
-        while 0 < len(larger := list(islice(_extensions(levels[-1]), max(room, 0) + 1))) <= room:
-            levels.append(larger)
-            room -= len(larger)
-        counts = baskets.mapInArrow(partial(_count_candidates, levels=levels), "items ARRAY<STRING>, freq BIGINT")
-        size += len(levels)
-
-
-def _extensions(itemsets: Sequence[Itemset]) -> Iterator[Itemset]:
-    """Yield the sets that are one item larger and whose every subset is among the sorted `itemsets`."""
-    known = set(itemsets)
-    for _, siblings in groupby(sorted(known), key=lambda itemset: itemset[:-1]):
-        for first, second in combinations(siblings, 2):
-            if known.issuperset(combinations(larger := (*first, second[-1]), len(first))):
-                yield larger
-
-
-def _count_candidates(batches: Iterator[pa.RecordBatch], levels: list[list[Itemset]]) -> Iterator[pa.RecordBatch]:
-    """Count a partition's baskets per candidate: the bits that all its items' bitmaps have in common."""
-    codes = {}
-    coded = [np.array([[codes.setdefault(item, len(codes)) for item in held] for held in level]) for level in levels]
-    totals = [np.zeros(len(level), np.int64) for level in levels]
-    for batch in batches:
-        # The extra last row takes the items that no candidate has.
-        items = pc.index_in(batch["items"].flatten(), pa.array(list(codes))).fill_null(len(codes))
-        holds = np.zeros((len(codes) + 1, -(-len(batch) // 64) * 64), bool)
-        holds[items.to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()] = True
-        bitmaps = np.packbits(holds, axis=1).view(np.uint64)
-        for candidates, total in zip(coded, totals, strict=True):
-            for start in range(0, len(total), _CANDIDATES_PER_STEP):
-                step = slice(start, start + _CANDIDATES_PER_STEP)
-                common = np.bitwise_and.reduce(bitmaps[candidates[step]], axis=1)
-                total[step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-    for level, total in zip(levels, totals, strict=True):
-        yield pa.record_batch({"items": level, "freq": total}).filter(total > 0)
-
-
-def _by_pattern_growth(baskets: DataFrame, min_count: int) -> DataFrame:
-    # Half a basket less keeps floating point from raising the count that MLlib derives.
-    miner = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / baskets.count())
-    return materialize(miner.fit(baskets).freqItemsets)
+        frequent = scratch_table(_count_extensions(bitmaps).where(f"freq >= {min_count}"))
+        if frequent.isEmpty():
+            return union_all(levels).selectExpr("array_append(prefix, item) AS items", "freq")
+        levels.append(frequent)
+        parents = bitmaps.selectExpr("array_append(prefix, item) AS prefix", "block", "words AS parent_words")
+        grown = skew_join(skew_join(parents, frequent, ["prefix"]), item_bitmaps, ["block", "item"])
+        common = "zip_with(parent_words, words, (a, b) -> a & b) AS words"
+        bitmaps = scratch_table(grown.selectExpr("prefix", "item", "block", common))
+
+
+def _bitmaps(held: DataFrame, block_words: int) -> DataFrame:
+    """Return for each `item` and `block` the `words` whose bits are the baskets that hold the item."""
+    words = aggregate(held, ["item", "basket DIV 64 AS word_no"], "bit_or(shiftleft(1L, int(basket % 64))) AS word")
+    filled = f"map_from_entries(collect_list(struct(word_no % {block_words}, word))) AS filled"
+    return aggregate(words, ["item", f"word_no DIV {block_words} AS block"], filled).selectExpr(
+        "item", "block", f"transform(sequence(0L, {block_words - 1}L), at -> coalesce(filled[at], 0L)) AS words"
+    )
+
+
+def _count_extensions(bitmaps: DataFrame) -> DataFrame:
+    """Count the baskets of each set that two sets with one `prefix` make together."""
+    siblings = bitmaps.selectExpr("prefix", "block", "item AS added", "words AS added_words")
+    pairs = skew_join(bitmaps, siblings, ["block", "prefix"]).where("item < added")
+    shared = "aggregate(zip_with(words, added_words, (a, b) -> bit_count(a & b)), 0, (total, bits) -> total + bits)"
+    extended = pairs.selectExpr("array_append(prefix, item) AS prefix", "added AS item", f"{shared} AS baskets")
+    return aggregate(extended, ["prefix", "item"], "sum(baskets) AS freq")

@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 _TRIGRAMS = "array_distinct(regexp_extract_all({}, r'(?s)(?=(.{{3}})).', 1))"
 _CODE_POINT_BITS = 21
+_BITMAP_WORDS = 4
 
 
 def bands_needed(threshold: float, band_size: int, miss_rate: float) -> int:
@@ -45,28 +46,60 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.01, c
     at the threshold is missed with a chance below `miss_rate`, and more similar ones far more rarely.
     No bucket is capped or dropped.
     """
+    pairs = materialize(candidate_pairs(texts, threshold, miss_rate, crowded_above))
+    paired = texts.join(pairs.selectExpr("explode(array(left_id, right_id)) AS text_id").distinct(), "text_id")
+    sets = materialize(paired.selectExpr("text_id", "text", f"{_TRIGRAMS.format('text')} AS trigrams"))
+    for side in ("left", "right"):
+        pairs = skew_join(pairs, sets.toDF(f"{side}_id", f"{side}_text", f"{side}_set"), [f"{side}_id"])
+    return (
+        # The generator keeps the filter below from being pushed down, where it would intersect the sets again.
+        pairs.selectExpr("*", "explode(array(size(array_intersect(left_set, right_set)))) AS common")
+        .selectExpr("left_text", "right_text", "common / (size(left_set) + size(right_set) - common) AS similarity")
+        .where(f"similarity >= {threshold}D")
+    )
+
+
+def candidate_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.01, crowded_above: int = 64) -> DataFrame:
+    """Return the `left_id` and `right_id` that `similar_texts` has to verify, just as they leave the join.
+
+    An entry has its text's number of trigrams as `size`, how many of them can still be shared as
+    `room`, a `bitmap` of their hashes, and as `earlier` the buckets and trigrams that come before its
+    own. With these the join refuses pairs that cannot reach the threshold, and yields the others only
+    where they first meet.
+    """
     band_size = band_size_for(texts.count())
     banding = partial(_band_buckets, bands=bands_needed(threshold, band_size, miss_rate), band_size=band_size)
-    entries = materialize(texts.where("length(text) >= 3").mapInArrow(banding, "text_id BIGINT, buckets ARRAY<BIGINT>"))
-    entries = entries.selectExpr("text_id", "explode(buckets) AS bucket")
+    sized = texts.where("length(text) >= 3").selectExpr("text_id", "text", f"size({_TRIGRAMS.format('text')}) AS size")
+    signature = "text_id BIGINT, size INT, bitmap ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
+    signed = materialize(sized.mapInArrow(banding, signature))
+    entries = signed.selectExpr("text_id", "posexplode(buckets) AS (band, bucket)")
     shared = aggregate(entries, ["bucket"], "count(*) AS members").where("members > 1")
-    collided = materialize(skew_join(entries, shared, ["bucket"]))
+    collided = materialize(
+        skew_join(entries, shared, ["bucket"])
+        .join(signed, "text_id")
+        .selectExpr("* EXCEPT (band, buckets)", "size AS room", "slice(buckets, 1, band) AS earlier")
+    )
     crowded = collided.where(f"members > {crowded_above}")
     if not crowded.isEmpty():
         roomy = collided.where(f"members <= {crowded_above}")
         collided = materialize(union_all([roomy, _split_by_rare_trigrams(crowded, texts, threshold)]))
 
-    sides = [collided.selectExpr("bucket", f"text_id AS {side}_id") for side in ("left", "right")]
-    pairs = salted_join(*sides, ["bucket"], rows_per_salt=200).where("left_id < right_id").drop("bucket").distinct()
-    for side in ("left", "right"):
-        pairs = skew_join(pairs, texts.selectExpr(f"text_id AS {side}_id", f"text AS {side}_text"), [f"{side}_id"])
-    return (
-        pairs.selectExpr("*", *(f"{_TRIGRAMS.format(f'{side}_text')} AS {side}_set" for side in ("left", "right")))
-        # The generator keeps the filter below from being pushed down, where it would build the sets again.
-        .selectExpr("*", "explode(array(size(array_intersect(left_set, right_set)))) AS common")
-        .selectExpr("left_text", "right_text", "common / (size(left_set) + size(right_set) - common) AS similarity")
-        .where(f"similarity >= {threshold}D")
+    left, right = (
+        collided.selectExpr("bucket", f"text_id AS {side}_id", f"struct(size, room, bitmap, earlier) AS {side}_entry")
+        for side in ("left", "right")
     )
+    # The share of both sizes together that a pair has in common, less a margin for rounding.
+    needed = f"{threshold / (1 + threshold) - 1e-9}D"
+    # Two bitmaps differ in no more bits than their texts differ in trigrams.
+    differences = (f"bit_count(left_entry.bitmap[{at}] ^ right_entry.bitmap[{at}])" for at in range(_BITMAP_WORDS))
+    # The left text is the smaller, so it has to share even more of its own trigrams.
+    pairs = salted_join(left.where(f"left_entry.room >= 2 * {needed} * left_entry.size"), right, ["bucket"], 200)
+    return pairs.where(
+        f"""(left_entry.size < right_entry.size OR left_entry.size = right_entry.size AND left_id < right_id)
+        AND least(left_entry.room, right_entry.room) >= {needed} * (left_entry.size + right_entry.size)
+        AND {" + ".join(differences)} <= (1 - 2 * {needed}) * (left_entry.size + right_entry.size)
+        AND NOT arrays_overlap(left_entry.earlier, right_entry.earlier)"""
+    ).select("left_id", "right_id")
 
 
 def _split_by_rare_trigrams(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -77,14 +110,23 @@ def _split_by_rare_trigrams(crowded: DataFrame, texts: DataFrame, threshold: flo
     """
     members = texts.join(crowded.select("text_id"), "text_id", "left_semi")
     trigrams = materialize(members.selectExpr("text_id", f"explode({_TRIGRAMS.format('text')}) AS trigram"))
-    rarest = skew_join(trigrams, aggregate(trigrams, ["trigram"], "count(*) AS holders"), ["trigram"]).selectExpr(
-        "text_id",
-        "trigram",
-        "row_number() OVER (PARTITION BY text_id ORDER BY holders, trigram) - 1 AS rarer_cnt",
-        "count(*) OVER (PARTITION BY text_id) AS trigrams_cnt",
+    rated = skew_join(trigrams, aggregate(trigrams, ["trigram"], "count(*) AS holders"), ["trigram"])
+    in_order = "sort_array(collect_list(struct(holders, xxhash64(trigram) AS code))).code AS codes"
+    leading = aggregate(rated, ["text_id"], in_order).selectExpr(
+        "text_id", f"filter(codes, (code, rarer) -> (size(codes) - rarer) / size(codes) >= {threshold}D) AS codes"
+    )
+    return (
+        crowded.join(leading, "text_id")
+        .selectExpr("*", "posexplode(codes) AS (rarer, code)")
+        .selectExpr(
+            "text_id",
+            "xxhash64(bucket, code) AS bucket",
+            "size",
+            "bitmap",
+            "size - rarer AS room",
+            "slice(codes, 1, rarer) || earlier AS earlier",
+        )
     )
-    leading = rarest.where(f"(trigrams_cnt - rarer_cnt) / trigrams_cnt >= {threshold}D")
-    return crowded.join(leading, "text_id").selectExpr("text_id", "xxhash64(bucket, trigram) AS bucket")
 
 
 def _band_buckets(batches: Iterator[pa.RecordBatch], bands: int, band_size: int) -> Iterator[pa.RecordBatch]:
@@ -102,9 +144,15 @@ def _band_buckets(batches: Iterator[pa.RecordBatch], bands: int, band_size: int)
         for band, band_multipliers in enumerate(multipliers):
             for multiplier in band_multipliers:
                 buckets[band] = _scramble(buckets[band] ^ np.minimum.reduceat(trigrams * multiplier, starts))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-        listed = pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
-        yield pa.record_batch({"text_id": batch["text_id"], "buckets": listed})
+        words, bits = trigrams % _BITMAP_WORDS, np.uint64(1) << (trigrams >> 58)
+        bitmap = [np.bitwise_or.reduceat(bits * (words == at), starts) for at in range(_BITMAP_WORDS)]
+        signature = {"bitmap": _columns_as_lists(np.array(bitmap)), "buckets": _columns_as_lists(buckets)}
+        yield pa.record_batch({"text_id": batch["text_id"], "size": batch["size"]} | signature)
+
+
+def _columns_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * len(matrix)
+    return pa.ListArray.from_arrays(offsets, matrix.T.ravel().view(np.int64))
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

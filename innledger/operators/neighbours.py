@@ -2,7 +2,8 @@
 
 As in Charikar, "Similarity estimation techniques from rounding algorithms" (2002), the sets are sorted
 several times, each time with the items in another random order, and compared with those that land
-near them. Work is linear in the number of sets, however popular an item or a whole set is.
+near them. Items that belong to one owner stay out of the sort key, or they would surround a chain's
+sets with its own. Work is linear in the number of sets, however popular an item or a whole set is.
 """
 
 from collections.abc import Iterator
@@ -21,9 +22,11 @@ from innledger.scratch import materialize
 ship_with_tasks(__name__)
 
 _MATCHES = "profile BINARY, peer STRING, similarity DOUBLE"
+# Every other order also leaves out the items of which one owner has more than this share.
+_DOMINANT_SHARE = 0.8
 
 
-def nearest_sets(sets: DataFrame, peers: int, orders: int = 6, block_size: int = 512) -> DataFrame:
+def nearest_sets(sets: DataFrame, peers: int, orders: int = 6, block_size: int = 1024) -> DataFrame:
     """Rank up to `peers` similar sets of other owners for each row of `id`, `owner` and sorted, distinct `items`.
 
     Returns `id`, `rank_no`, `peer` and their exact Jaccard `similarity`, which is above 0. A peer may
@@ -33,7 +36,7 @@ def nearest_sets(sets: DataFrame, peers: int, orders: int = 6, block_size: int =
     of them, so only that many take part in the search and cannot crowd out the other owners.
     """
     profiled = materialize(sets.selectExpr("*", "unhex(md5(to_json(struct(owner, items)))) AS profile"))
-    searched = _first(profiled, "profile", "id", peers)
+    searched = materialize(_first(profiled, "profile", "id", peers))
     search = partial(_best_in_blocks, peers=peers, block_size=block_size)
     found = materialize(_best(_in_random_orders(searched, orders).mapInArrow(search, _MATCHES), peers))
     short = materialize(searched.join(found.where(f"rank_no = {peers}"), "profile", "left_anti"))
@@ -49,14 +52,26 @@ def _first(rows: DataFrame, per: str, order: str, count: int) -> DataFrame:
 
 
 def _in_random_orders(sets: DataFrame, orders: int) -> DataFrame:
-    """Sort copies of the sets by their hashed items; equal sets are shuffled so that owners mix."""
-    signed = sets.selectExpr("*", f"explode(sequence(1, {orders})) AS order_no").selectExpr(
-        "* EXCEPT (items)",
-        "sort_array(transform(items, item -> xxhash64(order_no, item))) AS signature",
+    """Sort copies of the sets by the hashes of their widespread items; ties are shuffled so that owners mix."""
+    held = sets.selectExpr("id", "owner", "profile", "explode(items) AS item")
+    per_owner = aggregate(held, ["item", "owner"], "count(*) AS holders")
+    shares = aggregate(per_owner, ["item"], "max(holders) / sum(holders) AS top_share")
+    rated = aggregate(
+        skew_join(held, shares, ["item"]),
+        ["id", "owner", "profile"],
+        "int(count(*)) AS size",
+        "collect_list(struct(item, top_share)) FILTER (WHERE top_share < 1) AS shared",
+    )
+    hashed = "sort_array(transform({}, one -> xxhash64(order_no, one.item)))"
+    sorting = f"filter(shared, one -> order_no % 2 = 1 OR one.top_share <= {_DOMINANT_SHARE})"
+    signed = rated.selectExpr("*", f"explode(sequence(1, {orders})) AS order_no").selectExpr(
+        "* EXCEPT (shared)",
+        f"{hashed.format('shared')} AS signature",
+        f"{hashed.format(sorting)} AS sort_key",
         "xxhash64(order_no, id) AS lot",
     )
-    position = ["order_no", "signature", "lot"]
-    return signed.repartitionByRange(*position).sortWithinPartitions(*position).drop("order_no", "lot")
+    position = ["order_no", "sort_key", "lot"]
+    return signed.repartitionByRange(*position).sortWithinPartitions(*position).drop(*position)
 
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
@@ -82,30 +97,31 @@ def _through_shared_items(short: DataFrame, sets: DataFrame, peers: int) -> Data
 
 
 def _best_in_blocks(batches: Iterator[pa.RecordBatch], peers: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    """Give each row its best peers within its block of neighbouring rows."""
+    """Give each row its best peers within a block around it. Blocks overlap, and answer for their middle rows."""
+    step = max(block_size // 4, 1)
     for batch in batches:
-        for start in range(0, len(batch), block_size):
-            block = batch.slice(start, block_size)
-            common, sizes = _common_items(block["signature"])
+        for start in range(0, len(batch), step):
+            first = max(min(start - (block_size - step) // 2, len(batch) - block_size), 0)
+            block, asking = batch.slice(first, block_size), slice(start - first, start - first + step)
+            common, sizes = _common_items(block["signature"], asking), block["size"].to_numpy()
             owners = block["owner"].dictionary_encode().indices.to_numpy()
-            common[owners[:, None] == owners] = 0
-            similarity = common / np.maximum(sizes[:, None] + sizes - common, 1)
-            rows, matches = np.arange(len(block)), []
+            common[owners[asking, None] == owners] = 0
+            similarity = common / (sizes[asking, None] + sizes - common)
+            rows, profiles, matches = np.arange(len(common)), block["profile"][asking], []
             for _ in range(peers):
                 best = similarity.argmax(axis=1)
                 peer, score = block["id"].take(best), similarity[rows, best]
-                matches.append(pa.record_batch({"profile": block["profile"], "peer": peer, "similarity": score}))
+                matches.append(pa.record_batch({"profile": profiles, "peer": peer, "similarity": score}))
                 similarity[rows, best] = 0
             offered = pa.concat_batches(matches)
             yield offered.filter(pc.greater(offered["similarity"], 0))
 
 
-def _common_items(signatures: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Count the items that each two sets share, as one product of 0/1 matrices, and each set's size."""
-    sizes = pc.list_value_length(signatures).to_numpy()
-    _, items, holders = np.unique(signatures.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    rows, keep = np.repeat(np.arange(len(sizes)), sizes), is_shared[items]
-    holds = np.zeros((len(sizes), is_shared.sum()), np.float32)
-    holds[rows[keep], (np.cumsum(is_shared) - 1)[items[keep]]] = 1
-    return (holds @ holds.T).astype(np.int32), sizes
+def _common_items(signatures: pa.ListArray, asking: slice) -> np.ndarray:
+    """Count the items that each asking set shares with each set, as one product of 0/1 matrices."""
+    rows = np.repeat(np.arange(len(signatures)), pc.list_value_length(signatures).to_numpy())
+    wanted = signatures[asking].flatten().unique()
+    # The extra last column takes the items that no asking set has.
+    holds = np.zeros((len(signatures), len(wanted) + 1), np.float32)
+    holds[rows, pc.index_in(signatures.flatten(), wanted).fill_null(len(wanted)).to_numpy()] = 1
+    return (holds[asking] @ holds.T).astype(np.int32)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from innledger.analytics.allocation import approx_turnover_per_bed_quantiles
@@ -13,7 +14,7 @@ from innledger.audits.bronze import approx_distinct_profile
 from innledger.matching.duplicates import approx_duplicate_listings
 from innledger.matching.peers import approx_comparable_accommodations
 from innledger.operators.itemsets import frequent_itemsets
-from innledger.operators.minhash import similar_texts
+from innledger.operators.minhash import candidate_pairs, similar_texts
 from innledger.operators.neighbours import nearest_sets
 from tests.support.builders import listing
 from tests.support.tables import assert_same_rows, by_definition, dicts, feature_sets_of, read_rows, write_tables
@@ -92,13 +93,13 @@ def test_a_bundle_exactly_at_the_threshold_counts(spark, others, expected):
     assert sorted(row.bundle for row in found.collect()) == expected
 
 
-@pytest.mark.parametrize("max_candidates", [3, 40, 130, 100_000], ids=["no items", "no triples", "by size", "at once"])
-def test_itemsets_are_exact_however_few_candidates_fit(spark, max_candidates):
+@pytest.mark.parametrize("block_words", [1, 32])
+def test_itemsets_are_exact_with_an_item_that_every_basket_holds(spark, block_words):
     chance = random.Random(6)
-    baskets = [sorted(chance.sample("abcdefghi", chance.randrange(9))) for _ in range(150)] + [["rare"]]
-    counts = Counter(held for basket in baskets for size in range(1, 9) for held in combinations(basket, size))
-    rows = spark.createDataFrame([(basket,) for basket in baskets], "items ARRAY<STRING>")
-    itemsets = frequent_itemsets(rows, 12, max_candidates).collect()
+    baskets = [[*sorted(chance.sample("abcdefghi", chance.randrange(9))), "z"] for _ in range(150)] + [["rare", "z"]]
+    counts = Counter(held for basket in baskets for size in range(1, 10) for held in combinations(basket, size))
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "items ARRAY<STRING>").coalesce(2)
+    itemsets = frequent_itemsets(rows, 12, block_words).collect()
     found = sorted((tuple(sorted(items)), freq) for items, freq in itemsets)
     assert found == sorted((held, count) for held, count in counts.items() if count >= 12)
 
@@ -138,6 +139,17 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
     assert split <= wanted and len(split) >= 0.95 * len(wanted) > 0
 
 
+def test_a_chain_with_templated_names_joins_few_of_its_pairs(spark):
+    chance = random.Random(8)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
+    names = {f"{' '.join(chance.sample(words, 4))} at 1 long harbour road" for _ in range(1200)}
+    texts = spark.createDataFrame(list(enumerate(sorted(names))), "text_id BIGINT, text STRING")
+    joined = [tuple(sorted(pair)) for pair in candidate_pairs(texts, 0.7).collect()]
+    wanted = alike_pairs(dict(enumerate(sorted(names)))).keys()
+    assert len(set(joined)) == len(joined) < len(names) ** 2 / 50
+    assert len(wanted & set(joined)) >= 0.95 * len(wanted) > 0
+
+
 def assert_good_peers(rows: list, sets: dict[str, set], share: float) -> None:
     found = defaultdict(list)
     for key, rank_no, peer, similarity in sorted(map(tuple, rows)):
@@ -163,3 +175,16 @@ def test_a_chain_that_fills_whole_blocks_still_finds_its_few_rivals(spark):
     rows = [(key, key.split("|")[0], sorted(items)) for key, items in sets.items()]
     frame = spark.createDataFrame(rows, "id STRING, owner STRING, items ARRAY<STRING>")
     assert_good_peers(nearest_sets(frame, peers=5, orders=2, block_size=8).collect(), sets, 0.999)
+
+
+def test_chains_with_tags_of_their_own_still_get_nearly_the_best_peers(spark):
+    chance, count = np.random.default_rng(3), 40_000
+    owners, common = np.arange(count) % 10, chance.random((count, 120)) < 0.75 * 0.94 ** np.arange(120) + 0.01
+    private = (np.arange(200) // 20 == owners[:, None]) & (chance.random((count, 200)) < 0.9)
+    holds = np.hstack([common, private]).astype(np.float32)
+    rows = [(str(key), str(owners[key]), list(map(str, np.flatnonzero(row)))) for key, row in enumerate(holds)]
+    found = nearest_sets(spark.createDataFrame(rows, "id STRING, owner STRING, items ARRAY<STRING>"), peers=5)
+
+    shared, sizes = (holds[:300] @ holds.T) * (owners[:300, None] != owners), holds.sum(axis=1)
+    best = np.sort(shared / (sizes[:300, None] + sizes - shared), axis=1)[:, -5:].sum()
+    assert found.where("int(id) < 300").selectExpr("sum(similarity)").first()[0] >= 0.95 * best
