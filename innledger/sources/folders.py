@@ -16,6 +16,10 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Return the folder's address with its file system, which means the same to every reader."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def holds(self, name: str) -> bool:
         """Tell whether the folder has a file or folder of this name."""
         return self._files.exists(self._child(name))
@@ -38,7 +42,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all; it must not exist yet."""
+        """Create a small UTF-8 file that appears whole or not at all; it must not exist yet.
+
+        Only a file system whose rename refuses an existing target, such as HDFS, enforces that between
+        racing jobs. On local disks and object stores both may succeed, so run one writer at a time.
+        """
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:

@@ -1,6 +1,6 @@
 """Upserts and deletes on a stored table, without rewriting it for every change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,35 +13,44 @@ from innledger.sources.warehouse import Warehouse
 class KeyedTable:
     """A table with one row per key. Changes are appended, and reading keeps each key's last one.
 
-    Once `max_changes` have piled up they are folded into one. Applying a change twice in a row is
-    harmless, which is what a stream does when it repeats its last batch after a stop.
+    Files are bucketed by the first key column, and an upsert opens only the buckets that it touches.
+    A bucket in which `max_changes` have piled up is folded. Applying a change twice in a row
+    is harmless, which is what a stream does when it repeats its last batch after a stop.
     """
 
     def __init__(self, warehouse: Warehouse, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
-        self.log = warehouse.table(path, f"{schema}, is_deleted BOOLEAN, change_no BIGINT")
+        self.log = warehouse.table(path, f"{schema}, is_deleted BOOLEAN, change_no BIGINT", bucket_by=keys[0])
         self.keys = keys
         self.max_changes = max_changes
+        self._before_upsert = Version()
 
     def upsert(self, rows: DataFrame, delete_if: str = "false", **notes) -> None:
         """Insert or replace `rows`, one per key, or delete a row's key where `delete_if` holds."""
         current = self.log.version()
-        if len(current.folders) >= self.max_changes:
-            current = self.log.replace(self._last_changes(current).where("NOT is_deleted"))
+        if crowded := current.crowded_buckets(self.max_changes):
+            folded = self._last_changes(current, crowded).where("NOT is_deleted")
+            current = self.log.replace_folders(current.folders_in(crowded), folded)
         stamped = rows.selectExpr("*", f"{delete_if} AS is_deleted", f"{current.number + 1} AS change_no")
         self.log.append(stamped, **notes)
+        self._before_upsert = current
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, optionally only those that match `among` in its key columns."""
-        return self._last_changes(self.log.version(), among).where("NOT is_deleted").drop("is_deleted", "change_no")
+        """Return the current rows, optionally only those that match `among` in its leading key columns."""
+        buckets = None if among is None else self.log.buckets_of(among)
+        changes = self._last_changes(self.log.version(), buckets, among)
+        return changes.where("NOT is_deleted").drop("is_deleted", "change_no")
 
     def touched_groups(self, *group: str) -> DataFrame:
-        """Return the groups of keys that the last upsert touched, whole and with their deletes (`is_deleted`)."""
+        """Return the groups of leading keys that this object's last upsert touched, with their deletes."""
         current = self.log.version()
-        touched = self.log.added_since(self.log.version(current.number - 1)).select(*group)
-        return self._last_changes(current, touched if len(current.folders) > 1 else None)
-
-    def _last_changes(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        changes = self.log.read(version)
+        touched = self.log.added_since(self._before_upsert).select(*group)
+        buckets = current.buckets_changed_since(self._before_upsert)
+        return self._last_changes(current, buckets, touched if self._before_upsert.folders else None)
+
+    def _last_changes(
+        self, version: Version, buckets: Collection[int] | None, among: DataFrame | None = None
+    ) -> DataFrame:
+        changes = self.log.read(version, buckets=buckets)
         if among is not None:
             changes = skew_join(changes, among.distinct(), among.columns, "left_semi", match_nulls=True)
-        return newest(changes, self.keys, ["change_no"]) if len(version.folders) > 1 else changes
+        return newest(changes, self.keys, ["change_no"]) if version.number > 1 else changes

@@ -9,6 +9,7 @@ deleted: a stopped job leaves the previous version intact, and readers keep the
 import logging
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,6 +25,9 @@ from innledger.sources.folders import Folder, Journal
 log = logging.getLogger(__name__)
 
 _MONTH_COLUMN = "month"
+_BUCKET_COLUMN = "bucket"
+# The number of buckets that a new table gets. It keeps that number for good.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.innledger.buckets", 8
 
 
 @dataclass(frozen=True)
@@ -43,39 +47,73 @@ class Version:
         """Name the partitions that were added, replaced or emptied after an earlier version."""
         return {_month_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
 
+    def buckets_changed_since(self, earlier: "Version") -> set[int | None]:
+        """Name the buckets that were written to after an earlier version."""
+        return {_bucket_of(folder) for folder in set(self.folders) - set(earlier.folders)}
+
+    def folders_in(self, buckets: Collection[int | None]) -> list[str]:
+        """List the folders of some buckets, oldest first. None stands for those written without buckets."""
+        return [folder for folder in self.folders if _bucket_of(folder) in buckets]
+
+    def crowded_buckets(self, limit: int) -> set[int | None]:
+        """Name the buckets that have `limit` folders or more; with them all others, if some rows are in none yet."""
+        counts = Counter(map(_bucket_of, self.folders))
+        crowded = {bucket for bucket, folders in counts.items() if folders >= limit}
+        return set(counts) if crowded and None in counts else crowded
+
 
 @dataclass
 class Table:
     """A stored table with one writer at a time.
 
     With a declared `schema`, written rows are cast to it and the table reads as empty while it is
-    missing. `month_of` names a date column by whose month the files are partitioned. `sort_by`
-    orders rows across files, which lets Parquet statistics skip most of them in a lookup.
+    missing. `month_of` names a date column by whose month the files are partitioned, or else `bucket_by`
+    a column by whose hash they are. `sort_by` orders rows across files, which lets Parquet statistics
+    skip most of them in a lookup.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     month_of: str | None = None
+    bucket_by: str | None = None
     sort_by: Sequence[str] = ()
 
     @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/versions")
 
+    @cached_property
+    def _buckets(self) -> int:
+        return self.version().notes.get("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    @property
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({self.bucket_by}), {self._buckets})"
+
     def version(self, number: int | None = None) -> Version:
         """Return the version with this number, by default the current one."""
         number = self._journal.last_number() if number is None else number
         return Version(**self._journal.read(number)) if number else Version(schema=self.schema)
 
-    def read(self, version: Version | None = None, months: Collection[date] | None = None) -> DataFrame:
-        """Read a version, by default the current one; given `months`, open only their partitions."""
+    def read(
+        self,
+        version: Version | None = None,
+        months: Collection[date] | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """Read a version, by default the current one; given `months` or `buckets`, open only their partitions."""
         version = version or self.version()
         if version.schema is None:
             raise NotReadyError(f"the table {self.path} has not been written yet")
-        folders = [folder for folder in version.folders if months is None or _month_of(folder) in months]
+        folders = version.folders if buckets is None else version.folders_in({*buckets, None})
+        folders = [folder for folder in folders if months is None or _month_of(folder) in months]
         return self._scan(version.schema, folders)
 
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """Name the buckets in which `rows` would lie."""
+        return {bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()}
+
     def create(self) -> Version:
         """Create the table, empty and with its declared schema, unless it exists."""
         current = self.version()
@@ -92,9 +130,23 @@ class Table:
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Add rows and leave the stored ones alone."""
-        current = self.version()
+        return self.replace_folders((), rows, **notes)
+
+    def replace_folders(self, replaced: Collection[str], rows: DataFrame, **notes) -> Version:
+        """Put `rows` in the place of some folders. If that changes no folder and no note, nothing is committed."""
+        current, replaced = self.version(), set(replaced)
         schema, folders = self._write(rows)
-        return self._commit(current, schema, current.folders + folders, notes)
+        if not (folders or replaced or notes):
+            return current
+        kept = [folder for folder in current.folders if folder not in replaced]
+        return self._commit(current, schema, kept + folders, notes)
+
+    def merge_appends(self, limit: int) -> None:
+        """In each bucket that has `limit` folders or more, merge all but the oldest, which is usually the bulk."""
+        current = self.version()
+        later = [folder for bucket in current.crowded_buckets(limit) for folder in current.folders_in({bucket})[1:]]
+        if later:
+            self.replace_folders(later, self._scan(current.schema, later))
 
     def replace_months(
         self,
@@ -150,10 +202,11 @@ class Table:
             rows = rows.drop("task_no")
         name, began = uuid.uuid4().hex, time.perf_counter()
         target = f"{self.path}/data/{name}"
-        if self.month_of:
-            monthly = rows.selectExpr("*", f"{month_start(self.month_of)} AS {_MONTH_COLUMN}")
-            monthly.write.partitionBy(_MONTH_COLUMN).parquet(target)
-            folders = [f"{name}/{month}" for month in Folder(self.spark, target).names(f"{_MONTH_COLUMN}=*")]
+        if self.month_of or self.bucket_by:
+            column = _MONTH_COLUMN if self.month_of else _BUCKET_COLUMN
+            value = month_start(self.month_of) if self.month_of else self._bucket
+            rows.selectExpr("*", f"{value} AS {column}").write.partitionBy(column).parquet(target)
+            folders = [f"{name}/{partition}" for partition in Folder(self.spark, target).names(f"{column}=*")]
         else:
             rows.write.parquet(target)
             folders = [name]
@@ -161,10 +214,16 @@ class Table:
         return schema, folders
 
     def _commit(self, current: Version, schema: str, folders: list[str], notes: dict) -> Version:
-        version = Version(current.number + 1, schema, folders, {**current.notes, **notes})
+        layout = {"buckets": self._buckets} if self.bucket_by else {}
+        version = Version(current.number + 1, schema, folders, {**current.notes, **notes, **layout})
         self._journal.add(version.number, asdict(version))
         return version
 
 
+def _bucket_of(folder: str) -> int | None:
+    _, is_bucket, number = folder.partition(f"/{_BUCKET_COLUMN}=")
+    return int(number) if is_bucket else None
+
+
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

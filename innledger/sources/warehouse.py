@@ -105,11 +105,12 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.housing_raw = self.table("bronze/housing_raw", SCHEMAS["housing_raw"], month_of="period_date")
         self.tax_raw = self.table("bronze/tax_raw", SCHEMAS["tax_raw"], month_of="period_quarter")
-        self.tax_mirror = self.table("mirror/tax_mirror", SCHEMAS["tax_mirror"])
+        self.tax_mirror = self.table("mirror/tax_mirror", SCHEMAS["tax_mirror"], bucket_by="record_hash")
         self.company_snapshot = self.table("history/company_snapshot", SCHEMAS["company_snapshot"])
         self.accommodation_snapshot = self.table("history/accommodation_snapshot", SCHEMAS["accommodation_snapshot"])
         self.silver = Layer(spark, f"{self.root}/silver")
         self.gold = Layer(spark, f"{self.root}/gold", GOLD_SORT_ORDERS)
+        self.versioned = Layer(spark, f"{self.root}/versioned", GOLD_SORT_ORDERS)
         self.latest = Layer(spark, f"{self.root}/latest")
         # Kept apart from gold, so that storage permissions can open it to readers who may not see gold.
         self.dim_company_limited = self.table("published/dim_company_limited")

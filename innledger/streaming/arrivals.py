@@ -20,7 +20,7 @@ def arrival_slots(warehouse: Warehouse) -> KeyedTable:
         "source STRING, period DATE, slot_no BIGINT, "
         "first_at TIMESTAMP, last_at TIMESTAMP, row_cnt BIGINT, payload_bytes BIGINT"
     )
-    return KeyedTable(warehouse, "streams/arrival_slots", schema, ["source", "period", "slot_no"])
+    return KeyedTable(warehouse, "streams/arrival_slots", schema, ["slot_no", "source", "period"])
 
 
 def follow_arrivals(

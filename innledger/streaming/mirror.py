@@ -5,24 +5,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.operators.grouping import newest
 from innledger.operators.joins import skew_join
+from innledger.scratch import materialize
 from innledger.sources.warehouse import Warehouse
 from innledger.streaming.runner import read_stream, start_stream
 
+_FOLDERS_PER_BUCKET = 16
+
 
 def follow_tax_mirror(warehouse: Warehouse, tax_raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append one row for each arriving hash that the mirror lacks.
 
     The mirror itself is the record of what was seen. That covers its rows from before the stream
-    and from batch jobs, and makes a repeated batch append nothing.
+    and from batch jobs, and makes a repeated batch commit nothing. A batch opens only its hashes' buckets.
     """
     mirror = warehouse.tax_mirror
 
     def append_new(batch: DataFrame) -> None:
-        # Narrowing the mirror to the batch's hashes first means that a small batch never shuffles it.
-        wanted = batch.select("record_hash").distinct()
-        held = skew_join(mirror.read().select("record_hash"), wanted, ["record_hash"], "left_semi").distinct()
-        arrived = newest(batch, ["record_hash"], ["ingested_at", "period_quarter"])
+        arrived = materialize(newest(batch, ["record_hash"], ["ingested_at", "period_quarter"]))
+        stored = mirror.read(buckets=mirror.buckets_of(arrived)).select("record_hash")
+        # Narrowing the buckets to the batch's hashes first means that a small batch never shuffles them.
+        held = skew_join(stored, arrived.select("record_hash"), ["record_hash"], "left_semi").distinct()
         mirror.append(arrived.join(held, "record_hash", "left_anti"))
+        mirror.merge_appends(_FOLDERS_PER_BUCKET)
 
     return start_stream(warehouse, "tax_mirror", tax_raw, append_new, every)
 

@@ -1,5 +1,8 @@
 """Live views of the register: capacity per region, and the state of each accommodation."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,6 +10,7 @@ from innledger.functions.keys import accommodation_key
 from innledger.functions.payload import content_hash
 from innledger.functions.text import place
 from innledger.operators.grouping import aggregate, newest, sums
+from innledger.operators.unpacking import ship_with_tasks
 from innledger.plans.facts import FACT_CAPACITIES
 from innledger.plans.latest import LISTING_ORDER
 from innledger.plans.listings import listings
@@ -14,7 +18,9 @@ from innledger.sources.keyed import KeyedTable
 from innledger.sources.warehouse import Warehouse
 from innledger.streaming.runner import read_stream, start_stream
 
-_LANES = 1024
+ship_with_tasks(__name__)
+
+_PAYLOAD = ["period_date", "digest"]
 _STATE = ("type", "stars", "beds_total")
 _STATE_TYPES = "type STRING, stars INT, beds_total INT"
 
@@ -37,13 +43,17 @@ def follow_regional_capacity(warehouse: Warehouse, housing_raw: DataFrame, every
         f"{place('region')} AS region",
         *(f"greatest({name}, 0) AS {name}" for name in FACT_CAPACITIES),
     )
-    # Dropping duplicates combines nothing before its shuffle, so a flood of copies is first thinned out in lanes.
-    lanes = listed.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
-    distinct = lanes.dropDuplicates(["period_date", "digest", "lane"]).dropDuplicates(["period_date", "digest"])
+    distinct = listed.mapInArrow(_thin_out, listed.schema).dropDuplicates(_PAYLOAD)
     totals = aggregate(distinct, ["period_date", "region"], "count(*) AS listings_cnt", *sums(*FACT_CAPACITIES))
     return start_stream(warehouse, "regional_capacity", totals, regional_capacity(warehouse).upsert, every)
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies within each batch. A stream's own deduplication combines nothing before its shuffle."""
+    for batch in batches:
+        yield batch.filter(~batch.select(_PAYLOAD).to_pandas(date_as_object=False).duplicated().to_numpy())
+
+
 def accommodation_states(warehouse: Warehouse) -> KeyedTable:
     """Return the stored current state of each accommodation."""
     schema = (

@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from innledger.sources.schemas import SCHEMAS
 from innledger.sources.warehouse import Warehouse
 
+# Streams never drop late rows, so their state is kept on disk unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10000) -> DataFrame:
     """Stream `<name>.parquet`, a file or a folder into which files land, with its declared schema."""
@@ -24,6 +32,9 @@ def start_stream(
     With `every`, such as '5 minutes', the stream keeps running; without, it ends once it has caught
     up. After a stop Spark passes the last batch again, so `apply` has to be idempotent.
     """
+    settings = updates.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _batch_id: apply(batch))

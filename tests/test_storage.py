@@ -111,7 +111,28 @@ def test_upserts_and_deletes_hold_across_folding(spark, warehouse):
         table.upsert(spark.createDataFrame(list(change.items()), "key INT, value INT"), delete_if="value IS NULL")
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         assert values(table.read()) == sorted(expected.items(), key=str)
-        assert len(table.log.version().folders) <= 3
+        assert not table.log.version().crowded_buckets(4)
+
+
+def test_a_change_opens_only_its_own_bucket_and_no_change_commits_nothing(spark, warehouse):
+    table = KeyedTable(warehouse, "keyed", "key INT, value INT", ["key"])
+    table.upsert(spark.range(100).selectExpr("id AS key", "0 AS value"))
+    table.upsert(spark.range(1).selectExpr("7 AS key", "1 AS value"))
+    touched, before = table.touched_groups("key"), table.log.version()
+    assert [(row.key, row.value) for row in touched.collect()] == [(7, 1)]
+    assert len({file.split("/")[-2] for file in touched.inputFiles()}) == 1 < len(before.folders) - 1
+    table.upsert(table.read().limit(0))
+    assert table.log.version() == before and table.touched_groups("key").isEmpty()
+
+
+def test_appends_to_a_bucket_are_merged_without_rewriting_its_bulk(spark, warehouse):
+    table = warehouse.table("bucketed", "key INT, value INT", bucket_by="key")
+    bulk = table.replace(spark.range(100).selectExpr("id AS key", "0 AS value"))
+    for value in (1, 2, 3):
+        table.append(spark.range(1).selectExpr("7 AS key", f"{value} AS value"))
+        table.merge_appends(3)
+    assert len(table.version().folders) == len(bulk.folders) + 1
+    assert values(table.added_since(bulk)) == [(7, 1), (7, 2), (7, 3)]
 
 
 def fake_cluster(settings: dict):

@@ -96,6 +96,14 @@ def test_mirror_stream_after_uneven_delivery(warehouse, odd_dir):
     assert set(before.folders) < set(warehouse.tax_mirror.version().folders)
 
 
+def test_a_batch_of_known_hashes_commits_nothing(warehouse):
+    landing = Landing(warehouse, follow_tax_mirror, ["tax_raw"])
+    for _ in range(2):
+        landing.land("tax_raw", [filing(1, 2025)])
+        landing.catch_up()
+    assert warehouse.tax_mirror.version().number == 1
+
+
 def test_rows_come_and_go_as_either_side_changes(warehouse):
     landing = Landing(warehouse, turnover.follow_turnover_per_bed, BOTH)
 
