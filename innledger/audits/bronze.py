@@ -51,7 +51,7 @@ def payload_shapes(bronze: DataFrame) -> DataFrame:
         WHEN type = 'DOUBLE' THEN if(isnan(double(value)), 'missing', 'number')
         WHEN type = 'BIGINT' OR startswith(type, 'DECIMAL') THEN 'number'
         WHEN type = 'VOID' THEN 'missing' END)[0]"""
-    shape = f"""inline(transform(array({json_object("raw_json", "MAP<STRING, VARIANT>")}), fields -> struct(
+    shape = f"""inline(transform(array({json_object("raw_json")}), fields -> struct(
         map_keys(fields) AS keys, transform(map_values(fields), value -> {kind}) AS kinds)))"""
     shaped = bronze.selectExpr("source", "period", shape).where("keys IS NOT NULL")
     return aggregate(shaped, shaped.columns, "count(*) AS payloads_cnt")

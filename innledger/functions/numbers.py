@@ -4,12 +4,15 @@ _ENDINGS = ", ".join(str(ord(character)) for character in "0123456789.")
 
 
 def number(text: str) -> str:
-    """Read decimal text as a double.
+    """Read decimal text as a finite double.
 
-    A bare cast would also take 'NaN', 'inf' and '2F', and is slow to reject a word. Asking for a
-    final digit or point rules those out at a fraction of the cost of a pattern.
+    A bare cast would also take 'NaN', 'inf', '2F' and '0x1p3', and is slow to reject a word. Asking for
+    a final digit or point and no x rules those out at a fraction of the cost of a pattern.
     """
-    return f"if(ascii(substr(rtrim({text}), -1)) IN ({_ENDINGS}), try_cast({text} AS DOUBLE), NULL)"
+    is_hex = f"contains({text}, 'x') OR contains({text}, 'X')"
+    is_decimal = f"ascii(substr(rtrim({text}), -1)) IN ({_ENDINGS}) AND NOT ({is_hex})"
+    # The remainder by infinity is the number itself, or NaN if it has overflowed.
+    return f"if({is_decimal}, nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL), NULL)"
 
 
 def whole(value: str) -> str:

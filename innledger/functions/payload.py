@@ -1,30 +1,41 @@
 """Reading and writing the flat JSON objects that bronze rows carry."""
 
+import uuid
+from collections.abc import Iterable
+
 from innledger.functions.numbers import number
-from innledger.functions.sql import literal
+from innledger.functions.sql import identifier, literal
 
 # From the previous match, over plain characters and whole strings, up to the next bare NaN.
 _UP_TO_BARE_NAN = r"""r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'"""
-_RESPELLED = r"""r'^(?:"NaN"|"-?Infinity"|-?[0-9]\.[0-9]+E-?[0-9]+)\z'"""
+# Likewise from the start up to a bare Infinity or INF.
+_UP_TO_BARE_INFINITY = r"""r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'"""
+_RESPELLED = r"""r'^(?:"NaN"|"-?Infinity"|-?[0-9]\.[0-9]+E-?[0-9]+|(?=.{16})-?[0-9]+\.[0-9]+)\z'"""
 # Room for every decimal place that a double can have.
 _PLAIN_DECIMAL = "concat('0.0', repeat('#', 340))"
+# Keys of the envelope, which no payload can know and so cannot forge.
+_FIELDS, _SEAL = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("fields", "seal"))
 
 
-def json_object(text: str, fields_type: str, allow_nan: bool = True) -> str:
-    """Parse `text` as a struct or map of `fields_type`; null unless all of it is one JSON object.
+def json_object(text: str, keys: Iterable[str] | None = None) -> str:
+    """Parse `text`; null unless all of it is one JSON object, in which a bare NaN is allowed.
 
-    `from_json` alone ignores trailing text and keeps the fields read before an error. Parsing the
-    text inside an envelope that has to close properly reveals both.
+    The result is a struct of the `keys` as text and one spare field, or without `keys` a map to variants.
+    `from_json` alone ignores trailing text and keeps the fields read before an error. The text is
+    therefore parsed as the first of two elements of an array, and the second has to be found in its place.
     """
-    envelope = f"""concat('{{"fields":', {text}, ',"closed":true}}')"""
-    schema = literal(f"fields {fields_type}, closed BOOLEAN, damage STRING")
-    options = (
-        "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage', "
-        f"'allowNonNumericNumbers', '{str(allow_nan).lower()}')"
-    )
+    element = "MAP<STRING, VARIANT>"
+    if keys is not None:
+        element = f"STRUCT<{', '.join(f'{identifier(key)}: STRING' for key in (*keys, _SEAL))}>"
+    envelope = f"""concat('{{"{_FIELDS}":[', {text}, ',{{"{_SEAL}":"."}}]}}')"""
+    schema = literal(f"{_FIELDS} ARRAY<{element}>, damage STRING")
+    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
+    elements = f"envelope.{_FIELDS}"
+    is_whole = f"envelope.damage IS NULL AND size({elements}) = 2 AND get({elements}, 1).{_SEAL} IS NOT NULL"
+    has_infinity = f"(contains({text}, 'Infinity') OR contains({text}, 'INF')) AND {text} RLIKE {_UP_TO_BARE_INFINITY}"
     return f"""transform(
         array(from_json({envelope}, {schema}, {options})),
-        envelope -> if(envelope.closed AND envelope.damage IS NULL, envelope.fields, NULL))[0]"""
+        envelope -> if({is_whole} AND NOT ({has_infinity}), get({elements}, 0), NULL))[0]"""
 
 
 def field_text(value: str, key: str, payload: str) -> str:
@@ -35,11 +46,15 @@ def field_text(value: str, key: str, payload: str) -> str:
     Most texts begin with a letter and are passed after one comparison.
     """
     has_lookalike = rf"""contains({payload}, concat('"', replace({value}, '"', r'\"'), '"'))"""
-    is_string = f"schema_of_variant(from_json({payload}, 'MAP<STRING, VARIANT>')[{key}]) = 'STRING'"
-    is_bare = f"NOT ({has_lookalike} AND {is_string})"
+    typed = f"from_json({payload}, 'MAP<STRING, VARIANT>')[{key}]"
+    is_bare = f"NOT ({has_lookalike} AND schema_of_variant({typed}) = 'STRING')"
+    # A double holds 15 digits for sure, and a variant up to 38.
+    is_long = f"(length({value}) >= 16 OR abs({number(value)}) >= 1e15)"
+    plain = rf"""if({is_long} AND startswith(schema_of_variant({typed}), 'DECIMAL'),
+        regexp_replace(to_json({typed}), r'^[^.]+\z', '$0.0'), format_number({number(value)}, {_PLAIN_DECIMAL}))"""
     return f"""CASE
         WHEN coalesce({value} >= 'A', true) THEN {value}
-        WHEN {value} RLIKE {_RESPELLED} AND {is_bare} THEN format_number({number(value)}, {_PLAIN_DECIMAL})
+        WHEN {value} RLIKE {_RESPELLED} AND {is_bare} THEN {plain}
         WHEN {value} <> '' THEN {value} END"""
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from innledger.functions.numbers import number
 from innledger.functions.payload import field_text, json_object
-from innledger.functions.sql import identifier, string_array
+from innledger.functions.sql import string_array
 from innledger.parallelism import spread
 
 
@@ -23,7 +23,7 @@ def with_fields(
     """
     # Keys may differ only in case, which Spark's field names may not, so fields go by position.
     slots = {key: f"slot_{at}" for at, key in enumerate(dict.fromkeys([*texts.values(), *numbers.values()]))}
-    parsed = f"CAST({json_object(payload, _strings(map(identifier, slots)))} AS {_strings(slots.values())})"
+    parsed = f"CAST({json_object(payload, slots)} AS {_strings([*slots.values(), 'spare'])})"
 
     def values(keys: Iterable[str]) -> str:
         return f"CAST(array({', '.join(f'document.{slots[key]}' for key in keys)}) AS ARRAY<STRING>)"

@@ -48,7 +48,7 @@ def compact_bronze(warehouse: Warehouse, rows_of: Callable[[Feed], DataFrame] |
 
 def repaired_payloads(bronze: DataFrame) -> DataFrame:
     """Turn bare NaN into null and hash again; the results are null where that gives no JSON object."""
-    is_valid = f"{json_object('repaired', 'STRUCT<any_field: STRING>', allow_nan=False)} IS NOT NULL"
+    is_valid = f"{json_object('raw_json', keys=())} IS NOT NULL"
     return (
         bronze.selectExpr("*", f"{nan_to_null('raw_json')} AS repaired")
         .selectExpr("*", f"if({is_valid}, repaired, NULL) AS clean_json")
