@@ -13,6 +13,7 @@ from innledger.functions.numbers import ratio
 from innledger.functions.sql import is_in
 from innledger.operators.grouping import aggregate, sums
 from innledger.operators.joins import skew_join
+from innledger.plans.dimensions import current_owners, owner_features
 from innledger.plans.star import open_star
 
 Star = Mapping[str, DataFrame]
@@ -39,10 +40,15 @@ def by_type(star: Star, measure: str, name: str) -> DataFrame:
 
 
 def by_feature(star: Star) -> DataFrame:
-    """Give turnover per bed by feature and quarter; a pairing counts in full under each of its features."""
-    totals = aggregate(pairings(star), ["accommodation_sk", "quarter_sk"], *sums("turnover_eur", "beds_total"))
-    links = star["bridge_accommodation_feature"].selectExpr("accommodation_sk", "feature")
-    featured = totals.join(links, "accommodation_sk")
+    """Give turnover per bed by feature and quarter; a pairing counts in full under each of its features.
+
+    The bridge gives all accommodations of an owner the same features. Totals per owner therefore meet
+    the owner's features, and accommodations are never multiplied by them.
+    """
+    owners = current_owners(star["dim_accommodation"])
+    owned = skew_join(pairings(star), owners.select("accommodation_sk", "codes"), ["accommodation_sk"])
+    totals = aggregate(owned, ["codes", "quarter_sk"], *sums("turnover_eur", "beds_total"))
+    featured = skew_join(owner_features(owners, star["stg_housing_features"]), totals, ["codes"])
     return _best_first(_per_bed(featured, ["feature"], "turnover_eur", "turnover_per_bed"), "turnover_per_bed")
 
 
@@ -80,7 +86,7 @@ def turnover_per_bed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_per_bed_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features go with higher turnover per bed, quarter by quarter?"""
-    return by_feature(open_star(spark, data_dir, *_FACTS, "bridge_accommodation_feature"))
+    return by_feature(open_star(spark, data_dir, *_FACTS, "dim_accommodation", "stg_housing_features"))
 
 
 def company_performance(spark: SparkSession, data_dir: str, company_ids: Collection[str] | None = None) -> DataFrame:

@@ -9,15 +9,10 @@ from innledger.functions.periods import quarter_key
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import skew_join
-from innledger.plans.filings import IDENTITY_INPUTS, by_quarter
-from innledger.plans.latest import (
-    QUARTER_INPUTS,
-    accommodation_quarters,
-    company_quarters,
-    read_accommodation_quarters,
-    read_company_quarters,
-)
-from innledger.plans.star import DerivedStar, open_star, released_tables
+from innledger.plans.filings import IDENTITY_INPUTS, by_quarter, filings
+from innledger.plans.latest import QUARTER_INPUTS, accommodation_quarters, company_quarters
+from innledger.plans.listings import listings
+from innledger.plans.star import DerivedStar, open_star, released_bronze, released_tables
 
 _CAPACITY_FACT = "fact_accommodation_snapshot"
 _FINANCIAL_FACT = "fact_company_quarter"
@@ -77,13 +72,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = [_CAPACITY_FACT, _FINANCIAL_FACT]
     if star := released_tables(spark, data_dir, *facts, "stg_housing_accommodation", "stg_tax_company_quarter"):
         listed, quarters = star["stg_housing_accommodation"], star["stg_tax_company_quarter"]
-        latest_beds = read_accommodation_quarters(spark, data_dir, "beds_total")
-        latest_turnover = read_company_quarters(spark, data_dir, "turnover_eur")
+        housing_raw, tax_raw = released_bronze(spark, data_dir)
+        loaded = listings(housing_raw, *QUARTER_INPUTS, "beds_total")
+        filed = filings(tax_raw, *IDENTITY_INPUTS, "turnover_eur")
     else:
         star = DerivedStar(spark, data_dir, facts, more_listed=[QUARTER_INPUTS], more_filed=[IDENTITY_INPUTS])
         listed, quarters = star.listed, by_quarter(star.filed)
-        latest_beds = accommodation_quarters(star.listed, "beds_total")
-        latest_turnover = company_quarters(star.filed, "turnover_eur")
+        loaded, filed = star.listed, star.filed
+    latest_beds, latest_turnover = accommodation_quarters(loaded, "beds_total"), company_quarters(filed, "turnover_eur")
 
     beds = listed.selectExpr("*", "reporting_quarter_sk AS quarter_sk", "property_bk AS code")
     turnover = quarters.selectExpr("*", f"{quarter_key('year', 'quarter')} AS quarter_sk", "registry_code AS code")

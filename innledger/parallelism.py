@@ -7,10 +7,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Compressed bytes: below the first a shuffle costs more than it saves, above the second scans split well.
-_WORTH_A_SHUFFLE = 2**20
-_ENOUGH_PER_CORE = 2 * 2**20
-
 
 def task_count(spark: SparkSession) -> int:
     """Return the partitions for a shuffle ahead of costly work, which Spark should not merge by size."""
@@ -18,16 +14,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table's rows to all cores ahead of costly work on each; leave a large table alone.
+    """Deal scanned rows to all cores ahead of costly work on each, if the scan has fewer tasks than there are cores.
 
     Spark splits a scan by its compressed size, so a file of a few megabytes goes to a single task.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    leaves_cores_idle = _WORTH_A_SHUFFLE <= size < cores * _ENOUGH_PER_CORE and len(rows.inputFiles()) < cores / 2
-    return rows.repartition(cores) if leaves_cores_idle else rows
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.functions.keys import accommodation_key, surrogate_key
 from innledger.functions.periods import FIRST_YEAR, LAST_YEAR, quarter_key_at, quarter_start, utc_midnight
 from innledger.functions.text import digits, label, place
-from innledger.operators.joins import salted_join
+from innledger.operators.grouping import aggregate
+from innledger.operators.joins import salted_join, skew_join
 from innledger.plans.snapshots import COMPANIES
 
 # An open version is shown as ending at the end of time; any version ending in that year is current.
@@ -58,20 +59,27 @@ def calendar_dimension(spark: SparkSession) -> DataFrame:
     )
 
 
+def current_owners(dim_accommodation: DataFrame) -> DataFrame:
+    """Give each current accommodation its `codes`: one, or a few if its key has several '|' to be read at."""
+    current = dim_accommodation.where("is_current = 1")
+    codes = "sort_array(collect_set(property_bk_norm)) AS codes"
+    return aggregate(current, ["accommodation_sk", "accommodation_bk"], codes)
+
+
+def owner_features(owners: DataFrame, features: DataFrame) -> DataFrame:
+    """Pair the `codes` of `current_owners`, once each, with every `feature` staged under one of them."""
+    single = owners.select("codes").distinct().selectExpr("codes", "explode(codes) AS code")
+    offered = features.selectExpr("lower(property_bk) AS code", "lower(feature_name) AS feature")
+    return skew_join(offered, single, ["code"]).select("codes", "feature").distinct()
+
+
 def feature_bridge(dim_accommodation: DataFrame, features: DataFrame) -> DataFrame:
     """Build `bridge_accommodation_feature`: a current accommodation gets all features of its company.
 
-    Both sides are made distinct first, and a large company's accommodations are salted, since each
-    of them is paired with every one of its features.
+    Both sides are distinct before they multiply, so the links need no shuffle of their own. A large
+    company's accommodations are salted, since each of them is paired with every one of its features.
     """
-    current = dim_accommodation.where("is_current = 1")
-    accommodations = current.selectExpr("accommodation_sk", "accommodation_bk", "property_bk_norm").distinct()
-    offered = (
-        features.selectExpr("lower(property_bk) AS property_bk_norm", "lower(feature_name) AS feature")
-        .distinct()
-        .selectExpr("*", f"{surrogate_key('feature')} AS feature_sk")
-    )
-    # Links repeat only for a key that two codes can spell. Removing those by accommodation leaves the
-    # bridge partitioned the way that questions join it.
-    links = salted_join(accommodations, offered, ["property_bk_norm"]).repartition("accommodation_sk")
-    return links.selectExpr("accommodation_sk", "feature_sk", "accommodation_bk", "feature").distinct()
+    owners = current_owners(dim_accommodation)
+    offered = owner_features(owners, features).selectExpr("*", f"{surrogate_key('feature')} AS feature_sk")
+    links = salted_join(owners, offered, ["codes"])
+    return links.select("accommodation_sk", "feature_sk", "accommodation_bk", "feature")

@@ -23,6 +23,7 @@ from innledger.plans.filings import (
     read_filings,
 )
 from innledger.plans.listings import CAPACITIES, FEATURE_INPUTS, listings, own_features, read_listings
+from innledger.plans.silver import parsed_listings
 from innledger.scratch import materialize
 from innledger.sources.warehouse import Release, Warehouse
 
@@ -42,10 +43,10 @@ _CLEANED = {
 }
 
 
-def newest_filings(filed: DataFrame, *values: str) -> DataFrame:
+def newest_filings(filed: DataFrame, *values: str, per: Sequence[str] = ()) -> DataFrame:
     """Keep each company's newest filing of each calendar year, with `values`. Works on streams too."""
-    narrow = filed.selectExpr(*dict.fromkeys([*IDENTITY_INPUTS, *values]))
-    return newest(company_filings(narrow), ["company_id", "year"], FILING_ORDER)
+    narrow = filed.selectExpr(*dict.fromkeys([*IDENTITY_INPUTS, *values, *per]))
+    return newest(company_filings(narrow), ["company_id", "year", *per], FILING_ORDER)
 
 
 def filing_quarters(newest_filed: DataFrame, *values: str) -> DataFrame:
@@ -55,28 +56,28 @@ def filing_quarters(newest_filed: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def company_quarters(filed: DataFrame, *values: str) -> DataFrame:
+def company_quarters(filed: DataFrame, *values: str, per: Sequence[str] = ()) -> DataFrame:
     """Return `values` per company and quarter from the year's newest filing.
 
     A quarter is left out if that filing has none of the measures among `values` for it; older
-    publications never fill the gap.
+    publications never fill the gap. Rows that differ in the columns `per` are kept apart.
     """
-    return filing_quarters(newest_filings(filed, *values), *values).where("reported").drop("reported")
+    return filing_quarters(newest_filings(filed, *values, per=per), *values, *per).where("reported").drop("reported")
 
 
-def accommodation_quarters(listed: DataFrame, *values: str) -> DataFrame:
+def accommodation_quarters(listed: DataFrame, *values: str, per: Sequence[str] = ()) -> DataFrame:
     """Return `company_id` and cleaned `values` per accommodation and quarter from its newest listing.
 
-    Works on streams too.
+    Rows that differ in the columns `per` are kept apart. Works on streams too.
     """
     keyed = listed.where("property_bk IS NOT NULL").selectExpr(
         f"{accommodation_key()} AS accommodation_bk",
         "reporting_quarter_sk AS quarter_sk",
         "registry_code AS company_id",
-        *dict.fromkeys([*LISTING_ORDER, *values]),
+        *dict.fromkeys([*LISTING_ORDER, *values, *per]),
     )
-    return newest(keyed, ["accommodation_bk", "quarter_sk"], LISTING_ORDER).selectExpr(
-        "accommodation_bk", "quarter_sk", "company_id", *projection(values, _CLEANED)
+    return newest(keyed, ["accommodation_bk", "quarter_sk", *per], LISTING_ORDER).selectExpr(
+        "accommodation_bk", "quarter_sk", "company_id", *projection(values, _CLEANED), *per
     )
 
 
@@ -86,7 +87,9 @@ def build_latest(warehouse: Warehouse) -> Release:
     if warehouse.latest.is_built_from(versions):
         return warehouse.latest.ready()
     housing_raw, tax_raw = warehouse.read_bronze(versions)
-    listed = materialize(listings(housing_raw, *QUARTER_INPUTS, *ACCOMMODATION_QUARTER_VALUES, *FEATURE_INPUTS))
+    listed = parsed_listings(warehouse, versions)
+    if listed is None:
+        listed = materialize(listings(housing_raw, *QUARTER_INPUTS, *ACCOMMODATION_QUARTER_VALUES, *FEATURE_INPUTS))
     filed = filings(tax_raw, *IDENTITY_INPUTS, *COMPANY_QUARTER_VALUES)
     stored = warehouse.latest.store(
         company_quarters=lambda: company_quarters(filed, *COMPANY_QUARTER_VALUES),

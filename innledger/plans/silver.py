@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, last_known, union_all
+from innledger.parallelism import in_parallel
 from innledger.plans.filings import ATTRIBUTES, STAGED_INPUTS, filings, read_filings, staged_quarters
-from innledger.plans.listings import FEATURE_INPUTS, listings, read_listings, staged_features
+from innledger.plans.listings import FEATURE_INPUTS, STAGED_COLUMNS, listings, read_listings, staged_features
 from innledger.sources.warehouse import Layer, Release, Warehouse, read_input
 
+# The one parse of the register that a build makes. It is stored beside the released tables.
+_PARSED = "parsed_listings"
+_PARSED_COLUMNS = (*STAGED_COLUMNS, *FEATURE_INPUTS, "record_hash")
+
 CONTACTS = ("website", "email", "phone", "address")
 
 # The columns that `latest_companies` reads from the tax side and from the register.
@@ -58,15 +63,26 @@ def read_latest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(silver: Layer, housing_raw: DataFrame, tax_raw: DataFrame, inputs: dict) -> Release:
     """Replace the four tables in dependency order, and release them only once all are written."""
-    staged = silver.store(
-        stg_tax_company_quarter=lambda: staged_quarters(filings(tax_raw, *STAGED_INPUTS)),
-        stg_housing_accommodation=lambda: listings(housing_raw),
-        stg_housing_features=lambda: staged_features(listings(housing_raw, *FEATURE_INPUTS)),
+    quarters, parsed = silver.table("stg_tax_company_quarter"), silver.table(_PARSED)
+    filed, listed = in_parallel(
+        silver.spark,
+        lambda: quarters.rebuilt(staged_quarters(filings(tax_raw, *STAGED_INPUTS))),
+        lambda: parsed.read(parsed.replace(listings(housing_raw, *_PARSED_COLUMNS), inputs=inputs)),
+    )
+    silver.store(
+        stg_housing_accommodation=lambda: listed.selectExpr(*STAGED_COLUMNS),
+        stg_housing_features=lambda: staged_features(listed),
+        # A filing's four quarters share its attributes, so one of them stands for all.
+        stg_company_latest=lambda: latest_companies(filed.where("quarter = 1"), listed),
     )
-    # A filing's four quarters share its attributes, so one of them stands for all.
-    filed = staged["stg_tax_company_quarter"].where("quarter = 1")
-    silver.table("stg_company_latest").replace(latest_companies(filed, staged["stg_housing_accommodation"]))
-    return silver.release([*staged, "stg_company_latest"], inputs)
+    return silver.release(list(_SUMMARIES), inputs)
+
+
+def parsed_listings(warehouse: Warehouse, versions: dict[str, int]) -> DataFrame | None:
+    """Return the register's listings as a silver build parsed them, if that was from these bronze versions."""
+    table = warehouse.silver.table(_PARSED)
+    version = table.version()
+    return table.read(version) if version.notes.get("inputs") == versions else None
 
 
 def build_silver(warehouse: Warehouse, force: bool = False) -> Release:

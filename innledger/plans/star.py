@@ -23,12 +23,14 @@ from innledger.plans.listings import FEATURE_INPUTS, read_listings, staged_featu
 from innledger.plans.silver import ATTRIBUTE_INPUTS, CONTACT_INPUTS, latest_companies
 from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, TRACKED_INPUTS, accommodation_source, company_source
 from innledger.scratch import materialize
+from innledger.sources.schemas import FEEDS
 from innledger.sources.warehouse import Warehouse, read_input
 
 Reads = Sequence[tuple[str, ...]]
 
-# Gold table -> the column sets that deriving it reads from listings, and from filings.
+# Table -> the column sets that deriving it reads from listings, and from filings.
 _READS: dict[str, tuple[Reads, Reads]] = {
+    "stg_housing_features": ([FEATURE_INPUTS], []),
     "dim_company": ([CONTACT_INPUTS], [ATTRIBUTE_INPUTS]),
     "dim_accommodation": ([TRACKED_INPUTS], []),
     "dim_feature": ([FEATURE_INPUTS], []),
@@ -63,6 +65,10 @@ class DerivedStar:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def stg_housing_features(self) -> DataFrame:
+        return staged_features(self.listed)
+
     @cached_property
     def dim_company(self) -> DataFrame:
         source = company_source(latest_companies(self.filed, self.listed))
@@ -75,7 +81,7 @@ class DerivedStar:
 
     @cached_property
     def dim_feature(self) -> DataFrame:
-        return feature_dimension(staged_features(self.listed))
+        return feature_dimension(self.stg_housing_features)
 
     @cached_property
     def dim_geography(self) -> DataFrame:
@@ -87,7 +93,7 @@ class DerivedStar:
 
     @cached_property
     def bridge_accommodation_feature(self) -> DataFrame:
-        return feature_bridge(self.dim_accommodation, staged_features(self.listed))
+        return feature_bridge(self.dim_accommodation, self.stg_housing_features)
 
     @cached_property
     def fact_company_quarter(self) -> DataFrame:
@@ -115,6 +121,15 @@ def released_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str
     return warehouse.silver.read(silver, names) | warehouse.gold.read(gold, names)
 
 
+def released_bronze(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Read the register's and the tax table as they were when a warehouse's released gold was built from them."""
+    warehouse = Warehouse(spark, data_dir)
+    inputs = warehouse.silver.release_no(warehouse.gold.ready().inputs["silver"]).inputs
+    if "data_dir" in inputs:
+        return [read_input(spark, inputs["data_dir"], feed.table) for feed in FEEDS]
+    return warehouse.read_bronze(inputs)
+
+
 def open_star(spark: SparkSession, data_dir: str, *names: str, reread: bool = False) -> dict[str, DataFrame]:
     """Return the named gold tables: the released ones if `data_dir` is a built warehouse, else derived.
 

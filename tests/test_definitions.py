@@ -5,6 +5,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from innledger.catalog import all_queries
 from innledger.definitions import defined_queries
+from tests.support.plans import plan_of, recorded_writes
 from tests.support.tables import assert_same_rows, by_definition
 
 QUERIES = all_queries()
@@ -19,8 +20,14 @@ ORDERS = {
 }
 
 
+@pytest.fixture(scope="module")
+def stored_plans():
+    with recorded_writes() as plans:
+        yield plans
+
+
 @pytest.mark.parametrize("name", [name for name in defined_queries() if name in QUERIES])
-def test_query_equals_its_definition(spark, odd_dir, name, side_by_side, capsys):
+def test_query_equals_its_definition(spark, odd_dir, name, side_by_side, stored_plans):
     def evaluate(query: str):
         rows = QUERIES[query](spark, odd_dir)
         return rows, rows.toArrow(), by_definition(query, odd_dir)
@@ -30,7 +37,5 @@ def test_query_equals_its_definition(spark, odd_dir, name, side_by_side, capsys)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, expected)
     assert name not in ORDERS or actual.equals(actual.sort_by(ORDERS[name]))
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    for plan in (plan_of(result), *stored_plans):
+        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython")), plan

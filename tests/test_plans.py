@@ -7,6 +7,10 @@ import pytest
 from innledger.analytics.markets import top_operators_by_region
 from innledger.audits.bronze import bronze_load_check
 from innledger.catalog import all_queries
+from innledger.plans.latest import build_latest
+from innledger.plans.silver import build_silver
+from innledger.plans.star import bridge_accommodation_feature
+from tests.support.plans import recorded_writes
 
 
 def executed(rows):
@@ -38,6 +42,22 @@ def test_each_bronze_table_is_parsed_once(spark, tiny_dir, capsys, side_by_side,
     assert final_plan(rows, capsys).count("from_json(StructField(fields") == tables_cnt, name
 
 
+def test_a_build_parses_the_register_once(warehouse, tiny_dir):
+    warehouse.adopt(tiny_dir, "housing_raw", "tax_raw")
+    with recorded_writes() as plans:
+        build_silver(warehouse)
+        build_latest(warehouse)
+    scans = re.findall(r"FileScan parquet \[(.*?)]", "".join(plans))
+    assert sum("period_date" in columns and "raw_json" in columns for columns in scans) == 1
+    assert not any("ExistingRDD" in plan for plan in plans)
+
+
+def test_the_bridge_is_shuffled_only_to_be_sorted(spark, tiny_dir):
+    with recorded_writes() as plans:
+        bridge_accommodation_feature(spark, tiny_dir)
+    assert re.findall(r"Exchange (\w+)", plans[-1].split("Join")[0]) == ["rangepartitioning"]
+
+
 def test_the_load_check_reads_no_payloads(spark, tiny_dir, capsys):
     plan = final_plan(executed(bronze_load_check(spark, tiny_dir)), capsys)
     scans = re.findall(r"FileScan parquet \[(.*?)]", plan)
