@@ -24,8 +24,8 @@ from innledger.parallelism import in_parallel
 from innledger.scratch import materialize
 from innledger.sources.register_files import register_deliveries
 from innledger.sources.schemas import HOUSING, TAX, Feed
-from innledger.sources.tables import Table
-from innledger.sources.tax_extracts import LOAD_MODES, tax_deliveries
+from innledger.sources.tables import Table, Version
+from innledger.sources.tax_extracts import LOAD_MODES, file_deliveries, tax_deliveries
 from innledger.sources.vocabulary import (
     CAPACITY_KEYS,
     CODE_KEY,
@@ -158,9 +158,22 @@ def checked_periods(table: Table) -> list[date]:
     return sorted(map(date.fromisoformat, table.version().notes.get("loads", {})))
 
 
-def has_checked_load(table: Table) -> bool:
-    """Tell whether a bronze table holds a load that was checked here, or where it was adopted from."""
-    return not table.version().notes.keys().isdisjoint({"loads", "adopted_from"})
+def loaded_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Read a feed's `checked_periods`."""
+    table = warehouse.bronze(feed)
+    periods = checked_periods(table)
+    return table.read(months=periods).where(is_in(feed.period, periods))
+
+
+def latest_period_fault(warehouse: Warehouse, feed: Feed) -> str | None:
+    """Check a feed's latest stored period, and say what is wrong if there is none or it repeats a hash."""
+    table = warehouse.bronze(feed)
+    last_month = table.read(months=sorted(table.version().months_changed_since(Version()))[-1:])
+    repeats = "count(record_hash) - count(DISTINCT record_hash) AS repeats"
+    latest = aggregate(last_month, [feed.period], repeats).orderBy(F.desc(feed.period)).first()
+    if latest is None:
+        return "no period is stored"
+    return f"{latest[feed.period]} has {latest.repeats} repeated hashes" if latest.repeats else None
 
 
 def load_housing_run(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> int:
@@ -181,12 +194,22 @@ def load_tax_run(
     """
     pages = pages.where(f"run_at = {literal(run_at)}")
     if which is not None:
-        if which not in LOAD_MODES:
-            raise ValueError(f"which must be one of {LOAD_MODES}, not {which!r}")
-        pages = pages.withColumn("which", F.lit(which))
+        pages = pages.withColumn("which", F.lit(_load_mode(which)))
     return _rows_loaded(load_runs(warehouse, TAX, prepare_tax(pages, files)), run_at)
 
 
+def load_tax_files(
+    warehouse: Warehouse,
+    paths: Sequence[str],
+    run_at: datetime,
+    which: str = "both",
+    source_urls: DataFrame | None = None,
+) -> int:
+    """Load plain CSV extracts as one run, with the outcomes of `load_housing_run`; see `file_deliveries`."""
+    deliveries = file_deliveries(warehouse.spark, paths, run_at, _load_mode(which), source_urls)
+    return _rows_loaded(load_runs(warehouse, TAX, materialize(distinct_records(TAX, deliveries))), run_at)
+
+
 def load_waiting(warehouse: Warehouse, downloads_dir: str, feed: Feed) -> list[Run]:
     """Load all of a feed's runs that wait in a data folder; a failed run does not stop the others."""
     return load_runs(warehouse, feed, _prepare_waiting(warehouse.spark, downloads_dir, feed))
@@ -201,12 +224,16 @@ def housing_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_quarterly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all waiting tax extracts into a copy of bronze and return the quarters that were written."""
-    stored = _load_into_copy(spark, data_dir, TAX)
+    return with_tax_summary(_load_into_copy(spark, data_dir, TAX)).drop("name")
+
+
+def with_tax_summary(stored: DataFrame) -> DataFrame:
+    """Add to bronze tax rows the `registry_code`, `name`, `year` and whole year's `turnover_eur` of their payloads."""
     turnovers = {f"turnover_{quarter}": MEASURE_KEYS["turnover_eur", quarter] for quarter in QUARTER_NUMERALS}
-    fields = with_fields(stored, {"registry_code": TAX_TEXT_KEYS["registry_code"]}, {"year": YEAR_KEY, **turnovers})
-    return fields.selectExpr(
+    texts = {"registry_code": TAX_TEXT_KEYS["registry_code"], "name": TAX_TEXT_KEYS["company_name"]}
+    return with_fields(stored, texts, {"year": YEAR_KEY, **turnovers}).selectExpr(
         *stored.columns,
-        "registry_code",
+        *texts,
         f"{whole('year')} AS year",
         f"{' + '.join(f'coalesce({column}, 0)' for column in turnovers)} AS turnover_eur",
     )
@@ -223,6 +250,12 @@ def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(reports).drop("fingerprint")
 
 
+def _load_mode(which: str) -> str:
+    if which not in LOAD_MODES:
+        raise ValueError(f"which must be one of {LOAD_MODES}, not {which!r}")
+    return which
+
+
 def _prepare_waiting(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     if feed is HOUSING:
         return prepare_housing(read_input(spark, data_dir, "housing_files"))
@@ -235,9 +268,7 @@ def _load_into_copy(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
         spark, partial(_prepare_waiting, spark, data_dir, feed), partial(warehouse.adopt, data_dir, feed.table)
     )
     load_runs(warehouse, feed, records)
-    table = warehouse.bronze(feed)
-    periods = checked_periods(table)
-    return table.read(months=periods).where(is_in(feed.period, periods))
+    return loaded_rows(warehouse, feed)
 
 
 def _period(feed: Feed) -> str:
@@ -272,7 +303,7 @@ def _log_outcome(run: Run) -> None:
 
 def _rows_loaded(runs: Sequence[Run], run_at: datetime) -> int:
     if not runs:
-        raise LoadError(f"there is no run at {run_at}")
+        raise LoadError(f"there is no run at {run_at}, or it has nothing to read")
     if runs[0].status == "failed":
         raise LoadError(_failure(runs[0]))
     return runs[0].rows_inserted if runs[0].status == "loaded" else 0

@@ -1,5 +1,7 @@
 """The whole warehouse in one job, from waiting downloads to published gold."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,7 +11,8 @@ from innledger.analytics.questions import turnover_per_bed_by_type
 from innledger.errors import NotReadyError
 from innledger.parallelism import in_parallel
 from innledger.plans.gold import build_gold
-from innledger.plans.loads import Run, has_checked_load, load_waiting
+from innledger.plans.latest import build_latest
+from innledger.plans.loads import Run, latest_period_fault, load_waiting
 from innledger.plans.mirror import mirror_all_quarters
 from innledger.plans.publish import publish
 from innledger.plans.silver import build_silver
@@ -17,32 +20,43 @@ from innledger.plans.snapshots import DEFAULT_RUN_AT
 from innledger.sources.schemas import FEEDS
 from innledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def refresh(warehouse: Warehouse, downloads_dir: str, run_at: datetime) -> list[Run]:
     """Load both feeds, update the mirror, rebuild silver and gold, and publish; return the load runs.
 
-    A failed run is logged and returned, and stops nothing else. After a stop, call this again: every
-    stage commits in one step and recognises work that is already done.
+    A failed run is logged and returned, and stops nothing else. A feed without a successful run has its
+    latest stored period checked instead; if that fails, `NotReadyError` is raised ahead of silver. After
+    a stop, call this again: every stage commits in one step and recognises work that is already done.
     """
     spark = warehouse.spark
     loads = (partial(load_waiting, warehouse, downloads_dir, feed) for feed in FEEDS)
-    housing_runs, tax_runs = in_parallel(spark, *loads)
-    in_parallel(spark, partial(mirror_all_quarters, warehouse), partial(_build_silver_if_loaded, warehouse))
-    build_gold(warehouse, run_at)
+    runs = [run for feed_runs in in_parallel(spark, *loads) for run in feed_runs]
+    in_parallel(spark, partial(mirror_all_quarters, warehouse), partial(_build_silver_if_loaded, warehouse, runs))
+    in_parallel(spark, partial(build_gold, warehouse, run_at), partial(build_latest, warehouse))
     publish(warehouse)
-    return housing_runs + tax_runs
+    return runs
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a copy of the warehouse end to end, and return turnover per bed by type from its new gold."""
+    """Refresh a copy of the warehouse end to end, and return turnover per bed by type from its new gold.
+
+    There are no rows if a feed's check holds silver back.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt(data_dir, *warehouse.base_tables)
-    refresh(warehouse, data_dir, DEFAULT_RUN_AT)
+    try:
+        refresh(warehouse, data_dir, DEFAULT_RUN_AT)
+    except NotReadyError as held_back:
+        log.error(held_back)
+        return spark.createDataFrame([], "type STRING, quarter_sk INT, turnover_per_bed DOUBLE, beds_total BIGINT")
     return turnover_per_bed_by_type(spark, warehouse.root)
 
 
-def _build_silver_if_loaded(warehouse: Warehouse) -> None:
-    unloaded = [feed.name for feed in FEEDS if not has_checked_load(warehouse.bronze(feed))]
-    if unloaded:
-        raise NotReadyError(f"silver waits for a checked load of: {', '.join(unloaded)}")
+def _build_silver_if_loaded(warehouse: Warehouse, runs: Sequence[Run]) -> None:
+    loaded = {run.source for run in runs if run.status != "failed"}
+    faults = {feed.name: latest_period_fault(warehouse, feed) for feed in FEEDS if feed.name not in loaded}
+    if waiting := [f"{name} ({fault})" for name, fault in faults.items() if fault]:
+        raise NotReadyError(f"silver waits for a checked load of: {', '.join(waiting)}")
     build_silver(warehouse)

@@ -3,6 +3,7 @@
 import csv
 import io
 import posixpath
+import re
 import unicodedata
 import zipfile
 import zlib
@@ -22,6 +23,8 @@ CHUNK_RECORDS = 500
 _WORKBOOK_SIGNATURE = b"PK\x03\x04"
 _LONGEST_CELL = 2**31 - 1
 _WIDEST_SHEET = 16384
+# The standard reader would end a record at a lone CR, so it gets a surrogate, which no decoded text holds.
+_LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 # What the standard readers raise for a file that is cut off, garbled, encrypted or lacks a part.
 _DAMAGE = (ValueError, LookupError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
 
@@ -59,6 +62,12 @@ def extract_chunks(content: bytes) -> Iterator[dict]:
     return _chunks(header, (cells[: len(header)] for cells in rows))
 
 
+def csv_records(content: bytes) -> Iterator[dict]:
+    """Yield, as one result, the records in a piece of CSV in UTF-8, if it has any."""
+    if records := list(_csv_rows(content, "utf-8")):
+        yield {"records": records}
+
+
 def page_links(html: str) -> Iterator[dict]:
     """Yield, as one result, a page's links that have both a title and a target, in page order."""
     collector = _LinkCollector()
@@ -104,10 +113,13 @@ def _is_utf8(content: bytes) -> bool:
 
 
 def _csv_rows(content: bytes, codec: str, more_lines: Iterable[str] = ()) -> Iterator[list[str]]:
-    """Read CSV line by line, skipping blank lines."""
+    """Read CSV line by line, skipping blank lines. Lines end in LF or CRLF; a lone CR stays in its cell."""
     csv.field_size_limit(_LONGEST_CELL)
-    lines = io.TextIOWrapper(io.BytesIO(content), codec, errors="replace", newline="")
-    return filter(None, csv.reader(chain(lines, more_lines)))
+    lines = io.TextIOWrapper(io.BytesIO(content), codec, errors="replace", newline="\n")
+    if content.count(b"\r") == content.count(b"\r\n"):
+        return filter(None, csv.reader(chain(lines, more_lines)))
+    rows = csv.reader(chain((_LONE_CR.sub(_HIDDEN_CR, line) for line in lines), more_lines))
+    return ([cell.replace(_HIDDEN_CR, "\r") for cell in cells] for cells in rows if cells)
 
 
 def _closed_csv_rows(content: bytes, codec: str) -> Iterator[list[str]]:
@@ -122,7 +134,7 @@ def _closed_csv_rows(content: bytes, codec: str) -> Iterator[list[str]]:
 
 
 def _workbook_rows(content: bytes) -> Iterator[list[str]]:
-    """Read the first sheet of an XLSX workbook."""
+    """Read the first sheet of an XLSX workbook. A row without values is skipped, like a blank line."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         parts, shared = {}, []
         for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
@@ -133,7 +145,8 @@ def _workbook_rows(content: bytes) -> Iterator[list[str]]:
         link_ids = [value for name, value in sheet.attrib.items() if name.endswith("}id")]
         for _, element in ElementTree.iterparse(book.open(parts[link_ids[0]])):
             if element.tag.endswith("}row"):
-                yield _sheet_row(element, shared)
+                if any(cells := _sheet_row(element, shared)):
+                    yield cells
                 element.clear()
 
 

@@ -1,6 +1,7 @@
 """Tax offices' pages, the links on them, and the CSV extracts behind the links."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.unpacking import unpack
 from innledger.scratch import scratch_table
+from innledger.sources.csv_files import read_csv_chunks
 from innledger.sources.decoders import extract_chunks, page_links
 from innledger.sources.records import CHUNK_FIELDS, cell, json_records
 from innledger.sources.vocabulary import (
@@ -82,6 +84,33 @@ def tax_deliveries(pages: DataFrame, files: DataFrame) -> DataFrame:
     return union_all([records.selectExpr("run_at", "origin.*", "raw_json", "rows_read"), inputs.drop("page_id")])
 
 
+def file_deliveries(
+    spark: SparkSession, paths: Sequence[str], run_at: datetime, which: str, source_urls: DataFrame | None = None
+) -> DataFrame:
+    """Read extracts that lie as plain CSV files into the delivery rows of one run.
+
+    A record's `source_url` is its file's URI, unless `source_urls` has another for that `path`.
+    """
+    chunks = read_csv_chunks(spark, paths)
+    if source_urls is not None:
+        chunks = skew_join(chunks, source_urls, ["path"], "left")
+    stamped = chunks.selectExpr(
+        f"{'path' if source_urls is None else 'coalesce(source_url, path)'} AS source_url",
+        "header",
+        "first_record",
+        "records",
+    )
+    return _records(stamped, ["source_url"]).selectExpr(
+        f"{literal(run_at)} AS run_at",
+        "source_url",
+        f"{literal(which)} AS which",
+        "raw_json",
+        "bigint(record IS NOT NULL) AS rows_read",
+        "0L AS inputs_cnt",
+        "0L AS bad_inputs_cnt",
+    )
+
+
 def tax_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for every fetched page, where its two extracts are and whether a load needs and has them."""
     pages = read_input(spark, data_dir, "tax_pages").select("page_id", "which", "html")
