@@ -1,5 +1,7 @@
 """Company turnover spread over accommodations by their share of beds, and the reports built on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +26,20 @@ _COMPANY_QUARTER = ("company_id", "quarter_sk")
 _DASHBOARD_FILTERS = ("type", "region", "stars")
 
 
-def with_allocation(accommodations: DataFrame, companies: DataFrame) -> DataFrame:
+def with_allocation(accommodations: DataFrame, companies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add `company_beds`, `bed_share` and `allocated_eur` to all rows of `accommodation_quarters`.
 
     They are null unless the company has beds and, in `companies`, a turnover for the quarter. Its
     beds are totalled by an aggregate and joined back; a window would put a large chain in one task.
+    Rows that differ in the columns `per` are allocated apart.
     """
-    sides = [
-        accommodations.selectExpr(*_COMPANY_QUARTER, "beds_total"),
-        companies.selectExpr(*_COMPANY_QUARTER, "turnover_eur"),
-    ]
-    totals = aggregate(union_all(sides), _COMPANY_QUARTER, "sum(beds_total) AS company_beds", *sums("turnover_eur"))
+    keys = [*_COMPANY_QUARTER, *per]
+    sides = [accommodations.selectExpr(*keys, "beds_total"), companies.selectExpr(*keys, "turnover_eur")]
+    totals = aggregate(union_all(sides), keys, "sum(beds_total) AS company_beds", *sums("turnover_eur"))
     spreadable = totals.where("company_beds > 0 AND turnover_eur IS NOT NULL")
     # No null company has a turnover. Allowing nulls to match spares both reads of `accommodations`
     # different inferred filters, so that they share one scan of bronze.
-    return skew_join(accommodations, spreadable, _COMPANY_QUARTER, "left", match_nulls=True).selectExpr(
+    return skew_join(accommodations, spreadable, keys, "left", match_nulls=True).selectExpr(
         *accommodations.columns,
         "company_beds",
         "beds_total / company_beds AS bed_share",

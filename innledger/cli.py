@@ -16,13 +16,14 @@ from innledger.plans.gold import build_gold
 from innledger.plans.incremental import update_financial_fact
 from innledger.plans.latest import build_latest
 from innledger.plans.listings import listings
-from innledger.plans.loads import load_housing_run, load_tax_run
+from innledger.plans.loads import load_housing_run, load_tax_files, load_tax_run
 from innledger.plans.mirror import mirror_all_quarters, mirror_quarter
 from innledger.plans.monthly import backfill_history
 from innledger.plans.publish import ROLES, publish, session_for
 from innledger.plans.refresh import refresh
 from innledger.plans.silver import build_silver
 from innledger.plans.snapshots import TRACKED_INPUTS
+from innledger.plans.versioned import build_versioned
 from innledger.session import get_session
 from innledger.sources.folders import Folder
 from innledger.sources.register_files import read_download_folder
@@ -50,8 +51,8 @@ _OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--run-at": {"required": True, "type": datetime.fromisoformat, "help": "ISO time of the run, UTC by default"},
-    "--raw-files": {"action": "store_true", "help": "--data holds the downloaded CSV and XLSX files themselves"},
-    "--which": {"choices": LOAD_MODES, "help": "load mode, by default each page's own"},
+    "--raw-files": {"action": "store_true", "help": "--data holds the downloaded files themselves"},
+    "--which": {"choices": LOAD_MODES, "help": "load mode, by default each page's own, or 'both' for files"},
     "--quarter": {"type": date.fromisoformat, "help": "first day of the quarter to copy, by default all"},
     "--force": {"action": "store_true", "help": "rebuild even if the inputs have not changed"},
     "stream": {"choices": sorted(_STREAMS)},
@@ -88,11 +89,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("adopt", _adopt, "warehouse", "--data")
     add("load-housing", _load_housing, "warehouse", "--data", "--run-at", "--raw-files")
-    add("load-tax", _load_tax, "warehouse", "--data", "--run-at", "--which")
+    add("load-tax", _load_tax, "warehouse", "--data", "--run-at", "--which", "--raw-files")
     add("mirror", _mirror, "warehouse", "--quarter")
     add("silver", _silver, "warehouse", "--force")
     add("gold", _gold, "warehouse", "--run-at", "--force")
     add("publish", _publish, "warehouse")
+    add("versioned", _versioned, "warehouse")
     add("refresh", _refresh, "warehouse", "--data", "--run-at")
     add("latest", _latest, "warehouse")
     add("update-fact", _update_fact, "warehouse")
@@ -130,9 +132,12 @@ def _load_housing(args: argparse.Namespace) -> None:
 
 
 def _load_tax(args: argparse.Namespace) -> None:
-    """Load one run of tax pages into its quarter, and print the number of rows."""
-    read = partial(read_input, _session(), args.data)
-    print(load_tax_run(_warehouse(args), read("tax_pages"), read("tax_files"), args.run_at, args.which))
+    """Load one run of tax pages or CSV files into its quarter, and print the number of rows."""
+    if args.raw_files:
+        print(load_tax_files(_warehouse(args), [args.data], args.run_at, args.which or "both"))
+    else:
+        read = partial(read_input, _session(), args.data)
+        print(load_tax_run(_warehouse(args), read("tax_pages"), read("tax_files"), args.run_at, args.which))
 
 
 def _mirror(args: argparse.Namespace) -> None:
@@ -152,10 +157,15 @@ def _gold(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Store the masked company table."""
+    """Store the masked company table, and register the tables and views in the catalog."""
     publish(_warehouse(args))
 
 
+def _versioned(args: argparse.Namespace) -> None:
+    """Rebuild from gold the star whose facts point at dimension versions."""
+    build_versioned(_warehouse(args))
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Load all waiting runs and carry them through to published gold."""
     refresh(_warehouse(args), args.data, args.run_at)

@@ -34,9 +34,12 @@ def county_of(text: str) -> str:
     return or_null(f"trim(substring_index({text}, '(', 1))")
 
 
-def municipality_of(text: str) -> str:
-    """Take the content of the last parentheses, or the whole text if it has none."""
-    return or_null(rf"trim(regexp_replace({text}, r'(?s)^.*\(([^)]*)\).*', '$1'))")
+def municipality_of(text: str, strict: bool = False) -> str:
+    """Take the content of the last parentheses; if there are none, the whole text, or null if `strict`."""
+    last_parentheses = r"r'(?s)^.*\(([^)]*)\).*'"
+    if strict:
+        return or_null(f"trim(regexp_extract({text}, {last_parentheses}))")
+    return or_null(f"trim(regexp_replace({text}, {last_parentheses}, '$1'))")
 
 
 def list_items(text: str) -> str:

@@ -32,6 +32,7 @@ _RULES = {
     "year": whole("year"),
     "county": county_of("county"),
     "municipality": municipality_of("municipality"),
+    "stated_municipality": municipality_of("county", strict=True),
     **{measure: _by_quarter(measure) for measure in MEASURES},
     "employees_cnt": _by_quarter("employees_cnt", "try_cast({} AS INT)"),
 }
@@ -41,7 +42,8 @@ def filings(tax_raw: DataFrame, *columns: str) -> DataFrame:
     """Return the named columns for every bronze row, reading only the payload keys behind them.
 
     Each of the `MEASURES` is an array of the year's four quarters, null where no figure is given.
-    Bronze's own columns and `parsable` can be named too.
+    Bronze's own columns and `parsable` can be named too, and beside `county` also `stated_municipality`,
+    which is null where the county stands without one.
     """
     columns = tuple(dict.fromkeys(columns))
     texts = {column: key for column, key in TAX_TEXT_KEYS.items() if column in columns}

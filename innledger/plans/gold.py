@@ -81,7 +81,7 @@ def build_gold(
         fact_company_quarter=partial(financial_fact, silver["stg_tax_company_quarter"]),
         fact_accommodation_snapshot=partial(capacity_fact, listed, tables["dim_accommodation"], tables["dim_company"]),
     )
-    _enforce(checks, tables)
+    enforce(checks, tables)
     return warehouse.gold.release(list(tables), inputs)
 
 
@@ -126,7 +126,8 @@ def gold_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(GOLD_CHECKS, open_star(spark, data_dir, *tested, reread=True))
 
 
-def _enforce(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> None:
+def enforce(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> None:
+    """Log the outcome of every check, and raise if one of severity 'error' fails."""
     errors = []
     for test in run_checks(checks, tables).collect() if checks else ():
         message = f"{test.check_name} on {test.table_name}.{test.column_name}: {test.failures} failures"

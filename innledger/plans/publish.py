@@ -7,12 +7,18 @@ outside the gold folder, and nothing that the limited role gets is computed from
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.masking import CONTACT_MASKS
-from innledger.functions.sql import literal, projection
+from innledger.functions.sql import identifier, literal, projection
 from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.plans.gold import build_scratch_warehouse
 from innledger.plans.star import open_star
+from innledger.scratch import scratch_table
+from innledger.sources.folders import Folder
+from innledger.sources.tables import Table
 from innledger.sources.warehouse import GOLD_SORT_ORDERS, Warehouse
 
+# The catalog's databases: one for gold and the full views, and one that holds nothing but masked rows.
+GOLD_DATABASE, LIMITED_DATABASE = "innledger_gold", "innledger_limited"
+
 # View -> the table that it passes through.
 VIEWS = {
     "v_dim_company_full": "dim_company",
@@ -52,15 +58,64 @@ def publish_limited(warehouse: Warehouse, dim_company: DataFrame) -> DataFrame:
 
 
 def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the last gold release: store the masked table, create or replace all views, return all objects."""
-    tables = warehouse.gold.read()
+    """Publish the last gold release: store the masked table, create or replace all views, return all objects.
+
+    Every object is registered in the catalog under its `catalog_name`, and the views also by their
+    bare names in this session.
+    """
+    release = warehouse.gold.ready()
+    tables = warehouse.gold.read(release)
     publish_limited(warehouse, tables["dim_company"])
     tables["dim_company_limited"] = warehouse.dim_company_limited.read()
+    for database in (GOLD_DATABASE, LIMITED_DATABASE):
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, number in release.versions.items():
+        _register(name, warehouse.gold.table(name), number)
+    _register("dim_company_limited", warehouse.dim_company_limited)
     for view, table in VIEWS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(view)} AS SELECT * FROM {catalog_name(table)}")
         tables[table].createOrReplaceTempView(view)
     return tables | {view: warehouse.spark.table(view) for view in VIEWS}
 
 
+def catalog_name(name: str) -> str:
+    """Return the name by which any session on the catalog reads a published table or view."""
+    return f"{LIMITED_DATABASE if VIEWS.get(name, name) == 'dim_company_limited' else GOLD_DATABASE}.{name}"
+
+
+def _register(name: str, table: Table, version: int | None = None) -> None:
+    """Point a name at a version's files. It is a view, since other sessions would cache a table's old location."""
+    (folder,) = table.version(version).folders
+    files = identifier(Folder(table.spark, f"{table.path}/data/{folder}").uri())
+    table.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(name)} AS SELECT * FROM parquet.{files}")
+
+
+def column_profile(objects: dict[str, DataFrame]) -> DataFrame:
+    """Count the rows, nulls, empty texts and distinct values, doubles aside, of every column, in one shuffle."""
+    cells = []
+    for name, rows in objects.items():
+        listed = ", ".join(f"'{column}', '{kind}', {_as_text(column, kind)}" for column, kind in rows.dtypes)
+        # A row of nulls that counts for nothing keeps an empty object on the list.
+        padded = union_all([rows.selectExpr("*", "1L AS copies"), rows.sparkSession.sql("SELECT 0L AS copies")])
+        stacked = f"stack({len(rows.columns)}, {listed}) AS (column_name, data_type, value)"
+        cells.append(padded.selectExpr(f"{literal(name)} AS object_name", stacked, "copies"))
+    keys = ["object_name", "column_name", "data_type"]
+    return aggregate(
+        aggregate(union_all(cells), [*keys, "value"], *sums("copies")),
+        keys,
+        "sum(copies) AS row_cnt",
+        "sum(if(value IS NULL, copies, 0)) AS null_cnt",
+        "sum(if(value = '', copies, 0)) AS empty_cnt",
+        "if(data_type = 'double', NULL, count(value)) AS distinct_cnt",
+    )
+
+
+def _as_text(column: str, kind: str) -> str:
+    """Spell a value so that distinct ones differ in any time zone; of a double only its presence matters."""
+    spellings = {"timestamp": f"string(unix_micros({column}))", "double": f"nvl2({column}, 'set', NULL)"}
+    return spellings.get(kind, f"string({column})")
+
+
 def objects_for(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """Return the published tables and views that a role may read, and no others."""
     if role not in ROLES:
@@ -118,6 +173,13 @@ def contact_mask_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask_exposure(open_star(spark, data_dir, "dim_company")["dim_company"])
 
 
+def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold, register it in the catalog, and profile every column as another session sees it there."""
+    names, reader = publish(build_scratch_warehouse(spark, data_dir)), spark.newSession()
+    profile = scratch_table(column_profile({name: reader.table(catalog_name(name)) for name in names}))
+    return spark.read.schema(profile.schema).parquet(*profile.inputFiles())
+
+
 def role_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish gold, then list what each role can read, how many rows, and whether contacts show."""
     listings = []

@@ -14,7 +14,7 @@ from innledger.plans.gold import build_gold
 from innledger.plans.incremental import fact_company_quarter_incremental, live_financial_fact, update_financial_fact
 from innledger.plans.latest import accommodation_own_features, build_latest
 from innledger.plans.loads import load_waiting
-from innledger.plans.publish import ROLES, objects_for, session_for
+from innledger.plans.publish import ROLES, catalog_name, objects_for, publish, session_for
 from innledger.plans.refresh import refresh, warehouse_refresh
 from innledger.plans.snapshots import DEFAULT_RUN_AT
 from innledger.sources.schemas import TAX
@@ -95,6 +95,27 @@ def test_layers_wait_for_the_ones_before_them(warehouse, tiny_dir, tmp_path):
         build_gold(warehouse, DEFAULT_RUN_AT)
 
 
+@pytest.mark.parametrize(("copies", "fault"), [(0, "no period is stored"), (2, "2025-10-01 has 1 repeated hashes")])
+def test_an_adopted_table_without_a_successful_run_is_checked(spark, tmp_path, caplog, copies, fault):
+    tax_raw = [filing(1, 2025, turnover_eur=[1, 1, 1])] * copies
+    housing_raw = [listing(1, "A", "2025-07-01")] * 2 + [listing(1, "A", "2025-08-01")]
+    assert warehouse_refresh(spark, write_tables(tmp_path, housing_raw=housing_raw, tax_raw=tax_raw)).collect() == []
+    assert f"checked load of: tax ({fault})" in caplog.text
+
+
+def test_another_session_reads_each_publication_by_name(spark, refreshed):
+    reader = spark.newSession()
+
+    def files(name: str) -> list[str]:
+        return sorted(reader.sql(f"SELECT * FROM {catalog_name(name)}").inputFiles())
+
+    publish(refreshed)
+    before = files("v_dim_company_limited")
+    publish(refreshed)
+    assert before != files("v_dim_company_limited") == sorted(refreshed.dim_company_limited.read().inputFiles())
+    assert files("v_dim_company_full") == sorted(refreshed.gold.read()["dim_company"].inputFiles())
+
+
 def test_a_failed_error_test_holds_the_release_back(refreshed):
     released, strict = refreshed.gold.ready(), no_negatives("fact_company_quarter", ["turnover_eur"], "error")
     with pytest.raises(GoldTestError, match="no_negatives on fact_company_quarter"):
