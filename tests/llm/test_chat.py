@@ -19,9 +19,11 @@ def conversations():
     random, rows = Random(0), []
     for conv_id in range(40):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * (300 if conv_id == 1 else random.randint(1, 12))
-        rows += [(conv_id, 3 * at - 9, role, awkward(random, random.choice([0, 1, 2, 4, 9, 30]))) for at, role in enumerate(roles)]
+        for at, role in enumerate(roles):
+            rows.append((conv_id, 3 * at - 9, role, awkward(random, random.choice([0, 1, 2, 4, 9, 30]))))
     rows += [(50, 0, "system", "alone"), (51, 0, "system", "s" * 200), (51, 1, "user", "u"), (51, 2, "assistant", "a")]
-    rows += [(52, 1, "assistant", "twice")] * 2 + [(52, 1, "user", None), (52, None, None, "last"), (52, 2, "a|>\n<", "")]
+    rows += [(52, 1, "assistant", "twice")] * 2 + [(52, 1, "user", None)]
+    rows += [(52, None, None, "last"), (52, 2, "a|>\n<", "")]
     return [*rows, (None, 0, "user", "hi"), (None, 1, "system", "late"), (None, 2, "assistant", "long " * 50_000)]
 
 
@@ -43,7 +45,7 @@ def test_windows_hold_every_turn_once_within_the_budget(spark, budget, block_tur
     rows = conversations()
     windows = windows_of(spark, rows, budget, COST, block_turns)
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for of, turn, role, text in rows if of == conv_id)
+        own = sorted((at is None, at or 0, role or "", text or "") for of, at, role, text in rows if of == conv_id)
         turns, done = [turn[2:] for turn in own], 0
         system = turns[:1] if turns[0][0] == "system" else []
         for window in (window for window in windows if window.conv_id == conv_id):

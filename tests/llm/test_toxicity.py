@@ -11,7 +11,7 @@ LEXICON = Lexicon.of({"dolt": 5, "nitwit*": 4, "waste of air": 6}, exceptions=["
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-@pytest.mark.parametrize("disguise", ["DOLT", "d0l7", "dоlт", "ｄｏｌｔ", "do​lt", "dolt!!!", "(dolt$$$)", "DΟLΤ"])
+@pytest.mark.parametrize("disguise", ["DOLT", "d0l7", "dоlт", "ｄｏｌｔ", "do\u200blt", "dolt!!!", "(dolt$$$)", "DΟLΤ"])
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold(f"you\n{disguise}") == " you dolt "
 
