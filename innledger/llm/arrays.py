@@ -25,14 +25,16 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def text_slices(arrays: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut arrays of texts into slices of about `limit` bytes."""
-    for texts in arrays:
-        yield from (texts[cut] for cut in cuts(byte_lengths(texts) + _ROW_OVERHEAD, limit))
+    return (chunk["text"] for chunk in text_chunks((pa.record_batch({"text": texts}) for texts in arrays), limit))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about `limit` bytes in the column `text`."""
     for batch in batches:
-        yield from (batch[cut] for cut in cuts(byte_lengths(batch["text"]) + _ROW_OVERHEAD, limit))
+        for cut in cuts(byte_lengths(batch["text"]) + _ROW_OVERHEAD, limit):
+            yield batch[cut]
+            # Arrow would keep what the work on a slice has freed, and NumPy could not use it.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

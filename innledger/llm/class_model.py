@@ -34,7 +34,9 @@ ENDING_BYTES = 3
 SMOOTHING = 0.5
 # The counts of words with this share of the tokens, so of 2**20 words at most, are broadcast; others are joined.
 _BROADCAST_SHARE = 2**-20
-_COMBINE_BYTES = 24 * 2**20
+# Every token takes a place in a dozen arrays, so chunks are smaller than for other operators.
+_CHUNK_BYTES = 2 * 2**20
+_COMBINE_BYTES = 12 * 2**20
 
 
 @dataclass(frozen=True)
@@ -171,7 +173,7 @@ def _count_words(batches: Batches) -> Batches:
         distinct, codes, _ = _tokens(chunk["text"])
         return pa.record_batch({"word": distinct, "n": np.bincount(codes)})
 
-    return _combined(map(count, arrays.text_chunks(batches)), "word")
+    return _combined(map(count, arrays.text_chunks(batches, _CHUNK_BYTES)), "word")
 
 
 def _count_bigrams(batches: Batches, units: Units) -> Batches:
@@ -182,7 +184,7 @@ def _count_bigrams(batches: Batches, units: Units) -> Batches:
         pairs, counts = np.unique(np.roll(sequence, 1) * len(units) + sequence, return_counts=True)
         return pa.record_batch({"pair": pairs, "n": counts})
 
-    return _combined(map(count, arrays.text_chunks(batches)), "pair")
+    return _combined(map(count, arrays.text_chunks(batches, _CHUNK_BYTES)), "pair")
 
 
 def _score_frequent(batches: Batches, units: Units, shared: Broadcast) -> Batches:
@@ -190,7 +192,7 @@ def _score_frequent(batches: Batches, units: Units, shared: Broadcast) -> Batche
     classes, steps, frequent = shared.value
     index = pd.Index(frequent["word"].to_numpy(zero_copy_only=False))
     frequent_counts = np.append(frequent["n"].to_numpy(), 0)
-    for chunk in arrays.text_chunks(batches):
+    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         distinct, codes, sizes = _tokens(chunk["text"])
         firsts = arrays.offsets_of(sizes)[:-1]
         sequence = classes[units.of(distinct)][codes]
