@@ -66,9 +66,10 @@ def learn_lexicon(
     if not terms:
         return lexicon
     lexicon = replace(lexicon, exceptions=lexicon.exceptions | _harmless_phrases(examples, lexicon, max_terms))
-    schema = "toxic INT, amount DOUBLE, terms ARRAY<INT>, counts ARRAY<INT>"
-    features = examples.mapInArrow(partial(_features, lexicon=lexicon), f"sketch BIGINT, {schema}")
-    weights, bias = _fit_weights(features.toArrow().sort_by("sketch"), len(terms))
+    schema = "sketch BIGINT, toxic INT, amount DOUBLE, terms ARRAY<INT>, counts ARRAY<INT>"
+    features = examples.mapInArrow(partial(_features, lexicon=lexicon), schema)
+    # Several texts under one labelled doc_id could exceed the bound.
+    weights, bias = _fit_weights(features.orderBy("sketch").limit(max_examples).toArrow(), len(terms))
     weighted = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
     return replace(lexicon, weights=weighted, bias=bias)
 
