@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm import arrays
-from innledger.llm.documents import fields
+from innledger.llm.documents import fields, in_small_batches
 from innledger.llm.transducer import TextDecoder
 from innledger.llm.vocabulary import Vocabulary
 
@@ -37,7 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         vocabulary = Vocabulary(source.value)
         return (_encoded(texts, vocabulary) for texts in arrays.text_slices(columns))
 
-    return docs.withColumn("ids", F.arrow_udf(encode_texts, "ARRAY<INT>")(F.expr(_TEXT)))
+    return in_small_batches(docs).withColumn("ids", F.arrow_udf(encode_texts, "ARRAY<INT>")(F.expr(_TEXT)))
 
 
 def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -55,7 +55,7 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
             sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
             yield from (decoded(lists[cut]) for cut in arrays.cuts(sizes + 1, _IDS_AT_ONCE))
 
-    return rows.withColumn("decoded", F.arrow_udf(decode_ids, "STRING")("ids"))
+    return in_small_batches(rows).withColumn("decoded", F.arrow_udf(decode_ids, "STRING")("ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -70,7 +70,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) ->
             yield pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"])
 
     result = F.arrow_udf(both, "ids ARRAY<INT>, decoded STRING")(F.expr(_TEXT))
-    return docs.withColumns(fields(result, "ids", "decoded"))
+    return in_small_batches(docs).withColumns(fields(result, "ids", "decoded"))
 
 
 def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

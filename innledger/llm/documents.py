@@ -23,10 +23,22 @@ TEXT_BYTES = "CAST(coalesce(CAST(text AS STRING), '') AS BINARY)"
 ID = f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1} - shiftrightunsigned(xxhash64({TEXT_BYTES}), 24))"
 VARIANT = f"hash({TEXT_BYTES})"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of `rows` hand texts to Python in small batches, unless it has chosen their size itself.
+
+    A task holds each batch several times over, outside the heap, so Spark's default of 64 MB is costly.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
+    return rows
+
 
 def keyed(docs: DataFrame, *others: str) -> DataFrame:
     """Reduce documents to `id`, `variant`, `text` as non-null bytes, and the expressions `others`."""
-    return docs.selectExpr(f"{ID} AS id", f"{VARIANT} AS variant", f"{TEXT_BYTES} AS text", *others)
+    return in_small_batches(docs).selectExpr(f"{ID} AS id", f"{VARIANT} AS variant", f"{TEXT_BYTES} AS text", *others)
 
 
 def spare_name() -> str:

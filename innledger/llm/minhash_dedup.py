@@ -32,7 +32,7 @@ from innledger.operators.joins import skew_join
 from innledger.parallelism import task_count
 from innledger.scratch import scratch_table, settled_table
 
-_KEYS_PER_BUCKET = 2**20
+_KEYS_PER_BUCKET = 2**19
 # What a node weighs besides its shingles, which bounds the number of very short texts in a block.
 _NODE_WEIGHT = 100
 
@@ -144,7 +144,8 @@ def _candidate_edges(nodes: DataFrame, bands: TensoredBands) -> DataFrame:
 
     def deal(batches: Batches) -> Batches:
         """Send on one holder of each key in a batch; the others are tied to that one by a key of their own."""
-        for batch in filter(len, batches):
+        step = ceil(_KEYS_PER_BUCKET / bands.tables)
+        for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
             keys = bands.keys(arrays.matrix_of(batch["halves"], np.uint32)).ravel()
             holders = np.repeat(batch["node"].to_numpy(), bands.tables)
             first, followers, leaders = _stars(keys, holders)

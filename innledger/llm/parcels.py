@@ -23,7 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 
 FAN_OUT = 1024
 _BUCKETS_PER_TASK = 4
-_RELAY_BYTES = 32 * 2**20
+# Records are packed once this many bytes of them are at hand.
+_PACKING_BYTES = 12 * 2**20
 _PARCELS = "address INT, parcel BINARY"
 
 
@@ -51,6 +52,7 @@ def bucketed(
     def receive(batches: Batches) -> Batches:
         for bucket, records in _by_address(batches):
             yield from judge(bucket, records)
+            pa.default_memory_pool().release_unused()
 
     parcels = rows.mapInArrow(partial(_send, deal=deal, width=width), _PARCELS)
     while width > 1:
@@ -60,13 +62,13 @@ def bucketed(
 
 
 def _send(batches: Batches, deal: Callable[[Batches], Batches], width: int) -> Batches:
-    for records in deal(batches):
+    for records in gathered(deal(batches), _PACKING_BYTES):
         yield from _pack(records, width, lane=TaskContext.get().partitionId())
 
 
 def _relay(batches: Batches, width: int) -> Batches:
     for address, arrivals in _by_address(batches):
-        for records in gathered(arrivals, _RELAY_BYTES):
+        for records in gathered(arrivals, _PACKING_BYTES):
             yield from _pack(records, width, lane=address)
 
 
@@ -77,8 +79,8 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
         held.append(batch)
         size += batch.get_total_buffer_size()
         if size >= limit:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+            joined, held, size = pa.concat_batches(held), [], 0
+            yield joined
     if held:
         yield pa.concat_batches(held)
 

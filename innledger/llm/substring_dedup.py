@@ -32,16 +32,16 @@ from innledger.scratch import scratch_table, settled_table
 
 # At most this many runs of words are demoted, which bounds a broadcast to 8 MB and changes no result.
 MAX_DEMOTED = 2**20
-_SAMPLES_PER_BUCKET = 1024
+_SAMPLES_PER_BUCKET = 512
 _SAMPLES_OF_A_FREQUENT_RUN = 8
 _DEMOTED = np.uint64(2**63)
-_STRINGS_AT_ONCE = 2**16
-_ARRIVAL_BYTES = 32 * 2**20
+_STRINGS_AT_ONCE = 2**14
+_ARRIVAL_BYTES = 16 * 2**20
 _SPAN = [*documents.KEY, "begin", "end"]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, minimiser: int = 5, bucket_words: int = 2**20
+    docs: DataFrame, window: int = 50, minimiser: int = 5, bucket_words: int = 2**19
 ) -> DataFrame:
     """Remove each word covered by `window` consecutive words that a document with a smaller doc_id has too.
 

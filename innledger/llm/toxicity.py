@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innledger.llm import arrays
 from innledger.llm.banding import shingle_sets
+from innledger.llm.documents import in_small_batches
 from innledger.llm.lexicon import Lexicon, Matcher, fold, pattern_of
 from innledger.llm.parcels import Batches
 from innledger.operators.grouping import aggregate
@@ -38,12 +39,12 @@ def toxicity(lexicon: Lexicon) -> Column:
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `toxicity` to every row, from its text alone and with no shuffle; a column of that name is replaced."""
-    return docs.withColumn("toxicity", toxicity(lexicon))
+    return in_small_batches(docs).withColumn("toxicity", toxicity(lexicon))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
     """Keep, unchanged, the rows that score below `threshold`."""
-    return docs.where(toxicity(lexicon) < threshold)
+    return in_small_batches(docs).where(toxicity(lexicon) < threshold)
 
 
 def learn_lexicon(
@@ -85,7 +86,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     usable = labels.selectExpr("doc_id", "CAST(toxic AS INT) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = aggregate(usable, ["doc_id"], "max(toxic) AS toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.selectExpr("doc_id", f"{_TEXT} AS text").join(F.broadcast(drawn), "doc_id")
+    labelled = in_small_batches(docs).selectExpr("doc_id", f"{_TEXT} AS text").join(F.broadcast(drawn), "doc_id")
     folded = labelled.mapInArrow(prepare, "sketch BIGINT, toxic INT, text STRING")
     thinned = aggregate(folded, ["sketch"], "min(struct(xxhash64(text), toxic, text)) AS one")
     return settled_table(thinned.select("sketch", "one.toxic", "one.text"))
