@@ -17,6 +17,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal scanned rows to all cores ahead of costly work on each, if the scan has fewer tasks than there are cores.
 
     Spark splits a scan by its compressed size, so a file of a few megabytes goes to a single task.
+    Give it rows ahead of any shuffle or join, which counting their tasks would run.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

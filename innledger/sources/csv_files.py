@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.operators.unpacking import unpack
+from innledger.parallelism import spread
 from innledger.scratch import scratch_table
 from innledger.sources.decoders import csv_records
 
@@ -35,7 +36,7 @@ def read_csv_chunks(spark: SparkSession, paths: Sequence[str], piece_lines: int
     pieces = scratch_table(aggregate(lines, ["path", place], _joined("line_no")))
     whole = aggregate(pieces.join(_record_starts(pieces), ["path", "place"]), ["path", "start"], _joined("place"))
     contents = scratch_table(whole.selectExpr("path", "start", "binary(text) AS content"))
-    chunks = scratch_table(unpack(contents, "content", csv_records, "records ARRAY<ARRAY<STRING>>"))
+    chunks = scratch_table(unpack(spread(contents), "content", csv_records, "records ARRAY<ARRAY<STRING>>"))
     headers = aggregate(chunks, ["path"], "min(struct(start, records[0] AS header)) AS first")
     records = "slice(records, 1 + int(start = first.start), size(records))"
     return skew_join(chunks, headers, ["path"]).selectExpr(

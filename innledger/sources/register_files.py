@@ -10,6 +10,7 @@ from innledger.functions.numbers import number
 from innledger.functions.payload import content_hash
 from innledger.functions.sql import is_in, literal, string_array
 from innledger.operators.unpacking import unpack
+from innledger.parallelism import spread
 from innledger.sources.decoders import register_file_chunks, register_file_layout
 from innledger.sources.records import CHUNK_FIELDS, cell, json_records
 from innledger.sources.vocabulary import CAPACITY_KEYS, CODE_HEADERS, CODE_KEY, HOUSING_TEXT_KEYS
@@ -99,7 +100,7 @@ def housing_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded(files: DataFrame, decoder: Callable) -> DataFrame:
     """Decode files and give the registry code's header its one spelling."""
     stable = f"transform(header, name -> if({is_in('lower(name)', CODE_HEADERS)}, {literal(CODE_KEY)}, name))"
-    return unpack(files, "content", decoder, _FILE_FIELDS).withColumn("header", F.expr(stable))
+    return unpack(spread(files), "content", decoder, _FILE_FIELDS).withColumn("header", F.expr(stable))
 
 
 def _records(chunks: DataFrame, context: Sequence[str]) -> DataFrame:

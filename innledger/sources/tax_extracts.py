@@ -10,6 +10,7 @@ from innledger.functions.sql import is_in, literal
 from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import salted_join, skew_join
 from innledger.operators.unpacking import unpack
+from innledger.parallelism import spread
 from innledger.scratch import scratch_table
 from innledger.sources.csv_files import read_csv_chunks
 from innledger.sources.decoders import extract_chunks, page_links
@@ -39,7 +40,7 @@ def extract_links(pages: DataFrame, files: DataFrame) -> DataFrame:
     titles = ", ".join(f"{literal(name)}, {literal(title)}" for name, title in EXTRACT_TITLES.items())
     page_columns = [column for column in pages.columns if column != "html"]
     links = (
-        unpack(pages, "html", page_links, "links ARRAY<STRUCT<title: STRING, href: STRING>>")
+        unpack(spread(pages), "html", page_links, "links ARRAY<STRUCT<title: STRING, href: STRING>>")
         .selectExpr("*", f"explode(map({titles})) AS (extract_name, sought)")
         .selectExpr(
             *page_columns,
@@ -126,7 +127,7 @@ def tax_extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chunks_behind(links: DataFrame, files: DataFrame) -> DataFrame:
     """Decode each extract that a link points to, once."""
     extracts = files.selectExpr("file_url AS href", "binary(csv_text) AS content")
-    linked = extracts.join(links.select("href").distinct(), "href", "left_semi")
+    linked = spread(extracts).join(links.select("href").distinct(), "href", "left_semi")
     return unpack(linked, "content", extract_chunks, CHUNK_FIELDS)
 
 
