@@ -6,7 +6,8 @@ texts every control string gets a backslash after its first character, which `un
 Prefix sums of the turns' tokens put each turn in a cell of its conversation. A cell's turns are one
 window, or two if the last turn does not fit. Ahead of them a window repeats the system turn and a
 little history, and those repeats are left out of the loss mask. The sums are taken within blocks of
-turns and then over the blocks, so a long conversation is never in one task.
+turns and then over the blocks, so a long conversation is never in one task. Texts are shuffled once,
+to their block; only the turns of a cell that lies across the seam of two blocks move again.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.grouping import aggregate
+from innledger.parallelism import task_count
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 # This template's markers, and those of other common templates that a tokenizer may treat as special.
@@ -59,6 +61,8 @@ def format_windows(
     Returns per window `conv_id`, `first_turn` (the position of its first new turn, from 0), `text`,
     `n_repeated` (leading turns that are only context), `n_tokens`, `over_budget` and `loss_spans`:
     the ranges of code points, from 0 with the end excluded, that hold the texts of new assistant turns.
+    The result is partitioned by `block`, one of the conversation's `n_blocks` ranges of `block_turns`
+    turn numbers, so grouping by it costs no shuffle. The size of the blocks changes no window.
 
     `tokens` is an SQL expression over the input for what a turn costs; null or less counts as 1. A
     system turn is retained if it opens the conversation. No text is cut: a turn that does not fit
@@ -67,77 +71,84 @@ def format_windows(
     without conv_id are one conversation. Other columns are ignored.
     """
     role, text = (F.expr(f"coalesce(CAST({name} AS STRING), '')") for name in ("role", "text"))
-    prepared = turns.select(
-        "conv_id",
-        F.expr(f"coalesce(CAST(turn AS BIGINT), {2**63 - 1})").alias("turn"),
+    number = f"coalesce(CAST(turn AS BIGINT), {2**63 - 1})"
+    tasks = task_count(turns.sparkSession)
+    dealt = turns.select(
+        # A struct is never null, so rows without conv_id join like any others and share the one shuffle.
+        F.expr(f"struct(conv_id, {number} DIV {block_turns} AS number)").alias("block"),
+        F.expr(number).alias("turn"),
         escape(role).alias("role"),
         escape(text).alias("text"),
         F.expr(f"greatest(CAST({tokens} AS BIGINT), 1)").alias("tokens"),
-    )
-    return _rendered(_windows(_cells(_with_prefix_sums(prepared, block_turns), budget), budget), budget)
+    ).repartition(tasks, "block")
+    blocks = _blocks(dealt)
+    inner = _cells(_placed(dealt, blocks, budget).where("is_inner"), "block")
+    at_seams = _placed(dealt, blocks.where("n_blocks > 1"), budget).where("NOT is_inner")
+    mended = _cells(at_seams, "block.conv_id", "min(block) AS block").select(*inner.columns)
+    return _rendered(_windows(inner.union(mended.repartition(tasks, "block")), budget), budget)
 
 
-def _with_prefix_sums(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Add each turn's `position`, the tokens before it as `offset`, and its conversation's `system` turn."""
-    # A struct is never null, so rows without conv_id join like any others and share the window's shuffle.
-    turns = turns.selectExpr("*", f"struct(conv_id, turn DIV {block_turns} AS number) AS block")
+def _blocks(turns: DataFrame) -> DataFrame:
+    """Give each block the turns and tokens before it, the tokens up to its end and its conversation's `system` turn."""
     totals = aggregate(
         turns,
         ["block"],
         "count(*) AS turns",
         "sum(tokens) AS tokens",
         "min(struct(turn, role, if(role = 'system', text, '') AS text, tokens)) AS opener",
-    )
+    ).withColumn("opener", F.expr("if(opener.role = 'system', opener, NULL)"))
     in_order = "PARTITION BY block.conv_id ORDER BY block.number ROWS UNBOUNDED PRECEDING"
-    earlier = totals.selectExpr(
+    return totals.selectExpr(
         "block",
+        "count(*) OVER (PARTITION BY block.conv_id) AS n_blocks",
+        f"count(*) OVER ({in_order}) AS block_no",
         f"sum(turns) OVER ({in_order}) - turns AS earlier_turns",
         f"sum(tokens) OVER ({in_order}) - tokens AS earlier_tokens",
-        f"first(if(opener.role = 'system', opener, NULL)) OVER ({in_order}) AS system",
-    )
-    in_block = "PARTITION BY block ORDER BY turn, role, text, tokens ROWS UNBOUNDED PRECEDING"
-    counted = turns.selectExpr(
-        "*", f"row_number() OVER ({in_block}) - 1 AS place", f"sum(tokens) OVER ({in_block}) - tokens AS before"
-    )
-    return counted.join(earlier, "block").selectExpr(
-        "conv_id",
-        "role",
-        "text",
-        "tokens",
-        "system",
-        "earlier_turns + place AS position",
-        "earlier_tokens + before AS offset",
+        f"sum(tokens) OVER ({in_order}) AS reached_tokens",
+        f"first(opener) OVER ({in_order}) AS system",
     )
 
 
-def _cells(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Gather the turns that begin in one stride of tokens as `fresh`, and those just before them as `past`.
+def _placed(turns: DataFrame, blocks: DataFrame, budget: Budget) -> DataFrame:
+    """Put each turn of `blocks` in its `home`, the `cell` in whose stride it begins, and as history in the next.
 
-    The first cell has no history to repeat, so it is longer by that allowance.
+    The first cell has no history to repeat, so it is longer by that allowance. A cell `is_inner` if no
+    other block can have a turn in it.
     """
-    measured = turns.selectExpr(
+    in_block = "PARTITION BY block ORDER BY turn, role, text, tokens ROWS UNBOUNDED PRECEDING"
+    counted = turns.join(blocks, "block").selectExpr(
         "*",
-        f"{budget.tokens} - coalesce(system.tokens, 0) AS room",
+        f"earlier_turns + row_number() OVER ({in_block}) - 1 AS position",
+        f"earlier_tokens + sum(tokens) OVER ({in_block}) - tokens AS offset",
+    )
+    measured = counted.selectExpr(
+        "*",
+        "coalesce(system.tokens, 0) AS retained",
+        f"{budget.tokens} - retained AS room",
         f"least({budget.history_tokens}, greatest(room DIV 2, 0)) AS allowance",
         "greatest(room - allowance, 1) AS stride",
-        "offset - coalesce(system.tokens, 0) AS begin",
+        "offset - retained AS begin",
         "greatest(begin - allowance, 0) DIV stride AS home",
     )
-    placed = measured.selectExpr(
-        "conv_id",
-        "system",
-        "room",
-        "home",
+    cells = "explode(if(begin >= (home + 1) * stride, array(home, home + 1), array(home))) AS cell"
+    return measured.selectExpr("*", cells).selectExpr(
+        *("block", "n_blocks", "system", "room", "home", "cell"),
         "begin < 0 AS is_system",
         "struct(position, role, text, tokens) AS turn",
-        "explode(if(begin >= (home + 1) * stride, array(home, home + 1), array(home))) AS cell",
+        """(block_no = 1 OR retained + cell * stride > earlier_tokens)
+        AND (block_no = n_blocks OR retained + (cell + 1) * stride + allowance <= reached_tokens) AS is_inner""",
     )
+
+
+def _cells(placed: DataFrame, owner: str, *others: str) -> DataFrame:
+    """Gather the turns that are at home in each cell of an `owner` as `fresh`, and those just before as `past`."""
     cells = aggregate(
         placed,
-        ["conv_id", "cell", "room"],
+        [owner, "n_blocks", "cell", "room"],
         "any_value(system) AS system",
         "sort_array(collect_list(turn) FILTER (WHERE cell = home AND NOT is_system)) AS fresh",
         "sort_array(collect_list(turn) FILTER (WHERE cell <> home)) AS past",
+        *others,
     )
     return cells.where("cell = 0 OR size(fresh) > 0")
 
@@ -155,7 +166,7 @@ def _windows(cells: DataFrame, budget: Budget) -> DataFrame:
         f" struct(concat(past, {but_last}) AS past, slice(fresh, -1, 1) AS fresh))"
     )
     spans = cells.selectExpr(
-        "conv_id", "system", "room", f"inline(if(size(fresh) > 1 AND {_total('fresh')} > room, {parted}, {whole}))"
+        "* EXCEPT (past, fresh)", f"inline(if(size(fresh) > 1 AND {_total('fresh')} > room, {parted}, {whole}))"
     )
     since = _total("slice(past, at + 1, size(past))")
     system_turn = "array(struct(0L AS position, system.role, system.text, system.tokens))"
@@ -166,7 +177,8 @@ def _windows(cells: DataFrame, budget: Budget) -> DataFrame:
         f"filter({system_turn}, turn -> system IS NOT NULL) AS opening",
         "coalesce(get(fresh, 0).position = size(opening), true) AS is_first",
     ).selectExpr(
-        "conv_id",
+        "block",
+        "n_blocks",
         "if(is_first, 0, get(fresh, 0).position) AS first_turn",
         "if(is_first, 0, size(opening) + size(history)) AS n_repeated",
         "concat(opening, history, fresh) AS turns",
@@ -184,13 +196,15 @@ def _rendered(windows: DataFrame, budget: Budget) -> DataFrame:
         NULL))"""
     pieces = windows.withColumn("pieces", F.transform("turns", written)).withColumn("ends", F.expr(ends))
     return pieces.selectExpr(
-        "conv_id",
+        "block.conv_id",
         "first_turn",
         "array_join(pieces, '') AS text",
         "n_repeated",
         f"{_total('turns')} AS n_tokens",
         f"n_tokens > {budget.tokens} AS over_budget",
         f"array_compact({spans}) AS loss_spans",
+        "block",
+        "n_blocks",
     )
 
 

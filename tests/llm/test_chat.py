@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from innledger.llm.chat import CONTROL_STRINGS, Budget, escape, format_windows, read_targets, read_turns, unescape
 from tests.llm.corpus import table
+from tests.support.plans import plan_of
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 COST = "coalesce(length(text), 0) + 1"
@@ -63,6 +64,21 @@ def test_windows_hold_every_turn_once_within_the_budget(spark, budget, block_tur
         assert done == len(turns)
 
 
+def test_the_size_of_the_blocks_changes_no_window(spark):
+    turns = table(spark, conversations(), SCHEMA)
+    whole, *divided = (
+        sorted(map(str, format_windows(turns, Budget(60, 20, 2), COST, size).drop("block", "n_blocks").collect()))
+        for size in (4096, 1, 40)
+    )
+    assert divided == [whole, whole]
+
+
+def test_grouping_windows_by_block_costs_no_shuffle(spark):
+    windows = format_windows(table(spark, conversations(), SCHEMA))
+    plan = plan_of(windows.groupBy("block").agg(F.max("text")))
+    assert "Union" in plan and "Exchange" not in plan.split("Union")[0]
+
+
 def test_a_repeated_answer_is_context_but_no_target(spark):
     roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
     rows = [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)]
@@ -74,5 +90,5 @@ def test_a_repeated_answer_is_context_but_no_target(spark):
 
 def test_the_plan_runs_no_python_and_takes_an_empty_table(spark):
     windows = format_windows(table(spark, [], SCHEMA))
-    assert "Python" not in windows._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(windows)
     assert windows.collect() == []
