@@ -1,9 +1,10 @@
 """Linking near-duplicate embeddings through learned binary codes.
 
 Equal vectors become one node. Iterative quantisation gives each node a code, whose substrings key
-the tables of a multi-index (Norouzi, Punjani and Fleet, 2012). Only codes go through the tables.
-The nodes that meet a code within the Hamming radius there fetch their vectors, and exact cosines
-decide. A pair counts in the first table in which it meets, so links are counted without being listed.
+the tables of a multi-index (Norouzi, Punjani and Fleet, 2012). Only numbers go through the tables.
+Nodes that share a bucket fetch their codes, those that meet a code within the Hamming radius fetch
+their vectors, and exact cosines decide. A pair counts in the first table in which it meets, so links
+are counted without being listed.
 
 A large bucket is cut into blocks, and each pair of blocks is a tile of its own. Counting the links
 in a group of distinct near copies takes quadratic time, but spread over tasks of bounded size.
@@ -61,7 +62,9 @@ def near_duplicate_vectors(
 
     if size := nodes.count():
         quantiser = _fit(nodes, size, sample_size, threshold, miss_rate)
-        seats = _in_tiles(_tiled(_indexed(nodes, quantiser), block_size), partial(_shortlist, radius=quantiser.radius))
+        coded = _coded(nodes, quantiser)
+        seats = _tiled(_indexed(coded, quantiser.tables), block_size).join(coded.select("node", "code"), "node")
+        seats = _in_tiles(seats, partial(_shortlist, radius=quantiser.radius))
         seated = seats.join(nodes.select("node", "copies", "embedding"), "node")
         tallies = _in_tiles(seated, partial(_rerank, radius=quantiser.radius, threshold=threshold), _TALLIES)
         tallies = settled_table(tallies)
@@ -108,16 +111,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _indexed(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Enter each node with its whole code in every table, under the `bucket` of its family and substring."""
+def _coded(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Give each node its `code`, in which every substring takes four bytes."""
 
     def encode(vectors: pa.Array) -> pa.Array:
         return arrays.binary_rows(quantiser.substrings(_unit(_matrix(vectors, len(quantiser.centre)))))
 
-    coded = scratch_table(nodes.select("node", "family", F.arrow_udf(encode, "BINARY")("embedding").alias("code")))
-    entries = coded.selectExpr("*", f"explode(sequence(0, {quantiser.tables - 1})) AS table_no")
+    return scratch_table(nodes.select("node", "family", F.arrow_udf(encode, "BINARY")("embedding").alias("code")))
+
+
+def _indexed(coded: DataFrame, tables: int) -> DataFrame:
+    """Enter each node in every table, under the `bucket` of its family and substring."""
+    entries = coded.selectExpr("*", f"explode(sequence(0, {tables - 1})) AS table_no")
     bucket = "xxhash64(family, table_no, substring(code, 4 * table_no + 1, 4)) AS bucket"
-    return entries.selectExpr("node", "code", "table_no", bucket)
+    return entries.selectExpr("node", "table_no", bucket)
 
 
 def _tiled(entries: DataFrame, block_size: int) -> DataFrame:
@@ -126,7 +133,7 @@ def _tiled(entries: DataFrame, block_size: int) -> DataFrame:
     blocks = skew_join(entries, shared.selectExpr("bucket", f"ceil(size / {block_size}) AS blocks"), ["bucket"])
     met = blocks.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
     tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
-    return met.selectExpr(tile, "int(sign(own - other)) AS side", "table_no", "node", "code")
+    return met.selectExpr(tile, "int(sign(own - other)) AS side", "table_no", "node")
 
 
 def _in_tiles(seats: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str = "") -> DataFrame:
