@@ -2,12 +2,15 @@
 
 Spark spends microseconds and some tens of bytes on every shuffled row. Here all the records that a
 chunk has for one destination are one row. So that parcels stay large when there are many buckets,
-a task writes to `fan_out` destinations at most, and records reach their bucket in several hops.
+a task writes to `fan_out` destinations at most. Neighbouring buckets then share a destination, whose
+task sorts them apart, and only where that would overload it do records take a further hop.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -22,12 +25,25 @@ from innledger.parallelism import task_count
 Batches = Iterator[pa.RecordBatch]
 
 FAN_OUT = 1024
+MAX_SHARERS = 64
 _BUCKETS_PER_TASK = 4
 # Records are packed once this many bytes of them are at hand.
 _PACKING_BYTES = 12 * 2**20
 _PARCELS = "address INT, parcel BINARY"
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """`sharers` buckets have one destination, and a record gets to one of the `width` destinations around its own."""
+
+    sharers: int = 1
+    width: int = 1
+
+    def addresses(self, buckets: np.ndarray, lane: int) -> np.ndarray:
+        """Return where records go; `lane` chooses among the `width` destinations."""
+        return buckets // self.sharers // self.width * self.width + lane % self.width
+
+
 def bucketed(
     rows: DataFrame,
     deal: Callable[[Batches], Batches],
@@ -35,16 +51,20 @@ def bucketed(
     buckets: int,
     schema: str,
     fan_out: int = FAN_OUT,
+    max_sharers: int = MAX_SHARERS,
 ) -> DataFrame:
     """Return what `judge(bucket, records)` yields for each bucket of the records that `deal` makes of `rows`.
 
     Records name their bucket, from 0 up to `buckets`, in a column `bucket`. Their route depends on
     that and on their input partition alone, so a task that is run again sends them the same way.
+    One shuffle serves `fan_out` * `max_sharers` buckets, and each further one `fan_out` times as many.
     """
-    tasks = max(task_count(rows.sparkSession), buckets // _BUCKETS_PER_TASK)
-    width = 1
-    while width * fan_out < buckets:
-        width *= fan_out
+    hops = 1
+    while fan_out**hops * max_sharers < buckets:
+        hops += 1
+    sharers = ceil(buckets / fan_out**hops)
+    first, *later = (_Hop(sharers, fan_out**left) for left in reversed(range(hops)))
+    tasks = max(task_count(rows.sparkSession), ceil(buckets / max(sharers, _BUCKETS_PER_TASK)))
 
     def delivered(parcels: DataFrame) -> DataFrame:
         return parcels.repartitionById(tasks, F.expr(f"address % {tasks}")).sortWithinPartitions("address")
@@ -54,22 +74,23 @@ def bucketed(
             yield from judge(bucket, records)
             pa.default_memory_pool().release_unused()
 
-    parcels = rows.mapInArrow(partial(_send, deal=deal, width=width), _PARCELS)
-    while width > 1:
-        width //= fan_out
-        parcels = delivered(parcels).mapInArrow(partial(_relay, width=width), _PARCELS)
-    return delivered(parcels).mapInArrow(receive, schema)
+    parcels = delivered(rows.mapInArrow(partial(_send, deal=deal, hop=first), _PARCELS))
+    for hop in later:
+        parcels = delivered(parcels.mapInArrow(partial(_relay, hop=hop), _PARCELS))
+    if sharers > 1:
+        parcels = parcels.mapInArrow(partial(_relay, hop=_Hop()), _PARCELS).sortWithinPartitions("address")
+    return parcels.mapInArrow(receive, schema)
 
 
-def _send(batches: Batches, deal: Callable[[Batches], Batches], width: int) -> Batches:
+def _send(batches: Batches, deal: Callable[[Batches], Batches], hop: _Hop) -> Batches:
     for records in gathered(deal(batches), _PACKING_BYTES):
-        yield from _pack(records, width, lane=TaskContext.get().partitionId())
+        yield from _pack(records, hop, lane=TaskContext.get().partitionId())
 
 
-def _relay(batches: Batches, width: int) -> Batches:
+def _relay(batches: Batches, hop: _Hop) -> Batches:
     for address, arrivals in _by_address(batches):
         for records in gathered(arrivals, _PACKING_BYTES):
-            yield from _pack(records, width, lane=address)
+            yield from _pack(records, hop, lane=address)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
@@ -85,11 +106,10 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _pack(records: pa.RecordBatch, width: int, lane: int) -> Batches:
-    """Address each record to one of the `width` buckets around its own; `lane` says to which."""
+def _pack(records: pa.RecordBatch, hop: _Hop, lane: int) -> Batches:
     if not len(records):
         return
-    addresses = records["bucket"].to_numpy() // width * width + lane % width
+    addresses = hop.addresses(records["bucket"].to_numpy(), lane)
     order = np.argsort(addresses, kind="stable")
     firsts = run_starts(addresses[order])
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)

@@ -3,17 +3,19 @@ import pytest
 
 from innledger.llm.arrays import whole_groups
 from innledger.llm.parcels import bucketed
+from tests.support.plans import plan_of
 
 
-@pytest.mark.parametrize("fan_out", [4, 1024], ids=["three hops", "one hop"])
-def test_every_record_reaches_its_bucket_once(spark, fan_out):
+@pytest.mark.parametrize("fan_out, max_sharers, shuffles", [(4, 1, 3), (4, 3, 2), (4, 64, 1), (1024, 64, 1)])
+def test_every_record_reaches_its_bucket_once(spark, fan_out, max_sharers, shuffles):
     def judge(bucket, arrivals):
         ids = sorted(value for records in arrivals for value in records["id"].to_pylist())
         yield pa.record_batch({"bucket": [bucket], "ids": [ids]})
 
     records = spark.range(1000, numPartitions=5).selectExpr("id", "int(id % 37) AS bucket")
-    result = bucketed(records, iter, judge, 37, "bucket BIGINT, ids ARRAY<BIGINT>", fan_out).collect()
-    assert sorted(map(tuple, result)) == [(bucket, list(range(bucket, 1000, 37))) for bucket in range(37)]
+    result = bucketed(records, iter, judge, 37, "bucket BIGINT, ids ARRAY<BIGINT>", fan_out, max_sharers)
+    assert plan_of(result).count("Exchange") == shuffles
+    assert sorted(map(tuple, result.collect())) == [(bucket, list(range(bucket, 1000, 37))) for bucket in range(37)]
 
 
 def test_groups_are_never_divided_between_batches():
