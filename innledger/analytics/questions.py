@@ -91,7 +91,7 @@ def turnover_per_bed_by_feature(spark: SparkSession, data_dir: str) -> DataFrame
 
 def company_performance(spark: SparkSession, data_dir: str, company_ids: Collection[str] | None = None) -> DataFrame:
     """How does a company's turnover per bed move over the quarters?"""
-    return by_company(open_star(spark, data_dir, *_FACTS, "dim_company"), company_ids)
+    return by_company(open_star(spark, data_dir, *_FACTS, "dim_company", company_ids=company_ids), company_ids)
 
 
 def turnover_per_bed_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:

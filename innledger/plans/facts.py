@@ -48,11 +48,12 @@ def financial_fact(quarters: DataFrame) -> DataFrame:
     return financial_totals(keyed_quarters(quarters))
 
 
-def capacity_fact(listed: DataFrame, dim_accommodation: DataFrame, dim_company: DataFrame) -> DataFrame:
+def capacity_fact(listed: DataFrame, dim_accommodation: DataFrame | None, dim_company: DataFrame) -> DataFrame:
     """Build `fact_accommodation_snapshot`, reading only the business keys of the two dimensions.
 
     A key becomes null where its dimension lacks it, as for a company that files no taxes, or where
-    the quarter is outside the calendar. Months are added up before the lookups.
+    the quarter is outside the calendar. Months are added up before the lookups. None stands for an
+    accommodation dimension that is known to have every listed key.
     """
     totals = aggregate(
         listed.where("property_bk IS NOT NULL"),
@@ -67,8 +68,11 @@ def capacity_fact(listed: DataFrame, dim_accommodation: DataFrame, dim_company:
     )
     links = []
     for key, dimension in {"accommodation_bk": dim_accommodation, "company_id": dim_company}.items():
-        totals = skew_join(totals, dimension.selectExpr(key, f"true AS has_{key}").distinct(), [key], "left")
-        links.append(f"if(has_{key} AND {is_calendar_quarter('quarter_sk')}, {key}, NULL) AS {key}")
+        is_linked = is_calendar_quarter("quarter_sk")
+        if dimension is not None:
+            totals = skew_join(totals, dimension.selectExpr(key, f"true AS has_{key}").distinct(), [key], "left")
+            is_linked += f" AND has_{key}"
+        links.append(f"if({is_linked}, {key}, NULL) AS {key}")
     return aggregate(totals, [*links, "quarter_sk", "region", "island"], *sums(*FACT_CAPACITIES)).selectExpr(
         f"{surrogate_key('accommodation_bk')} AS accommodation_sk",
         f"{surrogate_key('company_id')} AS company_sk",

@@ -94,6 +94,15 @@ def accommodation_source(listed: DataFrame) -> DataFrame:
     return newest(keyed, ["accommodation_bk"], ["period_date", "ingested_at", *ACCOMMODATIONS.tracked])
 
 
+def has_misfiled_versions(history: DataFrame) -> bool:
+    """Tell whether an open accommodation version stands under a key that its own code and name do not give.
+
+    Only such a version can keep a listed accommodation out of the dimension, by passing for it in a merge.
+    """
+    is_misfiled = f"accommodation_bk IS NOT NULL AND accommodation_bk IS DISTINCT FROM {listing_key()}"
+    return not history.where(f"valid_to IS NULL AND {is_misfiled}").isEmpty()
+
+
 def change_log(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     """List each tracked value that differs from the key's previous version, with both values as text."""
     key, tracked = snapshot.key, snapshot.tracked

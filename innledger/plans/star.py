@@ -1,11 +1,12 @@
 """Gold tables on demand: read from a built warehouse, or derived from bronze and the stored histories."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.functions.sql import is_in
 from innledger.functions.text import digits
 from innledger.operators.grouping import union_all
 from innledger.parallelism import in_parallel
@@ -21,7 +22,14 @@ from innledger.plans.facts import CAPACITY_INPUTS, capacity_fact, company_versio
 from innledger.plans.filings import MEASURES, by_quarter, read_filings
 from innledger.plans.listings import FEATURE_INPUTS, read_listings, staged_features
 from innledger.plans.silver import ATTRIBUTE_INPUTS, CONTACT_INPUTS, latest_companies
-from innledger.plans.snapshots import ACCOMMODATIONS, COMPANIES, TRACKED_INPUTS, accommodation_source, company_source
+from innledger.plans.snapshots import (
+    ACCOMMODATIONS,
+    COMPANIES,
+    TRACKED_INPUTS,
+    accommodation_source,
+    company_source,
+    has_misfiled_versions,
+)
 from innledger.scratch import materialize
 from innledger.sources.schemas import FEEDS
 from innledger.sources.warehouse import Warehouse, read_input
@@ -38,7 +46,7 @@ _READS: dict[str, tuple[Reads, Reads]] = {
     "dim_calendar_quarter": ([], []),
     "bridge_accommodation_feature": ([TRACKED_INPUTS, FEATURE_INPUTS], []),
     "fact_company_quarter": ([], [("registry_code", "year", *MEASURES)]),
-    "fact_accommodation_snapshot": ([TRACKED_INPUTS, CAPACITY_INPUTS], [("registry_code",)]),
+    "fact_accommodation_snapshot": ([CAPACITY_INPUTS], [("registry_code",)]),
 }
 
 
@@ -47,19 +55,28 @@ class DerivedStar:
 
     Each bronze table is parsed once, for just the columns needed, and materialized if several steps
     read it. `listed` and `filed` are those parsed rows; the `more_` arguments add columns to them.
+    With `company_ids` all other companies' rows go right after the parse, and only what the tables
+    say of the chosen ones holds.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, names: Sequence[str], more_listed: Reads = (), more_filed: Reads = ()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        names: Sequence[str],
+        more_listed: Reads = (),
+        more_filed: Reads = (),
+        company_ids: Collection[str] | None = None,
     ):
         self._spark = spark
         self._read = partial(read_input, spark, data_dir)
+        self._read_listings = partial(read_listings, spark, data_dir)
         listing_reads = [*chain.from_iterable(_READS[name][0] for name in names), *more_listed]
         filing_reads = [*chain.from_iterable(_READS[name][1] for name in names), *more_filed]
         self.listed, self.filed = in_parallel(
             spark,
-            partial(_parse_once, partial(read_listings, spark, data_dir), listing_reads),
-            partial(_parse_once, partial(read_filings, spark, data_dir), filing_reads),
+            partial(_parse_once, self._read_listings, listing_reads, "property_bk", company_ids),
+            partial(_parse_once, partial(read_filings, spark, data_dir), filing_reads, "registry_code", company_ids),
         )
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -76,8 +93,7 @@ class DerivedStar:
 
     @cached_property
     def dim_accommodation(self) -> DataFrame:
-        source = accommodation_source(self.listed)
-        return accommodation_dimension(ACCOMMODATIONS.merged(self._read(ACCOMMODATIONS.table), source))
+        return self._merged_accommodations(self.listed)
 
     @cached_property
     def dim_feature(self) -> DataFrame:
@@ -105,7 +121,15 @@ class DerivedStar:
         # dimension's keys are known without merging.
         codes = union_all(rows.select("registry_code") for rows in (self._read(COMPANIES.table), self.filed))
         company_ids = codes.selectExpr(f"{digits('registry_code')} AS company_id")
-        return capacity_fact(self.listed, self.dim_accommodation, company_ids)
+        # Likewise a merge gives every listed accommodation a version, unless the history is damaged.
+        accommodations = None
+        if has_misfiled_versions(self._read(ACCOMMODATIONS.table)):
+            accommodations = self._merged_accommodations(self._read_listings(*TRACKED_INPUTS))
+        return capacity_fact(self.listed, accommodations, company_ids)
+
+    def _merged_accommodations(self, listed: DataFrame) -> DataFrame:
+        history = self._read(ACCOMMODATIONS.table)
+        return accommodation_dimension(ACCOMMODATIONS.merged(history, accommodation_source(listed)))
 
 
 def released_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -130,14 +154,17 @@ def released_bronze(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return warehouse.read_bronze(inputs)
 
 
-def open_star(spark: SparkSession, data_dir: str, *names: str, reread: bool = False) -> dict[str, DataFrame]:
+def open_star(
+    spark: SparkSession, data_dir: str, *names: str, reread: bool = False, company_ids: Collection[str] | None = None
+) -> dict[str, DataFrame]:
     """Return the named gold tables: the released ones if `data_dir` is a built warehouse, else derived.
 
-    Set `reread` if the tables will be read more than once; derived ones are then materialized.
+    Set `reread` if the tables will be read more than once; derived ones are then materialized. Name
+    `company_ids` if only those companies' rows will be read; the others are then not derived.
     """
     if released := released_tables(spark, data_dir, *names):
         return released
-    star = DerivedStar(spark, data_dir, names)
+    star = DerivedStar(spark, data_dir, names, company_ids=company_ids)
     tables = [star[name] for name in names]
     if reread:
         tables = in_parallel(spark, *(partial(materialize, rows) for rows in tables))
@@ -188,10 +215,13 @@ def company_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_versions(reported, star.dim_company)
 
 
-def _parse_once(read: Callable[..., DataFrame], reads: Reads) -> DataFrame | None:
+def _parse_once(
+    read: Callable[..., DataFrame], reads: Reads, code: str, company_ids: Collection[str] | None
+) -> DataFrame | None:
     if not reads:
         return None
-    rows = read(*chain.from_iterable(reads))
+    columns = chain.from_iterable(reads)
+    rows = read(*columns) if company_ids is None else read(*columns, code).where(is_in(digits(code), company_ids))
     return materialize(rows) if len(reads) > 1 else rows
 
 

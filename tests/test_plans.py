@@ -5,12 +5,13 @@ import re
 import pytest
 
 from innledger.analytics.markets import top_operators_by_region
+from innledger.analytics.questions import turnover_per_bed_by_geography
 from innledger.audits.bronze import bronze_load_check
 from innledger.catalog import all_queries
 from innledger.plans.latest import build_latest
 from innledger.plans.silver import build_silver
 from innledger.plans.star import bridge_accommodation_feature
-from tests.support.plans import recorded_writes
+from tests.support.plans import plan_of, recorded_writes
 
 
 def executed(rows):
@@ -52,6 +53,10 @@ def test_a_build_parses_the_register_once(warehouse, tiny_dir):
     assert not any("ExistingRDD" in plan for plan in plans)
 
 
+def test_turnover_by_place_merges_no_history(spark, tiny_dir):
+    assert "valid_to" not in plan_of(turnover_per_bed_by_geography(spark, tiny_dir))
+
+
 def test_the_bridge_is_shuffled_only_to_be_sorted(spark, tiny_dir):
     with recorded_writes() as plans:
         bridge_accommodation_feature(spark, tiny_dir)

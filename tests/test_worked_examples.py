@@ -8,10 +8,12 @@ from datetime import date
 
 import pytest
 
+from innledger.analytics.questions import company_performance
 from innledger.catalog import all_queries
 from innledger.operators.checks import run_checks
 from innledger.plans.facts import FACT_CAPACITIES
 from innledger.plans.gold import GOLD_CHECKS
+from innledger.plans.star import DerivedStar
 from tests.support.builders import accommodation_version, company_version, filing, listing
 from tests.support.tables import assert_same_rows, dicts, utc, write_tables
 
@@ -153,6 +155,12 @@ def test_report_gives_the_answer_worked_out_by_hand(spark, folder, side_by_side,
     assert_same_rows(side_by_side(looked_at), [dict(zip(columns.split(), row, strict=True)) for row in rows])
 
 
+def test_one_company_is_followed_without_storing_the_others(spark, folder):
+    star = DerivedStar(spark, folder, ["dim_company", "fact_accommodation_snapshot"], company_ids=["2"])
+    assert (star.listed.count(), star.filed.count()) == (2, 1)
+    assert list(map(tuple, company_performance(spark, folder, ["2"]).collect())) == [("2", 20253, 800.0, 8, 100.0)]
+
+
 def test_every_gold_test_warns_on_a_star_broken_for_it(spark):
     capacities = ", ".join(f"-1 AS {name}" for name in FACT_CAPACITIES)
     broken = {
