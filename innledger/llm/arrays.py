@@ -74,6 +74,20 @@ def matrix_of(rows: pa.Array, dtype: type) -> np.ndarray:
     return flat_bytes(rows)[0].view(dtype).reshape(len(rows), -1)
 
 
+def deflated(values: np.ndarray) -> bytes:
+    """Compress non-negative integers. Bytes of the same significance are put together, which packs far better."""
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return np.array(planes.shape, np.int64).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def inflated(packed: bytes) -> np.ndarray:
+    """Undo `deflated`, giving 64-bit integers."""
+    width, count = np.frombuffer(packed, np.int64, 2).tolist()
+    planes = np.frombuffer(pa.decompress(packed[16:], width * count, "zstd"), np.uint8).reshape(width, count)
+    return np.stack(planes, axis=1).view(f"u{width}").ravel().astype(np.int64)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Return 0 and the running totals of `sizes`."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

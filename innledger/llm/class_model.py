@@ -4,27 +4,27 @@ P(word | previous word) = P(word's class | previous word's class) * P(word | its
 
 Tokens are words with A-Z in lower case, and one end token after each text. Every word of the training
 texts has its own count, in a table that grows with them. Classes are found by exchange clustering of
-units: a frequent word is a unit, while rare words, whose few contexts say little, move together with
-the others of their ending. That also gives unseen words a class.
+units: every word with a fixed number of tokens is a unit, while rarer words, whose few contexts say little,
+move together with the others of their ending. That also gives unseen words a class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innledger.llm import arrays, documents
-from innledger.llm.exchange import exchange_clusters
+from innledger.llm.exchange import exchange_clusters, gather_contexts
 from innledger.llm.parcels import Batches, gathered
 from innledger.llm.words import split_words
-from innledger.operators.grouping import aggregate
+from innledger.operators.grouping import aggregate, union_all
 from innledger.operators.joins import skew_join
 from innledger.scratch import scratch_table, settled_table
 
@@ -32,33 +32,63 @@ END = b""
 ENDING_BYTES = 3
 # Added to every word's count, and given to the unseen word of each class.
 SMOOTHING = 0.5
-# The counts of words with this share of the tokens, so of 2**20 words at most, are broadcast; others are joined.
+# Words with this share of the tokens, so 2**20 at most, are broadcast; others are joined. No result depends on it.
 _BROADCAST_SHARE = 2**-20
 # Every token takes a place in a dozen arrays, so chunks are smaller than for other operators.
 _CHUNK_BYTES = 2 * 2**20
 _COMBINE_BYTES = 12 * 2**20
 
 
+@dataclass(frozen=True)
+class Endings:
+    """The endings that are units, numbered from `first`."""
+
+    values: pa.Array
+    first: int
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """Return the unit that each word has unless it is one itself."""
+        shared = pc.add(pc.index_in(pc.binary_slice(words, -ENDING_BYTES, 2**31), self.values), self.first)
+        return pc.if_else(pc.equal(words, END), 0, pc.coalesce(shared, 1)).cast(pa.int32())
+
+
 @dataclass(frozen=True)
 class Units:
-    """Unit 0 is the end token and unit 1 all words of rare endings. Then come `words`, and then `endings`."""
+    """Unit 0 is the end token and unit 1 all words of rare endings. Then come `words`, and then `endings`.
 
-    words: pa.Array
-    endings: pa.Array
+    `words` has `word`, `n` and `unit`.
+    """
+
+    words: DataFrame
+    endings: Endings
 
     def __len__(self) -> int:
-        return 2 + len(self.words) + len(self.endings)
+        return self.endings.first + len(self.endings.values)
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """Return the unit of each word."""
-        own = pc.add(pc.index_in(words, self.words), 2)
-        shared = pc.add(pc.index_in(pc.binary_slice(words, -ENDING_BYTES, 2**31), self.endings), 2 + len(self.words))
-        return pc.if_else(pc.equal(words, END), 0, pc.coalesce(own, shared, 1)).to_numpy()
+        """Look up the unit of each word, which takes a Spark job."""
+        asked = self.words.sparkSession.createDataFrame(pa.table({"word": words}))
+        found = self.words.join(asked, "word", "left_semi").toArrow()
+        own = found["unit"].take(pc.index_in(words, found["word"].combine_chunks()))
+        return pc.coalesce(own, self.endings.of(words)).to_numpy()
+
+
+@dataclass(frozen=True)
+class _Chunk:
+    """Some texts with their numbers of tokens, and for each token its unit and its count in the vocabulary."""
+
+    doc_ids: pa.Array
+    sizes: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has `word` and `n`. The arrays give each unit's class, class bigram counts and words per class."""
+    """`vocabulary` has `word`, `n` and `unit`, which is null for the end token and words that go by their ending.
+
+    The arrays give each unit's class, class bigram counts and words per class.
+    """
 
     vocabulary: DataFrame
     units: Units
@@ -84,36 +114,39 @@ class ClassModel:
         return self.transitions.sum(axis=0) + SMOOTHING * outcomes
 
 
-def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, sweeps: int = 6, unit_share: float = 5e-5, unit_count: int = 20
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, n_classes: int = 64, sweeps: int = 6, unit_count: int = 20) -> ClassModel:
     """Learn from the `text` of every row; a null text is empty, and repeated rows count again.
 
-    A word or ending is a unit if it has `unit_count` tokens and `unit_share` of them all, so there are
-    at most 1 / `unit_share` units to broadcast. No documents give a model that knows no word.
+    A word or ending is a unit if it has `unit_count` tokens, however large the corpus is. No documents
+    give a model that knows no word.
     """
-    if n_classes < 2 or unit_share <= 0:
-        raise ValueError("n_classes must be at least 2 and unit_share positive")
-    texts = docs.selectExpr(f"{documents.TEXT_BYTES} AS text")
+    if n_classes < 2:
+        raise ValueError("n_classes must be at least 2")
+    texts = documents.in_small_batches(docs).selectExpr("bigint(NULL) AS doc_id", f"{documents.TEXT_BYTES} AS text")
     counted = texts.mapInArrow(_count_words, "word BINARY, n BIGINT")
-    vocabulary = settled_table(aggregate(counted, ["word"], "sum(n) AS n"))
-    enough = max(unit_count, unit_share * (vocabulary.selectExpr("sum(n)").first()[0] or 0))
-    words = vocabulary.where("length(word) > 0")
+    counts = settled_table(aggregate(counted, ["word"], "sum(n) AS n"))
+    tokens = counts.selectExpr("sum(n)").first()[0] or 0
+    is_unit = f"n >= {unit_count} AND length(word) > 0"
+    words, others = _numbered(counts.where(is_unit), first=2), counts.where(f"NOT ({is_unit})")
     ending = f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1)) AS word"
-    endings = aggregate(words.where(f"n < {enough}"), [ending], "sum(n) AS n")
-    units = Units(*(_by_frequency(table.where(f"n >= {enough}"))["word"] for table in (words, endings)))
+    shared = aggregate(others.where("length(word) > 0"), [ending], "sum(n) AS n").where(is_unit)
+    endings = Endings(_by_frequency(shared)["word"], 2 + words.count())
+    units, vocabulary = Units(words, endings), union_all([words, others])
 
-    pairs = texts.mapInArrow(partial(_count_bigrams, units=units), "pair BIGINT, n BIGINT")
-    bigrams = aggregate(pairs, ["pair"], "sum(n) AS n").selectExpr(
-        f"int(pair DIV {len(units)}) AS first", f"int(pair % {len(units)}) AS second", "n"
-    )
-    classes, transitions = exchange_clusters(bigrams, len(units), n_classes, sweeps)
+    rows, read = _looked_up(texts, words, endings, tokens)
+    contexts = gather_contexts(rows, lambda batches: (chunk.units for chunk in read(batches)), len(units), tokens)
+    classes, transitions = exchange_clusters(contexts, len(units), n_classes, sweeps)
+    classes_of = docs.sparkSession.sparkContext.broadcast(classes)
 
     def classify(batches: Batches) -> Batches:
-        return (pa.record_batch({"class": classes[units.of(batch["word"])]}) for batch in batches)
-
-    types = vocabulary.select("word").mapInArrow(classify, "class BIGINT").groupBy("class").count().toArrow()
-    class_types = np.bincount(types["class"].to_numpy(), types["count"].to_numpy(), n_classes)
+        for batch in gathered(batches, _CHUNK_BYTES):
+            found = pc.coalesce(batch["unit"], endings.of(batch["word"])).to_numpy()
+            sizes = np.bincount(classes_of.value[found])
+            yield pa.record_batch({"class": np.arange(len(sizes)), "n": sizes})
+
+    types = vocabulary.select("word", "unit").mapInArrow(classify, "class BIGINT, n BIGINT")
+    types = aggregate(types, ["class"], "sum(n) AS n").toArrow()
+    class_types = np.bincount(types["class"].to_numpy(), types["n"].to_numpy(), n_classes)
     return ClassModel(vocabulary, units, classes, transitions, class_types)
 
 
@@ -124,28 +157,38 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     unigram model with the same counts and smoothing. A null text is empty and has the end token only.
     Every row is scored by itself, whatever its doc_id; other columns are ignored.
     """
-    frequent = _by_frequency(model.vocabulary.where(f"n >= {model.tokens * _BROADCAST_SHARE} OR length(word) = 0"))
     steps = np.log10(model.transition_probabilities() / model.emission_totals())
-    shared = docs.sparkSession.sparkContext.broadcast((model.classes, steps, frequent))
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{documents.TEXT_BYTES} AS text")
-    schema = """doc_id BIGINT, n_tokens BIGINT, known BIGINT, log_counts DOUBLE, log_steps DOUBLE,
-        rare ARRAY<STRUCT<word: BINARY, times: BIGINT>>"""
-    begun = texts.mapInArrow(partial(_score_frequent, units=model.units, shared=shared), schema)
-    begun = scratch_table(begun.selectExpr("monotonically_increasing_id() AS row_id", "*"))
-
-    found = skew_join(begun.selectExpr("row_id", "inline(rare)"), model.vocabulary, ["word"])
-    # Rare words were scored as unseen; those that are found get the difference.
-    difference = f"times * log10(1 + n / {SMOOTHING}D)"
-    rare = aggregate(found, ["row_id"], "sum(times) AS rare_known", f"sum({difference}) AS rare_logs")
     total = log10(model.tokens + SMOOTHING * (model.class_types.sum() + 1))
-    return begun.join(rare, "row_id", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "known + coalesce(rare_known, 0) AS n_known",
-        f"log_counts + coalesce(rare_logs, 0) - n_tokens * double({total!r}) AS base_score",
-        "log_counts + coalesce(rare_logs, 0) + log_steps AS score",
-        "pow(10, -score / n_tokens) AS perplexity",
-    )
+    classes = docs.sparkSession.sparkContext.broadcast(model.classes)
+    texts = documents.in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", f"{documents.TEXT_BYTES} AS text")
+    rows, read = _looked_up(texts, model.vocabulary, model.units.endings, model.tokens)
+
+    def score(batches: Batches) -> Batches:
+        for chunk in read(batches):
+            firsts, sequence = arrays.offsets_of(chunk.sizes)[:-1], classes.value[chunk.units]
+            log_counts = np.add.reduceat(np.log10(chunk.counts + SMOOTHING), firsts)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk.doc_ids,
+                    "n_tokens": chunk.sizes,
+                    "n_known": np.add.reduceat(chunk.counts > 0, firsts, dtype=np.int64),
+                    "base_score": log_counts - chunk.sizes * total,
+                    "score": log_counts + np.add.reduceat(steps[np.roll(sequence, 1), sequence], firsts),
+                }
+            )
+
+    scores = rows.mapInArrow(score, "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE")
+    return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Add `unit`, counting up from `first` in the order of falling frequency, without a task that sees all words."""
+    places = ("spark_partition_id() AS part", "monotonically_increasing_id() AS place")
+    placed = settled_table(words.orderBy(F.desc("n"), "word").selectExpr("*", *places))
+    parts = aggregate(placed, ["part"], "count(*) AS size", "min(place) AS least").toArrow().sort_by("part")
+    shifts = first + arrays.offsets_of(parts["size"].to_numpy())[:-1] - parts["least"].to_numpy()
+    shifts = words.sparkSession.createDataFrame(pa.table({"part": parts["part"], "shift": shifts}))
+    return scratch_table(placed.join(F.broadcast(shifts), "part").selectExpr("word", "n", "int(place + shift) AS unit"))
 
 
 def _by_frequency(words: DataFrame) -> dict[str, pa.Array]:
@@ -176,39 +219,56 @@ def _count_words(batches: Batches) -> Batches:
     return _combined(map(count, arrays.text_chunks(batches, _CHUNK_BYTES)), "word")
 
 
-def _count_bigrams(batches: Batches, units: Units) -> Batches:
-    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        distinct, codes, _ = _tokens(chunk["text"])
-        sequence = units.of(distinct)[codes]
-        # A chunk closes with an end token, which the roll puts before its first text.
-        pairs, counts = np.unique(np.roll(sequence, 1) * len(units) + sequence, return_counts=True)
-        return pa.record_batch({"pair": pairs, "n": counts})
+def _looked_up(
+    texts: DataFrame, vocabulary: DataFrame, endings: Endings, tokens: int
+) -> tuple[DataFrame, Callable[[Batches], Iterator[_Chunk]]]:
+    """Find every token in `vocabulary`. Return one row for each chunk of texts, and the function that reads them."""
+    is_frequent = f"n >= {tokens * _BROADCAST_SHARE}"
+    head = _by_frequency(vocabulary.where(is_frequent))
+    head["unit"] = pc.coalesce(head["unit"], endings.of(head["word"]))
+    shared = texts.sparkSession.sparkContext.broadcast((head, endings))
+    schema = "doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, codes BINARY, rare ARRAY<BINARY>, by_ending BINARY"
+    coded = texts.mapInArrow(partial(_encode, shared=shared), schema)
+    coded = scratch_table(coded.selectExpr("monotonically_increasing_id() AS chunk_id", "*"))
 
-    return _combined(map(count, arrays.text_chunks(batches, _CHUNK_BYTES)), "pair")
+    asked = coded.selectExpr("chunk_id", "posexplode(rare) AS (place, word)")
+    found = skew_join(asked, vocabulary.where(f"NOT ({is_frequent})"), ["word"])
+    found = aggregate(found, ["chunk_id"], "collect_list(struct(place, unit, n)) AS found")
+    return coded.drop("rare").join(found.hint("merge"), "chunk_id", "left"), partial(_decode, shared=shared)
 
 
-def _score_frequent(batches: Batches, units: Units, shared: Broadcast) -> Batches:
-    """Score all but the counts of the rare words, which are listed to be looked up."""
-    classes, steps, frequent = shared.value
-    index = pd.Index(frequent["word"].to_numpy(zero_copy_only=False))
-    frequent_counts = np.append(frequent["n"].to_numpy(), 0)
+def _encode(batches: Batches, shared: Broadcast) -> Batches:
+    """Code each token by its place among the broadcast words, which are followed by the chunk's `rare` ones."""
+    head, endings = shared.value
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         distinct, codes, sizes = _tokens(chunk["text"])
-        firsts = arrays.offsets_of(sizes)[:-1]
-        sequence = classes[units.of(distinct)][codes]
-        counts = frequent_counts[index.get_indexer(distinct.to_numpy(zero_copy_only=False))]
-        is_rare = (counts == 0)[codes]
-        owners = np.repeat(np.arange(len(chunk)), sizes)
-        listed, times = np.unique(owners[is_rare] << 32 | codes[is_rare], return_counts=True)
-        rare = pa.StructArray.from_arrays([distinct.take(listed.astype(np.int32)), times], ["word", "times"])
-        rare_offsets = np.searchsorted(listed >> 32, np.arange(len(chunk) + 1)).astype(np.int32)
+        places = pc.index_in(distinct, head["word"]).fill_null(-1).to_numpy().copy()
+        rare = distinct.filter(places < 0)
+        places[places < 0] = len(head["word"]) + np.arange(len(rare))
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": sizes,
-                "known": np.add.reduceat(~is_rare, firsts, dtype=np.int64),
-                "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING)[codes], firsts),
-                "log_steps": np.add.reduceat(steps[np.roll(sequence, 1), sequence], firsts),
-                "rare": pa.ListArray.from_arrays(rare_offsets, rare),
+                "doc_ids": _as_cell(chunk["doc_id"]),
+                "sizes": _as_cell(pa.array(sizes)),
+                "codes": [arrays.deflated(places[codes])],
+                "rare": _as_cell(rare),
+                "by_ending": [arrays.deflated(endings.of(rare).to_numpy())],
             }
         )
+
+
+def _as_cell(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _decode(batches: Batches, shared: Broadcast) -> Iterator[_Chunk]:
+    """Undo `_encode`. A rare word has the count 0 and its ending's unit, unless others were found for it."""
+    head, _ = shared.value
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        doc_ids, sizes, found = (row[name].flatten() for name in ("doc_ids", "sizes", "found"))
+        codes, units = (arrays.inflated(row[name][0].as_py()) for name in ("codes", "by_ending"))
+        counts = np.zeros(len(units), np.int64)
+        counts[found.field("place").to_numpy()] = found.field("n").to_numpy()
+        own = found.filter(found.field("unit").is_valid())
+        units[own.field("place").to_numpy()] = own.field("unit").to_numpy()
+        units, counts = np.append(head["unit"].to_numpy(), units), np.append(head["n"].to_numpy(), counts)
+        yield _Chunk(doc_ids, sizes.to_numpy(), units[codes], counts[codes])

@@ -5,39 +5,84 @@ likelihood of the bigrams is highest, with the neighbours' classes as they were
 (as in Uszkoreit and Brants, 2008). Only one class per unit and the class bigram counts leave the tasks.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from innledger.llm import arrays
-from innledger.llm.parcels import Batches
+from innledger.llm.parcels import Batches, bucketed, gathered
 from innledger.operators.grouping import aggregate
+from innledger.parallelism import task_count
 from innledger.scratch import settled_table
 
 _CELLS_AT_ONCE = 2**20
+# What a unit counts for in a block besides its neighbours, since it gets a row of counts by class.
+_CELLS_PER_UNIT = 256
+_TOKENS_PER_BUCKET = 2**19
+_SUMMING_BYTES = 24 * 2**20
 
 
-def exchange_clusters(bigrams: DataFrame, units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each unit's class and the class bigram counts, from rows of `first`, `second` and `n`.
+def gather_contexts(
+    rows: DataFrame, sequences: Callable[[Batches], Iterator[np.ndarray]], units: int, tokens: int
+) -> DataFrame:
+    """Return packed blocks of units with the counts of all their neighbours, those before them numbered from `units`.
+
+    `sequences` turns `rows` into the units of whole texts, each closed by unit 0, and `tokens` of them in all.
+    """
+    buckets, width = max(ceil(tokens / _TOKENS_PER_BUCKET), task_count(rows.sparkSession)), 2 * units
+
+    def deal(batches: Batches) -> Batches:
+        for sequence in sequences(batches):
+            # The roll puts the boundary that closes the last text before the first.
+            first, second = np.roll(sequence, 1).astype(np.int64), sequence.astype(np.int64)
+            sides = np.concatenate([first * width + second, second * width + first + units])
+            pairs, counts = np.unique(sides, return_counts=True)
+            yield pa.record_batch({"bucket": (pairs // width % buckets).astype(np.int32), "pair": pairs, "n": counts})
+
+    def judge(_: int, arrivals: Batches) -> Batches:
+        pairs = counts = np.zeros(0, np.int64)
+        for records in gathered(arrivals, _SUMMING_BYTES):
+            pairs, counts = np.append(pairs, records["pair"].to_numpy()), np.append(counts, records["n"].to_numpy())
+            order = np.argsort(pairs)
+            firsts = arrays.run_starts(pairs[order])
+            pairs, counts = pairs[order[firsts]], np.add.reduceat(counts[order], firsts)
+        owners, neighbours = np.divmod(pairs, width)
+        firsts = arrays.run_starts(owners)
+        offsets = np.append(firsts, len(pairs))
+        sizes = np.diff(offsets)
+        for cut in arrays.cuts(sizes + _CELLS_PER_UNIT, _CELLS_AT_ONCE):
+            cells = slice(offsets[cut.start], offsets[cut.stop])
+            gaps = np.diff(neighbours[cells], prepend=0).astype(np.uint32)
+            block = {"units": owners[firsts[cut]], "sizes": sizes[cut], "gaps": gaps, "n": counts[cells]}
+            yield pa.record_batch({name: [arrays.deflated(values)] for name, values in block.items()})
+
+    return settled_table(bucketed(rows, deal, judge, buckets, "units BINARY, sizes BINARY, gaps BINARY, n BINARY"))
+
+
+def exchange_clusters(contexts: DataFrame, units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each unit's class, in a byte for up to 256 classes, and the class bigram counts.
 
     Unit 0, the boundary between texts, is class 0 by itself. Sweeps end when the likelihood stops rising.
     """
-    sides = bigrams.selectExpr(f"stack(2, first, second, second, first + {units}) AS (unit, neighbour)", "n")
-    contexts = settled_table(aggregate(sides, ["unit"], "collect_list(struct(neighbour, n)) AS neighbours"))
-    classes = np.concatenate([[0], 1 + np.arange(units - 1) % (n_classes - 1)])
+    share = contexts.sparkSession.sparkContext.broadcast
+    dealt = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1)), units - 1)
+    classes = share(np.insert(dealt, 0, 0))
     counts = _class_bigrams(contexts, classes, n_classes)
     for _ in range(sweeps):
-        moves = contexts.mapInArrow(partial(_best_classes, classes=classes, counts=counts), "unit INT, best BIGINT")
-        moves, proposed = moves.toArrow(), classes.copy()
+        moves = contexts.mapInArrow(partial(_moves, classes=classes, counts=counts), "unit BIGINT, best BIGINT")
+        moves, proposed = moves.toArrow(), classes.value.copy()
         proposed[moves["unit"].to_numpy()] = moves["best"].to_numpy()
+        proposed = share(proposed)
         recounted = _class_bigrams(contexts, proposed, n_classes)
         if log_likelihood(recounted) <= log_likelihood(counts):
             break
         classes, counts = proposed, recounted
-    return classes, counts
+    return classes.value, counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -49,22 +94,22 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _profiles(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Count for each unit the classes that follow it, and beside them those that precede it."""
-    sizes, width = pc.list_value_length(batch["neighbours"]).to_numpy(), 2 * n_classes
-    columns, profiles = np.concatenate([classes, classes + n_classes]), np.zeros((len(batch), width))
-    for cut in arrays.cuts(sizes, _CELLS_AT_ONCE):
-        flat, rows = batch["neighbours"][cut].flatten(), len(sizes[cut])
-        cells = np.repeat(np.arange(rows) * width, sizes[cut]) + columns[flat.field("neighbour").to_numpy()]
-        profiles[cut] = np.bincount(cells, flat.field("n").to_numpy(), rows * width).reshape(rows, width)
-    return profiles
+def _profiles(batches: Batches, classes: np.ndarray, n_classes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield units, and for each the counts of the classes that follow it and beside them of those that precede it."""
+    width = 2 * n_classes
+    columns = np.tile(classes.astype(np.min_scalar_type(width - 1)), 2)
+    columns[len(classes) :] += n_classes
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        units, sizes, gaps, counts = map(arrays.inflated, block.values())
+        cells = np.repeat(np.arange(len(units)) * width, sizes) + columns[np.cumsum(gaps) & (2**32 - 1)]
+        yield units, np.bincount(cells, counts, len(units) * width).reshape(len(units), width)
 
 
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_bigrams(contexts: DataFrame, classes: Broadcast, n_classes: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         counts = np.zeros((n_classes, n_classes))
-        for batch in batches:
-            np.add.at(counts, classes[batch["unit"].to_numpy()], _profiles(batch, classes, n_classes)[:, :n_classes])
+        for units, profiles in _profiles(batches, classes.value, n_classes):
+            np.add.at(counts, classes.value[units], profiles[:, :n_classes])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
@@ -72,17 +117,21 @@ def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) ->
     return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), n_classes**2).reshape(n_classes, n_classes)
 
 
-def _best_classes(batches: Batches, classes: np.ndarray, counts: np.ndarray) -> Batches:
-    by_class = np.hstack([counts, counts.T])
-    for batch in batches:
-        units = batch["unit"].to_numpy()
-        best = np.zeros(len(units), np.int64)
-        for row, (unit, profile) in enumerate(zip(units, _profiles(batch, classes, len(counts)), strict=True)):
-            if unit:
-                seen, size = np.flatnonzero(profile), profile.sum() / 2
-                others, sizes = by_class[:, seen], counts.sum(axis=1)
-                others[classes[unit]] -= profile[seen]
-                sizes[classes[unit]] -= size
-                gains = (_x_log_x(others + profile[seen]) - _x_log_x(others)).sum(axis=1)
-                best[row] = 1 + np.argmax((gains - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes)))[1:])
-        yield pa.record_batch({"unit": units, "best": best})
+def _moves(batches: Batches, classes: Broadcast, counts: np.ndarray) -> Batches:
+    """Yield the units whose best class is not their own."""
+    by_class, class_sizes = np.hstack([counts, counts.T]), counts.sum(axis=1)
+    for units, profiles in _profiles(batches, classes.value, len(counts)):
+        own = classes.value[units]
+        gains = -2 * _gains(class_sizes, profiles.sum(axis=1) / 2, own)
+        for totals, added in zip(by_class.T, profiles.T, strict=True):
+            gains += _gains(totals, added, own)
+        best = 1 + gains[:, 1:].argmax(axis=1)
+        yield pa.record_batch({"unit": units, "best": best}).filter((best != own) & (own > 0))
+
+
+def _gains(totals: np.ndarray, added: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Return for each unit and class how x log x of the class's total, without the unit, rises when it is added."""
+    amounts, codes = np.unique(added, return_inverse=True)
+    gains = (_x_log_x(totals + amounts[:, None]) - _x_log_x(totals))[codes]
+    gains[np.arange(len(own)), own] = _x_log_x(totals)[own] - _x_log_x(totals[own] - added)
+    return gains

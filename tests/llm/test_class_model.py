@@ -67,6 +67,26 @@ def test_classes_follow_parts_of_speech_and_reward_word_order(spark, model):
     assert fluent.score > 0.6 * fluent.base_score > jumbled.base_score > jumbled.score
 
 
+def test_words_with_twenty_tokens_are_units_of_their_own_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "_BROADCAST_SHARE", 0.01)
+    rows = [(seed, sentences(seed, 1500)) for seed in range(100)]
+    rows += [(100, "the charming cat sings " * 20 + "a red duckling waits " * 20 + "the old king falls " * 19)]
+    model = fit_class_model(table(spark, rows), n_classes=12)
+    units = model.units.of(pa.array(b"charming duckling king unseeing".split()))
+    assert model.tokens > 600_000 and len(set(units)) == 3 and units[2] == units[3]
+    own = {row.word.decode() for row in model.units.words.collect()}
+    assert own == {"charming", "duckling", *" ".join(PARTS_OF_SPEECH).split()}
+
+
+def test_the_model_is_the_same_whichever_words_are_broadcast(spark, model, monkeypatch):
+    monkeypatch.setattr(class_model, "_BROADCAST_SHARE", 1)
+    joined = fit_class_model(table(spark, TRAINING), n_classes=12)
+    assert np.array_equal(joined.classes, model.classes)
+    tokens = pa.array([token.encode() for _, text in TRAINING for token in tokens_of(text)])
+    bigrams = Counter(pairwise([0, *joined.classes[joined.units.of(tokens)].tolist()]))
+    assert {cell: n for cell, n in np.ndenumerate(joined.transitions) if n} == bigrams
+
+
 def test_empty_tables_give_a_model_that_knows_nothing(spark):
     model = fit_class_model(table(spark, []))
     assert score_documents(table(spark, []), model).collect() == []
