@@ -6,6 +6,7 @@ documents are joined with those of the benchmark, and the tokens around each hit
 bitmap of fixed size keeps nearly all seeds out of the shuffle; the benchmark itself can have any size.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.scratch import scratch_table, settled_table
 
+log = logging.getLogger(__name__)
+
 _SEEDS_AT_ONCE = 2**15
 _VALID_TEXT = "CAST(make_valid_utf8(CAST(text AS STRING)) AS BINARY)"
 
@@ -33,14 +36,15 @@ _VALID_TEXT = "CAST(make_valid_utf8(CAST(text AS STRING)) AS BINARY)"
 class Overlap:
     """An overlap is `window` consecutive tokens of a benchmark item with up to `substitutions` of them changed.
 
-    An item that is shorter, but has `min_tokens`, overlaps where it is found whole and unchanged. In
+    A shorter item overlaps where it is found whole, with the same share of substitutions, rounded down. So
+    an item of one word marks every text with that word; raise `min_tokens` to leave such items out. In
     `masks`, 1 marks a hashed position. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("101110111", "1110010111", "1101111001")
-    min_tokens: int = 9
+    min_tokens: int = 1
 
     def __post_init__(self):
         placed = [
@@ -51,8 +55,18 @@ class Overlap:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"no mask survives substitutions at {changed}")
-        if not min(map(len, self.masks)) <= self.min_tokens <= self.window:
-            raise ValueError("min_tokens must lie between the shortest mask's length and window")
+        if not 1 <= self.min_tokens <= self.window:
+            raise ValueError("min_tokens must lie between 1 and window")
+
+    def allowance(self, length: int | np.ndarray) -> int | np.ndarray:
+        """Return how many tokens may be changed in an item that is shorter than the window."""
+        return length * self.substitutions // self.window
+
+    def short_masks(self, length: int) -> Iterator[str]:
+        """Yield masks as long as a short item, one of which survives any substitutions within its allowance."""
+        strands = min(self.allowance(length) + 2, length)
+        for ignored in combinations(range(strands), self.allowance(length)):
+            yield "".join("0" if at % strands in ignored else "1" for at in range(length))
 
 
 def find_overlaps(
@@ -63,15 +77,17 @@ def find_overlaps(
     Tokens are words in lower case with all but letters, marks and digits taken out; words left empty do
     not count. Of items that agree all around a hit, the smallest item_id is named. The broadcast
     bitmap has 2 ** `filter_bits` bits; too few for the benchmark only make the shuffle larger.
+    The number of items with too few tokens to be searched for is logged as a warning.
     """
     items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"coalesce({_VALID_TEXT}, X'') AS text")
     seeded = "place INT, seed BIGINT, around BINARY"
-    item_seeds = items.mapInArrow(partial(_seeds, overlap=overlap), f"item_id BIGINT, {seeded}")
+    seeds_of = partial(_seeds, overlap=overlap, short_masks=_short_masks(items, overlap))
+    item_seeds = items.mapInArrow(seeds_of, f"item_id BIGINT, {seeded}")
     item_seeds = scratch_table(aggregate(item_seeds, ["seed", "around AS item_around"], "min(item_id) AS item_id"))
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds, filter_bits))
 
     texts = documents.keyed(docs).withColumn("text", F.expr(_VALID_TEXT))
-    seeds = texts.mapInArrow(partial(_seeds, overlap=overlap, bitmap=bitmap), f"id BIGINT, variant INT, {seeded}")
+    seeds = texts.mapInArrow(partial(seeds_of, bitmap=bitmap), f"id BIGINT, variant INT, {seeded}")
     spans = skew_join(seeds, item_seeds, ["seed"]).mapInArrow(
         partial(_verify, overlap=overlap), "id BIGINT, variant INT, item_id BIGINT, begin INT, end INT"
     )
@@ -106,6 +122,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return documents.without(docs, find_overlaps(docs, benchmark, overlap))
 
 
+def _short_masks(items: DataFrame, overlap: Overlap) -> tuple[str, ...]:
+    """Return the masks for the lengths below the window that items have, and report the items that get none."""
+
+    def measure(batches: Batches) -> Batches:
+        for chunk in arrays.text_chunks(batches):
+            yield pa.record_batch({"tokens": np.diff(_token_hashes(chunk["text"])[1])})
+
+    short = items.mapInArrow(measure, "tokens BIGINT").where(f"tokens < {overlap.window}")
+    lengths = sorted(aggregate(short, ["tokens"], "count(*)").collect())
+    if skipped := sum(count for length, count in lengths if length < overlap.min_tokens):
+        log.warning("%d benchmark items have fewer than %d tokens and are not searched", skipped, overlap.min_tokens)
+    return tuple(mask for length, _ in lengths if length >= overlap.min_tokens for mask in overlap.short_masks(length))
+
+
 def _bitmap(item_seeds: DataFrame, bits: int) -> np.ndarray:
     """Set the bit that each seed's leading bits name. Spark combines them, so one row per 64 bits comes back."""
     slots = item_seeds.selectExpr(f"shiftrightunsigned(seed, {64 - bits}) AS slot")
@@ -138,14 +168,22 @@ def _masked_hashes(tokens: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple
         yield len(mask), seeds
 
 
-def _seeds(batches: Batches, overlap: Overlap, bitmap: Broadcast | None = None) -> Batches:
+def _seeds(
+    batches: Batches, overlap: Overlap, short_masks: tuple[str, ...], bitmap: Broadcast | None = None
+) -> Batches:
     """Yield seeds with the tokens of all windows that can hold them; 0 stands where the text has none."""
     reach = np.arange(min(map(len, overlap.masks)) - overlap.window, overlap.window)
     for chunk in arrays.text_chunks(batches):
         tokens, offsets = _token_hashes(chunk["text"])
         keys = chunk.drop_columns(["text"])
-        for span, seeds in _masked_hashes(tokens, overlap.masks):
-            wanted = np.arange(len(seeds)) if bitmap is None else _may_hit(seeds, bitmap.value)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        for number, (span, seeds) in enumerate(_masked_hashes(tokens, (*overlap.masks, *short_masks))):
+            if bitmap is not None:
+                wanted = _may_hit(seeds, bitmap.value)
+            elif number < len(overlap.masks):
+                wanted = arrays.ranges(starts, np.maximum(lengths - span + 1, 0) * (lengths >= overlap.window))
+            else:
+                wanted = starts[lengths == span]
             for at in range(0, len(wanted), _SEEDS_AT_ONCE):
                 places = wanted[at : at + _SEEDS_AT_ONCE]
                 owners = np.searchsorted(offsets, places, "right") - 1
@@ -173,7 +211,8 @@ def _verify(batches: Batches, overlap: Overlap) -> Batches:
         good = (per_window(in_item & (ours != 0)) == window) & (per_window(agree) >= window - overlap.substitutions)
         # An item that shows fewer tokens than a window around a seed has no others.
         shown = in_item.sum(axis=1)
-        whole = (overlap.min_tokens <= shown) & (shown < window) & (agree.sum(axis=1) == shown)
+        whole = (shown < window) & ((in_item & (ours != 0)).sum(axis=1) == shown)
+        whole &= agree.sum(axis=1) >= shown - overlap.allowance(shown)
         begins = np.where(whole, in_item.argmax(axis=1), good.argmax(axis=1))
         ends = np.where(whole, begins + shown, before - good[:, ::-1].argmax(axis=1) + window)
         origins = hits["place"].to_numpy() - before

@@ -9,15 +9,15 @@ ITEMS = [(number, prose(f"item{number}", count)) for number, count in enumerate(
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
 
 
-def brute_force(text):
+def brute_force(text, benchmark=ITEMS):
     words, items, covered = text.split(), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in benchmark:
         item = item.split()
         width = min(len(item), 13)
-        for start in range(len(item) - width + 1 if width >= 9 else 0):
+        for start in range(len(item) - width + 1):
             for at in range(len(words) - width + 1):
                 changed = sum(a != b for a, b in zip(item[start : start + width], words[at : at + width], strict=True))
-                if changed <= (2 if width == 13 else 0):
+                if changed <= 2 * width // 13:
                     items.add(item_id)
                     covered.update(range(at, at + width))
     return bool(items), sorted(items), len(covered)
@@ -34,6 +34,25 @@ def test_overlaps_with_substitutions_equal_brute_force(spark):
         assert (row.contaminated, row.item_ids, row.n_overlap_tokens) == brute_force(row.text)
 
 
+def test_short_items_are_found_with_their_share_of_substitutions(spark):
+    items, texts = [(length, prose(f"short{length}", length)) for length in range(1, 14)], []
+    for length, item in items:
+        words = item.split()
+        texts += [item, " ".join(words[1:]), " ".join(words[:-1]), edited(item, length, min(length, 2))]
+        texts += [" ".join(["before", *words[:at], "other", *words[at + 1 :], "after"]) for at in range(length)]
+    flagged = flag_contaminated(table(spark, list(enumerate(texts))), table(spark, items, ITEM_SCHEMA)).collect()
+    assert {item_id for row in flagged for item_id in row.item_ids} == set(range(1, 14))
+    for row in flagged:
+        assert (row.contaminated, row.item_ids, row.n_overlap_tokens) == brute_force(row.text, items)
+
+
+def test_items_that_are_not_searched_are_counted(spark, caplog):
+    benchmark = table(spark, [(1, None), (2, "?!"), (3, "yes"), (4, "two words")], ITEM_SCHEMA)
+    kept = drop_contaminated(table(spark, [(1, "yes"), (2, "just two words")]), benchmark, Overlap(min_tokens=2))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert "3 benchmark items have fewer than 2 tokens" in caplog.text
+
+
 def test_case_punctuation_and_odd_rows(spark):
     leak, unnamed = ITEMS[5][1], prose("unnamed", 20)
     first_half, second_half = " ".join(leak.split()[:10]), " ".join(leak.split()[10:])
