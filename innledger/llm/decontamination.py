@@ -28,6 +28,7 @@ from innledger.scratch import scratch_table, settled_table
 
 log = logging.getLogger(__name__)
 
+_FILTER_BITS = 26
 _SEEDS_AT_ONCE = 2**15
 _VALID_TEXT = "CAST(make_valid_utf8(CAST(text AS STRING)) AS BINARY)"
 
@@ -70,34 +71,19 @@ class Overlap:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), filter_bits: int = 26
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), filter_bits: int = _FILTER_BITS
 ) -> DataFrame:
     """Return one row for each contaminated document: its key, `item_ids` and `n_overlap_tokens`.
 
     Tokens are words in lower case with all but letters, marks and digits taken out; words left empty do
-    not count. Of items that agree all around a hit, the smallest item_id is named. The broadcast
+    not count. Every item that overlaps is named, also where several have the same text. The broadcast
     bitmap has 2 ** `filter_bits` bits; too few for the benchmark only make the shuffle larger.
     The number of items with too few tokens to be searched for is logged as a warning.
     """
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"coalesce({_VALID_TEXT}, X'') AS text")
-    seeded = "place INT, seed BIGINT, around BINARY"
-    seeds_of = partial(_seeds, overlap=overlap, short_masks=_short_masks(items, overlap))
-    item_seeds = items.mapInArrow(seeds_of, f"item_id BIGINT, {seeded}")
-    item_seeds = scratch_table(aggregate(item_seeds, ["seed", "around AS item_around"], "min(item_id) AS item_id"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds, filter_bits))
-
-    texts = documents.keyed(docs).withColumn("text", F.expr(_VALID_TEXT))
-    seeds = texts.mapInArrow(partial(seeds_of, bitmap=bitmap), f"id BIGINT, variant INT, {seeded}")
-    spans = skew_join(seeds, item_seeds, ["seed"]).mapInArrow(
-        partial(_verify, overlap=overlap), "id BIGINT, variant INT, item_id BIGINT, begin INT, end INT"
-    )
-    covered = """aggregate(
-        sort_array(collect_set(struct(begin, end))),
-        struct(0L AS tokens, 0 AS reached),
-        (so_far, span) -> struct(
-            so_far.tokens + greatest(span.end - greatest(span.begin, so_far.reached), 0) AS tokens,
-            greatest(so_far.reached, span.end) AS reached)).tokens AS n_overlap_tokens"""
-    return settled_table(aggregate(spans, documents.KEY, "sort_array(collect_set(item_id)) AS item_ids", covered))
+    found, members = _overlapping_groups(docs, benchmark, overlap, filter_bits)
+    named = skew_join(found.selectExpr("* EXCEPT (groups)", "explode(groups) AS item_group"), members, ["item_group"])
+    item_ids = "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"
+    return settled_table(aggregate(named, documents.KEY, item_ids, "max(n_overlap_tokens) AS n_overlap_tokens"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -119,7 +105,38 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Keep, unchanged, the rows that `flag_contaminated` does not flag."""
-    return documents.without(docs, find_overlaps(docs, benchmark, overlap))
+    found, _ = _overlapping_groups(docs, benchmark, overlap, _FILTER_BITS)
+    return documents.without(docs, found)
+
+
+def _overlapping_groups(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, filter_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the contaminated documents with the `groups` that they overlap, and each `item_group`'s `item_ids`.
+
+    Items that agree all around a seed form a group, so a hit is verified once however many they are.
+    """
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"coalesce({_VALID_TEXT}, X'') AS text")
+    seeded = "place INT, seed BIGINT, around BINARY"
+    seeds_of = partial(_seeds, overlap=overlap, short_masks=_short_masks(items, overlap))
+    item_seeds = items.mapInArrow(seeds_of, f"item_id BIGINT, {seeded}")
+    groups = aggregate(item_seeds, ["seed", "around AS item_around"], "sort_array(collect_set(item_id)) AS item_ids")
+    groups = scratch_table(groups.selectExpr("*", "xxhash64(item_ids) AS item_group"))
+    item_seeds, members = groups.drop("item_ids"), groups.select("item_group", "item_ids").distinct()
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds, filter_bits))
+
+    texts = documents.keyed(docs).withColumn("text", F.expr(_VALID_TEXT))
+    seeds = texts.mapInArrow(partial(seeds_of, bitmap=bitmap), f"id BIGINT, variant INT, {seeded}")
+    spans = skew_join(seeds, item_seeds, ["seed"]).mapInArrow(
+        partial(_verify, overlap=overlap), "id BIGINT, variant INT, item_group BIGINT, begin INT, end INT"
+    )
+    covered = """aggregate(
+        sort_array(collect_set(struct(begin, end))),
+        struct(0L AS tokens, 0 AS reached),
+        (so_far, span) -> struct(
+            so_far.tokens + greatest(span.end - greatest(span.begin, so_far.reached), 0) AS tokens,
+            greatest(so_far.reached, span.end) AS reached)).tokens AS n_overlap_tokens"""
+    return settled_table(aggregate(spans, documents.KEY, "collect_set(item_group) AS groups", covered)), members
 
 
 def _short_masks(items: DataFrame, overlap: Overlap) -> tuple[str, ...]:
@@ -217,5 +234,5 @@ def _verify(batches: Batches, overlap: Overlap) -> Batches:
         ends = np.where(whole, begins + shown, before - good[:, ::-1].argmax(axis=1) + window)
         origins = hits["place"].to_numpy() - before
         spans = {"begin": (origins + begins).astype(np.int32), "end": (origins + ends).astype(np.int32)}
-        named = {name: hits[name] for name in (*documents.KEY, "item_id")}
+        named = {name: hits[name] for name in (*documents.KEY, "item_group")}
         yield pa.record_batch(named | spans).filter(whole | good.any(axis=1))

@@ -53,6 +53,15 @@ def test_items_that_are_not_searched_are_counted(spark, caplog):
     assert "3 benchmark items have fewer than 2 tokens" in caplog.text
 
 
+def test_all_items_that_share_a_text_are_named(spark):
+    leak, short = prose("shared", 20), prose("brief", 10)
+    items = [(1, f"{prose(1, 20)} {leak} {prose(2, 20)}"), (2, leak), (3, leak), (4, short), (5, short), (6, "absent")]
+    rows = [(1, leak), (2, short), (3, f"{short} {leak}")]
+    flagged = flag_contaminated(table(spark, rows), table(spark, [*items, (None, leak)], ITEM_SCHEMA))
+    found = [(row.item_ids, row.n_overlap_tokens) for row in flagged.orderBy("doc_id").collect()]
+    assert found == [([1, 2, 3], 20), ([4, 5], 10), ([1, 2, 3, 4, 5], 30)]
+
+
 def test_case_punctuation_and_odd_rows(spark):
     leak, unnamed = ITEMS[5][1], prose("unnamed", 20)
     first_half, second_half = " ".join(leak.split()[:10]), " ".join(leak.split()[10:])
