@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.operators.grouping import aggregate
 from innledger.operators.joins import skew_join
 from innledger.operators.unpacking import unpack
-from innledger.parallelism import spread
+from innledger.parallelism import spread, task_count
 from innledger.scratch import scratch_table
 from innledger.sources.decoders import csv_records
 
@@ -26,12 +26,13 @@ def read_csv_chunks(spark: SparkSession, paths: Sequence[str], piece_lines: int
 
     Lines end in LF or CRLF. Blank lines, and cells beyond the header, are left out.
     """
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
+    scanned = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
         r"value || '\n' AS text",
     )
+    # Spark counts even the smallest file as megabytes, and would start a task for every few of them.
+    lines = scanned.coalesce(task_count(spark)).selectExpr("*", "monotonically_increasing_id() AS line_no")
     place = f"struct(split, line_no DIV {piece_lines} AS piece) AS place"
     pieces = scratch_table(aggregate(lines, ["path", place], _joined("line_no")))
     whole = aggregate(pieces.join(_record_starts(pieces), ["path", "place"]), ["path", "start"], _joined("place"))

@@ -7,6 +7,7 @@ import pytest
 from innledger.audits.bronze import bronze_schema_drift, bronze_unusable_rows
 from innledger.cli import main
 from innledger.errors import LoadError
+from innledger.parallelism import task_count
 from innledger.plans.bronze import bronze_payload_repair
 from innledger.plans.loads import load_tax_files, with_tax_summary
 from innledger.plans.silver import stg_tax_company_quarter
@@ -71,6 +72,24 @@ def test_files_cut_into_pieces_give_the_records_of_whole_files(spark, tmp_path):
     assert sorted((chunk.header, cells) for chunk in chunks for cells in chunk.records) == sorted(expected)
 
 
+def test_many_small_files_do_not_take_more_tasks(spark, tmp_path):
+    context, numbers = spark.sparkContext, range(100 * task_count(spark))
+    for number in numbers:
+        (tmp_path / f"{number}.csv").write_text(f'key {number}\n"two\nlines"\n')
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        chunks = read_csv_chunks(spark, [str(tmp_path)], piece_lines=4).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    found = [(chunk.header, cells) for chunk in chunks for cells in chunk.records]
+    assert sorted(found) == sorted(([f"key {number}"], ["two\nlines"]) for number in numbers)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= task_count(spark)
+
+
 def test_plain_tax_files_are_loaded_by_their_own_headers(warehouse, tmp_path, capsys):
     folder = tmp_path / "extracts"
     folder.mkdir()
