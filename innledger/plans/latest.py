@@ -23,7 +23,7 @@ from innledger.plans.filings import (
     read_filings,
 )
 from innledger.plans.listings import CAPACITIES, FEATURE_INPUTS, listings, own_features, read_listings
-from innledger.plans.silver import parsed_listings
+from innledger.plans.silver import parsed_filings, parsed_listings
 from innledger.scratch import materialize
 from innledger.sources.warehouse import Release, Warehouse
 
@@ -90,7 +90,9 @@ def build_latest(warehouse: Warehouse) -> Release:
     listed = parsed_listings(warehouse, versions)
     if listed is None:
         listed = materialize(listings(housing_raw, *QUARTER_INPUTS, *ACCOMMODATION_QUARTER_VALUES, *FEATURE_INPUTS))
-    filed = filings(tax_raw, *IDENTITY_INPUTS, *COMPANY_QUARTER_VALUES)
+    filed = parsed_filings(warehouse, versions)
+    if filed is None:
+        filed = filings(tax_raw, *IDENTITY_INPUTS, *COMPANY_QUARTER_VALUES)
     stored = warehouse.latest.store(
         company_quarters=lambda: company_quarters(filed, *COMPANY_QUARTER_VALUES),
         accommodation_quarters=lambda: accommodation_quarters(listed, *ACCOMMODATION_QUARTER_VALUES),

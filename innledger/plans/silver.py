@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.functions.sql import literal
 from innledger.operators.grouping import aggregate, last_known, union_all
 from innledger.parallelism import in_parallel
-from innledger.plans.filings import ATTRIBUTES, STAGED_INPUTS, filings, read_filings, staged_quarters
+from innledger.plans.filings import ATTRIBUTES, FILING_ORDER, STAGED_INPUTS, filings, read_filings, staged_quarters
 from innledger.plans.listings import FEATURE_INPUTS, STAGED_COLUMNS, listings, read_listings, staged_features
 from innledger.sources.warehouse import Layer, Release, Warehouse, read_input
 
-# The one parse of the register that a build makes. It is stored beside the released tables.
-_PARSED = "parsed_listings"
-_PARSED_COLUMNS = (*STAGED_COLUMNS, *FEATURE_INPUTS, "record_hash")
+# A build parses and stores each feed once. The filings lie beside the released tables. The listings are
+# their own staging table, which hides the few columns that only other steps read.
+_FILINGS, _LISTINGS = "parsed_filings", "stg_housing_accommodation"
+_FILING_COLUMNS = (*STAGED_INPUTS, *FILING_ORDER)
+_LISTING_COLUMNS = (*STAGED_COLUMNS, *FEATURE_INPUTS, "record_hash")
 
 CONTACTS = ("website", "email", "phone", "address")
 
@@ -63,26 +65,29 @@ def read_latest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(silver: Layer, housing_raw: DataFrame, tax_raw: DataFrame, inputs: dict) -> Release:
     """Replace the four tables in dependency order, and release them only once all are written."""
-    quarters, parsed = silver.table("stg_tax_company_quarter"), silver.table(_PARSED)
-    filed, listed = in_parallel(
+    taxes, register = silver.table(_FILINGS), silver.table(_LISTINGS)
+    tax_version, register_version = in_parallel(
         silver.spark,
-        lambda: quarters.rebuilt(staged_quarters(filings(tax_raw, *STAGED_INPUTS))),
-        lambda: parsed.read(parsed.replace(listings(housing_raw, *_PARSED_COLUMNS), inputs=inputs)),
+        lambda: taxes.replace(filings(tax_raw, *_FILING_COLUMNS), inputs=inputs),
+        lambda: register.replace_showing(listings(housing_raw, *_LISTING_COLUMNS), STAGED_COLUMNS, inputs=inputs),
     )
+    filed, listed = taxes.read(tax_version), register.read_with_hidden(register_version)
     silver.store(
-        stg_housing_accommodation=lambda: listed.selectExpr(*STAGED_COLUMNS),
+        stg_tax_company_quarter=lambda: staged_quarters(filed),
         stg_housing_features=lambda: staged_features(listed),
-        # A filing's four quarters share its attributes, so one of them stands for all.
-        stg_company_latest=lambda: latest_companies(filed.where("quarter = 1"), listed),
+        stg_company_latest=lambda: latest_companies(filed, listed),
     )
     return silver.release(list(_SUMMARIES), inputs)
 
 
 def parsed_listings(warehouse: Warehouse, versions: dict[str, int]) -> DataFrame | None:
     """Return the register's listings as a silver build parsed them, if that was from these bronze versions."""
-    table = warehouse.silver.table(_PARSED)
-    version = table.version()
-    return table.read(version) if version.notes.get("inputs") == versions else None
+    return _parsed(warehouse, _LISTINGS, versions)
+
+
+def parsed_filings(warehouse: Warehouse, versions: dict[str, int]) -> DataFrame | None:
+    """Return the tax filings as a silver build parsed them, if that was from these bronze versions."""
+    return _parsed(warehouse, _FILINGS, versions)
 
 
 def build_silver(warehouse: Warehouse, force: bool = False) -> Release:
@@ -143,5 +148,11 @@ def stg_company_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("stg_company_latest", read_latest_companies(spark, data_dir))
 
 
+def _parsed(warehouse: Warehouse, name: str, versions: dict[str, int]) -> DataFrame | None:
+    table = warehouse.silver.table(name)
+    version = table.version()
+    return table.read_with_hidden(version) if version.notes.get("inputs") == versions else None
+
+
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     return Warehouse.scratch(rows.sparkSession).silver.table(name).rebuilt(rows)

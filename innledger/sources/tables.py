@@ -110,6 +110,10 @@ class Table:
         folders = [folder for folder in folders if months is None or _month_of(folder) in months]
         return self._scan(version.schema, folders)
 
+    def read_with_hidden(self, version: Version) -> DataFrame:
+        """Read a version together with the columns that `replace_showing` has left out of it."""
+        return self._scan(version.notes.get("stored_schema", version.schema), version.folders)
+
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """Name the buckets in which `rows` would lie."""
         return {bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()}
@@ -124,6 +128,13 @@ class Table:
         current = self.version()
         return self._commit(current, *self._write(rows), notes)
 
+    def replace_showing(self, rows: DataFrame, columns: Collection[str], **notes) -> Version:
+        """Replace all rows, and let the table show only `columns`. The others lie hidden in the same files."""
+        current = self.version()
+        schema, folders = self._write(rows)
+        shown = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name in columns)
+        return self._commit(current, shown, folders, {**notes, "stored_schema": schema})
+
     def rebuilt(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and read them back."""
         return self.read(self.replace(rows))

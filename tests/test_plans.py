@@ -53,6 +53,16 @@ def test_a_build_parses_the_register_once(warehouse, tiny_dir):
     assert not any("ExistingRDD" in plan for plan in plans)
 
 
+def test_a_build_parses_the_taxes_once_and_writes_the_listings_once(warehouse, tiny_dir):
+    warehouse.adopt(tiny_dir, "housing_raw", "tax_raw")
+    with recorded_writes() as plans:
+        build_silver(warehouse)
+        build_latest(warehouse)
+    scans = re.findall(r"FileScan parquet \[(.*?)]", "".join(plans))
+    assert sum("period_quarter" in columns and "raw_json" in columns for columns in scans) == 1
+    assert not any(re.search(r"\b(quarter|booking_link)#", columns) for columns in scans)
+
+
 def test_turnover_by_place_merges_no_history(spark, tiny_dir):
     assert "valid_to" not in plan_of(turnover_per_bed_by_geography(spark, tiny_dir))
 

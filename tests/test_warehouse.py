@@ -16,9 +16,10 @@ from innledger.plans.latest import accommodation_own_features, build_latest
 from innledger.plans.loads import load_waiting
 from innledger.plans.publish import ROLES, catalog_name, objects_for, publish, session_for
 from innledger.plans.refresh import refresh, warehouse_refresh
+from innledger.plans.silver import build_silver
 from innledger.plans.snapshots import DEFAULT_RUN_AT
 from innledger.sources.schemas import TAX
-from innledger.sources.warehouse import Warehouse
+from innledger.sources.warehouse import Warehouse, read_input
 from tests.support import plain_loads as plain
 from tests.support.builders import filing, listing
 from tests.support.faults import stopped_at
@@ -168,6 +169,29 @@ def test_reports_read_the_stored_latest_tables_while_they_match_bronze(spark, wa
         assert all("/warehouse/bronze/" in file for file in report(spark, warehouse.root).inputFiles())
 
 
+def test_latest_tables_from_the_parse_of_silver_keep_odd_rows(refreshed, tmp_path):
+    bronze = {table: dicts(refreshed.base_tables[table].read()) for table in ("housing_raw", "tax_raw")}
+    folder, stored = write_tables(tmp_path, **bronze), refreshed.latest.read()
+    assert_same_rows(stored["company_quarters"], by_definition("company_quarter_latest", folder))
+    assert_same_rows(stored["accommodation_quarters"], by_definition("accommodation_quarter_latest", folder))
+    assert_same_rows(stored["own_features"], by_definition("accommodation_own_features", folder))
+
+
+def test_the_parse_of_silver_is_not_used_once_bronze_has_changed(spark, warehouse, tmp_path):
+    def turnovers() -> list[tuple]:
+        stored = warehouse.latest.read(build_latest(warehouse))["company_quarters"]
+        return [(row.company_id, row.quarter_sk, row.turnover_eur) for row in stored.collect()]
+
+    filed = [filing(1, 2025, turnover_eur=[None, 5])] * 2 + [filing(None, 2025, turnover_eur=[1]), filing(2, None)]
+    warehouse.adopt(write_tables(tmp_path / "first", tax_raw=filed), "housing_raw", "tax_raw")
+    build_silver(warehouse)
+    assert turnovers() == [("1", 20252, 5.0)]
+
+    later = write_tables(tmp_path / "later", tax_raw=[filing(1, 2025, "2026-01-01", turnover_eur=[7])])
+    warehouse.tax_raw.append(read_input(spark, later, "tax_raw"))
+    assert turnovers() == [("1", 20251, 7.0)]
+
+
 def test_incremental_changes_are_the_difference_of_two_rebuilds(spark, odd_dir, loaded_dir):
     old, new = (
         {(row["company_id"], row["quarter_sk"]): row for row in dicts(by_definition("fact_company_quarter", folder))}
