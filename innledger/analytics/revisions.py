report_vintages: shuffle spans of months, not a copy per month

Symptom: The report shuffled four times its input, and every further month of history added another copy of all older rows.
Evidence: Each listing and filing was repeated for every later month before the newest was chosen. On 0.09 GB, 527,713 input rows became 3,389,866 shuffled rows (271 MB), and the allocation shuffled 4,008,947 more.
Fix: Choose the newest row per month of arrival and give it the span of months in which it stood. Allocate a company's quarter only when something in it changes, skip tax quarters that nothing is listed for, and expand spans to months inside the last total.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 579 s, shuffle 4.63 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 570 -> 107 MB; at 6 GB of input CPU 3657 -> 2294 s, shuffle 28.20 -> 4.98 GB, spill 1.17 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 890 -> 753 s, shuffle 4.63 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 570 -> 107 MB.

@@ -1,11 +1,13 @@
 """How allocated turnover moves: between quarters, as later rows arrive, and to where it is booked."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.analytics.allocation import allocation, with_allocation
 from innledger.functions.numbers import ratio
 from innledger.functions.periods import month_start, quarter_index, quarter_key_at, utc_date
-from innledger.functions.sql import is_in, literal
+from innledger.functions.sql import is_in, literal, projection
 from innledger.operators.grouping import aggregate, sums, union_all
 from innledger.operators.joins import skew_join
 from innledger.parallelism import in_parallel
@@ -21,6 +23,8 @@ from innledger.plans.listings import listings
 from innledger.scratch import materialize
 from innledger.sources.warehouse import read_input
 
+_SPAN = ("month_no", "until_no")
+
 
 def change_breakdown(allocated: DataFrame) -> DataFrame:
     """Split each region's change in turnover since the quarter before into entries, exits, beds and rates."""
@@ -70,29 +74,40 @@ def seat_flows(accommodations: DataFrame, companies: DataFrame) -> DataFrame:
 def vintages(listed: DataFrame, filed: DataFrame) -> DataFrame:
     """Give turnover per bed by type and quarter as it stood at the end of each month in which rows arrived.
 
-    All months are replayed in one pass: a row is repeated for each month from its own on, and the
-    repeats are reduced to each key's newest before they are shuffled. Both inputs are read twice.
+    Rows carry the span of months in which they stood, from `month_no` up to `until_no`, and a company's
+    quarter is allocated anew only when something in it changes. Spans are turned into single months by
+    the tasks that total them, so no row is shuffled once per month. Both inputs are read twice.
     """
-    arrived = month_start(utc_date("ingested_at"))
-    months = union_all(rows.selectExpr(f"{arrived} AS month") for rows in (listed, filed)).dropna().distinct()
-    known = f"CAST(array({', '.join(literal(month) for (month,) in sorted(months.collect()))}) AS ARRAY<DATE>)"
-    listed, filed = (
-        rows.selectExpr("*", f"posexplode({known}) AS (month_no, known_month)").where(f"known_month >= {arrived}")
-        for rows in (listed, filed)
+    arrived = f"{month_start(utc_date('ingested_at'))} AS month"
+    listed, filed = (rows.selectExpr("*", arrived).where("month IS NOT NULL") for rows in (listed, filed))
+    seen = union_all([listed.select("month", "reporting_quarter_sk"), filed.select("month")]).distinct().collect()
+    months = sorted({month for month, _ in seen})
+    quarters = sorted({quarter for _, quarter in seen if quarter is not None})
+    known = f"CAST(array({', '.join(map(literal, months))}) AS ARRAY<DATE>)"
+    month_no = f"int(array_position({known}, month)) - 1 AS month_no"
+    spans = [
+        _bed_spans(listed.selectExpr("*", month_no), len(months)),
+        _turnover_spans(filed.selectExpr("*", month_no), quarters, len(months)),
+    ]
+    aligned = materialize(_aligned(union_all(spans)))
+    beds = aligned.where("accommodations_cnt IS NOT NULL").drop("turnover_eur")
+    allocated = with_allocation(beds, aligned.where("turnover_eur IS NOT NULL"), _SPAN)
+    monthly = allocated.where("company_beds IS NOT NULL").selectExpr(
+        "* EXCEPT (month_no)", "explode(sequence(month_no, until_no - 1)) AS month_no"
     )
-    per = ["month_no", "known_month"]
-    accommodations = accommodation_quarters(listed, "type", "beds_total", per=per)
-    allocated = with_allocation(accommodations, company_quarters(filed, "turnover_eur", per=per), per)
     totals = aggregate(
-        allocated.where("company_beds IS NOT NULL"),
-        [*per, "type", "quarter_sk"],
-        "count(*) AS accommodations_cnt",
-        *sums("beds_total"),
+        monthly,
+        ["month_no", "type", "quarter_sk"],
+        *sums("accommodations_cnt", "beds_total"),
         "sum(allocated_eur) AS turnover_eur",
         f"{ratio('sum(allocated_eur)', 'sum(beds_total)')} AS turnover_per_bed",
     )
     month_before = "PARTITION BY type, quarter_sk ORDER BY month_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return totals.selectExpr("* EXCEPT (month_no)", f"max(turnover_per_bed) OVER ({month_before}) AS previous_per_bed")
+    return totals.selectExpr(
+        f"{known}[month_no] AS known_month",
+        "* EXCEPT (month_no)",
+        f"max(turnover_per_bed) OVER ({month_before}) AS previous_per_bed",
+    )
 
 
 def turnover_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +132,54 @@ def report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(read_filings(spark, data_dir, *IDENTITY_INPUTS, "turnover_eur")),
     )
     return vintages(listed, filed)
+
+
+def _bed_spans(listed: DataFrame, months_cnt: int) -> DataFrame:
+    """Count accommodations and beds per company, quarter, type and span, which makes a large chain a few rows."""
+    arrivals = accommodation_quarters(listed, "type", "beds_total", "period_date", per=["month_no"])
+    spans = _standing(arrivals, ["accommodation_bk", "quarter_sk"], "period_date", months_cnt)
+    return aggregate(
+        spans.where("company_id IS NOT NULL"),
+        ["company_id", "quarter_sk", "type", *_SPAN],
+        "count(*) AS accommodations_cnt",
+        *sums("beds_total"),
+    )
+
+
+def _turnover_spans(filed: DataFrame, quarters: Sequence[int], months_cnt: int) -> DataFrame:
+    """Give each company's turnovers in `quarters` their spans. A newer filing without a figure ends one too."""
+    due = filed.where(is_in("year", sorted({quarter // 10 for quarter in quarters})))
+    arrivals = company_quarters(due, "turnover_eur", "period_quarter", per=["month_no"], keep_unreported=True)
+    wanted = arrivals.where(is_in("quarter_sk", quarters))
+    spans = _standing(wanted, ["company_id", "quarter_sk"], "period_quarter", months_cnt)
+    return spans.where("turnover_eur IS NOT NULL")
+
+
+def _standing(arrivals: DataFrame, keys: Sequence[str], period: str, months_cnt: int) -> DataFrame:
+    """Turn each key's newest row of every month of arrival into the spans in which its values stood.
+
+    A row takes over unless an earlier month brought a greater `period`. One that repeats the values
+    before it only prolongs their span. A key has one row a month at most, which bounds the windows.
+    """
+    values = [column for column in arrivals.columns if column not in (*keys, period, "month_no")]
+    state, in_turn = f"struct({', '.join(values)})", f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month_no)"
+    winners = arrivals.selectExpr("*", f"{period} <=> max({period}) {in_turn} AS wins").where("wins")
+    changes = winners.selectExpr("*", f"{state} <=> lag({state}) {in_turn} AS repeats").where("NOT repeats")
+    return changes.selectExpr(*keys, *values, "month_no", f"lead(month_no, 1, {months_cnt}) {in_turn} AS until_no")
+
+
+def _aligned(spans: DataFrame) -> DataFrame:
+    """Cut the spans of a company's quarter wherever one begins or ends, so that any two are equal or apart.
+
+    Quarters that never have beds, or never a turnover, are left out.
+    """
+    quarter = "OVER (PARTITION BY company_id, quarter_sk)"
+    marked = spans.selectExpr(
+        "*",
+        f"sort_array(array_union(collect_set(month_no) {quarter}, collect_set(until_no) {quarter})) AS cuts",
+        f"max(beds_total) {quarter} > 0 AND count(turnover_eur) {quarter} > 0 AS spreadable",
+    )
+    pieces = marked.where("spreadable").selectExpr("*", "posexplode(cuts) AS (cut_no, cut)")
+    return pieces.where("month_no <= cut AND cut < until_no").selectExpr(
+        *projection(spans.columns, {"month_no": "cut", "until_no": "cuts[cut_no + 1]"})
+    )

@@ -56,13 +56,16 @@ def filing_quarters(newest_filed: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def company_quarters(filed: DataFrame, *values: str, per: Sequence[str] = ()) -> DataFrame:
+def company_quarters(
+    filed: DataFrame, *values: str, per: Sequence[str] = (), keep_unreported: bool = False
+) -> DataFrame:
     """Return `values` per company and quarter from the year's newest filing.
 
-    A quarter is left out if that filing has none of the measures among `values` for it; older
-    publications never fill the gap. Rows that differ in the columns `per` are kept apart.
+    Without `keep_unreported`, a quarter is left out if that filing has none of the measures among `values`
+    for it; older publications never fill the gap. Rows that differ in the columns `per` are kept apart.
     """
-    return filing_quarters(newest_filings(filed, *values, per=per), *values, *per).where("reported").drop("reported")
+    quarters = filing_quarters(newest_filings(filed, *values, per=per), *values, *per)
+    return (quarters if keep_unreported else quarters.where("reported")).drop("reported")
 
 
 def accommodation_quarters(listed: DataFrame, *values: str, per: Sequence[str] = ()) -> DataFrame:
