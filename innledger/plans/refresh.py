@@ -17,6 +17,7 @@ from innledger.plans.mirror import mirror_all_quarters
 from innledger.plans.publish import publish
 from innledger.plans.silver import build_silver
 from innledger.plans.snapshots import DEFAULT_RUN_AT
+from innledger.scratch import freeing_shuffles
 from innledger.sources.schemas import FEEDS
 from innledger.sources.warehouse import Warehouse
 
@@ -32,9 +33,10 @@ def refresh(warehouse: Warehouse, downloads_dir: str, run_at: datetime) -> list[
     """
     spark = warehouse.spark
     loads = (partial(load_waiting, warehouse, downloads_dir, feed) for feed in FEEDS)
-    runs = [run for feed_runs in in_parallel(spark, *loads) for run in feed_runs]
-    in_parallel(spark, partial(mirror_all_quarters, warehouse), partial(_build_silver_if_loaded, warehouse, runs))
-    in_parallel(spark, partial(build_gold, warehouse, run_at), partial(build_latest, warehouse))
+    with freeing_shuffles(spark):
+        runs = [run for feed_runs in in_parallel(spark, *loads) for run in feed_runs]
+        in_parallel(spark, partial(mirror_all_quarters, warehouse), partial(_build_silver_if_loaded, warehouse, runs))
+        in_parallel(spark, partial(build_gold, warehouse, run_at), partial(build_latest, warehouse))
     publish(warehouse)
     return runs
 

@@ -1,6 +1,7 @@
 """The stored warehouse from end to end: refresh with stops, releases, roles, reports and the incremental fact."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -88,6 +89,18 @@ def test_a_second_refresh_reports_failed_runs_and_rebuilds_nothing(refreshed, od
     assert failed and all(f"{run.source} run {run.run_at} failed" in caplog.text for run in failed)
 
 
+def test_a_refresh_frees_its_shuffle_files_and_leaves_the_settings_as_they_were(spark, warehouse, tiny_dir):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    files, cleanup = shuffle_files(), spark.conf.get(setting)
+    refresh(warehouse, tiny_dir, DEFAULT_RUN_AT)
+    assert shuffle_files() - files == set()
+    assert spark.conf.get(setting) == cleanup
+
+
 def test_layers_wait_for_the_ones_before_them(warehouse, tiny_dir, tmp_path):
     downloads = write_tables(tmp_path, housing_files=read_rows(tiny_dir, "housing_files"))
     with pytest.raises(NotReadyError, match="checked load of: tax"):
